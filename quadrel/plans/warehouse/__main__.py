@@ -1,0 +1,27 @@
+"""Command line for warehouse loads: ``python -m quadrel.plans.warehouse ROOT [JOB ...]``."""
+
+import argparse
+import json
+from collections.abc import Sequence
+
+from quadrel.plans.warehouse.runner import Warehouse
+from quadrel.plans.warehouse.specs import SHIPPED_JOBS
+from quadrel.session import submitted_session
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named jobs in order, or the whole warehouse, and print a JSON report per delivery."""
+    parser = argparse.ArgumentParser(prog="quadrel.plans.warehouse", description=main.__doc__)
+    parser.add_argument("root", help="warehouse folder, which holds the landing folders")
+    parser.add_argument("jobs", nargs="*", help="job specs to run; by default all loads and the KPI refresh")
+    parser.add_argument("--jobs-folder", default=SHIPPED_JOBS, help="folder of job specs, schema and SQL files")
+    options = parser.parse_args(arguments)
+
+    warehouse = Warehouse(submitted_session("warehouse"), options.root, options.jobs_folder)
+    reports = [report for job in options.jobs for report in warehouse.run(job)] if options.jobs else warehouse.run_all()
+    for report in reports:
+        print(json.dumps(report.to_json()))
+
+
+if __name__ == "__main__":
+    main()
