@@ -1,15 +1,16 @@
-"""Binary classifiers fitted with MLlib, and scoring with them."""
+"""Binary classifiers: class-balanced logistic regression, and MLlib's boosted trees."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from quadrel.functions.codes import recode_values
 from quadrel.functions.numbers import linear_score, logistic
 from quadrel.operators.encoding import Feature, feature_vector
+from quadrel.operators.logit import LogitDesign, LogitModel
 from quadrel.workspace import ensure_checkpoint_folder
 
 _VECTOR = "_vector"
@@ -22,27 +23,11 @@ def balanced_weight(label: str, class_sizes: Mapping[int, int]) -> Column:
 
 
 def fit_balanced_logistic(
-    train: DataFrame, features: Sequence[Feature], label: str, class_sizes: Mapping[int, int]
-) -> Column:
-    """Fit a class-balanced logistic regression and return its probability as an expression.
-
-    The penalty is half the sum of squared coefficients against the summed loss. MLlib averages the
-    loss, so its parameter is one over the total weight.
-    """
-    if not features:
-        return logistic(linear_score(0.0, []))
-    weight = balanced_weight(label, class_sizes)
-    examples = train.select(label, array_to_vector(feature_vector(features)).alias(_VECTOR), weight.alias("weight"))
-    model = LogisticRegression(
-        featuresCol=_VECTOR,
-        labelCol=label,
-        weightCol="weight",
-        regParam=1 / sum(class_sizes.values()),
-        standardization=False,
-        maxIter=1000,
-        tol=1e-14,
-    ).fit(examples)
-    return logistic(linear_score(model.intercept, zip((f.term for f in features), model.coefficients.toArray())))
+    train: DataFrame, features: Sequence[Feature], label: str, class_sizes: Mapping[int, int], penalty: float = 1.0
+) -> LogitModel:
+    """Fit a class-balanced logistic regression. Thanks to the ridge penalty, the features may be collinear."""
+    weighted = train.withColumn("_weight", balanced_weight(label, class_sizes))
+    return LogitDesign(weighted, features, label, "_weight", penalty).fit(range(len(features) + 1))
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.codes import recode_values
 from quadrel.functions.numbers import linear_score
+from quadrel.functions.sketches import distinct_sketch, sketch_estimate
 from quadrel.functions.sql_text import literals, quoted
 
 # Points have unit scale, so centres that move less than this reassign well under 1% of them.
@@ -19,13 +20,13 @@ MAX_ATTEMPTS = 5
 _VECTOR = "_vector"
 
 
-def has_distinct_points(points: DataFrame, point: str, count: int) -> bool:
-    """Whether at least ``count`` points differ."""
-    return points.select(F.xxhash64(point)).distinct().limit(count).count() == count
+def count_distinct_points(points: DataFrame, point: str) -> int:
+    """How many points differ, from a sketch: exact for the few that could limit a number of clusters."""
+    return points.agg(sketch_estimate(distinct_sketch(point))).first()[0]
 
 
 def fit_kmeans(points: DataFrame, point: str, k: int, seed: int = 42) -> KMeansModel:
-    """Fit ``k`` clusters. A fit that leaves one empty despite enough points is retried with wider seeding."""
+    """Fit ``k`` clusters to at least as many distinct points. A fit that leaves one empty is retried."""
     vectors = points.select(array_to_vector(F.col(point)).alias(_VECTOR))
     for attempt in range(MAX_ATTEMPTS):
         model = KMeans(
@@ -36,8 +37,7 @@ def fit_kmeans(points: DataFrame, point: str, k: int, seed: int = 42) -> KMeansM
             tol=CENTRE_TOLERANCE,
             maxIter=MAX_ITERATIONS,
         ).fit(vectors)
-        n_filled = np.count_nonzero(model.summary.clusterSizes)
-        if n_filled == k or not has_distinct_points(points, point, int(n_filled) + 1):
+        if np.count_nonzero(model.summary.clusterSizes) == k:
             return model
     raise ArithmeticError(f"k-means left a cluster empty in {MAX_ATTEMPTS} attempts")
 
@@ -56,7 +56,11 @@ def kmeans_segments(
     Cluster numbers are arbitrary, so tiers are numbered by the ascending mean of ``order_by``, then by
     their smallest key. A tier number then means the same from one run to the next.
     """
-    assigned = assign_clusters(points, point, fit_kmeans(points, point, k, seed), "_cluster")
+    k = min(k, count_distinct_points(points, point))
+    if k > 1:
+        assigned = assign_clusters(points, point, fit_kmeans(points, point, k, seed), "_cluster")
+    else:
+        assigned = points.withColumn("_cluster", F.lit(0))
     coordinates = [f"{quoted(point)}[{axis}]" for axis in range(width)]
     centre = F.expr(f"array({', '.join(f'avg({coordinate})' for coordinate in coordinates)}) AS centre")
     summary = assigned.groupBy("_cluster").agg(F.avg(order_by).alias("level"), F.min(key).alias("first_key"), centre)

@@ -1,4 +1,4 @@
-"""Unpenalised logistic regression with standard errors, by Newton's method over distributed sums.
+"""Logistic regression with standard errors, by Newton's method over distributed sums.
 
 Each pass over the data adds up the deviance, score and information matrix. MLlib's binomial GLM
 iterates the same way, but reports no errors once the information is singular, cannot tell which
@@ -9,22 +9,23 @@ categories with a single outcome make all three routine.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quadrel.frames import local_frame
 from quadrel.functions.numbers import linear_score, logistic
-from quadrel.functions.sql_text import quoted
 from quadrel.operators.collinearity import independent_columns
-from quadrel.operators.encoding import Feature, feature_vector
+from quadrel.operators.encoding import Feature, feature_vector, plain_features
 from quadrel.operators.matrix import RowBlocks
 
 INTERCEPT = Feature("intercept", "1D")
 
 Z_95 = 1.959964
 SMALLEST_P_VALUE = 1e-9
-MAX_PASSES = 200
+MAX_STEPS = 200
 
 # A fit has converged when no coefficient's step moves the log odds by more than this.
 _SETTLED_LOG_ODDS = 1e-8
@@ -32,6 +33,7 @@ _SETTLED_LOG_ODDS = 1e-8
 _SETTLED_DEVIANCE = 1e-9
 # By then a diverging coefficient's standard error, in log odds, is far beyond this.
 _UNBOUNDED_LOG_ODDS = 1e3
+_LONGEST_FIRST_STEP = 5.0
 
 
 @dataclass(frozen=True)
@@ -79,88 +81,85 @@ class LogitModel:
         return logistic(linear_score(0.0, terms))
 
 
+class _Measurement(NamedTuple):
+    """The deviance at some coefficients, with the log-likelihood's gradient and negated second derivative."""
+
+    deviance: float
+    score: np.ndarray
+    information: np.ndarray
+
+
 class LogitDesign:
     """Training rows prepared for any number of fits. Column 0 is the intercept; ``features`` follow.
 
-    ``weight`` names a column that says how many equal rows a row stands for.
+    ``weight`` names a column that says how many rows a row counts for. ``penalty`` times half the sum
+    of the features' squared coefficients is added to the loss.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[Feature], label: str, weight: str | None = None):
+    def __init__(
+        self, rows: DataFrame, features: Sequence[Feature], label: str, weight: str | None = None, penalty: float = 0.0
+    ):
         self.features = [INTERCEPT, *features]
-        extras = [Feature("label", f"double({quoted(label)})"), Feature("weight", f"double({weight or 1})")]
         width = len(self.features)
-        self._blocks = RowBlocks(rows, feature_vector([*self.features, *extras]), width + 2)
-
-        def moments(block: np.ndarray) -> np.ndarray:
-            x, labels, weights = block[:, :-2], block[:, -2], block[:, -1]
-            return np.vstack([(x.T * weights) @ x, (labels * weights) @ x, weights @ np.abs(x)])
-
-        sums = self._blocks.total(moments, (width + 2, width))
-        self.gram, self._positive_sums = sums[:width], sums[width]
-        self.n_rows, self.n_positive = int(self.gram[0, 0]), int(self._positive_sums[0])
-        # The size of a feature's non-zero values, which turns a change of its coefficient into log odds.
-        self._magnitudes = np.diag(self.gram) / np.maximum(sums[width + 1], np.finfo(float).tiny)
+        label_and_weight = plain_features([label, weight]) if weight else [*plain_features([label]), INTERCEPT]
+        self._blocks = RowBlocks(rows, feature_vector([*self.features, *label_and_weight]), width + 2)
+        self._penalties = np.array([0.0] + [penalty] * len(features))
+
+        sums = self._blocks.total(_moments, (width + 4, width))
+        self.gram, (self._positive_sums, absolute_sums, log_sums, non_zero) = sums[:width], sums[width:]
+        self.n_rows = int(np.rint(self.gram[0, 0]))
+        # Sizes of a feature's values, which turn a change of its coefficient into log odds: one near
+        # the largest, and the geometric mean of the non-zero ones, which outliers hardly move.
+        self._large_values = np.diag(self.gram) / np.maximum(absolute_sums, np.finfo(float).tiny)
+        self._typical_values = np.exp(log_sums / np.maximum(non_zero, np.finfo(float).tiny))
 
     def independent_columns(self) -> list[int]:
         """The intercept and the features that are not constant or a combination of earlier ones."""
         return independent_columns(self.gram, range(len(self.features))) or [0]
 
     def fit(self, columns: Sequence[int] | None = None, start: LogitModel | None = None) -> LogitModel:
-        """Fit independent ``columns``, by default all. ``start`` is a fit of a superset, to save passes."""
+        """Fit ``columns``, by default the independent ones. ``start`` is a fit of a superset, to save passes."""
         columns = list(columns or self.independent_columns())
-        if self.n_positive in (0, self.n_rows):
+        if self._positive_sums[0] in (0, self.gram[0, 0]):
             return self._one_class_model(columns)
-        coefficients = self._first_guess(columns, start)
-        measured = self._measure(columns, coefficients)
+        coefficients = self._guess_from_rate(columns) if start is None else _guess_from_model(columns, start)
+        here = self._measure(columns, coefficients)
         previous_gain = math.inf
-        for _ in range(MAX_PASSES):
-            deviance, score, information = measured
-            step = _inverse(information) @ score
-            gain, movement = step @ score, np.abs(step * self._magnitudes[columns]).max()
-            if movement < _SETTLED_LOG_ODDS or _SETTLED_DEVIANCE > gain > previous_gain * 1e-6:
-                return self._model(columns, coefficients + step, deviance, information)
+        for _ in range(MAX_STEPS):
+            step = _inverse(here.information) @ here.score
+            gain, movement = step @ here.score, np.abs(step * self._large_values[columns]).max()
+            if movement < _SETTLED_LOG_ODDS or max(gain, previous_gain) < _SETTLED_DEVIANCE:
+                return self._model(columns, coefficients + step, here)
             step *= _stride(gain, previous_gain)
-            measured = self._measure(columns, coefficients + step)
-            while measured[0] > deviance * (1 + 1e-12):
+            while (there := self._measure(columns, coefficients + step)).deviance > here.deviance * (1 + 1e-12):
                 step /= 4
-                measured = self._measure(columns, coefficients + step)
-            coefficients, previous_gain = coefficients + step, gain
-        raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
-
-    def _first_guess(self, columns: list[int], start: LogitModel | None) -> np.ndarray:
-        """The optimum of a quadratic approximation that is already known: around ``start``, or the base rate."""
-        if start is not None:
-            kept = [list(start.estimates).index(column) for column in columns]
-            pull = start.information[kept] @ [estimate.coefficient for estimate in start.estimates.values()]
-            return _inverse(start.information[np.ix_(kept, kept)]) @ pull
-        rate = self.n_positive / self.n_rows
-        score = self._positive_sums[columns] - rate * self.gram[0, columns]
-        guess = _inverse(rate * (1 - rate) * self.gram[np.ix_(columns, columns)]) @ score
-        # For a rare outcome that step can overshoot so far that the weights vanish.
-        guess /= max(1.0, np.abs(guess * self._magnitudes[columns]).max() / 5)
+            coefficients, here, previous_gain = coefficients + step, there, gain
+        raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")
+
+    def _guess_from_rate(self, columns: list[int]) -> np.ndarray:
+        """The first step from the base rate, which the cross products give without a pass."""
+        rate = self._positive_sums[0] / self.gram[0, 0]
+        information = rate * (1 - rate) * self.gram[np.ix_(columns, columns)] + np.diag(self._penalties[columns])
+        guess = _inverse(information) @ (self._positive_sums[columns] - rate * self.gram[0, columns])
+        # For a rare outcome that step can overshoot so far that the rows' weights vanish.
+        guess /= max(1.0, np.abs(guess * self._large_values[columns]).max() / _LONGEST_FIRST_STEP)
         guess[0] += math.log(rate / (1 - rate))
         return guess
 
-    def _measure(self, columns: list[int], coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def sums(block: np.ndarray) -> np.ndarray:
-            x, signs, weights = block[:, columns], 2 * block[:, -2] - 1, block[:, -1]
-            losses = np.logaddexp(0, -signs * (x @ coefficients))
-            misses = -np.expm1(-losses) * weights
-            deviance = np.full(len(columns), 2 * weights @ losses)
-            return np.vstack([deviance, (signs * misses) @ x, (x.T * (misses * np.exp(-losses))) @ x])
+    def _measure(self, columns: list[int], coefficients: np.ndarray) -> _Measurement:
+        sums = self._blocks.total(partial(_derivatives, columns, coefficients), (len(columns) + 2, len(columns)))
+        pull = self._penalties[columns] * coefficients
+        return _Measurement(sums[0, 0] + pull @ coefficients, sums[1] - pull, sums[2:] + np.diag(self._penalties[columns]))
 
-        totals = self._blocks.total(sums, (len(columns) + 2, len(columns)))
-        return totals[0, 0], totals[1], totals[2:]
-
-    def _model(self, columns: list[int], coefficients: np.ndarray, deviance: float, information: np.ndarray):
-        errors = np.sqrt(np.diag(_inverse(information)))
-        is_finite = errors * self._magnitudes[columns] < _UNBOUNDED_LOG_ODDS
+    def _model(self, columns: list[int], coefficients: np.ndarray, last: _Measurement) -> LogitModel:
+        errors = np.sqrt(np.diag(_inverse(last.information)))
+        is_finite = errors * self._typical_values[columns] < _UNBOUNDED_LOG_ODDS
         figures = zip(columns, coefficients.tolist(), errors.tolist(), is_finite.tolist())
         estimates = {column: Estimate(self.features[column], *rest) for column, *rest in figures}
-        return LogitModel(estimates, float(deviance), information)
+        return LogitModel(estimates, float(last.deviance), last.information)
 
     def _one_class_model(self, columns: list[int]) -> LogitModel:
-        intercept = 0.0 if not self.n_rows else math.inf if self.n_positive else -math.inf
+        intercept = math.copysign(math.inf, self._positive_sums[0] - 0.5) if self.n_rows else 0.0
         estimates = {
             column: Estimate(self.features[column], 0.0 if column else intercept, math.inf, False) for column in columns
         }
@@ -205,6 +204,31 @@ def coefficient_table(spark: SparkSession, design: LogitDesign, model: LogitMode
     )
 
 
+def _moments(block: np.ndarray) -> np.ndarray:
+    """A block's cross products, then its sums of positive rows, absolute values, their logarithms and non-zeros."""
+    x, labels, weights = block[:, :-2], block[:, -2], block[:, -1]
+    sizes = np.abs(x)
+    log_sizes = np.log(sizes, out=np.zeros_like(sizes), where=sizes > 0)
+    sums = [(labels * weights) @ x, weights @ sizes, weights @ log_sizes, weights @ (sizes > 0)]
+    return np.vstack([(x.T * weights) @ x, *sums])
+
+
+def _derivatives(columns: list[int], coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """A block's deviance, score and information, stacked. No probability near 1 is ever subtracted from 1."""
+    x, signs, weights = block[:, columns], 2 * block[:, -2] - 1, block[:, -1]
+    losses = np.logaddexp(0, -signs * (x @ coefficients))
+    misses = -np.expm1(-losses) * weights
+    deviance = np.full(len(columns), 2 * weights @ losses)
+    return np.vstack([deviance, (signs * misses) @ x, (x.T * (misses * np.exp(-losses))) @ x])
+
+
+def _guess_from_model(columns: list[int], larger: LogitModel) -> np.ndarray:
+    """The optimum of the larger model's quadratic approximation with its other coefficients held at 0."""
+    kept = [list(larger.estimates).index(column) for column in columns]
+    pull = larger.information[kept] @ [estimate.coefficient for estimate in larger.estimates.values()]
+    return _inverse(larger.information[np.ix_(kept, kept)]) @ pull
+
+
 def _stride(gain: float, previous_gain: float) -> float:
     """How many Newton steps to take at once.
 

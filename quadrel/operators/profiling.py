@@ -98,7 +98,10 @@ def rate_by_group(rows: DataFrame, columns: Sequence[str], outcome: str) -> Data
 
 
 def _value_frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    return melt(rows, columns, by, _AS_TEXT).groupBy("column_name", "value", *by).agg(F.expr("count(*) AS n_rows"))
+    # Adding 0 turns a negative zero into zero, which as text would be another value.
+    floats = {name: F.expr(f"{quoted(name)} + 0") for name in select_by_type(rows, ["float", "double"])}
+    values = melt(rows.withColumns(floats), columns, by, _AS_TEXT)
+    return values.groupBy("column_name", "value", *by).agg(F.expr("count(*) AS n_rows"))
 
 
 def _with_types(figures: DataFrame, rows: DataFrame) -> DataFrame:

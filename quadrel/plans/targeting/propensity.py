@@ -60,7 +60,7 @@ class Propensity:
         """Every doctor scored by a class-balanced, penalised logistic regression on the selected features."""
         if not self.can_fit:
             return self._no_rows(f"{_IDENTITY_SCHEMA}, class_weight double, probability double, predicted int")
-        probability = fit_balanced_logistic(self._train, self._selected, LABEL, self.train_sizes)
+        probability = fit_balanced_logistic(self._train, self._selected, LABEL, self.train_sizes).probability()
         weight = F.when(~F.col("is_test"), balanced_weight(LABEL, self.train_sizes))
         scored = self.doctors.select(*IDENTITY, weight.alias("class_weight"), probability.alias("probability"))
         return scored.withColumn("predicted", predicted_class("probability"))

@@ -15,7 +15,7 @@ from quadrel.plans.targeting.offers import decided_offers, prescribing_curve
 from quadrel.plans.targeting.propensity import IDENTITY, Propensity
 from quadrel.plans.targeting.register import reconcile, top_prescribers
 from quadrel.plans.targeting.segments import Segmentation, tier_profiles
-from quadrel.sources.tables import read_table
+from quadrel.sources.tables import DRUG_MEASURES, read_table
 from quadrel.workspace import fresh_folder
 
 OFFER_CATEGORIES = ("specialty", "received_sample", "marketing_push")
@@ -45,6 +45,11 @@ def doctor_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _numeric_summary(_register(spark, data_dir))
 
 
+def approx_prescription_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles and upper outlier fences of each drug's cost, efficacy and side effects."""
+    return distributions.approx_quartile_fences(_prescriptions(spark, data_dir), "drug_name", DRUG_MEASURES)
+
+
 def prescription_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the doctors' integer attributes with each other and with prescribing."""
     recoded = _prescriptions(spark, data_dir).withColumn("prescribed", was_prescribed())

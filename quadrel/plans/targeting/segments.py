@@ -44,7 +44,7 @@ class Segmentation:
     def compare_tier_counts(self, tier_counts: Sequence[int]) -> DataFrame:
         """Every doctor's cluster under each number of tiers, with that clustering's silhouette and the best marked."""
         points = self._points(stable=True)
-        if not clustering.has_distinct_points(points, _POINT, max(tier_counts) + 1):
+        if clustering.count_distinct_points(points, _POINT) <= max(tier_counts):
             return local_frame(self.spark, [], "n_tiers int, doctor_id bigint, tier int, silhouette double, is_best boolean")
         models = concurrently(self.spark, [partial(clustering.fit_kmeans, points, _POINT, k) for k in tier_counts])
         sizes = {}

@@ -9,6 +9,7 @@ from quadrel.functions.dates import parse_dmy_date
 from quadrel.functions.sql_text import literal, quoted
 from quadrel.sources.formats import JSON_LINES, FileFormat
 from quadrel.sources.schema_files import MALFORMED
+from quadrel.sources.stored import aligned
 from quadrel.sources.tables import ddl
 
 DOCUMENT_ID = "_id"
@@ -24,9 +25,13 @@ def scan_json_inferred(spark: SparkSession, folder: str, expected: Mapping[str,
 
     ``expected`` columns come first, and one that has no value in any file is null with the given type.
     """
-    records = spark.read.options(multiLine=True, dropFieldIfAllNull=True, mode="FAILFAST", **_STRICT_JSON)
-    inferred = dict(records.json(folder).dtypes)
-    return records.schema(ddl({**(expected or {}), **inferred})).json(folder)
+    records = spark.read.options(multiLine=True, mode="FAILFAST", **_STRICT_JSON).json(folder)
+    expected, inferred = expected or {}, dict(records.dtypes)
+    # Spark takes a field that is always null for text.
+    doubtful = [name for name, data_type in expected.items() if inferred.get(name) == "string" != data_type]
+    unset = {name: expected[name] for name in doubtful if records.dropna(subset=[quoted(name)]).isEmpty()}
+    absent = {name: F.lit(None) for name in expected if name not in inferred}
+    return aligned(records.withColumns(absent), {**expected, **inferred, **unset})
 
 
 def scan_json_typed(spark: SparkSession, root: str, folders: Sequence[str], columns: Mapping[str, str],

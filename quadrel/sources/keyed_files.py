@@ -19,6 +19,7 @@ from quadrel.workspace import materialize
 
 _ENTRIES = "path string, is_folder boolean"
 _ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 32 << 20
 
 
 def scan_keyed_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
@@ -29,10 +30,9 @@ def scan_keyed_files(spark: SparkSession, folder: str, extension: str) -> DataFr
     def expand(entries: DataFrame, recursive: bool) -> DataFrame:
         return entries.mapInArrow(lambda batches: _expand_folders(batches, files, suffix, recursive), _ENTRIES)
 
-    @F.udf("binary")
-    def read(path: str) -> bytes:
-        with files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _contents((path for paths in batches for path in paths.to_pylist()), files)
 
     top_level = expand(local_frame(spark, [(root, True)], _ENTRIES), recursive=False)
     listing = materialize(expand(spread(top_level, "path"), recursive=True))
@@ -45,6 +45,20 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
 
 
+def _contents(paths: Iterator[str], files: fs.FileSystem) -> Iterator[pa.Array]:
+    """The files' bytes in order, in batches that are limited by size, as a batch of paths may name gigabytes."""
+    held, size = [], 0
+    for path in paths:
+        with files.open_input_stream(path, compression=None) as stream:
+            held.append(stream.read())
+        size += len(held[-1])
+        if size >= _BYTES_PER_BATCH or len(held) >= _ENTRIES_PER_BATCH:
+            yield pa.array(held, pa.binary())
+            held, size = [], 0
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 def _expand_folders(
     batches: Iterator[pa.RecordBatch], files: fs.FileSystem, suffix: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:

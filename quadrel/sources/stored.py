@@ -126,9 +126,9 @@ class UpsertedTable(StoredTable):
         ranked = reduce(DataFrame.union, writes).withColumn("_recency", recency)
         return ranked.where("_recency = 1").drop("_write", "_recency")
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        self.append(rows, batch_id)
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, which hold each key at most once. Repeating the last upsert changes nothing."""
+        self.append(rows)
         if len(self.folders()) > MAX_UPSERT_FOLDERS:
             self.replace(self.read())
 

@@ -44,9 +44,12 @@ def appending(rows: DataFrame, root: str) -> StreamJob:
 
 
 def upserting(aggregates: DataFrame, keys: Sequence[str], root: str) -> StreamJob:
-    """Upsert the groups that each micro-batch changes. A batch replayed after a stop is recognised and skipped."""
+    """Upsert the groups that each micro-batch changes.
+
+    A batch replayed after a stop is written again, not skipped: only running it restores the state.
+    """
     table = UpsertedTable(aggregates.sparkSession, f"{root}/table", dict(aggregates.dtypes), keys)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return StreamJob(aggregates.sparkSession, root, writer, table.read)
 
 
