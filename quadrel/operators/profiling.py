@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import for_every_column, melt
+from quadrel.frames import for_every_column, melt, select_by_type
 from quadrel.functions.codes import recode_values
 from quadrel.functions.sketches import distinct_sketch, sketch_estimate
 from quadrel.functions.sql_text import each, quoted

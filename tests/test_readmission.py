@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from quadrel.plans.readmission import plain_sql, queries
 from quadrel.plans.readmission.cohort import clean_export
