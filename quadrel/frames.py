@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrel.functions.sql_text import each, quoted
+from quadrel.functions.sql_text import each, literals, quoted
+from quadrel.workspace import materialize
 
-# Narrow rows of statistics, so a few megabytes at most.
-MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -29,12 +29,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a join side now and broadcast it if it proves small; otherwise leave it to a shuffle join."""
-    found = rows.limit(max_rows + 1).toArrow()
-    if found.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a join side now. It is broadcast if it proves small, and else joined by shuffle."""
+    computed = materialize(rows)
+    n_bytes = computed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return computed.hint("broadcast" if n_bytes <= max_bytes else "merge")
 
 
 def missing_from(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -61,8 +60,8 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), valu
 
     ``value`` is SQL about ``{column}`` that brings the columns to a common type.
     """
-    cells = each(f"named_struct('column_name', {{name}}, 'value', {value})", columns)
-    return rows.selectExpr(*map(quoted, keep), f"inline(array({cells}))")
+    cells = rows.selectExpr(*map(quoted, keep), f"posexplode(array({each(value, columns)})) AS (_position, value)")
+    return cells.selectExpr(*map(quoted, keep), f"array({literals(columns)})[_position] AS column_name", "value")
 
 
 def for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -61,17 +61,16 @@ def kmeans_segments(
         assigned = assign_clusters(points, point, fit_kmeans(points, point, k, seed), "_cluster")
     else:
         assigned = points.withColumn("_cluster", F.lit(0))
-    coordinates = [f"{quoted(point)}[{axis}]" for axis in range(width)]
-    centre = F.expr(f"array({', '.join(f'avg({coordinate})' for coordinate in coordinates)}) AS centre")
+    means = ", ".join(f"avg({quoted(point)}[{axis}])" for axis in range(width))
+    centre = F.expr(f"array({means}) AS centre")
     summary = assigned.groupBy("_cluster").agg(F.avg(order_by).alias("level"), F.min(key).alias("first_key"), centre)
     clusters = sorted(summary.collect(), key=lambda cluster: (cluster.level, cluster.first_key))
 
     tier = recode_values("_cluster", {cluster["_cluster"]: number for number, cluster in enumerate(clusters)})
-    gaps = [
-        (f"pow({coordinate} - array({literals(cluster.centre[axis] for cluster in clusters)})[tier], 2)", 1.0)
-        for axis, coordinate in enumerate(coordinates)
-    ]
-    return assigned.withColumn("tier", tier).withColumn("centre_distance", F.sqrt(linear_score(0.0, gaps))).drop("_cluster")
+    centres = ", ".join(f"array({literals(cluster.centre)})" for cluster in clusters)
+    squares = f"zip_with({quoted(point)}, array({centres})[tier], (x, mean) -> (x - mean) * (x - mean))"
+    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+    return assigned.withColumn("tier", tier).withColumn("centre_distance", distance).drop("_cluster")
 
 
 def principal_components(points: DataFrame, point: str, means: list[float], k: int) -> list[Column]:

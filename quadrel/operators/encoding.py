@@ -45,12 +45,14 @@ def fit_features(
     Values are ordered by code point, and ``drop_first`` leaves out each column's first. A null or
     unseen value sets no indicator.
     """
-    cell = "named_struct('column_name', {{name}}, 'level', string({level}), 'number', double({number}))"
-    numbers = each(cell.format(level="NULL", number="{column}"), numeric)
-    levels = each(cell.format(level="{column}", number="NULL"), categorical)
+    columns = [*numeric, *categorical]
+    numbers = f"CAST(array({each('double({column})', numeric)}) AS array<double>) AS numbers"
+    levels = ["string(NULL)"] * len(numeric) + [f"string({quoted(name)})" for name in categorical]
     summary = (
-        train.selectExpr(f"inline(array({', '.join(filter(None, [numbers, levels]))}))")
-        .groupBy("column_name", "level")
+        train.selectExpr(numbers, f"array({', '.join(levels)}) AS levels")
+        .selectExpr("numbers", "posexplode(levels) AS (pos, level)")
+        .selectExpr("pos", "level", "get(numbers, pos) AS number")
+        .groupBy("pos", "level")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("avg(number) AS mean"),
@@ -61,7 +63,7 @@ def fit_features(
     )
     seen = defaultdict(list)
     for row in collect_at_most(summary, MAX_FEATURES, "features"):
-        seen[row.column_name].append(row)
+        seen[columns[row.pos]].append(row)
     features = [_scaled(name, scaling, next(iter(seen[name]), None)) for name, scaling in numeric.items()]
     for name in categorical:
         features += _indicators(name, seen[name])[1 if drop_first else 0 :]

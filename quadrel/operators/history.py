@@ -15,7 +15,8 @@ from quadrel.functions.dates import moment
 from quadrel.functions.keys import fingerprint, surrogate_key, version_key
 from quadrel.functions.sql_text import each, literal, struct_of
 from quadrel.functions.text import names_where
-from quadrel.operators.ordering import top_n_per_group, with_previous
+from quadrel.operators.ordering import top_n_per_group, with_next, with_previous
+from quadrel.operators.skew import crowded_keys, salted_left_join
 
 OPEN_END = datetime(9999, 12, 31)
 IS_OPEN = f"effective_to = {literal(OPEN_END)}"
@@ -42,39 +43,41 @@ def first_versions(rows: DataFrame, dimension: Dimension, at: datetime) -> DataF
     )
 
 
-def new_versions(loads: DataFrame, open_versions: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that merging ``loads`` one after another would add, found in one job.
+def new_periods(loads: DataFrame, open_versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The key and validity of each version that merging ``loads`` one after another would add.
 
     ``loads`` holds one row per key and ``effective_from``, all later than the stored history. A key
     is unchanged for as long as its rows equal one of its open versions. From the first row that does
-    not, each row that differs from the one before starts a version. A key's window is no longer than
-    the number of loads.
+    not, each row that differs from the one before starts a version. Only keys and fingerprints are
+    shuffled, and a key's window is no longer than the number of loads.
     """
-    content = fingerprint(dimension.attributes)
-    known = open_versions.select(*dimension.keys, content.alias("_content"), F.lit(True).alias("_known")).distinct()
+    content = fingerprint(dimension.attributes).alias("content")
+    known = open_versions.select(*dimension.keys, content, F.lit(True).alias("is_known")).distinct()
     timeline = Window.partitionBy(*dimension.keys).orderBy("effective_from")
-    has_diverged = F.bool_or(F.col("_known").isNull()).over(timeline)
-    repeats = F.lag("_content").over(timeline).eqNullSafe(F.col("_content"))
+    has_diverged = F.bool_or(F.isnull("is_known")).over(timeline)
+    repeats = F.equal_null(F.lag("content").over(timeline), "content")
+    effective_to = F.coalesce(F.lead("effective_from").over(timeline), moment(OPEN_END))
     return (
-        loads.withColumn("_content", content)
-        .join(known, [*dimension.keys, "_content"], "left")
-        .withColumn("_starts", has_diverged & ~repeats)
-        .where("_starts")
-        .drop("_content", "_known", "_starts")
-        .withColumns(
-            {
-                dimension.version_key: version_key([*dimension.keys, "effective_from"]),
-                "update_timestamp": F.col("effective_from"),
-                "effective_to": F.coalesce(F.lead("effective_from").over(timeline), moment(OPEN_END)),
-            }
-        )
+        loads.select(*dimension.keys, "effective_from", content)
+        .join(known, [*dimension.keys, "content"], "left")
+        .withColumn("starts_version", has_diverged & ~repeats)
+        .where("starts_version")
+        .select(*dimension.keys, "effective_from", effective_to.alias("effective_to"))
     )
 
 
-def close_versions(open_versions: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """End every open version where its key's first ``added`` version begins. The others stay open."""
-    endings = added.groupBy(*keys).agg(F.min("effective_from").alias("_ends_at"))
-    ended = open_versions.join(endings, list(keys), "left")
+def new_versions(loads: DataFrame, periods: DataFrame, dimension: Dimension) -> DataFrame:
+    """The full versions of :func:`new_periods`. Their keys hash the business key and time, so reruns agree."""
+    identity = [*dimension.keys, "effective_from"]
+    stamps = {dimension.version_key: version_key(identity), "update_timestamp": F.col("effective_from")}
+    return loads.join(periods, identity).withColumns(stamps)
+
+
+def close_versions(open_versions: DataFrame, periods: DataFrame, dimension: Dimension) -> DataFrame:
+    """End every open version where the first of its key's :func:`new_periods` begins. The others stay open."""
+    endings = periods.groupBy(*dimension.keys).agg(F.min("effective_from").alias("_ends_at"))
+    crowded = crowded_keys(open_versions, dimension.keys)
+    ended = salted_left_join(open_versions, endings, dimension.keys, dimension.version_key, crowded)
     return ended.withColumn("effective_to", F.coalesce("_ends_at", "effective_to")).drop("_ends_at")
 
 
@@ -113,7 +116,7 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose versions have gaps, overlaps or empty periods, or not exactly one open version."""
     periods = history.select(*keys, "effective_from", "effective_to")
     counts = (
-        with_previous(periods, keys, "effective_from", ["effective_to"])
+        with_previous(periods, keys, "effective_from", ["effective_to"], bool(crowded_keys(history, keys)))
         .groupBy(*keys)
         .agg(
             F.expr("count(*) AS n_versions"),
@@ -129,7 +132,8 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def attribute_changes(history: DataFrame, dimension: Dimension, by: Sequence[str]) -> DataFrame:
     """Per ``by`` and attribute, how many versions changed, filled or cleared it against the version before."""
     versions = history.selectExpr(*dimension.keys, "effective_from", *dimension.attributes)
-    successors = with_previous(versions, dimension.keys, "effective_from", dimension.attributes)
+    crowded = bool(crowded_keys(history, dimension.keys))
+    successors = with_previous(versions, dimension.keys, "effective_from", dimension.attributes, crowded)
     comparisons = each(
         """struct({name} AS column_name, previous.{column} IS DISTINCT FROM {column} AS differs,
         previous.{column} IS NULL AS was_null, {column} IS NULL AS is_null)""",
@@ -159,7 +163,9 @@ def versions_from_observations(
         .where("content <=> other_content")
         .drop("other_content")
     )
-    timeline = Window.partitionBy(*keys).orderBy("effective_from")
-    starts = agreed.withColumn("previous", F.lag("content").over(timeline)).where("NOT previous <=> content")
-    effective_to = F.coalesce(F.lead("effective_from").over(timeline), moment(OPEN_END))
-    return starts.select(*keys, "content.*", "effective_from", effective_to.alias("effective_to"))
+    crowded = bool(crowded_keys(observations, keys))
+    linked = with_previous(agreed, keys, "effective_from", ["content"], crowded)
+    starts = linked.where("previous.content IS DISTINCT FROM content").drop("previous")
+    effective_to = F.coalesce("next.effective_from", moment(OPEN_END)).alias("effective_to")
+    versions = with_next(starts, keys, "effective_from", ["effective_from"], crowded)
+    return versions.select(*keys, "content.*", "effective_from", effective_to)

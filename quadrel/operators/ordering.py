@@ -1,8 +1,8 @@
-"""Ranks, running totals and previous rows, without giving a whole group to one task.
+"""Ranks, running totals and neighbouring rows, without giving a whole group to one task.
 
 A plain window sorts each group in a single task. Here the sorted rows are cut into slices of even
 size by range partitioning, every slice is worked on by itself, and what a slice must know of the
-earlier ones arrives as one extra row in front of it.
+others is carried into it as one extra row.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrel.functions.sql_text import literals, quoted, struct_of
-from quadrel.operators.skew import CROWDED_ROWS, crowded_keys
 from quadrel.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -52,27 +51,40 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts
         *[F.sum(name).over(all_slices).alias(f"total_{name}") for name in amounts],
         *[F.sum(name).over(earlier_slices).alias(name) for name in amounts],
     )
-    so_far = _within_slice(groups, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_slice = Window.partitionBy(*groups, "_slice").orderBy(F.desc_nulls_last("_carried"), *order)
+    so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
     added |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
     return _with_carried_rows(sliced, carried, added)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], crowded: bool) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row, or null for its first.
 
-    Without a crowded key this is a plain window, which needs one shuffle less.
+    Unless some key is ``crowded`` this is a plain window, which needs one shuffle less.
     """
-    previous = F.lag(F.expr(struct_of(columns)))
-    if not crowded_keys(rows, keys, crowded_rows):
-        return rows.withColumn("previous", previous.over(Window.partitionBy(*keys).orderBy(order)))
+    return _with_neighbour(rows, keys, order, columns, crowded, "previous", step=-1)
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], crowded: bool) -> DataFrame:
+    """Add ``next``, the counterpart of :func:`with_previous`."""
+    return _with_neighbour(rows, keys, order, columns, crowded, "next", step=1)
+
+
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], crowded: bool, name: str, step: int
+) -> DataFrame:
+    neighbour = F.lead(F.expr(struct_of(columns)), step)
+    if not crowded:
+        return rows.withColumn(name, neighbour.over(Window.partitionBy(*keys).orderBy(order)))
     sliced = _slices(rows, keys, [order])
-    last_row = F.expr(f"max_by({struct_of(rows.columns)}, {struct_of([*keys, order])}) AS last_row")
-    last_rows = sliced.groupBy("_slice").agg(last_row)
-    carried = last_rows.selectExpr("last_row.*", "lead(_slice) OVER (ORDER BY _slice) AS _slice")
-    return _with_carried_rows(sliced, carried, {"previous": previous.over(_within_slice(keys, [order]))})
+    outermost = "min_by" if step > 0 else "max_by"
+    edge = F.expr(f"{outermost}({struct_of(rows.columns)}, {struct_of([*keys, order])}) AS edge")
+    # This window sees one row per slice.
+    receiver = f"lag(_slice, {step}) OVER (ORDER BY _slice) AS _slice"
+    carried = sliced.groupBy("_slice").agg(edge).selectExpr("edge.*", receiver)
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
+    return _with_carried_rows(sliced, carried, {name: neighbour.over(within_slice)})
 
 
 def _slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
@@ -80,10 +92,6 @@ def _slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
 
 
-def _within_slice(groups: Sequence[str], order: Order):
-    return Window.partitionBy(*groups, "_slice").orderBy(F.desc_nulls_last("_carried"), *order)
-
-
 def _with_carried_rows(sliced: DataFrame, carried: DataFrame, added: dict[str, Column]) -> DataFrame:
     together = sliced.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
     return together.withColumns(added).where("_carried IS NULL").drop("_slice", "_carried")

@@ -23,6 +23,7 @@ from quadrel.plans.readmission.stays import (
 )
 from quadrel.plans.readmission.study import CATEGORIES, DIAGNOSIS_CATEGORIES, SCALED_COUNTS, encode_cohort, fit_study
 from quadrel.sources.tables import DIAGNOSES, STAY_COUNTS, read_table
+from quadrel.workspace import materialize
 
 TALLIED_COLUMNS = (
     "readmitted",
@@ -92,12 +93,12 @@ def encounter_class_counts(spark: SparkSession, data_dir: str, columns: Sequence
 
 def encounter_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of each count for readmitted and other stays, before outliers are removed."""
-    return _count_boxes(_diagnosed_stays(spark, data_dir))
+    return _count_boxes(materialize(_diagnosed_stays(spark, data_dir)))
 
 
 def encounter_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier fences of each count and how many stays lie above the upper one."""
-    return distributions.iqr_outlier_report(_diagnosed_stays(spark, data_dir), STAY_COUNTS)
+    return distributions.iqr_outlier_report(materialize(_diagnosed_stays(spark, data_dir)), STAY_COUNTS)
 
 
 def encounter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,20 @@ history. One commit publishes both.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrel.frames import broadcast_if_small
 from quadrel.functions.dates import moment
 from quadrel.operators.constraints import require_constraints
-from quadrel.operators.history import IS_OPEN, Dimension, close_versions, first_versions, new_versions
+from quadrel.operators.history import IS_OPEN, Dimension, close_versions, first_versions, new_periods, new_versions
 from quadrel.plans.warehouse.specs import FactSpec
 from quadrel.session import concurrently
 from quadrel.sources.folders import Folder
 from quadrel.sources.formats import PARQUET
 from quadrel.sources.stored import Manifest, aligned
-from quadrel.workspace import materialize
 
 _VALIDITY = dict.fromkeys(["update_timestamp", "effective_from", "effective_to"], "timestamp_ntz")
 
@@ -70,20 +71,21 @@ class FactTable:
         elif at <= last_load:
             raise StaleLoadError(f"a load at {at} is not after the last one, at {last_load}")
         else:
-            self.add_versions(self.plan_versions(staged.withColumn("load_timestamp", moment(at))))
+            self.scd2_merge(staged.withColumn("load_timestamp", moment(at)))
 
-    def plan_versions(self, staged: DataFrame) -> DataFrame:
-        """The versions that the staged rows add, each taking effect at its own ``load_timestamp``."""
-        loads = staged.withColumnRenamed("load_timestamp", "effective_from")
-        added = new_versions(loads, self._open_versions(self._manifest.read()), self.dimension)
-        checks = [lambda: materialize(added), lambda: require_constraints(loads, [*self.dimension.keys, "effective_from"])]
-        return concurrently(self.spark, checks)[0]
+    def scd2_merge(self, staged: DataFrame, notes: Sequence = ()) -> DataFrame:
+        """Merge any number of loads, each row at its own ``load_timestamp``, and return the new versions' periods.
 
-    def add_versions(self, added: DataFrame, notes: Sequence = ()) -> None:
-        """Publish the result of :meth:`plan_versions` together with the versions it closes."""
+        When few keys change, their periods are broadcast and no full row is shuffled.
+        """
         state = self._manifest.read()
-        earlier = close_versions(self._open_versions(state), added, self.dimension.keys)
-        self._publish(state, earlier.unionByName(added), notes)
+        loads, current = staged.withColumnRenamed("load_timestamp", "effective_from"), self._open_versions(state)
+        find_periods = partial(broadcast_if_small, new_periods(loads, current, self.dimension))
+        check_keys = partial(require_constraints, loads, [*self.dimension.keys, "effective_from"])
+        periods, _ = concurrently(self.spark, [find_periods, check_keys])
+        added = new_versions(loads, periods, self.dimension)
+        self._publish(state, close_versions(current, periods, self.dimension).unionByName(added), notes)
+        return periods
 
     def _checked_first_versions(self, staged: DataFrame, at: datetime) -> DataFrame:
         versions = first_versions(staged, self.dimension, at)

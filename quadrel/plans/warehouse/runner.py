@@ -89,10 +89,9 @@ class Warehouse:
         timely = [report for report in batch if report.delivered_at > last_load.get(report.platform, datetime.min)]
         n_added = {}
         if timely:
-            added = facts.plan_versions(self._united(spec, timely))
-            per_delivery = added.groupBy("platform", "effective_from").count().collect()
+            periods = facts.scd2_merge(self._united(spec, timely), [report.to_json() for report in batch])
+            per_delivery = periods.groupBy("platform", "effective_from").count().collect()
             n_added = {Delivery(platform, at): count for platform, at, count in per_delivery}
-            facts.add_versions(added, [report.to_json() for report in batch])
         return [
             replace(_fact_report(spec, report), n_stored=n_added.get(report.delivery, 0))
             if report in timely

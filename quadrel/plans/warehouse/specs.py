@@ -18,11 +18,16 @@ class SpecError(ValueError):
 
 @dataclass(frozen=True)
 class StageSpec:
-    """Loads the deliveries below ``input_path`` into one stage table per platform."""
+    """Loads the deliveries below ``input_path`` into one stage table per platform.
+
+    ``multi_line`` says that a record may span lines, so a file cannot be split between tasks. CSV
+    assumes so, for quoted line breaks. For documents it means one JSON array per file.
+    """
 
     name: str
     source_type: str
     input_path: str
+    multi_line: bool
     columns: dict[str, str]
     unique_keys: tuple[str, ...]
     surrogate_key: str
@@ -68,6 +73,7 @@ def _read(name: str, folder: Path, layers: tuple[str, ...]) -> StageSpec | FactS
         return StageSpec(
             source_type=setting("source_type", SOURCE_TYPES),
             input_path=setting("input_path"),
+            multi_line=settings.get("multi_line", settings["source_type"] == "csv"),
             columns=read_schema_file(_existing(folder / setting("schema_path"))),
             **common,
         )

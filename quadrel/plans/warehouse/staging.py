@@ -60,8 +60,8 @@ class StageTables:
         if not pending:
             return []
 
-        scan = _SCANS[self.spec.source_type]
-        typed = scan(self.spark, self._landing, list(pending.values()), self.spec.columns, DELIVERY_COLUMNS)
+        scan, folders = _SCANS[self.spec.source_type], list(pending.values())
+        typed = scan(self.spark, self._landing, folders, self.spec.columns, DELIVERY_COLUMNS, self.spec.multi_line)
         records = materialize(count_copies(typed))
         reports = self._judge(records, pending)
 

@@ -83,8 +83,14 @@ def describe_csv(spark: SparkSession, folder: str, **options) -> DataFrame:
     )
 
 
-def scan_csv_typed(spark: SparkSession, root: str, folders: Sequence[str], columns: Mapping[str, str],
-                   partitions: Mapping[str, str]) -> DataFrame:
+def scan_csv_typed(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    columns: Mapping[str, str],
+    partitions: Mapping[str, str],
+    multi_line: bool = True,
+) -> DataFrame:
     """Untrusted CSV in partition ``folders`` of ``root``, typed by :func:`cast_to_schema`.
 
     Columns are matched by name, so each folder may order them its own way. Empty fields are null.
@@ -96,7 +102,8 @@ def scan_csv_typed(spark: SparkSession, root: str, folders: Sequence[str], colum
         by_header[_header(listing, f"{folder}/{_DATA_FILES}") or tuple(columns)].append(f"{root}/{folder}")
 
     def scan(header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        text = CSV.read(spark, paths, {**dict.fromkeys(header, "string"), **partitions}, basePath=root, nullValue="")
+        as_text = {**dict.fromkeys(header, "string"), **partitions}
+        text = CSV.read(spark, paths, as_text, basePath=root, nullValue="", multiLine=multi_line)
         absent = {name: F.lit(None).cast("string") for name in columns if name not in header}
         typed = cast_to_schema(text.withColumns(absent), columns)
         return typed.selectExpr(*map(quoted, [*partitions, *columns]), f"{MALFORMED} OR {bool(absent)} AS {MALFORMED}")

@@ -14,7 +14,7 @@ from quadrel.sources.tables import ddl
 
 DOCUMENT_ID = "_id"
 
-_TEXT_LINES = FileFormat("text")
+_TEXT = FileFormat("text")
 _UNPARSED = "_unparsed_document"
 _BRACED = literal(r"(?s)\A\s*\{.*\}\s*\z")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,12 +34,25 @@ def scan_json_inferred(spark: SparkSession, folder: str, expected: Mapping[str,
     return aligned(records.withColumns(absent), {**expected, **inferred, **unset})
 
 
-def scan_json_typed(spark: SparkSession, root: str, folders: Sequence[str], columns: Mapping[str, str],
-                    partitions: Mapping[str, str]) -> DataFrame:
-    """Untrusted JSON Lines in partition ``folders`` of ``root``, typed by :func:`type_documents`."""
+def scan_json_typed(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    columns: Mapping[str, str],
+    partitions: Mapping[str, str],
+    multi_line: bool = False,
+) -> DataFrame:
+    """Untrusted JSON in partition ``folders`` of ``root``, typed by :func:`type_documents`.
+
+    Each line is a document, or with ``multi_line`` each file is an array of them. A file that is no
+    such array counts as one document.
+    """
     paths = [f"{root}/{folder}" for folder in folders]
-    lines = _TEXT_LINES.read(spark, paths, {"value": "string", **partitions}, basePath=root)
-    return type_documents(lines, "value", columns)
+    texts = _TEXT.read(spark, paths, {"value": "string", **partitions}, basePath=root, wholetext=multi_line)
+    if multi_line:
+        elements = F.when(F.json_array_length("value").isNotNull(), F.from_json("value", "array<string>", _STRICT_JSON))
+        texts = texts.withColumn("value", F.explode(F.coalesce(elements, F.array("value"))))
+    return type_documents(texts, "value", columns)
 
 
 def type_documents(documents: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:

@@ -5,12 +5,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrel.sources.stored import publish
+
 
 def scan_sql(spark: SparkSession, sql_file: str | Path, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run the query in a file, where ``{name}`` stands for the table of that name."""
     return spark.sql(Path(sql_file).read_text(encoding="utf-8"), **tables)
 
 
+def materialize_view(
+    spark: SparkSession, sql_file: str | Path, tables: Mapping[str, DataFrame], root: str
+) -> DataFrame:
+    """Store the result of :func:`scan_sql` at ``root`` and return it. Calling again refreshes it, all or nothing."""
+    return publish(scan_sql(spark, sql_file, tables), root)
+
+
 def union_sources(spark: SparkSession, sql_file: str | Path, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Run the query in a file for every source, as the branches of one ``UNION ALL``.
 

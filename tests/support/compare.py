@@ -1,7 +1,9 @@
 """Comparing results regardless of row order."""
 
+import io
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from types import ModuleType
 
 import pytest
@@ -35,6 +37,13 @@ def assert_fact_rows(actual: DataFrame, expected: list[tuple]) -> None:
     assert_rows([(row[0] if row[0] in old_keys else None, *row[1:]) for row in rows], expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with its details."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def stated_queries(queries: ModuleType, plain_sql: ModuleType) -> list:
     """Test parameters of function and SQL for each query that has a statement of its name."""
     names = [name for name in vars(queries) if name[0].islower() and hasattr(plain_sql, name.upper())]

@@ -15,7 +15,7 @@ from quadrel.sources.formats import CSV
 from quadrel.sources.json_files import scan_documents, scan_json_inferred, sink_documents, type_documents
 from quadrel.sources.keyed_files import scan_keyed_files
 from quadrel.sources.schema_files import read_schema_file
-from quadrel.sources.sql_files import scan_sql, union_sources
+from quadrel.sources.sql_files import materialize_view, union_sources
 from tests.support.compare import assert_rows
 from tests.support.data import write_file
 
@@ -138,6 +138,8 @@ def test_keyed_files_are_read_whole_empty_ones_too(spark, tmp_path):
 def test_sql_files_read_the_tables_they_are_given(spark, tmp_path):
     write_file(tmp_path / "total.sql", "SELECT sum(id) FROM {numbers}")
     write_file(tmp_path / "branch.sql", "SELECT {source_name} AS source, id FROM {source} -- to the end of the line")
-    assert_rows(scan_sql(spark, tmp_path / "total.sql", {"numbers": spark.range(4)}), [(6,)])
+    for count, total in [(4, 6), (5, 10)]:
+        view = materialize_view(spark, tmp_path / "total.sql", {"numbers": spark.range(count)}, f"{tmp_path}/view")
+        assert_rows(view, [(total,)])
     united = union_sources(spark, tmp_path / "branch.sql", {"it's {odd}": spark.range(1), "b": spark.range(2)})
     assert_rows(united, [("it's {odd}", 0), ("b", 0), ("b", 1)])

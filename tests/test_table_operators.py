@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -15,10 +15,10 @@ from quadrel.frames import broadcast_if_small, collect_at_most, local_frame
 from quadrel.operators.cleaning import duplicate_rows, sequential_upper_fences
 from quadrel.operators.constraints import ConstraintError, require_constraints
 from quadrel.operators.distributions import correlation_matrix, density_by_class
-from quadrel.operators.ordering import number_rows, running_totals, with_previous
+from quadrel.operators.ordering import number_rows, running_totals, with_next, with_previous
 from quadrel.operators.quantiles import exact_quantiles
 from quadrel.operators.skew import crowded_keys, salted_left_join
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.data import INF, NAN
 
 
@@ -45,12 +45,13 @@ def test_running_totals_carry_across_slices(lopsided, lopsided_frame):
     assert_rows(totals.select("g", "position", "amount", "running_amount", "total_amount"), expected)
 
 
-@pytest.mark.parametrize("crowded_rows", [100, 100_000])
-def test_previous_rows_are_the_same_with_and_without_slicing(lopsided, lopsided_frame, crowded_rows):
-    earlier = [("no group",), *lopsided]
-    expected = [(*row, before[1] if before[0] == row[0] else None) for before, row in zip(earlier, lopsided)]
-    linked = with_previous(lopsided_frame, ["g"], "position", ["position"], crowded_rows)
-    assert_rows(linked.select("g", "position", "amount", "previous.position"), expected)
+@pytest.mark.parametrize("crowded", [True, False])
+@pytest.mark.parametrize(("link", "name", "direction"), [(with_previous, "previous", 1), (with_next, "next", -1)])
+def test_neighbours_are_the_same_with_and_without_slicing(lopsided, lopsided_frame, link, name, direction, crowded):
+    pairs = pairwise([("no group",), *lopsided[::direction]])
+    expected = [(*row, other[1] if other[0] == row[0] else None) for other, row in pairs]
+    linked = link(lopsided_frame, ["g"], "position", ["position"], crowded)
+    assert_rows(linked.select("g", "position", "amount", f"{name}.position"), expected)
 
 
 def test_rows_are_numbered_without_gaps(lopsided, lopsided_frame):
@@ -127,7 +128,9 @@ def test_constraints_name_their_breach(spark):
 
 def test_only_what_proves_small_is_collected_or_broadcast(spark):
     numbers = spark.range(10)
-    assert broadcast_if_small(numbers, max_rows=9) is numbers
-    assert_rows(broadcast_if_small(numbers, max_rows=10), numbers.collect())
+    for max_bytes, strategy in [(79, "SortMergeJoin"), (80, "BroadcastHashJoin")]:
+        joined = spark.range(20).join(broadcast_if_small(numbers, max_bytes), "id")
+        assert_rows(joined, numbers.collect())
+        assert strategy in plan_of(joined)
     with pytest.raises(ValueError, match="more than 9 numbers"):
         collect_at_most(numbers, 9, "numbers")

@@ -140,6 +140,15 @@ class TestStaging:
         collection = spark.read.json(warehouse.stage_tables("stage_documents").published_folders("collections"))
         assert_rows(collection.select("show_id", "director"), [("", None), ("s1", None)])
 
+    def test_a_job_can_take_files_that_each_hold_a_json_array(self, spark, land, tmp_path):
+        warehouse = Warehouse(spark, str(tmp_path), jobs_with(tmp_path, "stage_documents", multi_line=True))
+        catalogue = json.dumps([title("s1", "one\ntwo"), title("s2", 7, release_year=2020)], indent=2)
+        land.json("d", week(1), catalogue)
+        land.json("d", week(2), catalogue[:-1])
+        assert [report.status for report in warehouse.run("stage_documents")] == ["loaded", "refused"]
+        expected = [("d", "s1", "one\ntwo", week(1)), ("d", "s2", "7", week(1))]
+        assert_rows(self.staged(warehouse, "stage_documents"), expected)
+
 
 class TestFactTable:
     FIRST = {"a": 1, "b": 1, "c": None, "d": 1}
