@@ -4,15 +4,9 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrel.functions.sql_text import each, literals, quoted
-from quadrel.workspace import materialize
-
-MAX_BROADCAST_BYTES = 32 << 20
-
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model-sized table, such as coefficients, as a constant of the plan that needs no job to read."""
@@ -29,19 +23,6 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a join side now. It is broadcast if it proves small, and else joined by shuffle."""
-    computed = materialize(rows)
-    n_bytes = computed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return computed.hint("broadcast" if n_bytes <= max_bytes else "merge")
-
-
-def missing_from(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose key ``known`` lacks. Keys are compared first, so if few are missing no bulky row is shuffled."""
-    missing_keys = rows.select(key).join(known.select(key).distinct(), key, "left_anti")
-    return rows.join(broadcast_if_small(missing_keys), key, "left_semi")
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are small but costly to process, which adaptive execution would pack into one task."""
     spark = rows.sparkSession
@@ -53,18 +34,3 @@ def select_by_type(rows: DataFrame, types: Iterable[str], exclude: Iterable[str]
     """Names of the columns that have one of the Spark ``types``, in table order."""
     wanted, unwanted = set(types), set(exclude)
     return [name for name, data_type in rows.dtypes if data_type in wanted and name not in unwanted]
-
-
-def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value: str = "{column}") -> DataFrame:
-    """One row of ``column_name`` and ``value`` per row and column, so one aggregate serves all columns.
-
-    ``value`` is SQL about ``{column}`` that brings the columns to a common type.
-    """
-    cells = rows.selectExpr(*map(quoted, keep), f"posexplode(array({each(value, columns)})) AS (_position, value)")
-    return cells.selectExpr(*map(quoted, keep), f"array({literals(columns)})[_position] AS column_name", "value")
-
-
-def for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a table of at most one row per ``column_name`` with null rows for the columns it lacks."""
-    names = local_frame(figures.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(F.broadcast(figures), "column_name", "left")

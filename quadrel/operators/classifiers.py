@@ -11,7 +11,7 @@ from quadrel.functions.codes import recode_values
 from quadrel.functions.numbers import linear_score, logistic
 from quadrel.operators.encoding import Feature, feature_vector
 from quadrel.operators.logit import LogitDesign, LogitModel
-from quadrel.workspace import ensure_checkpoint_folder
+from quadrel.operators.training import stable_layout
 
 _VECTOR = "_vector"
 
@@ -63,21 +63,25 @@ class BoostedTrees:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def fit_boosted_trees(
-    train: DataFrame,
-    features: Sequence[Feature],
-    label: str,
-    n_trees: int,
-    depth: int,
-    learning_rate: float = 0.1,
-    seed: int = 42,
-) -> BoostedTrees:
-    """Fit boosted trees. MLlib cuts their growing lineage with checkpoints in the shared folder."""
-    ensure_checkpoint_folder(train.sparkSession)
-    booster = GBTClassifier(
-        featuresCol=_VECTOR, labelCol=label, maxIter=n_trees, maxDepth=depth, stepSize=learning_rate, seed=seed
-    )
-    return BoostedTrees(booster.fit(_with_tree_input(train, features)), features)
+class TreeExamples:
+    """Training rows prepared once for any number of boosted fits. ``key`` identifies each of the ``n_rows``."""
+
+    def __init__(self, train: DataFrame, features: Sequence[Feature], label: str, key: str, n_rows: int):
+        self._features = features
+        self._label = label
+        self._examples = stable_layout(_with_tree_input(train, features).select(key, label, _VECTOR), key, n_rows)
+
+    def boost(self, n_trees: int, depth: int, learning_rate: float = 0.1, seed: int = 42) -> BoostedTrees:
+        """Fit boosted trees. MLlib cuts their growing lineage with checkpoints in the shared folder."""
+        booster = GBTClassifier(
+            featuresCol=_VECTOR,
+            labelCol=self._label,
+            maxIter=n_trees,
+            maxDepth=depth,
+            stepSize=learning_rate,
+            seed=seed,
+        )
+        return BoostedTrees(booster.fit(self._examples), self._features)
 
 
 def _with_tree_input(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:

@@ -26,7 +26,7 @@ def count_distinct_points(points: DataFrame, point: str) -> int:
 
 
 def fit_kmeans(points: DataFrame, point: str, k: int, seed: int = 42) -> KMeansModel:
-    """Fit ``k`` clusters to at least as many distinct points. A fit that leaves one empty is retried."""
+    """Fit ``k`` clusters, or one per distinct point if there are fewer. A fit that falls short is retried."""
     vectors = points.select(array_to_vector(F.col(point)).alias(_VECTOR))
     for attempt in range(MAX_ATTEMPTS):
         model = KMeans(
@@ -36,8 +36,10 @@ def fit_kmeans(points: DataFrame, point: str, k: int, seed: int = 42) -> KMeansM
             initSteps=2 + attempt * k,
             tol=CENTRE_TOLERANCE,
             maxIter=MAX_ITERATIONS,
+            solver="row",
         ).fit(vectors)
-        if np.count_nonzero(model.summary.clusterSizes) == k:
+        n_filled = np.count_nonzero(model.summary.clusterSizes)
+        if n_filled == k or n_filled == count_distinct_points(points, point):
             return model
     raise ArithmeticError(f"k-means left a cluster empty in {MAX_ATTEMPTS} attempts")
 
@@ -56,11 +58,7 @@ def kmeans_segments(
     Cluster numbers are arbitrary, so tiers are numbered by the ascending mean of ``order_by``, then by
     their smallest key. A tier number then means the same from one run to the next.
     """
-    k = min(k, count_distinct_points(points, point))
-    if k > 1:
-        assigned = assign_clusters(points, point, fit_kmeans(points, point, k, seed), "_cluster")
-    else:
-        assigned = points.withColumn("_cluster", F.lit(0))
+    assigned = assign_clusters(points, point, fit_kmeans(points, point, k, seed), "_cluster")
     means = ", ".join(f"avg({quoted(point)}[{axis}])" for axis in range(width))
     centre = F.expr(f"array({means}) AS centre")
     summary = assigned.groupBy("_cluster").agg(F.avg(order_by).alias("level"), F.min(key).alias("first_key"), centre)

@@ -1,13 +1,15 @@
 """Summaries of numeric columns. Null, NaN and infinite values are skipped throughout."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import broadcast_if_small, local_frame, melt
+from quadrel.frames import local_frame
 from quadrel.functions.sql_text import Scalar, literal, literals, quoted
+from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.melting import melt, name_columns
 from quadrel.operators.quantiles import QUARTILES, exact_quantiles, iqr_fences
 
 # The sketch misplaces a quantile by at most one part in this many of the rows.
@@ -25,8 +27,9 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "min(value) AS min_value",
         "max(value) AS max_value",
     ]
-    summary = _around_quartiles(rows, series, "column_name string", figures)
-    return summary.select("column_name", "n_values", "mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value")
+    return _around_quartiles(rows, series, "column_name string", figures).select(
+        "column_name", "n_values", "mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value"
+    )
 
 
 def iqr_outlier_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +65,7 @@ def box_stats(rows: DataFrame, columns: Sequence[str], label: str, classes: Sequ
 
 def approx_quartile_fences(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per non-null group and column: sketched quartiles, their upper fence, and the exact count above it."""
-    keys = [group, "column_name"]
+    keys = [group, "column_no"]
     values = melt(rows.dropna(subset=[group]), columns, [group], "double({column})").where(_IS_FINITE)
     fences = (
         values.groupBy(*keys)
@@ -71,7 +74,7 @@ def approx_quartile_fences(rows: DataFrame, group: str, columns: Sequence[str])
     )
     fenced = values.join(broadcast_if_small(fences), keys).groupBy(*fences.columns)
     counted = fenced.agg(F.expr("count(*) AS n_values"), F.expr("count_if(value > upper_fence) AS n_above"))
-    return counted.select(*keys, "n_values", "q1", "q2", "q3", "upper_fence", "n_above")
+    return name_columns(counted.select(*keys, "n_values", "q1", "q2", "q3", "upper_fence", "n_above"), columns)
 
 
 def density_by_class(rows: DataFrame, column: str, label: str, grid: Sequence[float]) -> DataFrame:
@@ -96,34 +99,6 @@ def density_by_class(rows: DataFrame, column: str, label: str, grid: Sequence[fl
     )
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns, over the rows that have both values.
-
-    It is null where either column is constant on those rows.
-    """
-    pairs = list(combinations_with_replacement(columns, 2))
-    points = ", ".join(f"named_struct('x', double({quoted(a)}), 'y', double({quoted(b)}))" for a, b in pairs)
-    varies = "min(point.x) < max(point.x) AND min(point.y) < max(point.y)"
-    coefficient = "covar_pop(point.x, point.y) / sqrt(var_pop(point.x) * var_pop(point.y))"
-    per_pair = (
-        rows.selectExpr(f"posexplode(array({points})) AS (pair, point)")
-        .where("greatest(abs(point.x), abs(point.y)) < double('inf') AND point.x + point.y IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr(f"CASE WHEN {varies} THEN greatest(-1, least(1, {coefficient})) END AS correlation"),
-        )
-    )
-    both_ways = {(number, *names) for number, pair in enumerate(pairs) for names in (pair, pair[::-1])}
-    cells = local_frame(rows.sparkSession, sorted(both_ways), "pair int, column_a string, column_b string")
-    return cells.join(F.broadcast(per_pair), "pair", "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        "if(column_a = column_b, signum(correlation), correlation) AS correlation",
-    )
-
-
 def _around_quartiles(rows: DataFrame, series: dict[tuple, str], key_schema: str, figures: list[str]) -> DataFrame:
     """Per series: its key, quartiles, fences, ``n_values``, and SQL aggregates of ``value`` and the fences."""
     quartiles = [found or (None, None, None) for found in exact_quantiles(rows, list(series.values()))]

@@ -5,14 +5,17 @@ deviation, map a constant to 0.5 under min-max scaling, and need a scan each.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quadrel.frames import collect_at_most
+from quadrel.functions.numbers import linear_score
 from quadrel.functions.sql_text import each, literal, literals, quoted
 
 # Models hold matrices of this size squared, so a column with more levels is not a category.
@@ -29,12 +32,21 @@ class Scaling(Enum):
 
 @dataclass(frozen=True)
 class Feature:
-    """A model input: its name, the SQL that computes it, and its mean over the training rows."""
+    """A model input: its name, the SQL ``term`` that computes it, and its mean over the training rows.
+
+    An indicator also names its ``category`` column and the ``level`` of it that it stands for.
+    """
 
     name: str
     term: str
     mean: float = 0.0
-    is_indicator: bool = False
+    category: str | None = None
+    level: str | None = None
+
+    @property
+    def is_indicator(self) -> bool:
+        """Whether this is the 0/1 indicator of a level and not a number."""
+        return self.category is not None
 
 
 def fit_features(
@@ -82,13 +94,30 @@ def feature_vector(features: Sequence[Feature]) -> Column:
 
 def assemble_features(rows: DataFrame, features: Sequence[Feature], name: str = "features") -> DataFrame:
     """Add the feature vector, with the feature names in order as the column's ``names`` metadata."""
-    return rows.select("*", feature_vector(features).alias(name, metadata={"names": [f.name for f in features]}))
+    names = [feature.name for feature in features]
+    return rows.select("*", feature_vector(features).alias(name, metadata={"names": names}))
+
+
+def weighted_sum(weights: Iterable[tuple[Feature, float]]) -> Column:
+    """Each feature times its weight, added up. A category costs one lookup, however many indicators it has."""
+    terms, level_weights = [], defaultdict(list)
+    for feature, weight in weights:
+        if feature.is_indicator:
+            level_weights[feature.category] += [feature.level, weight]
+        else:
+            terms.append((feature.term, weight))
+    for category, entries in level_weights.items():
+        terms.append((f"coalesce(try_element_at(map({literals(entries)}), string({quoted(category)})), 0)", 1.0))
+    return linear_score(0.0, terms)
 
 
 def active_indicators(features: Sequence[Feature], separator: str = "|") -> Column:
     """The sorted names of the indicators that a row sets, joined by ``separator``."""
-    indicators = sorted((feature for feature in features if feature.is_indicator), key=lambda feature: feature.name)
-    names = [f"CASE WHEN {feature.term} = 1 THEN {literal(feature.name)} END" for feature in indicators]
+    indicators = sorted((feature for feature in features if feature.is_indicator), key=attrgetter("name"))
+    names = []
+    for category, run in groupby(indicators, key=attrgetter("category")):
+        value, levels = f"string({quoted(category)})", literals(feature.level for feature in run)
+        names.append(f"if(array_contains(array({levels}), {value}), {literal(f'{category}_')} || {value}, NULL)")
     return F.expr(f"concat_ws({', '.join([literal(separator), *names])})")
 
 
@@ -115,6 +144,6 @@ def _indicators(name: str, seen: list[Row]) -> list[Feature]:
     n_rows = sum(row.n_rows for row in seen)
     levels = sorted((row.level, row.n_rows) for row in seen if row.level is not None)
     return [
-        Feature(f"{name}_{level}", f"double(string({quoted(name)}) <=> {literal(level)})", count / n_rows, True)
+        Feature(f"{name}_{level}", f"double(string({quoted(name)}) <=> {literal(level)})", count / n_rows, name, level)
         for level, count in levels
     ]

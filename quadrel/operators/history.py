@@ -73,10 +73,14 @@ def new_versions(loads: DataFrame, periods: DataFrame, dimension: Dimension) ->
     return loads.join(periods, identity).withColumns(stamps)
 
 
-def close_versions(open_versions: DataFrame, periods: DataFrame, dimension: Dimension) -> DataFrame:
-    """End every open version where the first of its key's :func:`new_periods` begins. The others stay open."""
+def close_versions(
+    open_versions: DataFrame, periods: DataFrame, dimension: Dimension, crowded: dict[int, int]
+) -> DataFrame:
+    """End every open version where the first of its key's :func:`new_periods` begins. The others stay open.
+
+    ``crowded`` are the :func:`crowded_keys` of the open versions, of which a broken history may have many per key.
+    """
     endings = periods.groupBy(*dimension.keys).agg(F.min("effective_from").alias("_ends_at"))
-    crowded = crowded_keys(open_versions, dimension.keys)
     ended = salted_left_join(open_versions, endings, dimension.keys, dimension.version_key, crowded)
     return ended.withColumn("effective_to", F.coalesce("_ends_at", "effective_to")).drop("_ends_at")
 

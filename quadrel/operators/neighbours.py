@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quadrel.frames import broadcast_if_small
 from quadrel.functions.sql_text import quoted, struct_of
+from quadrel.operators.joins import broadcast_if_small
 from quadrel.operators.matrix import as_matrix, row_slices
 from quadrel.operators.ordering import top_n_per_group
 

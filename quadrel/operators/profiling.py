@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import for_every_column, melt, select_by_type
+from quadrel.frames import select_by_type
 from quadrel.functions.codes import recode_values
 from quadrel.functions.sketches import distinct_sketch, sketch_estimate
 from quadrel.functions.sql_text import each, quoted
 from quadrel.functions.text import has_special_character
+from quadrel.operators.melting import for_every_column, melt, name_columns
 from quadrel.operators.ordering import running_totals
 
 Z_95 = 1.96
+# The sketches of this many scan tasks are merged first, so that no task receives those of all.
+TASKS_PER_MERGE = 1_024
 
 _AS_TEXT = "string({column})"
 
@@ -25,8 +28,8 @@ def null_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
     columns = [name for name in rows.columns if name != weight]
     copies = quoted(weight) if weight else "1"
     nulls = each(f"struct({{name}} AS column_name, sum(if({{column}} IS NULL, {copies}, 0)) AS n_null)", columns)
-    counts = rows.selectExpr(f"sum({copies}) AS n_rows", f"array({nulls}) AS nulls").selectExpr("n_rows", "inline(nulls)")
-    return _with_types(counts.fillna(0), rows).selectExpr(
+    totals = rows.selectExpr(f"sum({copies}) AS n_rows", f"array({nulls}) AS nulls")
+    return _with_types(totals.selectExpr("n_rows", "inline(nulls)").fillna(0), rows).selectExpr(
         "column_name", "data_type", "n_rows", "n_null", "n_rows - n_null AS n_filled"
     )
 
@@ -35,7 +38,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """:func:`null_counts` together with the exact number of distinct values."""
     per_column = (
         _value_frequencies(rows, rows.columns)
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(n_rows) FILTER (WHERE value IS NULL) AS n_null"),
@@ -49,9 +52,20 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
-    hashed = melt(rows, rows.columns, value="CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END")
-    per_column = hashed.groupBy("column_name").agg(
-        F.count("value").alias("n_filled"), sketch_estimate(distinct_sketch("value")).alias("n_distinct")
+    summaries = [
+        F.struct(F.count(quoted(name)).alias("n_filled"), distinct_sketch(name).alias("sketch"))
+        for name in rows.columns
+    ]
+    per_column = (
+        rows.withColumn("_tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        .groupBy("_tasks")
+        .agg(F.array(*summaries).alias("summaries"))
+        .selectExpr("posexplode(summaries) AS (column_no, summary)")
+        .groupBy("column_no")
+        .agg(
+            F.sum("summary.n_filled").alias("n_filled"),
+            sketch_estimate(F.hll_union_agg("summary.sketch")).alias("n_distinct"),
+        )
     )
     return for_every_column(per_column, rows.columns).fillna(0)
 
@@ -59,8 +73,8 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share and rank of each non-null value of each column, most frequent first."""
     counts = _value_frequencies(rows, columns).where("value IS NOT NULL").withColumn("n_values", F.lit(1))
-    ranked = running_totals(counts, ["column_name"], [F.desc("n_rows"), "value"], ["n_rows", "n_values"])
-    return ranked.selectExpr(
+    ranked = running_totals(counts, ["column_no"], [F.desc("n_rows"), "value"], ["n_rows", "n_values"])
+    return name_columns(ranked, columns).selectExpr(
         "column_name",
         "value AS category",
         "n_rows",
@@ -71,29 +85,32 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def special_char_columns(rows: DataFrame) -> DataFrame:
     """The columns in which some value holds a special character, with the number of such rows."""
-    special = melt(rows, rows.columns, value=_AS_TEXT).where(has_special_character("value"))
-    return special.groupBy("column_name").agg(F.expr("count(*) AS n_rows"))
+    # The only special character that an integer can have is its minus sign.
+    integers = select_by_type(rows, ["int", "bigint"])
+    negatives = {name: F.expr(f"CASE WHEN {quoted(name)} < 0 THEN {quoted(name)} END") for name in integers}
+    special = melt(rows.withColumns(negatives), rows.columns, value=_AS_TEXT).where(has_special_character("value"))
+    return name_columns(special.groupBy("column_no").agg(F.expr("count(*) AS n_rows")), rows.columns)
 
 
 def special_char_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row of key, ``column_name`` and ``value`` per value that holds a special character."""
-    return melt(rows, columns, keep=[key]).where(has_special_character("value"))
+    return name_columns(melt(rows, columns, keep=[key]).where(has_special_character("value")), columns)
 
 
 def class_counts(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """The rows per non-null category of each column and class."""
-    counts = _value_frequencies(rows, columns, by=[label])
-    return counts.where("value IS NOT NULL").withColumnRenamed("value", "category")
+    counts = _value_frequencies(rows, columns, by=[label]).where("value IS NOT NULL")
+    return name_columns(counts, columns).withColumnRenamed("value", "category")
 
 
 def rate_by_group(rows: DataFrame, columns: Sequence[str], outcome: str) -> DataFrame:
     """The rate of a 0/1 outcome per non-null category of each column, with a normal 95% interval."""
     known = melt(rows.where(f"{quoted(outcome)} IS NOT NULL"), columns, [outcome], _AS_TEXT).where("value IS NOT NULL")
-    counts = known.groupBy("column_name", F.expr("value AS category")).agg(
+    counts = known.groupBy("column_no", F.expr("value AS category")).agg(
         F.expr("count(*) AS n_rows"), F.sum(outcome).alias("n_positive")
     )
     margin = f"{Z_95} * sqrt(try_divide(rate * (1 - rate), n_rows - 1))"
-    rates = counts.selectExpr("*", "n_positive / n_rows AS rate")
+    rates = name_columns(counts, columns).selectExpr("*", "n_positive / n_rows AS rate")
     return rates.selectExpr("*", f"rate - {margin} AS rate_low", f"rate + {margin} AS rate_high")
 
 
@@ -101,7 +118,7 @@ def _value_frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str
     # Adding 0 turns a negative zero into zero, which as text would be another value.
     floats = {name: F.expr(f"{quoted(name)} + 0") for name in select_by_type(rows, ["float", "double"])}
     values = melt(rows.withColumns(floats), columns, by, _AS_TEXT)
-    return values.groupBy("column_name", "value", *by).agg(F.expr("count(*) AS n_rows"))
+    return values.groupBy("column_no", "value", *by).agg(F.expr("count(*) AS n_rows"))
 
 
 def _with_types(figures: DataFrame, rows: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import broadcast_if_small, spread
+from quadrel.frames import spread
 from quadrel.functions.text import strip
 from quadrel.operators.inference import embed_text, try_model
+from quadrel.operators.joins import broadcast_if_small
 from quadrel.plans.consultation.models import Models
 from quadrel.plans.consultation.retrieval import distinct_requests, nearest_chunks, with_audio_flag, with_prompts
 from quadrel.plans.consultation.stores import TranscriptStore, VectorStore

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import broadcast_if_small
 from quadrel.functions.text import fill_template
 from quadrel.functions.vectors import is_usable_vector
+from quadrel.operators.joins import broadcast_if_small
 from quadrel.operators.neighbours import knn_search
 from quadrel.operators.skew import crowded_keys, salted_left_join
 from quadrel.plans.consultation.models import EMBEDDING_WIDTH
@@ -20,8 +20,8 @@ _PATIENT = ("patient_id",)
 
 
 def distinct_requests(questions: DataFrame, *columns: str) -> DataFrame:
-    """One row per request. Retries are copies, so only the wanted columns need to be compared."""
-    return questions.select("request_id", *columns).dropDuplicates()
+    """One row per request. Retries are copies, so only their ids need to be compared."""
+    return questions.select("request_id", *columns).dropDuplicates(["request_id"])
 
 
 def with_usable_vector(rows: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrel.frames import missing_from, spread
+from quadrel.frames import spread
 from quadrel.operators.chunking import chunk_text
 from quadrel.operators.inference import Encoder, embed_text, try_model
+from quadrel.operators.joins import missing_from
 from quadrel.sources.stored import StoredTable
 from quadrel.sources.tables import SCHEMAS
 

@@ -20,6 +20,8 @@ TRIMMED_COUNTS = ("time_in_hospital", "num_lab_procedures", "num_procedures", "n
 # Earlier visits are mostly 0, so a fence would remove everyone who had any. They have fixed limits.
 VISIT_LIMITS = {"number_emergency": 2.0, "number_outpatient": 4.0, "number_inpatient": 4.0}
 
+# What the rules and the outcome read, and what a cleaned export keeps.
+RULE_COLUMNS = ("encounter_id", *STAY_COUNTS, "diag_2", "diag_3", "readmitted")
 COHORT_COLUMNS = ("encounter_id", "patient_nbr", *STAY_COUNTS, *DIAGNOSES)
 
 

@@ -9,10 +9,11 @@ from quadrel.frames import local_frame
 from quadrel.functions.keys import is_held_out
 from quadrel.operators import cleaning, distributions, profiling
 from quadrel.operators.collinearity import variance_inflation
+from quadrel.operators.correlation import correlation_matrix
 from quadrel.operators.encoding import Scaling, active_indicators, assemble_features, fit_features, plain_features
 from quadrel.operators.logit import LogitDesign, backward_eliminate, coefficient_table
 from quadrel.plans.readmission import hba1c
-from quadrel.plans.readmission.cohort import COHORT_COLUMNS, HAS_ALL_COUNTS, Cohort, build_cohort
+from quadrel.plans.readmission.cohort import HAS_ALL_COUNTS, RULE_COLUMNS, Cohort, build_cohort
 from quadrel.plans.readmission.stays import (
     HAS_KNOWN_DIAGNOSES,
     OUTCOME,
@@ -103,7 +104,7 @@ def encounter_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the counts with each other and with readmission."""
-    return distributions.correlation_matrix(_diagnosed_stays(spark, data_dir), [*STAY_COUNTS, OUTCOME])
+    return correlation_matrix(_diagnosed_stays(spark, data_dir), [*STAY_COUNTS, OUTCOME])
 
 
 def diagnosis_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +132,17 @@ def readmission_cohort_box_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 def readmission_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's model input in readable form: chapters, scaled counts and the names of the set dummies."""
-    members, features = encode_cohort(_cohort(spark, data_dir, CATEGORIES))
-    scaled = [F.expr(f"{feature.term} AS {feature.name}_scaled") for feature in features if feature.name in SCALED_COUNTS]
+    cohort, features = encode_cohort(_study_columns(spark, data_dir))
+    counts = [feature for feature in features if feature.name in SCALED_COUNTS]
+    scaled = [F.expr(feature.term).alias(f"{feature.name}_scaled") for feature in counts]
     dummies = [active_indicators(features).alias("active_dummies"), F.lit(len(features)).alias("n_features")]
-    return members.select("encounter_id", OUTCOME, *DIAGNOSIS_CATEGORIES, *scaled, *dummies)
+    return cohort.members().select("encounter_id", OUTCOME, *DIAGNOSIS_CATEGORIES, *scaled, *dummies)
 
 
 def readmission_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's model input ready for fitting: one numeric vector per stay, with the names as its metadata."""
-    members, features = encode_cohort(_cohort(spark, data_dir, CATEGORIES))
-    return assemble_features(members, features).select("encounter_id", OUTCOME, "features")
+    cohort, features = encode_cohort(_study_columns(spark, data_dir))
+    return assemble_features(cohort.members(), features).select("encounter_id", OUTCOME, "features")
 
 
 def readmission_logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ def readmission_backward_elimination(spark: SparkSession, data_dir: str, alpha:
     """For each count and dummy, the fit that dropped it as insignificant, or its final coefficient."""
     categories = ["race", "discharge_disposition_id", "admission_source_id", "insulin"]
     features = _count_and_dummy_features(spark, data_dir, Scaling.NONE, categories)
-    model, dropped_in = backward_eliminate(LogitDesign(_complete_stays(spark, data_dir, categories), features, OUTCOME), alpha)
+    design = LogitDesign(_complete_stays(spark, data_dir, categories), features, OUTCOME)
+    model, dropped_in = backward_eliminate(design, alpha)
     fates = [
         (feature.name, dropped_in.get(column), None if column in dropped_in else model.estimates[column].coefficient)
         for column, feature in enumerate(features, 1)
@@ -170,12 +173,12 @@ def readmission_variance_inflation(spark: SparkSession, data_dir: str) -> DataFr
 
 def readmission_study_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictors that the full study keeps, with errors, tests, odds intervals and inflation factors."""
-    return fit_study(_encounters(spark, data_dir)).coefficients()
+    return fit_study(_study_columns(spark, data_dir)).coefficients()
 
 
 def readmission_study_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the full study's model does on its training and its test stays."""
-    return fit_study(_encounters(spark, data_dir)).metrics()
+    return fit_study(_study_columns(spark, data_dir)).metrics()
 
 
 def hba1c_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +195,12 @@ def _encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "encounters")
 
 
-def _cohort(spark: SparkSession, data_dir: str, further_columns: Sequence[str] = ()) -> Cohort:
-    return build_cohort(_encounters(spark, data_dir).selectExpr(*COHORT_COLUMNS, "readmitted", *further_columns))
+def _cohort(spark: SparkSession, data_dir: str) -> Cohort:
+    return build_cohort(_encounters(spark, data_dir).select(*RULE_COLUMNS))
+
+
+def _study_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _encounters(spark, data_dir).selectExpr(*RULE_COLUMNS, "diag_1", *CATEGORIES)
 
 
 def _diagnosed_stays(spark: SparkSession, data_dir: str) -> DataFrame:

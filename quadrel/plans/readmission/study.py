@@ -22,14 +22,22 @@ from quadrel.workspace import materialize
 
 DIAGNOSIS_CATEGORIES = tuple(f"{name}_category" for name in DIAGNOSES)
 SCALED_COUNTS = ("time_in_hospital", "num_lab_procedures", "num_medications", "number_inpatient", "number_diagnoses")
-CATEGORIES = ("race", "age", "discharge_disposition_id", "admission_source_id", *MEDICINES, "med_change", "diabetes_med")
-
-
-def encode_cohort(cohort: Cohort) -> tuple[DataFrame, list[Feature]]:
-    """The cohort's members and their features: diagnosis chapters, min-max scaled counts, then dummies."""
-    members = with_diagnosis_categories(cohort.members())
+CATEGORIES = (
+    "race",
+    "age",
+    "discharge_disposition_id",
+    "admission_source_id",
+    *MEDICINES,
+    "med_change",
+    "diabetes_med",
+)
+
+
+def encode_cohort(encounters: DataFrame) -> tuple[Cohort, list[Feature]]:
+    """The cohort of the encounters and its features: diagnosis chapters, min-max scaled counts, then dummies."""
+    cohort = build_cohort(with_diagnosis_categories(encounters))
     numeric = {**dict.fromkeys(DIAGNOSIS_CATEGORIES, Scaling.NONE), **dict.fromkeys(SCALED_COUNTS, Scaling.MIN_MAX)}
-    return members, fit_features(members, numeric, CATEGORIES, drop_first=True)
+    return cohort, fit_features(cohort.members(), numeric, CATEGORIES, drop_first=True)
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ class Study:
         """All result tables but the predictions, by name."""
         held_out = self._thresholds.where("is_test")
         return {
-            "nulls": null_counts(self.cohort.stays, weight=COPIES),
+            "nulls": null_counts(self.cohort.stays.drop(*DIAGNOSIS_CATEGORIES), weight=COPIES),
             "funnel": self.cohort.funnel(),
             "coefficients": self.coefficients(),
             "metrics": self.metrics(),
@@ -84,9 +92,8 @@ class Study:
 
 def fit_study(encounters: DataFrame, alpha: float = 0.05) -> Study:
     """Fit on the training stays, dropping features until all that remain are significant at ``alpha``."""
-    cohort = build_cohort(encounters)
-    members, features = encode_cohort(cohort)
-    members = members.withColumn("is_test", is_held_out("encounter_id", TEST_SHARE))
+    cohort, features = encode_cohort(encounters)
+    members = cohort.members().withColumn("is_test", is_held_out("encounter_id", TEST_SHARE))
     design = LogitDesign(members.where("NOT is_test"), features, OUTCOME)
     model, _ = backward_eliminate(design, alpha)
     return Study(cohort, members, design, model)

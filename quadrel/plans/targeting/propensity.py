@@ -10,10 +10,9 @@ from quadrel.frames import local_frame
 from quadrel.functions.keys import is_held_out
 from quadrel.functions.numbers import predicted_class
 from quadrel.operators import evaluation
-from quadrel.operators.classifiers import BoostedTrees, balanced_weight, fit_balanced_logistic, fit_boosted_trees
+from quadrel.operators.classifiers import BoostedTrees, TreeExamples, balanced_weight, fit_balanced_logistic
 from quadrel.operators.encoding import Feature, Scaling, assemble_features, fit_features
 from quadrel.operators.selection import anova_f_scores, select_k_best
-from quadrel.operators.training import stable_layout
 from quadrel.plans.targeting.doctor_features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from quadrel.session import concurrently
 from quadrel.sources.stored import publish
@@ -53,8 +52,9 @@ class Propensity:
 
     def selection(self) -> DataFrame:
         """Each feature's ANOVA F over the training doctors, and whether it is among the best."""
-        rows = [(feature.name, score, feature in self._selected) for feature, score in zip(self.features, self._f_scores)]
-        return local_frame(self.spark, rows if self.train_sizes else [], "feature string, f_score double, is_selected boolean")
+        scored = zip(self.features, self._f_scores) if self.train_sizes else []
+        rows = [(feature.name, score, feature in self._selected) for feature, score in scored]
+        return local_frame(self.spark, rows, "feature string, f_score double, is_selected boolean")
 
     def logistic_scores(self) -> DataFrame:
         """Every doctor scored by a class-balanced, penalised logistic regression on the selected features."""
@@ -87,7 +87,10 @@ class Propensity:
         scored = self._boost(n_trees=max(tree_counts)).score_prefixes(self.doctors.where("is_test"), chances)
         correct = scored.agg(*[F.count_if(predicted_class(name) == F.col(LABEL)) for name in chances.values()]).first()
         n_train, n_test = sum(self.train_sizes.values()), sum(self.test_sizes.values())
-        rows = [(count, n_train, n_test, hits, hits / n_test if n_test else None) for count, hits in zip(chances, correct)]
+        rows = [
+            (n_trees, n_train, n_test, n_correct, n_correct / n_test if n_test else None)
+            for n_trees, n_correct in zip(chances, correct)
+        ]
         return local_frame(self.spark, rows, schema)
 
     def compare_models(self, output_root: str) -> DataFrame:
@@ -114,8 +117,11 @@ class Propensity:
         return reduce(DataFrame.union, held_out)
 
     def _boost(self, **settings: int) -> BoostedTrees:
-        train = stable_layout(self._train, "doctor_id", sum(self.train_sizes.values()))
-        return fit_boosted_trees(train, self.features, LABEL, **{**TUNED_TREES, **settings})
+        return self._tree_examples.boost(**{**TUNED_TREES, **settings})
+
+    @cached_property
+    def _tree_examples(self) -> TreeExamples:
+        return TreeExamples(self._train, self.features, LABEL, "doctor_id", sum(self.train_sizes.values()))
 
     @cached_property
     def _f_scores(self) -> list[float | None]:

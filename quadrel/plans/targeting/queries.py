@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quadrel.frames import select_by_type
 from quadrel.functions.codes import YES_NO
 from quadrel.operators import distributions, evaluation, profiling
+from quadrel.operators.correlation import correlation_matrix
 from quadrel.operators.encoding import feature_rows
 from quadrel.plans.targeting.call_plan import fit_call_plan
 from quadrel.plans.targeting.doctor_features import LABEL, doctor_features, was_prescribed
@@ -53,7 +54,7 @@ def approx_prescription_quartiles(spark: SparkSession, data_dir: str) -> DataFra
 def prescription_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the doctors' integer attributes with each other and with prescribing."""
     recoded = _prescriptions(spark, data_dir).withColumn("prescribed", was_prescribed())
-    return distributions.correlation_matrix(recoded, select_by_type(recoded, ["int", "bigint"], exclude=_IDS))
+    return correlation_matrix(recoded, select_by_type(recoded, ["int", "bigint"], exclude=_IDS))
 
 
 def prescription_rate_by_group(spark: SparkSession, data_dir: str, columns: Sequence[str] = OFFER_CATEGORIES) -> DataFrame:

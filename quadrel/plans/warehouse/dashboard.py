@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import melt
+from quadrel.operators.melting import melt, name_columns
 
 TOTALS = ("total_titles", "total_movies", "total_tv_shows")
 MEANS = ("avg_movie_duration_min", "avg_tvshow_seasons")
@@ -60,4 +60,5 @@ def dashboard_figures(cells: DataFrame) -> DataFrame:
 
 def _panel(name: str, figures: DataFrame, item: str, metrics: Sequence[str]) -> DataFrame:
     amounts = melt(figures.withColumn("item", F.expr(item)), metrics, ["item"], "double({column})")
-    return amounts.selectExpr(f"'{name}' AS panel", "item", "column_name AS metric", "value AS amount")
+    named = name_columns(amounts, metrics)
+    return named.selectExpr(f"'{name}' AS panel", "item", "column_name AS metric", "value AS amount")

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.frames import broadcast_if_small
 from quadrel.functions.dates import moment
 from quadrel.operators.constraints import require_constraints
 from quadrel.operators.history import IS_OPEN, Dimension, close_versions, first_versions, new_periods, new_versions
+from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.skew import crowded_keys
 from quadrel.plans.warehouse.specs import FactSpec
 from quadrel.session import concurrently
 from quadrel.sources.folders import Folder
@@ -54,6 +55,11 @@ class FactTable:
         """The notes committed with the loads so far."""
         return self._manifest.read().get("notes", [])
 
+    def add_notes(self, notes: Sequence) -> None:
+        """Commit notes about loads that changed no row."""
+        state = self._manifest.read()
+        self._manifest.commit(state, notes=[*state.get("notes", []), *notes])
+
     def scd1_load(self, staged: DataFrame, at: datetime, notes: Sequence = ()) -> None:
         """Replace the whole table by one open version per staged row. This is no upsert: absent keys vanish."""
         state = self._manifest.read()
@@ -82,9 +88,10 @@ class FactTable:
         loads, current = staged.withColumnRenamed("load_timestamp", "effective_from"), self._open_versions(state)
         find_periods = partial(broadcast_if_small, new_periods(loads, current, self.dimension))
         check_keys = partial(require_constraints, loads, [*self.dimension.keys, "effective_from"])
-        periods, _ = concurrently(self.spark, [find_periods, check_keys])
+        find_crowded = partial(crowded_keys, current, self.dimension.keys)
+        periods, crowded, _ = concurrently(self.spark, [find_periods, find_crowded, check_keys])
         added = new_versions(loads, periods, self.dimension)
-        self._publish(state, close_versions(current, periods, self.dimension).unionByName(added), notes)
+        self._publish(state, close_versions(current, periods, self.dimension, crowded).unionByName(added), notes)
         return periods
 
     def _checked_first_versions(self, staged: DataFrame, at: datetime) -> DataFrame:

@@ -64,7 +64,8 @@ class Warehouse:
         """The table of a fact job. Its columns follow from the job's SQL file."""
         spec = read_spec(job, self._jobs_folder)
         no_rows = self.stage_tables(spec.stage_jobs[0].name).snapshots([])
-        return FactTable(self.spark, self.root, spec, dict(union_sources(self.spark, spec.sql_file, {"": no_rows}).dtypes))
+        united = union_sources(self.spark, spec.sql_file, {"": no_rows})
+        return FactTable(self.spark, self.root, spec, dict(united.dtypes))
 
     def _load_facts(self, spec: FactSpec) -> list[LoadReport]:
         facts = self.fact_table(spec.name)
@@ -87,11 +88,13 @@ class Warehouse:
         concerned = facts.read().where(F.col("platform").isin({report.platform for report in batch}))
         last_load = dict(concerned.groupBy("platform").agg(F.max("effective_from")).collect())
         timely = [report for report in batch if report.delivered_at > last_load.get(report.platform, datetime.min)]
-        n_added = {}
+        notes, n_added = [report.to_json() for report in batch], {}
         if timely:
-            periods = facts.scd2_merge(self._united(spec, timely), [report.to_json() for report in batch])
+            periods = facts.scd2_merge(self._united(spec, timely), notes)
             per_delivery = periods.groupBy("platform", "effective_from").count().collect()
             n_added = {Delivery(platform, at): count for platform, at, count in per_delivery}
+        else:
+            facts.add_notes(notes)
         return [
             replace(_fact_report(spec, report), n_stored=n_added.get(report.delivery, 0))
             if report in timely

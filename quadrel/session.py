@@ -13,11 +13,17 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a very wide stage is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# A single JVM that runs batch jobs wants throughput, and room for the code that they generate.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
 
 
 def submitted_session(app_name: str) -> SparkSession:
@@ -27,7 +33,12 @@ def submitted_session(app_name: str) -> SparkSession:
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Session on this machine, with one shuffle partition per core."""
-    local_settings = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    local_settings = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": LOCAL_JAVA_OPTIONS,
+    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("quadrel")
     return builder.config(map={**RECOMMENDED_SETTINGS, **local_settings, **(settings or {})}).getOrCreate()
 

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.frames import for_every_column, melt
 from quadrel.functions.dates import parse_iso_date
 from quadrel.functions.sql_text import literal, quoted
+from quadrel.operators.melting import for_every_column, melt
 from quadrel.sources.folders import Folder
 from quadrel.sources.formats import CSV
 from quadrel.sources.schema_files import MALFORMED
@@ -66,7 +66,7 @@ def describe_csv(spark: SparkSession, folder: str, **options) -> DataFrame:
         ELSE 2 END"""
     measured = (
         melt(text, text.columns)
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.expr(f"max({width}) AS width"),
             F.expr("count(*) AS n_rows"),

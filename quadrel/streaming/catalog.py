@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import broadcast_if_small, melt
+from quadrel.functions.dates import moment
 from quadrel.operators.cleaning import empty_as_null, quarantine_null_keys
-from quadrel.operators.history import versions_from_observations
+from quadrel.operators.history import OPEN_END, versions_from_observations
+from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.melting import melt, name_columns
 from quadrel.plans.warehouse.kpis import CELL, type_measures, with_month_added
 from quadrel.session import concurrently
 from quadrel.sources.stored import StoredTable
@@ -24,8 +26,7 @@ VERSION_COLUMNS = {
 def catalog_history_job(catalog_rows: DataFrame, root: str) -> StreamJob:
     """Keep a version history of titles from a stream of delivered rows. Rows without a key go to ``rejects``.
 
-    A late row can split or cancel an old version, so all sightings are kept. Each micro-batch rebuilds
-    the versions of the titles it touches and leaves the others as they are.
+    A late row can split or cancel an old version, so every keyed row is kept as a sighting of its title.
     """
     spark = catalog_rows.sparkSession
     rejects = StoredTable(spark, f"{root}/rejects", SCHEMAS["catalog_rows"])
@@ -34,12 +35,11 @@ def catalog_history_job(catalog_rows: DataFrame, root: str) -> StreamJob:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         keyed, keyless = quarantine_null_keys(batch, ["show_id"])
-        find_touched = partial(broadcast_if_small, keyed.select(*TITLE_KEY).distinct())
-        appends = [partial(rejects.append, keyless, batch_id), partial(sightings.append, keyed, batch_id)]
-        touched, *_ = concurrently(spark, [find_touched, *appends])
-        relevant = sightings.read().join(touched, TITLE_KEY, "left_semi")
-        rebuilt = versions_from_observations(relevant, TITLE_KEY, list(TITLE_ATTRIBUTES), "delivered_at")
-        history.replace(history.read().join(touched, TITLE_KEY, "left_anti").unionByName(rebuilt), batch_id)
+        concurrently(spark, [partial(rejects.append, keyless, batch_id), partial(sightings.append, keyed, batch_id)])
+        if history.folders():
+            history.replace(_revised_history(history.read(), sightings.read(), keyed), batch_id)
+        else:
+            history.replace(_versions(sightings.read()), batch_id)
 
     delivered = empty_as_null(catalog_rows, ["show_id", *TITLE_ATTRIBUTES])
     return StreamJob(spark, root, delivered.writeStream.foreachBatch(update), history.read)
@@ -52,10 +52,11 @@ def kpi_summary_job(staged_titles: DataFrame, root: str) -> StreamJob:
     country in a cell is picked out by deduplication and counted alongside the titles.
     """
     titles = with_month_added(staged_titles).withColumnRenamed("duration_season", "num_seasons")
-    first_mentions = melt(titles, ["director", "country"], keep=CELL).where("value IS NOT NULL").dropDuplicates()
+    counted = ["director", "country"]
+    first_mentions = melt(titles, counted, keep=CELL).where("value IS NOT NULL").dropDuplicates()
     summary = (
         titles.select(*CELL, "show_type", "duration_min", "num_seasons")
-        .unionByName(first_mentions, allowMissingColumns=True)
+        .unionByName(name_columns(first_mentions, counted), allowMissingColumns=True)
         .groupBy(*CELL)
         .agg(
             F.expr("count_if(column_name IS NULL) AS total_titles"),
@@ -65,3 +66,22 @@ def kpi_summary_job(staged_titles: DataFrame, root: str) -> StreamJob:
         )
     )
     return upserting(summary, CELL, root)
+
+
+def _revised_history(history: DataFrame, sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The history after some rows have ``arrived``, which ``sightings`` already includes.
+
+    Only their titles change, and only from the earliest of their times on. The version that was valid
+    just before then stands in for all older sightings, whose files are skipped by their statistics.
+    """
+    since = moment(arrived.agg(F.min("delivered_at")).first()[0] or OPEN_END)
+    touched = broadcast_if_small(arrived.select(*TITLE_KEY).distinct())
+    settled, unsettled = history.where(F.col("effective_to") < since), history.where(F.col("effective_to") >= since)
+    stand_ins = unsettled.where(F.col("effective_from") < since).withColumnRenamed("effective_from", "delivered_at")
+    evidence = sightings.where(F.col("delivered_at") >= since).unionByName(stand_ins.drop("effective_to"))
+    rebuilt = _versions(evidence.join(touched, TITLE_KEY, "left_semi"))
+    return settled.unionByName(unsettled.join(touched, TITLE_KEY, "left_anti")).unionByName(rebuilt)
+
+
+def _versions(sightings: DataFrame) -> DataFrame:
+    return versions_from_observations(sightings, TITLE_KEY, list(TITLE_ATTRIBUTES), "delivered_at")

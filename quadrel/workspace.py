@@ -25,15 +25,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Point checkpoints at the shared folder unless the session already has a place for them."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
-    ensure_checkpoint_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quadrel.session import local_session
+from quadrel.session import LOCAL_JAVA_OPTIONS, local_session
 from tests.support.data import given_folder, write_roughened, write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Europe/Berlin",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"{LOCAL_JAVA_OPTIONS} -Dderby.stream.error.file={scratch}/derby.log",
         "spark.log.level": "OFF",
     }
     return local_session(cores=4, memory="6g", settings=settings)

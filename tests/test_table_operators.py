@@ -11,10 +11,12 @@ from hypothesis import settings
 from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
-from quadrel.frames import broadcast_if_small, collect_at_most, local_frame
+from quadrel.frames import collect_at_most, local_frame
 from quadrel.operators.cleaning import duplicate_rows, sequential_upper_fences
 from quadrel.operators.constraints import ConstraintError, require_constraints
-from quadrel.operators.distributions import correlation_matrix, density_by_class
+from quadrel.operators.correlation import correlation_matrix
+from quadrel.operators.distributions import density_by_class
+from quadrel.operators.joins import broadcast_if_small
 from quadrel.operators.ordering import number_rows, running_totals, with_next, with_previous
 from quadrel.operators.quantiles import exact_quantiles
 from quadrel.operators.skew import crowded_keys, salted_left_join
@@ -114,6 +116,16 @@ def test_constant_columns_have_no_correlation_or_density(spark):
     assert density_by_class(rows.withColumn("c", F.lit("c")), "flat", "c", [0, 1]).isEmpty()
 
 
+@pytest.mark.parametrize("n_tasks", [1, 7])
+def test_correlations_are_accurate_far_from_zero_and_across_tasks(spark, n_tasks):
+    rows = spark.range(700, numPartitions=n_tasks).selectExpr(
+        "1e9 + id % 13 AS far", "id div 100 AS per_task", "if(id % 5 = 0, NULL, id % 13 - id / 70) AS gappy"
+    )
+    expected = rows.toPandas().eval("far = far - 1e9").corr()
+    found = correlation_matrix(rows, rows.columns).drop("n_pairs")
+    assert_rows(found, [(a, b, float(expected[a][b])) for a in expected for b in expected], tolerance=1e-5)
+
+
 def test_constraints_name_their_breach(spark):
     def rows(*values):
         return local_frame(spark, values, "id int, name string")

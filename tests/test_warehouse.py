@@ -238,6 +238,13 @@ class TestWholeRuns:
         assert merged == [("skipped", 0), ("loaded", 0), ("loaded", 0), ("loaded", 1), ("loaded", 1)]
         assert_fact_rows(facts.read(), slow.replay(history, slow.accepted_deliveries(land.rows, slow.typed_csv_row)))
 
+    def test_a_late_delivery_is_reported_as_skipped_only_once(self, warehouse, land):
+        land.csv("a", week(2), title("s1", "current"))
+        warehouse.run_all()
+        land.csv("a", week(1), title("s1", "late"))
+        assert [report.status for report in warehouse.run_all()] == ["loaded", "skipped"]
+        assert warehouse.run("fact_titles") == []
+
     def test_a_type_1_job_keeps_only_the_latest_deliveries(self, spark, land, tmp_path):
         warehouse = Warehouse(spark, str(tmp_path), jobs_with(tmp_path, "fact_titles", scd_type=1))
         land.csv("a", week(1), title("s1", "gone"))
