@@ -30,16 +30,23 @@ def code_number(column: str) -> Column:
 
 
 def code_category(code: str, number: str, ranges: Sequence[tuple[int, int]], prefixes: Sequence[str]) -> Column:
-    """Number the inclusive ranges from 1, then the prefixes, and give the one a code falls in, else 0.
+    """Number the ascending, inclusive ranges from 1, then the prefixes, and give the one a code falls in, else 0.
 
-    ``number`` is the column holding :func:`code_number`. Gaps between ranges stay gaps.
+    ``number`` is the column holding :func:`code_number`. A fraction between two ranges is in neither.
     """
     by_prefix = [
         f"WHEN startswith({quoted(code)}, {literal(prefix)}) THEN {category}"
         for category, prefix in enumerate(prefixes, len(ranges) + 1)
     ]
-    by_range = [
-        f"WHEN {quoted(number)} BETWEEN {low} AND {high} THEN {category}"
-        for category, (low, high) in enumerate(ranges, 1)
-    ]
-    return F.expr(f"CASE {' '.join(by_prefix + by_range)} ELSE 0 END")
+    value, highest = quoted(number), ranges[-1][1]
+    by_range = f"WHEN {value} <= {highest} THEN {_range_table(ranges)}[int(floor({value}) + ceil({value}))]"
+    return F.expr(f"CASE {' '.join(by_prefix)} {by_range} ELSE 0 END")
+
+
+def _range_table(ranges: Sequence[tuple[int, int]]) -> str:
+    """A constant array whose entry 2n is the range of the number n, and 2n + 1 that of the fractions above n."""
+    runs, length = [], 0
+    for category, (low, high) in enumerate(ranges, 1):
+        runs += [f"array_repeat(0, {2 * low - length})", f"array_repeat({category}, {2 * (high - low) + 1})"]
+        length = 2 * high + 1
+    return f"concat({', '.join(runs)})"

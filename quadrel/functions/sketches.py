@@ -9,10 +9,20 @@ from quadrel.functions.sql_text import quoted
 LOG_REGISTERS = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate of a column's non-null values. They are hashed first, as a sketch would skip empty text."""
+def value_hash(column: str) -> Column:
+    """What a sketch takes in for a value of any type. Fed with the text itself, it would skip empty text."""
     value = quoted(column)
-    return F.expr(f"hll_sketch_agg(CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END, {LOG_REGISTERS})")
+    return F.expr(f"CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END")
+
+
+def hash_sketch(hashes: Column) -> Column:
+    """Aggregate of :func:`value_hash` values."""
+    return F.hll_sketch_agg(hashes, LOG_REGISTERS)
+
+
+def distinct_sketch(column: str) -> Column:
+    """Aggregate of a column's non-null values."""
+    return hash_sketch(value_hash(column))
 
 
 def sketch_estimate(sketch: Column) -> Column:

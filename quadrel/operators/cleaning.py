@@ -79,8 +79,7 @@ def filter_funnel(rows: DataFrame, conditions: Sequence[str], weight: str = "1")
     failures = " ".join(f"WHEN ({condition}) IS NOT TRUE THEN {step}" for step, condition in zip(steps, conditions))
     judged = rows.selectExpr(f"{weight} AS weight", f"CASE {failures} ELSE {steps.stop} END AS dropped_at")
     left = ", ".join(f"count_if(dropped_at > {step})" for step in steps)
-    return (
-        judged.selectExpr(f"array(coalesce(sum(weight), 0), {left}) AS remaining")
-        .selectExpr(f"explode(sequence(1, {len(conditions)})) AS step_no", "remaining")
-        .selectExpr("step_no", "remaining[step_no - 1] - remaining[step_no] AS n_dropped", "remaining[step_no] AS n_left")
+    totals = judged.selectExpr(f"array(coalesce(sum(weight), 0), {left}) AS remaining")
+    return totals.selectExpr(f"explode(sequence(1, {len(conditions)})) AS step_no", "remaining").selectExpr(
+        "step_no", "remaining[step_no - 1] - remaining[step_no] AS n_dropped", "remaining[step_no] AS n_left"
     )

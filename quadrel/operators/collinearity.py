@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.frames import local_frame
-from quadrel.operators.encoding import Feature, feature_vector
-from quadrel.operators.matrix import RowBlocks
+from quadrel.operators.encoding import Feature
+from quadrel.operators.feature_matrix import FeatureMatrix
 
 # A column depends on others if they leave less than this share of its sum of squares unexplained.
 DEPENDENCE_TOLERANCE = 1e-11
@@ -43,7 +43,7 @@ def inflation_factors(gram: np.ndarray) -> list[float | None]:
 def variance_inflation(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Each feature's :func:`inflation_factors`, largest first. One pass replaces a regression per feature."""
     width = len(features)
-    gram = RowBlocks(rows, feature_vector(features), width).total(lambda block: block.T @ block, (width, width))
+    gram = FeatureMatrix(rows, features).total(lambda block: block.T @ block, (width, width))
     return inflation_table(rows.sparkSession, features, gram)
 
 

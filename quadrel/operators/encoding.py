@@ -2,6 +2,9 @@
 
 MLlib's transformers are not used because their conventions differ: they scale by the sample
 deviation, map a constant to 0.5 under min-max scaling, and need a scan each.
+
+Expressions over all features go through a higher-order function on purpose. That keeps them out of
+whole-stage code, where they would make one method too long for the JVM to compile.
 """
 
 from collections import defaultdict
@@ -15,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quadrel.frames import collect_at_most
-from quadrel.functions.numbers import linear_score
 from quadrel.functions.sql_text import each, literal, literals, quoted
 
 # Models hold matrices of this size squared, so a column with more levels is not a category.
@@ -89,7 +91,7 @@ def plain_features(columns: Sequence[str]) -> list[Feature]:
 
 def feature_vector(features: Sequence[Feature]) -> Column:
     """The features as one ``array<double>``."""
-    return F.expr(f"CAST(array({', '.join(feature.term for feature in features)}) AS array<double>)")
+    return F.expr(f"transform(array({', '.join(feature.term for feature in features)}), term -> double(term))")
 
 
 def assemble_features(rows: DataFrame, features: Sequence[Feature], name: str = "features") -> DataFrame:
@@ -105,10 +107,10 @@ def weighted_sum(weights: Iterable[tuple[Feature, float]]) -> Column:
         if feature.is_indicator:
             level_weights[feature.category] += [feature.level, weight]
         else:
-            terms.append((feature.term, weight))
+            terms.append(f"{literal(weight)} * {feature.term}")
     for category, entries in level_weights.items():
-        terms.append((f"coalesce(try_element_at(map({literals(entries)}), string({quoted(category)})), 0)", 1.0))
-    return linear_score(0.0, terms)
+        terms.append(f"coalesce(try_element_at(map({literals(entries)}), string({quoted(category)})), 0)")
+    return F.expr(f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + term)")
 
 
 def active_indicators(features: Sequence[Feature], separator: str = "|") -> Column:
@@ -118,7 +120,7 @@ def active_indicators(features: Sequence[Feature], separator: str = "|") -> Colu
     for category, run in groupby(indicators, key=attrgetter("category")):
         value, levels = f"string({quoted(category)})", literals(feature.level for feature in run)
         names.append(f"if(array_contains(array({levels}), {value}), {literal(f'{category}_')} || {value}, NULL)")
-    return F.expr(f"concat_ws({', '.join([literal(separator), *names])})")
+    return F.array_join(F.expr(f"filter(array({', '.join(names)}), name -> name IS NOT NULL)"), separator)
 
 
 def feature_rows(assembled: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:

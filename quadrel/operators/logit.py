@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quadrel.frames import local_frame
-from quadrel.functions.numbers import linear_score, logistic
+from quadrel.functions.numbers import logistic
 from quadrel.operators.collinearity import independent_columns
-from quadrel.operators.encoding import Feature, feature_vector, plain_features
-from quadrel.operators.matrix import RowBlocks
+from quadrel.operators.encoding import Feature, plain_features, weighted_sum
+from quadrel.operators.feature_matrix import FeatureMatrix
 
 INTERCEPT = Feature("intercept", "1D")
 
@@ -77,8 +77,7 @@ class LogitModel:
 
     def probability(self) -> Column:
         """The chance of the positive class, as an expression over the columns that the features read."""
-        terms = [(estimate.feature.term, estimate.coefficient) for estimate in self.estimates.values()]
-        return logistic(linear_score(0.0, terms))
+        return logistic(weighted_sum((estimate.feature, estimate.coefficient) for estimate in self.estimates.values()))
 
 
 class _Measurement(NamedTuple):
@@ -102,10 +101,11 @@ class LogitDesign:
         self.features = [INTERCEPT, *features]
         width = len(self.features)
         label_and_weight = plain_features([label, weight]) if weight else [*plain_features([label]), INTERCEPT]
-        self._blocks = RowBlocks(rows, feature_vector([*self.features, *label_and_weight]), width + 2)
+        self._matrix = FeatureMatrix(rows, [*self.features, *label_and_weight])
+        self._label_and_weight = [width, width + 1]
         self._penalties = np.array([0.0] + [penalty] * len(features))
 
-        sums = self._blocks.total(_moments, (width + 4, width))
+        sums = self._matrix.total(_moments, (width + 4, width))
         self.gram, (self._positive_sums, absolute_sums, log_sums, non_zero) = sums[:width], sums[width:]
         self.n_rows = int(np.rint(self.gram[0, 0]))
         # Sizes of a feature's values, which turn a change of its coefficient into log odds: one near
@@ -147,9 +147,12 @@ class LogitDesign:
         return guess
 
     def _measure(self, columns: list[int], coefficients: np.ndarray) -> _Measurement:
-        sums = self._blocks.total(partial(_derivatives, columns, coefficients), (len(columns) + 2, len(columns)))
-        pull = self._penalties[columns] * coefficients
-        return _Measurement(sums[0, 0] + pull @ coefficients, sums[1] - pull, sums[2:] + np.diag(self._penalties[columns]))
+        """One pass over the rows, with the penalty added."""
+        shape = (len(columns) + 2, len(columns))
+        sums = self._matrix.total(partial(_derivatives, coefficients), shape, columns + self._label_and_weight)
+        penalties = self._penalties[columns]
+        pull = penalties * coefficients
+        return _Measurement(sums[0, 0] + pull @ coefficients, sums[1] - pull, sums[2:] + np.diag(penalties))
 
     def _model(self, columns: list[int], coefficients: np.ndarray, last: _Measurement) -> LogitModel:
         errors = np.sqrt(np.diag(_inverse(last.information)))
@@ -213,13 +216,14 @@ def _moments(block: np.ndarray) -> np.ndarray:
     return np.vstack([(x.T * weights) @ x, *sums])
 
 
-def _derivatives(columns: list[int], coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
+def _derivatives(coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
     """A block's deviance, score and information, stacked. No probability near 1 is ever subtracted from 1."""
-    x, signs, weights = block[:, columns], 2 * block[:, -2] - 1, block[:, -1]
+    x, signs, weights = block[:, :-2], 2 * block[:, -2] - 1, block[:, -1]
     losses = np.logaddexp(0, -signs * (x @ coefficients))
     misses = -np.expm1(-losses) * weights
-    deviance = np.full(len(columns), 2 * weights @ losses)
-    return np.vstack([deviance, (signs * misses) @ x, (x.T * (misses * np.exp(-losses))) @ x])
+    deviance = np.full(len(coefficients), 2 * weights @ losses)
+    scaled = x.T * np.sqrt(misses * np.exp(-losses))
+    return np.vstack([deviance, (signs * misses) @ x, scaled @ scaled.T])
 
 
 def _guess_from_model(columns: list[int], larger: LogitModel) -> np.ndarray:

@@ -1,17 +1,15 @@
-"""Repeated linear algebra over a tall matrix: NumPy works on blocks in tasks, and Spark adds up the results."""
+"""Linear algebra over a tall table: NumPy works on Arrow batches in tasks, and Spark adds up the results."""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-
-from quadrel.workspace import materialize
+from pyspark.sql import DataFrame
 
 # No task, and not the caller, receives more partial sums than about this many.
 FAN_IN = 64
 
-_PACKED = "doubles binary"
+_PARTIAL_SUM = "doubles binary"
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -40,42 +38,32 @@ def row_slices(n_rows: int, n_partners: int, max_cells: int = 1 << 20) -> Iterat
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-class RowBlocks:
-    """The vectors of a table, packed once into blocks in the shared folder so that every later pass is cheap."""
-
-    def __init__(self, rows: DataFrame, vector: Column, width: int, fan_in: int = FAN_IN):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_packed(as_matrix(batch.column(0))) for batch in batches)
-
-        self.width = width
-        self._fan_in = fan_in
-        self._blocks = materialize(rows.select(vector.alias("vector")).mapInArrow(pack, _PACKED))
-        self._partitions = self._blocks.rdd.getNumPartitions()
+def sum_over_batches(
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], fan_in: int = FAN_IN
+) -> np.ndarray:
+    """The sum of ``statistic``, which gives an array of ``shape``, over all batches of a checkpointed table.
 
-    def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of ``statistic`` over all blocks, which must give an array of ``shape`` for each."""
-        width = self.width
+    Each task adds up its own batches. The tasks' sums are then combined in a tree, so the caller
+    receives at most ``fan_in`` arrays however large the table is.
+    """
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _packed(_sum((statistic(block.reshape(-1, width)) for block in _unpacked(batches)), shape))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_row(_sum(map(statistic, batches), shape))
 
-        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _packed(_sum(_unpacked(batches), shape))
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = (np.frombuffer(value.as_buffer()) for batch in batches for value in batch["doubles"])
+        yield _as_row(_sum(received, shape))
 
-        partial_sums, count = self._blocks.mapInArrow(measure, _PACKED), self._partitions
-        while count > self._fan_in:
-            count = -(-count // self._fan_in)
-            partial_sums = partial_sums.repartition(count).mapInArrow(combine, _PACKED)
-        return _sum((np.frombuffer(row.doubles) for row in partial_sums.collect()), shape)
+    partial_sums, count = rows.mapInArrow(measure, _PARTIAL_SUM), rows.rdd.getNumPartitions()
+    while count > fan_in:
+        count = -(-count // fan_in)
+        partial_sums = partial_sums.repartition(count).mapInArrow(combine, _PARTIAL_SUM)
+    return _sum((np.frombuffer(row.doubles) for row in partial_sums.collect()), shape)
 
 
 def _sum(arrays: Iterable[np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     return sum((array.reshape(shape) for array in arrays), np.zeros(shape))
 
 
-def _packed(array: np.ndarray) -> pa.RecordBatch:
+def _as_row(array: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doubles": [array.tobytes()]})
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_buffer()) for batch in batches for value in batch.column(0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrel.frames import select_by_type
 from quadrel.functions.codes import recode_values
-from quadrel.functions.sketches import distinct_sketch, sketch_estimate
+from quadrel.functions.sketches import hash_sketch, sketch_estimate, value_hash
 from quadrel.functions.sql_text import each, quoted
 from quadrel.functions.text import has_special_character
 from quadrel.operators.melting import for_every_column, melt, name_columns
@@ -52,12 +52,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
+    hashes = [value_hash(name).alias(name) for name in rows.columns]
     summaries = [
-        F.struct(F.count(quoted(name)).alias("n_filled"), distinct_sketch(name).alias("sketch"))
-        for name in rows.columns
+        F.struct(F.count(hashed).alias("n_filled"), hash_sketch(hashed).alias("sketch"))
+        for hashed in map(F.expr, map(quoted, rows.columns))
     ]
     per_column = (
-        rows.withColumn("_tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        rows.select(*hashes, F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("_tasks"))
         .groupBy("_tasks")
         .agg(F.array(*summaries).alias("summaries"))
         .selectExpr("posexplode(summaries) AS (column_no, summary)")

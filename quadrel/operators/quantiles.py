@@ -76,7 +76,9 @@ def _coarse_cells(
     return cells, {row.pos: row.size for row in found}
 
 
-def _split_cells(rows: DataFrame, values: Sequence[str], cells: list[_Cell], wanted: dict[int, set[int]]) -> list[_Cell]:
+def _split_cells(
+    rows: DataFrame, values: Sequence[str], cells: list[_Cell], wanted: dict[int, set[int]]
+) -> list[_Cell]:
     """Cut each cell into equal parts and keep those that hold a wanted position."""
     inside = [
         f"CASE WHEN {values[cell.series]} BETWEEN {literal(cell.low)} AND {literal(cell.high)} "

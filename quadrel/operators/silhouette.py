@@ -7,22 +7,26 @@ linear in the table. A tolerance of 0 goes on until every point is scored.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quadrel.frames import spread
 from quadrel.functions.sql_text import each, literals, quoted
-from quadrel.operators.matrix import RowBlocks, as_matrix, row_slices, squared_distances
+from quadrel.operators.matrix import as_matrix, row_slices, squared_distances, sum_over_batches
+from quadrel.workspace import materialize
 
 ANCHORS_PER_STRATUM = 512
 # A pass sums one distance per anchor and cluster; this bounds that matrix, and with it the anchors.
 MAX_SUMS_PER_PASS = 1 << 18
 STANDARD_ERRORS = 4
 
+# Distances are computed in square tiles of this side, which stay in the processor's cache.
+_TILE_SIDE = 256
+
 
 @dataclass
 class _Stratum:
@@ -66,18 +70,22 @@ def mean_silhouettes(
     sizes = [np.array(counts) for counts in cluster_sizes.values()]
     strata = [_Stratum(int(size)) for size in (sizes[0] if per_cluster else [sizes[0].sum()])]
     stratum = quoted(next(iter(cluster_sizes))) if per_cluster else "0"
-    labelled = F.expr(f"{quoted(point)} || array({each('double({column})', cluster_sizes)})")
-    blocks = RowBlocks(spread(points, key), labelled, width + len(sizes))
-    draw = f"shiftrightunsigned(xxhash64({quoted(key)}, 'anchor'), 11) / {2**53}"
+    all_points = materialize(
+        spread(points, key).selectExpr(
+            f"{quoted(point)} || array({each('double({column})', cluster_sizes)}) AS labelled",
+            f"{stratum} AS stratum",
+            f"shiftrightunsigned(xxhash64({quoted(key)}, 'anchor'), 11) / {2**53} AS draw",
+        )
+    )
 
     while unsettled := [one for one in strata if not one.is_settled(tolerance)]:
         starts = [one.drawn for one in strata]
         _draw_further(unsettled, MAX_SUMS_PER_PASS // sum(map(len, sizes)))
         ends = [one.drawn for one in strata]
-        is_anchor = f"{draw} >= array({literals(starts)})[{stratum}] AND {draw} < array({literals(ends)})[{stratum}]"
-        anchors = as_matrix(points.where(is_anchor).select(labelled).toArrow().column(0).combine_chunks())
+        is_anchor = f"draw >= array({literals(starts)})[stratum] AND draw < array({literals(ends)})[stratum]"
+        anchors = as_matrix(all_points.where(is_anchor).toArrow()["labelled"].combine_chunks())
         if len(anchors):
-            scores = _exact_scores(points, blocks, anchors, sizes)
+            scores = _exact_scores(all_points, anchors, sizes)
             for number, one in enumerate(strata):
                 one.add(scores[anchors[:, width] == number] if per_cluster else scores)
     return np.array([one.sums / one.n_scored for one in strata])
@@ -91,27 +99,36 @@ def _draw_further(strata: list[_Stratum], budget: int) -> None:
         budget -= wanted
 
 
-def _exact_scores(points: DataFrame, blocks: RowBlocks, anchors: np.ndarray, sizes: list[np.ndarray]) -> np.ndarray:
-    """Each anchor's silhouette under each grouping, from its summed distances to every cluster."""
-    width = blocks.width - len(sizes)
+def _exact_scores(all_points: DataFrame, anchors: np.ndarray, sizes: list[np.ndarray]) -> np.ndarray:
+    """Each anchor's silhouette under each grouping, from its summed distances to every cluster.
+
+    Points and anchors are their coordinates followed by their cluster number under each grouping.
+    """
+    width = anchors.shape[1] - len(sizes)
     offsets = np.cumsum([0, *map(len, sizes)])
     shape = (len(anchors), offsets[-1])
-    shared = points.sparkSession.sparkContext.broadcast(anchors[:, :width].copy())
-
-    def distance_sums(block: np.ndarray) -> np.ndarray:
-        sums = np.zeros(shape)
-        for some in row_slices(len(block), sum(shape)):
-            membership = np.zeros((len(block[some]), shape[1]))
-            np.put_along_axis(membership, block[some, width:].astype(int) + offsets[:-1], 1, axis=1)
-            sums += np.sqrt(squared_distances(shared.value, block[some, :width])) @ membership
+    shared = all_points.sparkSession.sparkContext.broadcast(anchors[:, :width].copy())
+
+    def distance_sums(batch: pa.RecordBatch) -> np.ndarray:
+        points, sums = as_matrix(batch["labelled"]), np.zeros(shape)
+        for some in _tile_sides(len(points)):
+            membership = np.zeros((len(points[some]), shape[1]))
+            np.put_along_axis(membership, points[some, width:].astype(int) + offsets[:-1], 1, axis=1)
+            for few in _tile_sides(len(sums)):
+                distances = squared_distances(shared.value[few], points[some, :width])
+                sums[few] += np.sqrt(distances, out=distances) @ membership
         return sums
 
-    totals = np.split(blocks.total(distance_sums, shape), offsets[1:-1], axis=1)
+    totals = np.split(sum_over_batches(all_points, distance_sums, shape), offsets[1:-1], axis=1)
     shared.unpersist()
     own_clusters = anchors[:, width:].astype(int).T
     return np.column_stack([_silhouettes(*grouping) for grouping in zip(totals, own_clusters, sizes)])
 
 
+def _tile_sides(n_rows: int) -> Iterator[slice]:
+    return row_slices(n_rows, _TILE_SIDE, max_cells=_TILE_SIDE**2)
+
+
 def _silhouettes(distance_sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     anchor = np.arange(len(own))
     inside = distance_sums[anchor, own] / np.maximum(sizes[own] - 1, 1)

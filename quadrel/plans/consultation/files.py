@@ -24,4 +24,6 @@ def file_inventory(spark: SparkSession, audio_folder: str, transcript_folder: st
     files = recordings.selectExpr("patient_id", "'audio' AS kind", "audio AS content").union(
         transcripts.selectExpr("patient_id", "'transcript'", "binary(transcript)")
     )
-    return files.selectExpr("patient_id", "kind", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS content_hash")
+    return files.selectExpr(
+        "patient_id", "kind", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS content_hash"
+    )

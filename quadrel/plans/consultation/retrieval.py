@@ -57,7 +57,8 @@ def with_prompts(hits: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
 
 def serve_requests(requests: DataFrame, recordings: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each distinct request with an embedding of its own: its best chunk, or the reason it has none."""
-    checked = with_audio_flag(requests, recordings).withColumn("is_usable", is_usable_vector("embedding", EMBEDDING_WIDTH))
+    is_usable = is_usable_vector("embedding", EMBEDDING_WIDTH)
+    checked = with_audio_flag(requests, recordings).withColumn("is_usable", is_usable)
     searchable = checked.where("has_audio AND is_usable").select("request_id", "patient_id", "embedding")
     asked_about = broadcast_if_small(requests.select("patient_id").distinct())
     candidates = with_usable_vector(chunks.drop("chunk_text").join(asked_about, "patient_id", "left_semi"))
@@ -66,4 +67,5 @@ def serve_requests(requests: DataFrame, recordings: DataFrame, chunks: DataFrame
         """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN NOT is_usable THEN 'bad_vector'
         WHEN chunk_id IS NULL THEN 'no_context' ELSE 'found' END AS status"""
     )
-    return checked.join(hits, "request_id", "left").select("request_id", "patient_id", status, "chunk_id", "squared_distance")
+    served = checked.join(hits, "request_id", "left")
+    return served.select("request_id", "patient_id", status, "chunk_id", "squared_distance")

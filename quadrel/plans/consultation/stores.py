@@ -56,7 +56,7 @@ class VectorStore(StoredTable):
 
     def chunks(self) -> DataFrame:
         """All chunks, with a ``chunk_id`` that orders each patient's, however they came in."""
-        return self.read().selectExpr("coalesce(chunk_id, chunk_no) AS chunk_id", "patient_id", "chunk_text", "embedding")
+        return self.read().selectExpr("coalesce(chunk_id, chunk_no) AS chunk_id", "* EXCEPT (chunk_id, chunk_no)")
 
 
 def embedded_chunks(transcripts: DataFrame, encoder: Encoder) -> DataFrame:

@@ -45,8 +45,8 @@ def effect_of_testing(encounters: DataFrame) -> DataFrame:
     Stays with equal covariates and outcome are counted first, so the fits run over far fewer rows.
     """
     complete = encounters.dropna(subset=["a1cresult", "race", "age", *SEVERITY])
-    described = with_diagnosis_categories(complete, ["diag_1"]).withColumn("tested", binarize_label("a1cresult", NOT_TESTED))
-    stays = distinct_stays(described, [*SEVERITY, *BACKGROUND, "tested", OUTCOME])
+    flagged = complete.withColumn("tested", binarize_label("a1cresult", NOT_TESTED))
+    stays = distinct_stays(with_diagnosis_categories(flagged, ["diag_1"]), [*SEVERITY, *BACKGROUND, "tested", OUTCOME])
     patterns = materialize(count_copies(stays.drop("encounter_id")))
     controls = fit_features(patterns, dict.fromkeys(SEVERITY, Scaling.NONE), BACKGROUND, drop_first=True)
     # Coming last, the test indicator is the column left out if the controls determine it.

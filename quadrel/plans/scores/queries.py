@@ -42,7 +42,7 @@ def approx_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_scores(read_table(spark, data_dir, "risk_scores"))
+    return judged_scores(read_table(spark, data_dir, "risk_scores")).distinct()
 
 
 def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from quadrel.functions.numbers import finite
 
 
 def judged_scores(log: DataFrame) -> DataFrame:
-    """The distinct entries with a finite score and a known outcome, of a table or a stream."""
+    """The entries with a finite score and a known outcome, of a table or a stream. Repeats are still among them."""
     # Adding 0 turns a negative zero into zero, so the two count as the same entry.
     scores = log.withColumn("score", finite("score") + 0)
-    return scores.where("score IS NOT NULL AND outcome IN (0, 1)").dropDuplicates()
+    return scores.where("score IS NOT NULL AND outcome IN (0, 1)")

@@ -31,6 +31,11 @@ def prescription_column_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.profile_columns(_prescriptions(spark, data_dir))
 
 
+def doctor_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and exact distinct values of every column of the register. A doctor with any null gets no tier."""
+    return profiling.profile_columns(_register(spark, data_dir))
+
+
 def prescription_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each spelling of the ``prescribed`` flag, which shows both imbalance and dirty labels."""
     return profiling.value_counts(_prescriptions(spark, data_dir), ["prescribed"]).drop("column_name")
@@ -57,7 +62,9 @@ def prescription_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(recoded, select_by_type(recoded, ["int", "bigint"], exclude=_IDS))
 
 
-def prescription_rate_by_group(spark: SparkSession, data_dir: str, columns: Sequence[str] = OFFER_CATEGORIES) -> DataFrame:
+def prescription_rate_by_group(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = OFFER_CATEGORIES
+) -> DataFrame:
     """The prescription rate with its 95% interval by specialty, sample receipt and marketing push."""
     rates = profiling.rate_by_group(_offers(spark, data_dir), columns, "outcome")
     return rates.withColumnsRenamed({"n_positive": "n_prescribed", "rate": "prescription_rate"})
@@ -146,6 +153,11 @@ def doctor_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return Segmentation(_register(spark, data_dir)).projection()
 
 
+def doctor_tier_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every doctor's tier and place on the two leading principal components, to plot how the tiers separate."""
+    return Segmentation(_register(spark, data_dir)).tier_map()
+
+
 def doctor_silhouette(spark: SparkSession, data_dir: str, category: str = "specialty") -> DataFrame:
     """How well grouping the doctors by specialty separates them."""
     return Segmentation(_register(spark, data_dir)).silhouette_by(category)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.frames import collect_at_most, local_frame
@@ -21,6 +21,7 @@ from quadrel.session import concurrently
 TIER_DESCRIPTIONS = {0: "conservative", 1: "balanced", 2: "potential", 3: "high volume"}
 
 _POINT = "point"
+_CHOICE_SCHEMA = "n_tiers int, doctor_id bigint, tier int, silhouette double, is_best boolean"
 
 
 class Segmentation:
@@ -28,10 +29,10 @@ class Segmentation:
 
     def __init__(self, register: DataFrame):
         self.spark = register.sparkSession
-        complete = register.dropna()
-        fit_encoding = partial(fit_features, complete, dict.fromkeys(PROFILE_NUMBERS, Scaling.STANDARD), PROFILE_CATEGORIES)
-        self.features, self.n_doctors = concurrently(self.spark, [fit_encoding, complete.count])
-        self._doctors = complete
+        self._doctors = register.dropna()
+        standardised = dict.fromkeys(PROFILE_NUMBERS, Scaling.STANDARD)
+        fit_encoding = partial(fit_features, self._doctors, standardised, PROFILE_CATEGORIES)
+        self.features, self.n_doctors = concurrently(self.spark, [fit_encoding, self._doctors.count])
 
     def tiers(self, n_tiers: int = len(TIER_DESCRIPTIONS), seed: int = 42) -> DataFrame:
         """The doctors with their k-means ``tier``, numbered by rising volume, and their ``centre_distance``."""
@@ -45,16 +46,17 @@ class Segmentation:
         """Every doctor's cluster under each number of tiers, with that clustering's silhouette and the best marked."""
         points = self._points(stable=True)
         if clustering.count_distinct_points(points, _POINT) <= max(tier_counts):
-            return local_frame(self.spark, [], "n_tiers int, doctor_id bigint, tier int, silhouette double, is_best boolean")
+            return local_frame(self.spark, [], _CHOICE_SCHEMA)
         models = concurrently(self.spark, [partial(clustering.fit_kmeans, points, _POINT, k) for k in tier_counts])
         sizes = {}
         for k, model in zip(tier_counts, models):
             points = clustering.assign_clusters(points, _POINT, model, f"tier_of_{k}")
             sizes[f"tier_of_{k}"] = model.summary.clusterSizes
+
         [means] = mean_silhouettes(points, _POINT, len(self.features), "doctor_id", sizes).tolist()
         scores = dict(zip(tier_counts, means))
         best = min(scores, key=lambda k: (-scores[k], k))
-        choices = ", ".join(f"{k}, doctor_id, tier_of_{k}, {literal(score)}, {k == best}" for k, score in scores.items())
+        choices = ", ".join(f"{k}, doctor_id, tier_of_{k}, {literal(scores[k])}, {k == best}" for k in scores)
         return points.selectExpr(f"stack({len(scores)}, {choices}) AS (n_tiers, doctor_id, tier, silhouette, is_best)")
 
     def silhouette_by(self, category: str) -> DataFrame:
@@ -62,19 +64,30 @@ class Segmentation:
         sizes = dict(sorted(collect_at_most(self._doctors.groupBy(category).count(), MAX_FEATURES, "groups")))
         means = [None] * len(sizes)
         if len(sizes) > 1:
-            numbered = self._points().withColumn("group_no", recode_values(category, {g: n for n, g in enumerate(sizes)}))
+            group_no = recode_values(category, {group: number for number, group in enumerate(sizes)})
+            numbered = self._points().withColumn("group_no", group_no)
             grouping = {"group_no": list(sizes.values())}
             found = mean_silhouettes(numbered, _POINT, len(self.features), "doctor_id", grouping, per_cluster=True)
             means = found[:, 0].tolist()
-        return local_frame(self.spark, zip(sizes, sizes.values(), means), f"{category} string, n_doctors bigint, silhouette double")
+        schema = f"{category} string, n_doctors bigint, silhouette double"
+        return local_frame(self.spark, zip(sizes, sizes.values(), means), schema)
 
     def projection(self) -> DataFrame:
         """Every doctor's place on the two leading principal components."""
         points = self._points()
+        return points.select("doctor_id", *self._components(points))
+
+    def tier_map(self) -> DataFrame:
+        """:meth:`projection` with each doctor's tier: the table behind a scatter plot of how the tiers separate."""
+        tiered, components = concurrently(self.spark, [self.tiers, partial(self._components, self._points())])
+        return assemble_features(tiered, self.features, _POINT).select("doctor_id", "tier", *components)
+
+    def _components(self, points: DataFrame) -> list[Column]:
         first = second = F.lit(0.0)
         if self.n_doctors > 1:
-            first, second = clustering.principal_components(points, _POINT, [f.mean for f in self.features], k=2)
-        return points.select("doctor_id", first.alias("pc1"), second.alias("pc2"))
+            means = [feature.mean for feature in self.features]
+            first, second = clustering.principal_components(points, _POINT, means, k=2)
+        return [first.alias("pc1"), second.alias("pc2")]
 
     def _points(self, stable: bool = False) -> DataFrame:
         doctors = stable_layout(self._doctors, "doctor_id", self.n_doctors) if stable else self._doctors

@@ -15,6 +15,7 @@ from quadrel.session import concurrently
 from quadrel.sources.stored import StoredTable
 from quadrel.sources.tables import SCHEMAS, TITLE_ATTRIBUTES
 from quadrel.streaming.jobs import StreamJob, upserting
+from quadrel.streaming.repeats import first_arrivals
 
 TITLE_KEY = ["platform", "show_id"]
 VERSION_COLUMNS = {
@@ -53,7 +54,7 @@ def kpi_summary_job(staged_titles: DataFrame, root: str) -> StreamJob:
     """
     titles = with_month_added(staged_titles).withColumnRenamed("duration_season", "num_seasons")
     counted = ["director", "country"]
-    first_mentions = melt(titles, counted, keep=CELL).where("value IS NOT NULL").dropDuplicates()
+    first_mentions = first_arrivals(melt(titles, counted, keep=CELL).where("value IS NOT NULL"))
     summary = (
         titles.select(*CELL, "show_type", "duration_min", "num_seasons")
         .unionByName(name_columns(first_mentions, counted), allowMissingColumns=True)

@@ -7,6 +7,7 @@ from quadrel.plans.consultation.retrieval import serve_requests
 from quadrel.plans.consultation.stores import embedded_chunks
 from quadrel.sources.stored import StoredTable
 from quadrel.streaming.jobs import StreamJob, appending
+from quadrel.streaming.repeats import first_arrivals
 from quadrel.workspace import materialize
 
 SERVED_COLUMNS = {
@@ -31,5 +32,5 @@ def retrieval_job(questions: DataFrame, recordings: DataFrame, chunks: DataFrame
         # The search reads the requests several times, and the deduplication behind them must run only once.
         served.append(serve_requests(materialize(batch), recordings, chunks), batch_id)
 
-    requests = questions.select("request_id", "patient_id", "embedding").dropDuplicates(["request_id"])
+    requests = first_arrivals(questions.select("request_id", "patient_id", "embedding"), ["request_id"])
     return StreamJob(questions.sparkSession, root, requests.writeStream.foreachBatch(serve), served.read)

@@ -9,10 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quadrel.sources.stored import UpsertedTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Without a watermark, state grows with the keys seen, so it is kept on disk and not on the heap.
+# Counting its rows for the progress report would cost a lookup before every write.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

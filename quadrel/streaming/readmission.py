@@ -11,6 +11,7 @@ from quadrel.operators.evaluation import ACCURACY, confusion_counts
 from quadrel.plans.readmission.stays import HAS_KNOWN_DIAGNOSES
 from quadrel.plans.scores.score_log import judged_scores
 from quadrel.streaming.jobs import StreamJob, appending, upserting
+from quadrel.streaming.repeats import first_arrivals
 
 
 def scoring_job(encounters: DataFrame, root: str, intercept: float, coefficients: Mapping[str, float]) -> StreamJob:
@@ -18,17 +19,14 @@ def scoring_job(encounters: DataFrame, root: str, intercept: float, coefficients
     status = f"""CASE WHEN NOT ({HAS_KNOWN_DIAGNOSES}) THEN 'unknown_diagnosis'
         WHEN {each("{column} IS NULL", coefficients, " OR ")} THEN 'incomplete' ELSE 'scored' END"""
     chance = logistic(linear_score(intercept, [(quoted(name), weight) for name, weight in coefficients.items()]))
-    scored = (
-        encounters.withColumn("status", F.expr(status))
-        .select("encounter_id", "status", F.when(F.expr("status = 'scored'"), chance).alias("probability"))
-        .dropDuplicates(["encounter_id"])
-        .withColumn("predicted", predicted_class("probability"))
-    )
-    return appending(scored, root)
+    probability = F.when(F.expr("status = 'scored'"), chance).alias("probability")
+    scored = encounters.withColumn("status", F.expr(status)).select("encounter_id", "status", probability)
+    once_each = first_arrivals(scored, ["encounter_id"])
+    return appending(once_each.withColumn("predicted", predicted_class("probability")), root)
 
 
 def score_monitor_job(score_log: DataFrame, root: str) -> StreamJob:
     """Keep each model's daily confusion counts and accuracy. A late entry corrects its own day."""
     day = ["model_name", "scored_on"]
-    entries = judged_scores(score_log).withColumn("scored_on", F.to_date("scored_at"))
+    entries = first_arrivals(judged_scores(score_log)).withColumn("scored_on", F.to_date("scored_at"))
     return upserting(confusion_counts(entries, day, "outcome", "score").selectExpr("*", ACCURACY), day, root)

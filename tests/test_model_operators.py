@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from quadrel.frames import local_frame
 from quadrel.operators.clustering import kmeans_segments
 from quadrel.operators.collinearity import variance_inflation
-from quadrel.operators.encoding import Feature, Scaling, assemble_features, fit_features, plain_features
+from quadrel.operators.encoding import (
+    Feature,
+    Scaling,
+    active_indicators,
+    assemble_features,
+    fit_features,
+    plain_features,
+    weighted_sum,
+)
 from quadrel.operators.evaluation import approx_roc_auc, compare_models
+from quadrel.operators.feature_matrix import FeatureMatrix
 from quadrel.operators.logit import LogitDesign, backward_eliminate, coefficient_table
-from quadrel.operators.matrix import RowBlocks
+from quadrel.operators.matrix import sum_over_batches
 from quadrel.operators.selection import anova_f_scores, select_k_best
 from quadrel.operators.silhouette import mean_silhouettes
 from tests.support import slow
@@ -56,8 +65,27 @@ def test_a_column_of_identifiers_is_refused_as_a_category(spark):
 
 
 def test_partial_sums_are_combined_over_several_levels(spark):
-    blocks = RowBlocks(spark.range(100, numPartitions=9), F.expr("array(double(id), 1)"), width=2, fan_in=2)
-    assert blocks.total(lambda block: block.sum(axis=0), (2,)).tolist() == [4950, 100]
+    def sum_and_count(batch):
+        return np.array([batch["id"].to_numpy().sum(), batch.num_rows])
+
+    assert sum_over_batches(spark.range(100, numPartitions=9), sum_and_count, (2,), fan_in=2).tolist() == [4950, 100]
+
+
+def test_every_form_of_the_features_agrees_with_their_vector(spark):
+    # The indicators of the two categories interleave when sorted by name: a_a, a_b_x, a_b_y, a_c.
+    values = [(1, "a", "x"), (2, "c", "y"), (4, None, "x"), (8, "c", None), (9, "unseen", "y")]
+    rows = local_frame(spark, values, "n int, a string, a_b string")
+    features = fit_features(rows.where("n < 9"), {"n": Scaling.MIN_MAX}, ["a", "a_b"])
+    weights = [0.5, 2.0, -3.0, 5.0, 7.0]
+    forms = assemble_features(rows, features).select(
+        "features", weighted_sum(zip(features, weights)), active_indicators(features)
+    )
+    vectors, sums, names = zip(*forms.collect())
+    assert sums == pytest.approx(np.dot(vectors, weights))
+    assert names == ("a_a|a_b_x", "a_b_y|a_c", "a_b_x", "a_c", "a_b_y")
+    chosen = np.array(vectors)[:, [4, 0, 2]]
+    products = FeatureMatrix(rows, features).total(lambda block: block.T @ block, (3, 3), columns=[4, 0, 2])
+    np.testing.assert_allclose(products, chosen.T @ chosen)
 
 
 def test_a_regular_fit_agrees_with_mllib(spark, sample):

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, batching and stops."""
 
 import random
+from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +14,14 @@ from quadrel.sources.tables import read_table, stream_table
 from quadrel.streaming import plain_sql
 from quadrel.streaming.catalog import catalog_history_job, kpi_summary_job
 from quadrel.streaming.consultation import indexing_job, retrieval_job
-from quadrel.streaming.jobs import STATE_SETTINGS
+from quadrel.streaming.jobs import STATE_SETTINGS, appending
 from quadrel.streaming.queries import READMISSION_COEFFICIENTS, READMISSION_INTERCEPT, stream_transcript_indexing
 from quadrel.streaming.readmission import score_monitor_job, scoring_job
+from quadrel.streaming.repeats import first_arrivals
 from quadrel.streaming.targeting import doctor_rollup_job
 from tests.support import slow
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.data import arrow_table, rows_of
+from tests.support.data import arrow_table, rows_of, write_tables
 
 
 class Arrivals:
@@ -89,8 +92,39 @@ def test_a_stop_before_or_after_the_tables_commit_loses_and_repeats_nothing(spar
     assert_matches_sql(arrivals.job().catch_up(), sql, rough)
 
 
+def test_late_rows_split_join_and_cancel_old_versions(spark, tmp_path):
+    def seen(show_id, day, title):
+        return {"platform": "p", "show_id": show_id, "title": title, "delivered_at": datetime(2025, 1, day)}
+
+    first_day = [seen(show_id, 1, "x") for show_id in ("split", "joined", "cancelled", "untouched")]
+    batches = [
+        [*first_day, seen("split", 5, "x"), seen("joined", 3, "y"), seen("joined", 5, "x"), seen("untouched", 4, "y")],
+        [seen("split", 7, "z"), seen("joined", 7, "x")],
+        [seen("split", 3, "y"), seen("joined", 3, "contradiction")],
+        [seen(None, 2, "keyless")],
+        [seen("cancelled", 1, "contradiction")],
+    ]
+    inbox = tmp_path / "catalog_rows.parquet"
+    inbox.mkdir()
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_table("catalog_rows", batch), inbox / f"{number}.parquet")
+        history = catalog_history_job(stream_table(spark, str(tmp_path), "catalog_rows"), f"{tmp_path}/job").catch_up()
+        so_far = write_tables(tmp_path / f"after-{number}", catalog_rows=sum(batches[: number + 1], []))
+        assert_matches_sql(history, plain_sql.STREAM_CATALOG_HISTORY, so_far)
+
+
+def test_a_flood_of_retries_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    entries = [{"encounter_id": 1, "score": 0.5}] * 30_000 + [{"encounter_id": 1}, {"encounter_id": 2, "score": 0.5}]
+    log = stream_table(spark, write_tables(tmp_path, risk_scores=entries), "risk_scores")
+    job = appending(first_arrivals(log.select("encounter_id", "score")), f"{tmp_path}/job")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert_rows(job.read(), [(1, 0.5), (1, None), (2, 0.5)])
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_transcripts_are_indexed_as_they_arrive(spark, given, tmp_path):
-    arrivals = Arrivals(spark, given, "transcripts", tmp_path, lambda texts, root: indexing_job(texts, root, character_encoder))
+    arrivals = Arrivals(spark, given, "transcripts", tmp_path, partial(indexing_job, encoder=character_encoder))
     arrivals.deliver(0)
     assert_rows(arrivals.job().catch_up(), slow.indexed(arrivals.rows[::3]))
     arrivals.deliver(1, 2)
