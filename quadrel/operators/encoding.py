@@ -94,6 +94,12 @@ def feature_vector(features: Sequence[Feature]) -> Column:
     return F.expr(f"transform(array({', '.join(feature.term for feature in features)}), term -> double(term))")
 
 
+def level_codes(levels: Mapping[str, Sequence[str]]) -> Column:
+    """For each category, the place of its value among its ``levels``, counted from 1, or 0 for any other value."""
+    places = [f"array_position(array({literals(known)}), string({quoted(name)}))" for name, known in levels.items()]
+    return F.expr(f"transform(array({', '.join(places)}), place -> smallint(coalesce(place, 0)))")
+
+
 def assemble_features(rows: DataFrame, features: Sequence[Feature], name: str = "features") -> DataFrame:
     """Add the feature vector, with the feature names in order as the column's ``names`` metadata."""
     names = [feature.name for feature in features]

@@ -6,18 +6,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from quadrel.functions.sql_text import literals, quoted
-from quadrel.operators.encoding import Feature
-from quadrel.operators.matrix import row_slices, sum_over_batches
+from quadrel.operators.encoding import Feature, feature_vector, level_codes
+from quadrel.operators.matrix import as_matrix, row_slices, sum_over_batches
 from quadrel.workspace import materialize
 
 
 class _Source(NamedTuple):
-    """The stored column that holds a feature. An indicator is 1 where that column holds ``level_code``."""
+    """Where a feature is stored: a place among a row's numbers, or among its codes if it has a ``level_code``."""
 
-    column: str
+    place: int
     level_code: int | None = None
 
 
@@ -31,7 +30,7 @@ class FeatureMatrix:
 
     def __init__(self, rows: DataFrame, features: Sequence[Feature]):
         stored_columns, self._sources = _compact_form(features)
-        self._blocks = materialize(rows.selectExpr(*stored_columns).mapInArrow(_pack, "block binary"))
+        self._blocks = materialize(rows.select(*stored_columns).mapInArrow(_pack, "block binary"))
 
     def total(
         self,
@@ -48,20 +47,17 @@ class FeatureMatrix:
         return sum_over_batches(self._blocks, measure, shape)
 
 
-def _compact_form(features: Sequence[Feature]) -> tuple[list[str], list[_Source]]:
-    """SQL for the columns to store, and where each feature is found among them."""
-    columns, sources, levels = [], [], defaultdict(list)
-    for position, feature in enumerate(features):
+def _compact_form(features: Sequence[Feature]) -> tuple[list[Column], list[_Source]]:
+    """The arrays ``numbers`` and ``codes`` to store, and where each feature is found in them."""
+    numbers, levels, sources = [], defaultdict(list), []
+    for feature in features:
         if feature.is_indicator:
             levels[feature.category].append(feature.level)
-            sources.append(_Source(f"code_{list(levels).index(feature.category)}", len(levels[feature.category])))
+            sources.append(_Source(list(levels).index(feature.category), len(levels[feature.category])))
         else:
-            columns.append(f"{feature.term} AS number_{position}")
-            sources.append(_Source(f"number_{position}"))
-    for number, (category, values) in enumerate(levels.items()):
-        code = f"array_position(array({literals(values)}), string({quoted(category)}))"
-        columns.append(f"smallint(coalesce({code}, 0)) AS code_{number}")
-    return columns, sources
+            sources.append(_Source(len(numbers)))
+            numbers.append(feature)
+    return [feature_vector(numbers).alias("numbers"), level_codes(levels).alias("codes")], sources
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +72,7 @@ def _expand(blocks: pa.RecordBatch, sources: Sequence[_Source]) -> Iterator[np.n
     """Dense matrices of bounded size that together hold the rows of the blocks."""
     for block in blocks["block"]:
         batch = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+        numbers, codes = as_matrix(batch["numbers"]).T.copy(), as_matrix(batch["codes"], np.int16).T.copy()
         for some in row_slices(batch.num_rows, len(sources)):
-            rows = batch[some]
-            matrix = np.empty((rows.num_rows, len(sources)), order="F")
-            for position, (column, level_code) in enumerate(sources):
-                values = rows[column].to_numpy(zero_copy_only=False)
-                matrix[:, position] = values if level_code is None else values == level_code
-            yield matrix
+            columns = [numbers[place, some] if code is None else codes[place, some] == code for place, code in sources]
+            yield np.array(columns, dtype=np.float64).T

@@ -12,9 +12,9 @@ FAN_IN = 64
 _PARTIAL_SUM = "doubles binary"
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """Arrow lists of equal length as the rows of a matrix of doubles."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+def as_matrix(vectors: pa.Array, dtype: type = np.float64) -> np.ndarray:
+    """Arrow lists of equal length as the rows of a matrix."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
     return values.reshape(len(vectors), -1) if len(vectors) else values.reshape(0, 0)
 
 

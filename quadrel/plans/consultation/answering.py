@@ -25,26 +25,34 @@ def answer_questions(
     neither ``transcripts`` nor the stores below ``store_root`` have them yet. The answers are computed
     once, however often the result is read.
     """
-    spark = questions.sparkSession
-    requests = materialize(distinct_requests(questions, "patient_id", "question"))
-    checked = materialize(with_audio_flag(requests, recordings))
-    patients = broadcast_if_small(checked.where("has_audio").select("patient_id").distinct())
-
-    def not_given(rows: DataFrame) -> DataFrame:
-        return rows.join(transcripts, "patient_id", "left_anti")
-
-    transcribed = TranscriptStore(spark, f"{store_root}/transcripts")
-    transcribed.transcribe_missing(not_given(recordings.join(patients, "patient_id", "left_semi")), models.recogniser)
-    texts = transcripts.unionByName(not_given(transcribed.read())).join(patients, "patient_id", "left_semi")
-    vectors = VectorStore(spark, f"{store_root}/vectors")
-    vectors.index_missing(texts, models.encoder)
-
-    embedded = checked.where("has_audio").withColumn("embedding", embed_text("question", models.encoder))
-    hits = nearest_chunks(embedded, vectors.chunks().join(patients, "patient_id", "left_semi"))
-    prompts = spread(with_prompts(hits).select("request_id", "chunk_id", "prompt"), "request_id")
-    replies = prompts.select("request_id", "chunk_id", try_model("prompt", models.generator).alias("reply"))
+    requests = materialize(with_audio_flag(distinct_requests(questions, "patient_id", "question"), recordings))
+    answerable = requests.where("has_audio")
+    patients = broadcast_if_small(answerable.select("patient_id").distinct())
+
+    def asked_about(rows: DataFrame) -> DataFrame:
+        return rows.join(patients, "patient_id", "left_semi")
+
+    texts = _all_transcripts(asked_about(recordings), transcripts, f"{store_root}/transcripts", models)
+    vectors = VectorStore(questions.sparkSession, f"{store_root}/vectors")
+    vectors.index_missing(asked_about(texts), models.encoder)
+    replies = _replies(answerable, asked_about(vectors.chunks()), models)
+
     status = """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN chunk_id IS NULL THEN 'no_context'
         WHEN reply.error IS NULL THEN 'answered' ELSE 'error' END AS status"""
     response = F.coalesce(F.concat(F.lit(ERROR_PREFIX), "reply.error"), strip(F.col("reply.output")))
-    answers = checked.join(replies, "request_id", "left").withColumn("response", response)
+    answers = requests.join(replies, "request_id", "left").withColumn("response", response)
     return materialize(answers.selectExpr("request_id", "patient_id", status, "int(chunk_id) AS chunk_no", "response"))
+
+
+def _all_transcripts(recordings: DataFrame, given: DataFrame, store_root: str, models: Models) -> DataFrame:
+    """The given transcripts, and those of the other recordings, which are transcribed unless already stored."""
+    store = TranscriptStore(recordings.sparkSession, store_root)
+    store.transcribe_missing(recordings.join(given, "patient_id", "left_anti"), models.recogniser)
+    return given.unionByName(store.read().join(given, "patient_id", "left_anti"))
+
+
+def _replies(requests: DataFrame, chunks: DataFrame, models: Models) -> DataFrame:
+    """For each request whose patient has a chunk, the best one's ``chunk_id`` and the generator's ``reply``."""
+    hits = nearest_chunks(requests.withColumn("embedding", embed_text("question", models.encoder)), chunks)
+    prompts = spread(with_prompts(hits).select("request_id", "chunk_id", "prompt"), "request_id")
+    return prompts.select("request_id", "chunk_id", try_model("prompt", models.generator).alias("reply"))

@@ -1,11 +1,17 @@
-"""Recordings and transcripts kept as files named by patient."""
+"""Questions as JSON Lines, and recordings and transcripts as files named by patient."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.session import concurrently
+from quadrel.sources.formats import JSON_LINES
 from quadrel.sources.keyed_files import scan_keyed_files
 
 
+def read_questions(spark: SparkSession, path: str) -> DataFrame:
+    """``request_id``, ``patient_id`` and ``question`` of every line of a file or folder."""
+    return JSON_LINES.read(spark, [path], {"request_id": "bigint", "patient_id": "string", "question": "string"})
+
+
 def read_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """``patient_id`` and ``audio`` of every ``<patient_id>.wav``."""
     return scan_keyed_files(spark, folder, "wav").toDF("patient_id", "audio")

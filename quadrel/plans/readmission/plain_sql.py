@@ -59,12 +59,11 @@ _SCALED = ", ".join(
         / nullif(max(CAST({name} AS DOUBLE)) OVER () - min({name}) OVER (), 0), 0) AS {name}_scaled"""
     for name in SCALED_COUNTS
 )
+_SET_DUMMY = "SELECT encounter_id, '{0}_' || {0} AS dummy FROM cohort QUALIFY {0} > min({0}) OVER ()"
 
 READMISSION_FEATURE_TABLE = f"""
     WITH cohort AS MATERIALIZED ({COHORT}),
-    dummies AS (
-        {union_all("SELECT encounter_id, '{0}_' || {0} AS dummy FROM cohort QUALIFY {0} > min({0}) OVER ()", CATEGORIES)}
-    ),
+    dummies AS ({union_all(_SET_DUMMY, CATEGORIES)}),
     active AS (SELECT encounter_id, string_agg(dummy, '|' ORDER BY dummy) AS listed FROM dummies GROUP BY ALL)
     SELECT encounter_id, readmitted_flag, {CHAPTERS}, {_SCALED}, coalesce(listed, '') AS active_dummies,
         CAST((SELECT count(DISTINCT dummy) + 8 FROM dummies) AS INT) AS n_features

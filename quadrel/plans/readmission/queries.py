@@ -181,6 +181,11 @@ def readmission_study_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_study(_study_columns(spark, data_dir)).metrics()
 
 
+def readmission_study_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of the full study's model on its test stays, for choosing whom to follow up."""
+    return fit_study(_study_columns(spark, data_dir)).test_roc_curve()
+
+
 def hba1c_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates by HbA1c result within each primary diagnosis chapter."""
     return hba1c.readmission_rates(_encounters(spark, data_dir))

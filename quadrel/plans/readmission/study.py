@@ -73,16 +73,23 @@ class Study:
             + try_divide(true_negatives, true_negatives + false_positives)) / 2 AS label_auc"""
         return evaluation.binary_metrics(counts, ["is_test"], keep=[*counts.columns[1:], label_auc])
 
+    def test_roc_curve(self) -> DataFrame:
+        """True and false positive rates of the test stays at every distinct probability."""
+        return evaluation.roc_curve(self._thresholds.where("is_test"), [])
+
+    def test_precision_recall_curve(self) -> DataFrame:
+        """Precision and recall of the test stays at every distinct probability."""
+        return evaluation.pr_curve(self._thresholds.where("is_test"), [])
+
     def reports(self) -> dict[str, DataFrame]:
         """All result tables but the predictions, by name."""
-        held_out = self._thresholds.where("is_test")
         return {
             "nulls": null_counts(self.cohort.stays.drop(*DIAGNOSIS_CATEGORIES), weight=COPIES),
             "funnel": self.cohort.funnel(),
             "coefficients": self.coefficients(),
             "metrics": self.metrics(),
-            "test_roc_curve": evaluation.roc_curve(held_out, []),
-            "test_precision_recall_curve": evaluation.pr_curve(held_out, []),
+            "test_roc_curve": self.test_roc_curve(),
+            "test_precision_recall_curve": self.test_precision_recall_curve(),
         }
 
     @cached_property

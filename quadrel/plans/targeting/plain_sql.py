@@ -10,6 +10,12 @@ _OFFERS = f"SELECT *, {_OUTCOME} AS outcome FROM prescriptions WHERE prescribed
 
 PRESCRIPTION_COLUMN_PROFILE = plain_sql.column_profile("prescriptions", SCHEMAS["prescriptions"])
 
+DOCTOR_COLUMN_PROFILE = plain_sql.column_profile("doctors", SCHEMAS["doctors"])
+
+PRESCRIPTION_CLASS_COUNTS = f"""
+    SELECT 'marketing_push' AS column_name, marketing_push AS category, prescribed, count(*) AS n_rows
+    FROM ({_OFFERS}) WHERE marketing_push IS NOT NULL GROUP BY ALL"""
+
 PRESCRIPTION_CLASS_BALANCE = f"""
     SELECT * EXCLUDE (column_name) FROM ({plain_sql.value_counts("FROM prescriptions", ["prescribed"])})"""
 
@@ -46,11 +52,15 @@ PRESCRIPTION_TRUST_DENSITY = f"""
     )
     SELECT * REPLACE (CASE WHEN density < 1e-12 THEN 0 ELSE density END AS density) FROM estimates"""
 
+_EARLIEST_PROFILE = ", ".join(
+    f"first({name} ORDER BY row_id) FILTER ({name} IS NOT NULL) AS {name}" for name in DOCTOR_PROFILE
+)
+
 DOCTOR_FEATURE_TABLE = f"""
     SELECT *, CAST(prescription_rate > quantile_cont(prescription_rate, 0.5) OVER () AS INT) AS high_prescriber
     FROM (
         SELECT doctor_id, count(*) FILTER (prescribed = 'Yes') / nullif(count({_OUTCOME}), 0) AS prescription_rate,
-            {", ".join(f"first({name} ORDER BY row_id) FILTER ({name} IS NOT NULL) AS {name}" for name in DOCTOR_PROFILE)},
+            {_EARLIEST_PROFILE},
             {", ".join(f"avg({name}) FILTER (isfinite({name})) AS {name}" for name in DRUG_MEASURES)},
             first(marketing_push ORDER BY n_alike DESC, marketing_push) AS marketing_push,
             count(*) FILTER (received_sample = 'Yes') / count(*) AS sample_received_ratio,

@@ -70,6 +70,13 @@ def prescription_rate_by_group(
     return rates.withColumnsRenamed({"n_positive": "n_prescribed", "rate": "prescription_rate"})
 
 
+def prescription_class_counts(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("marketing_push",)
+) -> DataFrame:
+    """Prescribed and declined offers at each level of marketing push."""
+    return profiling.class_counts(_offers(spark, data_dir), columns, "prescribed")
+
+
 def prescription_price_sensitivity_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of price sensitivity for prescribed and declined offers."""
     return distributions.box_stats(_offers(spark, data_dir), ["drug_price_sensitivity"], "prescribed", list(YES_NO))

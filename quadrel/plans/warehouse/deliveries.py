@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.dates import parse_iso_date
+from quadrel.functions.keys import fingerprint
 from quadrel.functions.sql_text import each
 from quadrel.operators.cleaning import quarantine_null_keys
-from quadrel.operators.constraints import COPIES, count_copies
+from quadrel.operators.constraints import COPIES, count_copies, key_violations
 from quadrel.sources.csv_files import cast_to_schema
 from quadrel.sources.formats import CSV
 from quadrel.sources.schema_files import MALFORMED
@@ -39,13 +40,22 @@ def account_for_rows(distinct_rows: DataFrame, keys: Sequence[str], flags: Mappi
     )
 
 
+def delivery_key_violations(delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per delivery of untyped rows, the null key and every key that differing rows share."""
+    # Rows are only told apart here, so their fingerprints are shuffled in their place.
+    marked = delivered.select(*DELIVERY_COLUMNS, *keys, fingerprint(delivered.columns).alias("content"))
+    return key_violations(count_copies(marked), list(DELIVERY_COLUMNS), keys)
+
+
 def delivery_quality(delivered: DataFrame, columns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     """Per delivery of untyped rows: repeats, missing keys, and rows whose dates or numbers do not parse."""
     has_bad_date = F.lit(False)
     for name in (name for name, data_type in columns.items() if data_type == "timestamp_ntz"):
         has_bad_date |= F.col(name).isNotNull() & parse_iso_date(name).isNull()
-    judged = cast_to_schema(count_copies(delivered).withColumn("has_bad_date", has_bad_date), columns)
-    return account_for_rows(judged, keys, {"n_bad_dates": "has_bad_date", "n_bad_integers": MALFORMED}).drop("n_keyed")
+    marked = delivered.withColumns({"content": fingerprint(list(columns)), "has_bad_date": has_bad_date})
+    judged = cast_to_schema(marked, columns).select(*DELIVERY_COLUMNS, *keys, "content", "has_bad_date", MALFORMED)
+    flags = {"n_bad_dates": "has_bad_date", "n_bad_integers": MALFORMED}
+    return account_for_rows(count_copies(judged), keys, flags).drop("n_keyed")
 
 
 def export_rejects(delivered: DataFrame, keys: Sequence[str], root: str) -> DataFrame:

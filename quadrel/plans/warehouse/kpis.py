@@ -8,12 +8,20 @@ from quadrel.functions.sketches import distinct_sketch, sketch_estimate
 from quadrel.operators.history import IS_OPEN
 from quadrel.sources.stored import publish
 
+SUMMARY_TABLE = "kpi_summary"
+SKETCH_TABLE = "kpi_sketches"
+
 CELL = ("platform", "content_added_month", "release_year")
 
 IS_MOVIE = "show_type = 'Movie'"
 IS_SHOW = "show_type = 'TV Show'"
 
 
+def consumption_folder(root: str, table: str) -> str:
+    """Where a table of this layer is published below a warehouse root."""
+    return f"{root}/consumption/{table}"
+
+
 def kpi_summary(titles: DataFrame) -> DataFrame:
     """One row of KPIs per cell. Every row counts, so filter a history first to leave closed versions out."""
     return with_month_added(titles).groupBy(*CELL).agg(*_measures())
@@ -21,7 +29,7 @@ def kpi_summary(titles: DataFrame) -> DataFrame:
 
 def refresh_kpi_summary(titles: DataFrame, root: str) -> DataFrame:
     """Recompute the stored summary below a warehouse root, all or nothing, and return it as stored."""
-    return publish(kpi_summary(titles), f"{root}/consumption/kpi_summary")
+    return publish(kpi_summary(titles), consumption_folder(root, SUMMARY_TABLE))
 
 
 def current_catalog_kpis(history: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def refresh_kpi_sketches(titles: DataFrame, root: str) -> DataFrame:
             distinct_sketch("country").alias("countries"),
         )
     )
-    return publish(sketches, f"{root}/consumption/kpi_sketches")
+    return publish(sketches, consumption_folder(root, SKETCH_TABLE))
 
 
 def estimate_distincts(sketches: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ OPEN_END = "TIMESTAMP '9999-12-31 00:00:00'"
 ATTRIBUTES = ", ".join(FACT_ATTRIBUTES)
 
 DELIVERED = f"""
-    SELECT platform, delivered_at, {", ".join(f"nullif({name}, '') AS {name}" for name in ["show_id", *TITLE_ATTRIBUTES])}
+    SELECT platform, delivered_at,
+        {", ".join(f"nullif({name}, '') AS {name}" for name in ["show_id", *TITLE_ATTRIBUTES])}
     FROM catalog_rows"""
 ISO_DATE = """CASE WHEN regexp_full_match(date_added, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date_added >= '0001'
     THEN try_strptime(date_added, '%Y-%m-%d') END"""

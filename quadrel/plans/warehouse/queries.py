@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from quadrel.frames import collect_at_most
 from quadrel.operators.cleaning import empty_as_null
-from quadrel.operators.constraints import count_copies, key_violations
 from quadrel.operators.history import Dimension, as_of, attribute_changes, audit_history, detect_changes
 from quadrel.plans.warehouse import dashboard, kpis
-from quadrel.plans.warehouse.deliveries import DELIVERY_COLUMNS, delivery_quality, export_rejects
+from quadrel.plans.warehouse.deliveries import DELIVERY_COLUMNS, delivery_key_violations, delivery_quality, export_rejects
 from quadrel.plans.warehouse.facts import FactTable
 from quadrel.plans.warehouse.runner import DEFAULT_FACT_JOB
 from quadrel.plans.warehouse.specs import read_spec
@@ -36,7 +35,7 @@ def stage_rejects_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and clashing keys in each delivery, found before anything is written."""
-    return key_violations(count_copies(_delivered(spark, data_dir)), list(DELIVERY_COLUMNS), ["show_id"])
+    return delivery_key_violations(_delivered(spark, data_dir), ["show_id"])
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,24 @@
-"""Runs the warehouse's loads from their job specs."""
+"""Runs the warehouse's loads and refreshes from their job specs."""
 
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.plans.warehouse.facts import FactTable
-from quadrel.plans.warehouse.kpis import refresh_kpi_summary
+from quadrel.plans.warehouse.kpis import SUMMARY_TABLE, consumption_folder, refresh_kpi_summary
 from quadrel.plans.warehouse.reports import LOADED, SKIPPED, Delivery, LoadReport
-from quadrel.plans.warehouse.specs import SHIPPED_JOBS, FactSpec, StageSpec, read_spec
+from quadrel.plans.warehouse.specs import SHIPPED_JOBS, FactSpec, JobSpec, StageSpec, read_spec, views_of
 from quadrel.plans.warehouse.staging import StageTables
 from quadrel.session import concurrently
-from quadrel.sources.sql_files import union_sources
+from quadrel.sources.sql_files import materialize_view, union_sources
+from quadrel.sources.stored import read_published
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +38,9 @@ class Warehouse:
         self._jobs_folder = jobs_folder
 
     def run(self, job: str) -> list[LoadReport]:
-        """Run the load that the named spec describes. A failure is logged and raised."""
+        """Run the job that the named spec describes, and report on each delivery. A failure is logged and raised."""
         try:
-            spec = read_spec(job, self._jobs_folder)
-            reports = self.stage_tables(job).load() if isinstance(spec, StageSpec) else self._load_facts(spec)
+            reports = self._run(read_spec(job, self._jobs_folder))
         except Exception:
             log.exception("job %s failed", job)
             raise
@@ -49,25 +49,41 @@ class Warehouse:
         return reports
 
     def run_all(self, fact_job: str = DEFAULT_FACT_JOB) -> list[LoadReport]:
-        """Run a fact job's stage jobs, then the job itself, then refresh the KPI summary."""
-        stage_jobs = read_spec(fact_job, self._jobs_folder).stage_jobs
-        staged = concurrently(self.spark, [lambda job=job: self.run(job.name) for job in stage_jobs])
+        """Run a fact job's stage jobs, then the job itself, then refresh the KPI summary and the job's views."""
+        stage_jobs = read_spec(fact_job, self._jobs_folder, ("processed",)).stage_jobs
+        views = views_of(fact_job, self._jobs_folder)
+        staged = concurrently(self.spark, [partial(self.run, job.name) for job in stage_jobs])
         reports = [report for some in staged for report in some] + self.run(fact_job)
-        refresh_kpi_summary(self.fact_table(fact_job).read(), self.root)
+        refresh_summary = partial(refresh_kpi_summary, self.fact_table(fact_job).read(), self.root)
+        concurrently(self.spark, [refresh_summary, *(partial(self.run, view.name) for view in views)])
         return reports
 
     def stage_tables(self, job: str) -> StageTables:
         """The tables of a stage job."""
-        return StageTables(self.spark, self.root, read_spec(job, self._jobs_folder))
+        return StageTables(self.spark, self.root, read_spec(job, self._jobs_folder, ("stage",)))
 
     def fact_table(self, job: str = DEFAULT_FACT_JOB) -> FactTable:
         """The table of a fact job. Its columns follow from the job's SQL file."""
-        spec = read_spec(job, self._jobs_folder)
+        spec = read_spec(job, self._jobs_folder, ("processed",))
         no_rows = self.stage_tables(spec.stage_jobs[0].name).snapshots([])
         united = union_sources(self.spark, spec.sql_file, {"": no_rows})
         return FactTable(self.spark, self.root, spec, dict(united.dtypes))
 
+    def consumption_table(self, name: str = SUMMARY_TABLE) -> DataFrame:
+        """The KPI summary, or the target table of a view job, as last refreshed."""
+        return read_published(self.spark, consumption_folder(self.root, name))
+
+    def _run(self, spec: JobSpec) -> list[LoadReport]:
+        if isinstance(spec, StageSpec):
+            return self.stage_tables(spec.name).load()
+        if isinstance(spec, FactSpec):
+            return self._load_facts(spec)
+        facts = self.fact_table(spec.fact_job.name).read()
+        materialize_view(self.spark, spec.sql_file, {"facts": facts}, consumption_folder(self.root, spec.target_table))
+        return []
+
     def _load_facts(self, spec: FactSpec) -> list[LoadReport]:
+        """Load the accepted deliveries that the fact table has no note of yet."""
         facts = self.fact_table(spec.name)
         done = set(map(LoadReport.from_json, facts.notes()))
         staged = [report for job in spec.stage_jobs for report in self.stage_tables(job.name).accepted()]
@@ -80,11 +96,13 @@ class Warehouse:
     def _rebuild(
         self, spec: FactSpec, facts: FactTable, staged: list[LoadReport], pending: list[LoadReport]
     ) -> list[LoadReport]:
+        """Type 1: replace the table by each platform's latest delivery."""
         latest = list({report.platform: report for report in staged}.values())
         facts.scd1_load(self._united(spec, latest), staged[-1].delivered_at, [report.to_json() for report in pending])
         return [replace(_fact_report(spec, report), n_stored=report.n_stored) for report in latest]
 
     def _merge(self, spec: FactSpec, facts: FactTable, batch: list[LoadReport]) -> list[LoadReport]:
+        """Type 2: merge, in one job, the deliveries that are later than their platform's last load."""
         concerned = facts.read().where(F.col("platform").isin({report.platform for report in batch}))
         last_load = dict(concerned.groupBy("platform").agg(F.max("effective_from")).collect())
         timely = [report for report in batch if report.delivered_at > last_load.get(report.platform, datetime.min)]

@@ -1,4 +1,4 @@
-"""Job specs: one JSON file per load, checked before any data is touched."""
+"""Job specs: one JSON file per load or stored view, checked before any data is touched."""
 
 import json
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from quadrel.sources.schema_files import read_schema_file
 
 SHIPPED_JOBS = Path(__file__).with_name("jobs")
 
+LAYERS = ("stage", "processed", "consumption")
 SOURCE_TYPES = ("csv", "documents")
 SCD_TYPES = (1, 2)
 
@@ -47,41 +48,92 @@ class FactSpec:
     target_table: str
 
 
-def read_spec(name: str, folder: str | Path = SHIPPED_JOBS) -> StageSpec | FactSpec:
-    """Read ``<name>.json``. Its schema and SQL files are looked up beside it."""
-    return _read(name, Path(folder), ("stage", "processed"))
-
-
-def _read(name: str, folder: Path, layers: tuple[str, ...]) -> StageSpec | FactSpec:
-    settings = json.loads(_existing(folder / f"{name}.json").read_text(encoding="utf-8"))
-
-    def setting(key: str, allowed: tuple = ()):
-        if not settings.get(key):
-            raise SpecError(f"job {name} needs {key}")
-        if allowed and settings[key] not in allowed:
-            raise SpecError(f"job {name} has {key} {settings[key]!r}; expected one of {allowed}")
-        return settings[key]
-
-    layer = setting("run_layer", layers)
-    common = {
-        "name": name,
-        "unique_keys": tuple(setting("unique_keys")),
-        "surrogate_key": setting("surrogate_key"),
-        "target_table": setting("target_table"),
-    }
-    if layer == "stage":
-        return StageSpec(
-            source_type=setting("source_type", SOURCE_TYPES),
-            input_path=setting("input_path"),
-            multi_line=settings.get("multi_line", settings["source_type"] == "csv"),
-            columns=read_schema_file(_existing(folder / setting("schema_path"))),
-            **common,
-        )
+@dataclass(frozen=True)
+class ViewSpec:
+    """Stores the result of a SQL file, in which ``{facts}`` stands for the table of ``fact_job``."""
+
+    name: str
+    fact_job: FactSpec
+    sql_file: Path
+    target_table: str
+
+
+JobSpec = StageSpec | FactSpec | ViewSpec
+
+
+def read_spec(name: str, folder: str | Path = SHIPPED_JOBS, layers: tuple[str, ...] = LAYERS) -> JobSpec:
+    """Read ``<name>.json``, which must belong to one of ``layers``. The files and jobs it names lie beside it."""
+    settings = _Settings(name, Path(folder))
+    readers = {"stage": _stage_spec, "processed": _fact_spec, "consumption": _view_spec}
+    return readers[settings.required("run_layer", layers)](settings)
+
+
+def views_of(fact_job: str, folder: str | Path = SHIPPED_JOBS) -> list[ViewSpec]:
+    """The view jobs in a folder that read the table of ``fact_job``, by name."""
+    specs = [read_spec(path.stem, folder) for path in sorted(Path(folder).glob("*.json"))]
+    return [spec for spec in specs if isinstance(spec, ViewSpec) and spec.fact_job.name == fact_job]
+
+
+class _Settings:
+    """The entries of one spec file."""
+
+    def __init__(self, name: str, folder: Path):
+        self.name = name
+        self.folder = folder
+        try:
+            self.entries = json.loads(_existing(folder / f"{name}.json").read_text(encoding="utf-8"))
+        except json.JSONDecodeError as error:
+            raise SpecError(f"job {name} is not valid JSON: {error}") from error
+
+    def required(self, key: str, allowed: tuple = ()):
+        """The entry, which must be set and, if only some values are ``allowed``, be one of them."""
+        value = self.entries.get(key)
+        if not value:
+            raise SpecError(f"job {self.name} needs {key}")
+        if allowed and value not in allowed:
+            raise SpecError(f"job {self.name} has {key} {value!r}; expected one of {allowed}")
+        return value
+
+    def file(self, key: str) -> Path:
+        """The existing file that the entry names."""
+        return _existing(self.folder / self.required(key))
+
+
+def _stage_spec(settings: _Settings) -> StageSpec:
+    source_type = settings.required("source_type", SOURCE_TYPES)
+    columns, unique_keys = read_schema_file(settings.file("schema_path")), tuple(settings.required("unique_keys"))
+    if undeclared := [key for key in unique_keys if key not in columns]:
+        raise SpecError(f"job {settings.name} has the keys {undeclared}, which its schema file does not declare")
+    return StageSpec(
+        name=settings.name,
+        source_type=source_type,
+        input_path=settings.required("input_path"),
+        multi_line=settings.entries.get("multi_line", source_type == "csv"),
+        columns=columns,
+        unique_keys=unique_keys,
+        surrogate_key=settings.required("surrogate_key"),
+        target_table=settings.required("target_table"),
+    )
+
+
+def _fact_spec(settings: _Settings) -> FactSpec:
     return FactSpec(
-        scd_type=setting("scd_type", SCD_TYPES),
-        stage_jobs=tuple(_read(job, folder, ("stage",)) for job in setting("stage_jobs")),
-        sql_file=_existing(folder / setting("sql_file")),
-        **common,
+        name=settings.name,
+        stage_jobs=tuple(read_spec(job, settings.folder, ("stage",)) for job in settings.required("stage_jobs")),
+        sql_file=settings.file("sql_file"),
+        unique_keys=tuple(settings.required("unique_keys")),
+        surrogate_key=settings.required("surrogate_key"),
+        scd_type=settings.required("scd_type", SCD_TYPES),
+        target_table=settings.required("target_table"),
+    )
+
+
+def _view_spec(settings: _Settings) -> ViewSpec:
+    return ViewSpec(
+        name=settings.name,
+        fact_job=read_spec(settings.required("fact_job"), settings.folder, ("processed",)),
+        sql_file=settings.file("sql_file"),
+        target_table=settings.required("target_table"),
     )
 
 

@@ -152,6 +152,14 @@ def publish_all(results: Mapping[str, DataFrame], root: str) -> None:
     concurrently(spark, [partial(publish, rows, f"{root}/{name}") for name, rows in results.items()])
 
 
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The result last published at ``root`` as Parquet."""
+    folders = published_folders(spark, root)
+    if not folders:
+        raise FileNotFoundError(f"nothing has been published at {root}")
+    return spark.read.parquet(*folders)
+
+
 def published_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders to read for the result or table last published at ``root``."""
     return Manifest(spark, root).read().get("folders", [])

@@ -2,12 +2,16 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Jobs that start side by side must agree on the folder.
+_choosing_folder = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. A cluster must name it; one machine may leave it unset."""
@@ -17,7 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder().name
+    with _choosing_folder:
+        return _single_machine_folder().name
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -28,8 +33,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

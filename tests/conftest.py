@@ -10,9 +10,10 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that keeps small data in several partitions and runs in a time zone with summer time."""
+    """A session that keeps small data in several partitions, retries a failed task, and has summer time."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Europe/Berlin",

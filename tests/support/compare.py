@@ -4,7 +4,7 @@ import io
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
-from types import ModuleType
+from importlib import import_module
 
 import pytest
 from pyspark.sql import DataFrame
@@ -44,10 +44,15 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def stated_queries(queries: ModuleType, plain_sql: ModuleType) -> list:
-    """Test parameters of function and SQL for each query that has a statement of its name."""
-    names = [name for name in vars(queries) if name[0].islower() and hasattr(plain_sql, name.upper())]
-    return [pytest.param(getattr(queries, name), getattr(plain_sql, name.upper()), id=name) for name in names]
+def stated_queries(*packages: str) -> list:
+    """Test parameters of function and SQL for each of the packages' queries that has a statement of its name."""
+    cases = []
+    for package in packages:
+        statements = vars(import_module(f"{package}.plain_sql"))
+        for name, query in vars(import_module(f"{package}.queries")).items():
+            if name[0].islower() and name.upper() in statements:
+                cases.append(pytest.param(query, statements[name.upper()], id=name))
+    return cases
 
 
 def _approximately(value, tolerance: float):

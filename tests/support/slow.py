@@ -5,7 +5,7 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -94,6 +94,14 @@ def merge(history: list[tuple], staged: dict[tuple, tuple], at: datetime) -> lis
     return kept + [(None, *key, *attributes, at, at, OPEN_END) for key, attributes in changed.items()]
 
 
+def merge_a_day_later(title_history: list[dict], stage_titles: list[dict]) -> list[tuple]:
+    """Merge all staged titles, a day after the latest load in either table."""
+    history = [tuple(row.values()) for row in title_history]
+    staged = [tuple(row.values()) for row in stage_titles]
+    latest = max([row[-1] for row in staged] + [row[-2] for row in history], default=datetime.min)
+    return merge(history, {row[:2]: row[3:-1] for row in staged}, latest + timedelta(days=1))
+
+
 def replay(history: list[tuple], accepted: list[tuple]) -> list[tuple]:
     """Merge deliveries one by one, skipping those not after their platform's last load."""
     for at, platform, titles in sorted(accepted, key=lambda delivery: delivery[0]):

@@ -1,19 +1,24 @@
 """Every query that plain SQL can state gives the rows that DuckDB gives, on usual, odd and empty tables."""
 
-from importlib import import_module
-
 import pytest
 
-from tests.support.compare import assert_matches_sql, stated_queries
+from tests.support.compare import assert_matches_sql, plan_of, stated_queries
 
-PACKAGES = ["plans.warehouse", "plans.readmission", "plans.scores", "plans.targeting", "plans.consultation", "streaming"]
-STATED = [
-    case
-    for package in PACKAGES
-    for case in stated_queries(import_module(f"quadrel.{package}.queries"), import_module(f"quadrel.{package}.plain_sql"))
-]
+STATED = stated_queries(
+    "quadrel.plans.warehouse",
+    "quadrel.plans.readmission",
+    "quadrel.plans.scores",
+    "quadrel.plans.targeting",
+    "quadrel.plans.consultation",
+    "quadrel.streaming",
+)
+# Joins of all pairs, and Python called row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, sql, data_dir)
+    plan = plan_of(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []

@@ -9,7 +9,7 @@ from quadrel.plans.readmission import plain_sql, queries
 from quadrel.plans.readmission.cohort import clean_export
 from quadrel.plans.readmission.study import CATEGORIES, DIAGNOSIS_CATEGORIES, SCALED_COUNTS, study_export
 from quadrel.sources.formats import CSV
-from quadrel.sources.stored import published_folders
+from quadrel.sources.stored import read_published
 from quadrel.sources.tables import STAY_COUNTS, read_table
 from tests.support import slow
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -80,7 +80,7 @@ def test_feature_vectors_hold_the_named_features(spark, given):
 def test_a_csv_export_is_cleaned_and_its_funnel_published(spark, rough, tmp_path):
     CSV.write(read_table(spark, rough, "encounters"), f"{tmp_path}/export")
     assert_matches_sql(clean_export(spark, f"{tmp_path}/export", str(tmp_path)), plain_sql.CLEANED_EXPORT, rough)
-    funnel = spark.read.parquet(*published_folders(spark, f"{tmp_path}/funnel"))
+    funnel = read_published(spark, f"{tmp_path}/funnel")
     assert_matches_sql(funnel, plain_sql.READMISSION_COHORT_FUNNEL, rough)
 
 
@@ -98,7 +98,7 @@ def test_the_study_equals_one_done_in_memory(spark, filled_dir, tmp_path):
     assert_rows(predictions, zip(*(column.tolist() for column in columns)))
 
     def report(name):
-        return spark.read.parquet(*published_folders(spark, f"{tmp_path}/{name}"))
+        return read_published(spark, f"{tmp_path}/{name}")
 
     inflation = [None, *(slow.inflation(kept[~is_test], column) for column in range(kept.shape[1]))]
     assert_rows(report("coefficients").select("term", "coefficient", "vif"), zip(coefficients, coefficients.values(), inflation))
@@ -112,6 +112,12 @@ def test_the_study_equals_one_done_in_memory(spark, filled_dir, tmp_path):
     assert_matches_sql(report("nulls"), f"SELECT * EXCLUDE (n_distinct) FROM ({plain_sql.ENCOUNTER_COLUMN_PROFILE})", filled_dir)
 
 
+def test_the_roc_curve_of_the_study_encloses_its_test_auc(spark, given):
+    [metrics] = queries.readmission_study_metrics(spark, given).where("is_test").collect()
+    fpr, tpr = zip(*sorted(queries.readmission_study_roc_curve(spark, given).select("fpr", "tpr").collect()))
+    assert math.isclose(np.trapezoid(tpr, fpr), metrics.roc_auc) and metrics.roc_auc > 0.5
+
+
 def test_without_stays_nothing_is_estimated(spark, empty):
     terms = ["intercept", *STAY_COUNTS]
     assert_rows(queries.readmission_logit_summary(spark, empty), [(term, *[None] * 6, 0, None) for term in terms])

@@ -11,7 +11,7 @@ from quadrel.plans.targeting import plain_sql, queries
 from quadrel.plans.targeting.call_plan import export_call_plan
 from quadrel.plans.targeting.segments import TIER_DESCRIPTIONS
 from quadrel.sources.formats import CSV
-from quadrel.sources.stored import published_folders
+from quadrel.sources.stored import published_folders, read_published
 from quadrel.sources.tables import read_table
 from tests.support import slow
 from tests.support.compare import assert_rows
@@ -31,6 +31,7 @@ REGISTER_QUERIES = [
     queries.doctor_tier_profile,
     queries.doctor_choose_tier_count,
     queries.doctor_pca_projection,
+    queries.doctor_tier_map,
     queries.doctor_silhouette,
 ]
 
@@ -187,6 +188,11 @@ class TestTiers:
         components *= np.sign([[component[np.abs(component).argmax()]] for component in components])
         np.testing.assert_allclose(by_doctor(queries.doctor_pca_projection(spark, filled_dir)), centred @ components.T, atol=1e-9)
 
+    def test_the_map_shows_the_tiers_on_those_components(self, spark, given, tiers):
+        places = queries.doctor_pca_projection(spark, given).collect()
+        expected = [(doctor, int(tiers[doctor]), *place) for doctor, *place in places]
+        assert_rows(queries.doctor_tier_map(spark, given), expected)
+
     def test_a_register_of_one_doctor(self, spark, given, tmp_path):
         doctor = next(row for row in rows_of(given, "doctors") if None not in row.values())
         lone = write_tables(tmp_path, doctors=[doctor])
@@ -217,7 +223,7 @@ class TestCallPlan:
         exported = [row for file in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(file.read_text().splitlines())]
         assert [int(row["doctor_id"]) for row in exported] == [doctor for *_, doctor in ranked]
         for report in ("prescription_nulls", "register_nulls", "class_balance", "test_metrics", "tier_profiles"):
-            assert not spark.read.parquet(*published_folders(spark, f"{tmp_path}/out/{report}")).isEmpty()
+            assert not read_published(spark, f"{tmp_path}/out/{report}").isEmpty()
 
 
 def test_the_age_curve_is_the_maximum_likelihood_fit(spark, filled_dir):

@@ -14,13 +14,12 @@ import pytest
 from quadrel.frames import local_frame
 from quadrel.operators.constraints import ConstraintError
 from quadrel.plans.warehouse import queries
-from quadrel.plans.warehouse.__main__ import main
 from quadrel.plans.warehouse.dashboard import platform_figures
 from quadrel.plans.warehouse.facts import FactTable, StaleLoadError
 from quadrel.plans.warehouse.kpis import kpi_summary
 from quadrel.plans.warehouse.runner import Warehouse
 from quadrel.plans.warehouse.specs import SHIPPED_JOBS, SpecError, read_spec
-from quadrel.sources.stored import Manifest, published_folders
+from quadrel.sources.stored import Manifest
 from tests.support import slow
 from tests.support.compare import assert_fact_rows, assert_rows
 from tests.support.data import rows_of, write_file
@@ -188,10 +187,7 @@ class TestFactTable:
         assert_rows(self.versions(facts), [("a", 1, week(1), week(1), OPEN_END)])
 
     def test_the_merge_of_whole_tables_equals_a_row_by_row_one(self, spark, data_dir):
-        history = [tuple(row.values()) for row in rows_of(data_dir, "title_history")]
-        staged = [tuple(row.values()) for row in rows_of(data_dir, "stage_titles")]
-        latest = max([row[-1] for row in staged] + [row[-2] for row in history], default=week(0))
-        expected = slow.merge(history, {row[:2]: row[3:-1] for row in staged}, latest + timedelta(days=1))
+        expected = slow.merge_a_day_later(rows_of(data_dir, "title_history"), rows_of(data_dir, "stage_titles"))
         assert_fact_rows(queries.fact_scd2_merge(spark, data_dir), expected)
 
 
@@ -211,7 +207,7 @@ class TestWholeRuns:
             self.land_at_random(land, seed + weeks.start, weeks)
             warehouse.run_all()
             assert_fact_rows(warehouse.fact_table().read(), land.expected_history())
-        summary = spark.read.parquet(*published_folders(spark, f"{warehouse.root}/consumption/kpi_summary"))
+        summary = warehouse.consumption_table()
         assert summary.groupBy().sum("total_titles").first()[0] == len(land.expected_history())
 
     @pytest.mark.parametrize("layer", ["stage", "processed", "consumption"])
@@ -254,11 +250,19 @@ class TestWholeRuns:
         assert_rows(warehouse.fact_table().read().select("platform", "title"), [("a", "new"), ("d", "other")])
         assert warehouse.run("fact_titles") == []
 
-    def test_the_command_line_prints_a_report_per_delivery(self, spark, land, tmp_path, capsys):
-        land.csv("a", week(1), title("s1"))
-        main([str(tmp_path), "stage_csv", "fact_titles"])
-        reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-        assert [(report["job"], report["n_stored"]) for report in reports] == [("stage_csv", 1), ("fact_titles", 1)]
+    def test_a_view_job_stores_its_sql_file_and_is_refreshed_with_every_run(self, spark, land, tmp_path):
+        jobs = jobs_with(tmp_path, "fact_titles")
+        view = {"run_layer": "consumption", "fact_job": "fact_titles", "sql_file": "names.sql", "target_table": "names"}
+        write_file(jobs / "names.json", json.dumps(view))
+        write_file(jobs / "names.sql", "SELECT title, count(*) AS n_versions FROM {facts} GROUP BY title")
+        warehouse = Warehouse(spark, str(tmp_path), jobs)
+        with pytest.raises(FileNotFoundError):
+            warehouse.consumption_table("names")
+        assert warehouse.run("names") == []
+        assert_rows(warehouse.consumption_table("names"), [])
+        land.csv("a", week(1), title("s1", "x"), title("s2", "x"))
+        warehouse.run_all()
+        assert_rows(warehouse.consumption_table("names"), [("x", 2)])
 
 
 @pytest.mark.parametrize(
@@ -267,7 +271,9 @@ class TestWholeRuns:
         ("stage_csv", {"run_layer": "gold"}),
         ("stage_csv", {"source_type": "xml"}),
         ("stage_csv", {"unique_keys": []}),
+        ("stage_csv", {"unique_keys": ["undeclared"]}),
         ("stage_csv", {"schema_path": "absent.csv"}),
+        ("fact_titles", {"run_layer": "consumption", "fact_job": "stage_csv"}),
         ("fact_titles", {"scd_type": 3}),
         ("fact_titles", {"stage_jobs": ["absent"]}),
         ("fact_titles", {"stage_jobs": ["fact_titles"]}),
