@@ -10,7 +10,12 @@ from quadrel.frames import collect_at_most
 from quadrel.operators.cleaning import empty_as_null
 from quadrel.operators.history import Dimension, as_of, attribute_changes, audit_history, detect_changes
 from quadrel.plans.warehouse import dashboard, kpis
-from quadrel.plans.warehouse.deliveries import DELIVERY_COLUMNS, delivery_key_violations, delivery_quality, export_rejects
+from quadrel.plans.warehouse.deliveries import (
+    DELIVERY_COLUMNS,
+    delivery_key_violations,
+    delivery_quality,
+    export_rejects,
+)
 from quadrel.plans.warehouse.facts import FactTable
 from quadrel.plans.warehouse.runner import DEFAULT_FACT_JOB
 from quadrel.plans.warehouse.specs import read_spec

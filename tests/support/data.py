@@ -14,14 +14,18 @@ from quadrel.sources.tables import SCHEMAS
 NAN, INF = float("nan"), float("inf")
 
 # Deliberately awkward or corrupted values, all made up for the tests.
-ODD_TEXTS = ["", " ", "None", "?", 'a"b', "a,b", "a\\", "a\nb", "a\r\nb", "é\U0001f3ac", "\xa0", "it's ${x}", "#1", "12D"]
+ODD_TEXTS = [
+    "", " ", "None", "?", 'a"b', "a,b", "a\\", "a\nb", "a\r\nb", "é\U0001f3ac", "\xa0", "it's ${x}", "#1", "12D"
+]
 ODD_VALUES = {
     "string": [None, *ODD_TEXTS],
     "int": [None, None, 0, -3, 250],
     "bigint": [None],
     "double": [None, NAN, INF, -INF, -0.0, 0.5, -12.25, 1e6],
     "timestamp_ntz": [None, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2021, 3, 28, 2, 30, 0, 1)],
-    "array<float>": [[], [1.0] * 63, [NAN] * 64, [0.0] * 63 + [INF], [-INF] + [0.0] * 63, [0.0] * 63 + [None], [0.0] * 64],
+    "array<float>": [
+        [], [1.0] * 63, [NAN] * 64, [0.0] * 63 + [INF], [-INF] + [0.0] * 63, [0.0] * 63 + [None], [0.0] * 64
+    ],
 }
 ODD_DATES = [None, "", "2021-02-30", "2021-2-3", "2020-02-29", "2020-02-29\n", " 2020-01-01", "２０２０-01-01"]
 ODD_CODES = [None, "", "139.5", "008", " 428 ", "\t428", "428\n", "v45", "V", "E9", "1000", "250.", "1e2", "４２８", "-5"]
@@ -78,7 +82,13 @@ def write_roughened(folder: Path, source: str, share: float = 0.02) -> str:
             for column in (column for column in row if column not in kept and chance.random() < share):
                 row[column] = chance.choice(_odd_values(column, SCHEMAS[name][column]))
     tables["risk_scores"] += [
-        {"encounter_id": 1, "model_name": model, "scored_at": datetime(2025, 1, 5, 23, 59), "score": 0.5, "outcome": outcome}
+        {
+            "encounter_id": 1,
+            "model_name": model,
+            "scored_at": datetime(2025, 1, 5, 23, 59),
+            "score": 0.5,
+            "outcome": outcome,
+        }
         for model, outcome in [("only positive", 1), ("only negative", 0), ("", 0), ("never judged", None)]
     ]
     return write_tables(folder, **tables)

@@ -108,7 +108,15 @@ def test_questions_are_answered_from_their_own_patients_files(spark, tmp_path, c
     }
     for name, content in files.items():
         write_file(tmp_path / "files" / name, content)
-    asked = [(1, "A", "bbb"), (1, "A", "bbb"), (2, "B", "bbb"), (3, "B", "fail"), (4, "Broken", ""), (5, "Blank", ""), (6, "Mute", "")]
+    asked = [
+        (1, "A", "bbb"),
+        (1, "A", "bbb"),
+        (2, "B", "bbb"),
+        (3, "B", "fail"),
+        (4, "Broken", ""),
+        (5, "Blank", ""),
+        (6, "Mute", ""),
+    ]
     questions = local_frame(spark, asked, "request_id bigint, patient_id string, question string")
 
     def quote_context(prompt: str) -> str:
@@ -138,7 +146,9 @@ def test_the_inventory_fingerprints_bytes_as_they_are(spark, tmp_path):
     files = {("A", "audio", "wav"): b"", ("A", "transcript", "txt"): b"one\r\ntwo\xff"}
     for (patient, _, extension), content in files.items():
         write_file(tmp_path / f"{patient}.{extension}", content)
-    expected = [(patient, kind, len(content), sha256(content).hexdigest()) for (patient, kind, _), content in files.items()]
+    expected = [
+        (patient, kind, len(content), sha256(content).hexdigest()) for (patient, kind, _), content in files.items()
+    ]
     assert_rows(file_inventory(spark, str(tmp_path), str(tmp_path)), expected)
 
 
@@ -150,7 +160,9 @@ def test_a_request_gets_at_most_the_chunks_its_patient_has(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         questions=[{"request_id": 1, "patient_id": "own", "embedding": at(0.0)}],
-        stored_chunks=[{"chunk_id": n, "patient_id": owner, "chunk_text": "", "embedding": at(x)} for n, owner, x in chunks],
+        stored_chunks=[
+            {"chunk_id": n, "patient_id": owner, "chunk_text": "", "embedding": at(x)} for n, owner, x in chunks
+        ],
     )
     assert_rows(queries.consult_nearest_chunks(spark, data_dir, k=5), [(1, "own", 3, "", 4.0), (1, "own", 2, "", 9.0)])
 

@@ -22,7 +22,9 @@ from tests.support.data import duckdb_over, rows_of
 
 def test_distinct_values_per_column(spark, data_dir):
     exact = duckdb_over(data_dir).execute(f"SELECT column_name, n_filled, n_distinct FROM ({ENCOUNTER_COLUMN_PROFILE})")
-    expected = {name: (n_filled, pytest.approx(n_distinct, rel=0.05)) for name, n_filled, n_distinct in exact.fetchall()}
+    expected = {
+        name: (n_filled, pytest.approx(n_distinct, rel=0.05)) for name, n_filled, n_distinct in exact.fetchall()
+    }
     assert {row[0]: row[1:] for row in approx_encounter_distincts(spark, data_dir).collect()} == expected
 
 
@@ -60,7 +62,8 @@ def test_quartiles_per_drug(spark, data_dir):
 
 def test_weekly_auc(spark, data_dir):
     weeks = duckdb_over(data_dir).execute(
-        f"SELECT model_name, CAST(date_trunc('week', scored_at) AS DATE), list(outcome), list(score) FROM ({JUDGED}) GROUP BY ALL"
+        f"""SELECT model_name, CAST(date_trunc('week', scored_at) AS DATE), list(outcome), list(score)
+        FROM ({JUDGED}) GROUP BY ALL"""
     )
     expected = {
         (model, monday): (outcomes.count(1), outcomes.count(0), pytest.approx(slow.auc(outcomes, scores), abs=0.003))

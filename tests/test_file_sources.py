@@ -65,7 +65,9 @@ def test_every_field_bears_on_the_inferred_kind(spark, tmp_path):
         ],
     )
     typed = scan_csv_inferred(spark, str(tmp_path))
-    assert_rows(typed, [(1, 1.0, 1.0, "1", "1", "1", None)] * 50 + [(-5, 2.0**63, 0.01, "12D", " 428", "None, é", None)])
+    assert_rows(
+        typed, [(1, 1.0, 1.0, "1", "1", "1", None)] * 50 + [(-5, 2.0**63, 0.01, "12D", " 428", "None, é", None)]
+    )
 
 
 def test_untrusted_csv_is_typed_by_name_and_flagged(spark, tmp_path):
@@ -88,7 +90,9 @@ def test_untrusted_csv_is_typed_by_name_and_flagged(spark, tmp_path):
 def test_schema_files_declare_known_types(tmp_path):
     write_file(tmp_path / "good.csv", "column_name,data_type\nid,str\nn,int\nx,float\nday,datetime\n")
     write_file(tmp_path / "bad.csv", "column_name,data_type\nid,uuid\n")
-    assert read_schema_file(tmp_path / "good.csv") == {"id": "string", "n": "int", "x": "double", "day": "timestamp_ntz"}
+    assert read_schema_file(tmp_path / "good.csv") == {
+        "id": "string", "n": "int", "x": "double", "day": "timestamp_ntz"
+    }
     with pytest.raises(ValueError, match="uuid"):
         read_schema_file(tmp_path / "bad.csv")
 
@@ -103,7 +107,9 @@ def test_documents_are_typed_strictly(spark):
     }
     bad_numbers = [f'{{"n": {value}}}' for value in ('"3"', '""', "3.0", "1e2", "true", "[3]", "2147483648")]
     not_one_object = ["", "null", "[{}]", '{"t": "a"', '{"t": "a"} x', "{}{}", "{},{}", "{'t': 1}", '{"t": NaN}']
-    documents = local_frame(spark, [(doc, doc) for doc in [*sound, *bad_numbers, *not_one_object]], "given string, doc string")
+    documents = local_frame(
+        spark, [(doc, doc) for doc in [*sound, *bad_numbers, *not_one_object]], "given string, doc string"
+    )
     typed = type_documents(documents, "doc", {"t": "string", "n": "int", "day": "timestamp_ntz"}).collect()
     assert {row.given: row[1:4] for row in typed if not row.is_malformed} == sound
     assert [row.given for row in typed if row.is_malformed] == bad_numbers + not_one_object
@@ -123,7 +129,9 @@ def test_json_types_are_inferred_from_every_file(spark, tmp_path):
     write_file(tmp_path / "b.json", '[{"rare": 5, "id": 3}]')
     write_file(tmp_path / "c.json", "[\n]")
     records = scan_json_inferred(spark, str(tmp_path), expected={"id": "string", "unset": "bigint"})
-    assert dict(records.dtypes) == {"id": "bigint", "unset": "bigint", "blank": "string", "code": "string", "rare": "bigint"}
+    assert dict(records.dtypes) == {
+        "id": "bigint", "unset": "bigint", "blank": "string", "code": "string", "rare": "bigint"
+    }
     assert_rows(records, [(1, None, None, "007", None), (2, None, "", None, None), (3, None, None, None, 5)])
 
 
@@ -132,7 +140,9 @@ def test_keyed_files_are_read_whole_empty_ones_too(spark, tmp_path):
     for name, content in files.items():
         write_file(tmp_path / name, content)
     for folder in (str(tmp_path), f"file:{tmp_path}"):
-        assert dict(scan_keyed_files(spark, folder, "txt").collect()) == {"A1": b"a\r\nb\n", "a1": b"", "B.2": b"\xff\0"}
+        assert dict(scan_keyed_files(spark, folder, "txt").collect()) == {
+            "A1": b"a\r\nb\n", "a1": b"", "B.2": b"\xff\0"
+        }
 
 
 def test_sql_files_read_the_tables_they_are_given(spark, tmp_path):

@@ -25,7 +25,19 @@ def assert_maps(spark, expression, cases, data_type="string"):
 
 
 def test_literals_and_identifiers_survive_any_text(spark):
-    values = [*ODD_TEXTS, "\\u0041", "\0", "${env:HOME}", None, True, -7, 2**40, 0.1 + 0.2, -INF, datetime(1, 2, 3, 4, 5, 6, 7)]
+    values = [
+        *ODD_TEXTS,
+        "\\u0041",
+        "\0",
+        "${env:HOME}",
+        None,
+        True,
+        -7,
+        2**40,
+        0.1 + 0.2,
+        -INF,
+        datetime(1, 2, 3, 4, 5, 6, 7),
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.`b` c").selectExpr(quoted("a.`b` c")).first()[0] == 0
     with pytest.raises(TypeError):
@@ -60,14 +72,33 @@ def test_keys_are_repeatable_hashes(spark):
 
 def test_fingerprints_tell_apart_shifted_text_nulls_and_microseconds(spark):
     at = datetime(2021, 1, 1)
-    rows = [("a_b", "c", at), ("a", "b_c", at), ("a", None, at), (None, "a", at), ("a", "", at), ("a", "", at.replace(microsecond=1))]
+    rows = [
+        ("a_b", "c", at),
+        ("a", "b_c", at),
+        ("a", None, at),
+        (None, "a", at),
+        ("a", "", at),
+        ("a", "", at.replace(microsecond=1)),
+    ]
     frame = local_frame(spark, rows, "a string, b string, at timestamp_ntz")
     for key in (fingerprint, version_key):
         assert frame.select(key(frame.columns)).distinct().count() == len(rows)
 
 
 def test_diagnosis_codes_between_ranges_have_no_chapter(spark):
-    cases = {"139": 1, "139.5": 0, "250.83": 3, "008": 1, " 428": 7, "V57": 18, "E888": 19, "v45": 0, "?": 0, "1000": 0, None: 0}
+    cases = {
+        "139": 1,
+        "139.5": 0,
+        "250.83": 3,
+        "008": 1,
+        " 428": 7,
+        "V57": 18,
+        "E888": 19,
+        "v45": 0,
+        "?": 0,
+        "1000": 0,
+        None: 0,
+    }
     codes = local_frame(spark, [(code,) for code in cases], "code string")
     assert dict(with_diagnosis_categories(codes, ["code"]).collect()) == cases
 

@@ -182,7 +182,9 @@ def test_silhouettes_meet_their_tolerance_even_when_scores_vary_widely(spark, to
     chance = np.random.default_rng(0)
     groups = np.array([0] * 3000 + [1] * 1000 + [2])
     points = chance.normal(0, 1, (len(groups), 2)) + 20 * ((groups == 1) | (chance.random(len(groups)) < 0.3))[:, None]
-    frame = local_frame(spark, zip(range(len(groups)), points.tolist(), groups.tolist()), "id int, p array<double>, g int")
+    frame = local_frame(
+        spark, zip(range(len(groups)), points.tolist(), groups.tolist()), "id int, p array<double>, g int"
+    )
     found = mean_silhouettes(frame, "p", 2, "id", {"g": [3000, 1000, 1]}, per_cluster=True, tolerance=tolerance)
     exact = slow.silhouettes(points, groups)
     assert found[:, 0] == pytest.approx([exact[groups == group].mean() for group in range(3)], abs=tolerance + 1e-7)
@@ -194,7 +196,9 @@ def test_exact_auc_agrees_with_mllib(spark, sample):
     assert compare_models(scored, "model", "label", "score").first().roc_auc == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("squeeze", [lambda x: 0.5 + x * 1e-9, np.floor, np.zeros_like], ids=["narrow", "tied", "constant"])
+@pytest.mark.parametrize(
+    "squeeze", [lambda x: 0.5 + x * 1e-9, np.floor, np.zeros_like], ids=["narrow", "tied", "constant"]
+)
 def test_estimated_auc_holds_for_any_distribution(spark, squeeze):
     chance = np.random.default_rng(0)
     labels = (chance.random(30_000) < 0.02).astype(int)

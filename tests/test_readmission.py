@@ -51,7 +51,9 @@ def test_backward_elimination(spark, filled_dir):
 
 
 def test_variance_inflation(spark, filled_dir):
-    features = encoded(stays(filled_dir, STAY_COUNTS)[0], [], ["race", "age", "admission_source_id", "insulin"], STAY_COUNTS)
+    features = encoded(
+        stays(filled_dir, STAY_COUNTS)[0], [], ["race", "age", "admission_source_id", "insulin"], STAY_COUNTS
+    )
     expected = [(name, slow.inflation(features.to_numpy(), column)) for column, name in enumerate(features)]
     assert_rows(queries.readmission_variance_inflation(spark, filled_dir), expected)
 
@@ -101,15 +103,24 @@ def test_the_study_equals_one_done_in_memory(spark, filled_dir, tmp_path):
         return read_published(spark, f"{tmp_path}/{name}")
 
     inflation = [None, *(slow.inflation(kept[~is_test], column) for column in range(kept.shape[1]))]
-    assert_rows(report("coefficients").select("term", "coefficient", "vif"), zip(coefficients, coefficients.values(), inflation))
+    assert_rows(
+        report("coefficients").select("term", "coefficient", "vif"), zip(coefficients, coefficients.values(), inflation)
+    )
     metrics = [
-        (side, float(((chance > 0.5) == y)[rows].mean()), slow.auc(y[rows], chance[rows]), slow.auc(y[rows], 1 * (chance[rows] > 0.5)))
+        (
+            side,
+            float(((chance > 0.5) == y)[rows].mean()),
+            slow.auc(y[rows], chance[rows]),
+            slow.auc(y[rows], 1 * (chance[rows] > 0.5)),
+        )
         for side, rows in [(True, is_test), (False, ~is_test)]
     ]
     assert_rows(report("metrics").select("is_test", "accuracy", "roc_auc", "label_auc"), metrics, tolerance=1e-5)
     assert report("test_roc_curve").agg({"true_positives": "max"}).first()[0] == y[is_test].sum()
     assert report("test_precision_recall_curve").agg({"n_flagged": "max"}).first()[0] == is_test.sum()
-    assert_matches_sql(report("nulls"), f"SELECT * EXCLUDE (n_distinct) FROM ({plain_sql.ENCOUNTER_COLUMN_PROFILE})", filled_dir)
+    assert_matches_sql(
+        report("nulls"), f"SELECT * EXCLUDE (n_distinct) FROM ({plain_sql.ENCOUNTER_COLUMN_PROFILE})", filled_dir
+    )
 
 
 def test_the_roc_curve_of_the_study_encloses_its_test_auc(spark, given):
@@ -123,6 +134,10 @@ def test_without_stays_nothing_is_estimated(spark, empty):
     assert_rows(queries.readmission_logit_summary(spark, empty), [(term, *[None] * 6, 0, None) for term in terms])
     assert_rows(queries.readmission_backward_elimination(spark, empty), [(name, 0, None) for name in STAY_COUNTS])
     assert_rows(queries.readmission_variance_inflation(spark, empty), [(name, None) for name in STAY_COUNTS])
-    assert_rows(queries.hba1c_adjusted_effect(spark, empty), [(name, 0, 0, None, None, None) for name in ("crude", "adjusted")])
-    assert_rows(queries.readmission_study_coefficients(spark, empty).select("term", "coefficient"), [("intercept", None)])
+    assert_rows(
+        queries.hba1c_adjusted_effect(spark, empty), [(name, 0, 0, None, None, None) for name in ("crude", "adjusted")]
+    )
+    assert_rows(
+        queries.readmission_study_coefficients(spark, empty).select("term", "coefficient"), [("intercept", None)]
+    )
     assert_rows(queries.readmission_study_metrics(spark, empty), [])

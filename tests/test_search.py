@@ -31,9 +31,13 @@ def test_chunks_overlap_by_whole_lines_and_long_lines_stay_whole(spark):
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
-@for_all(some.lists(some.text("ab \n\r\xa0\U0001f3ac", min_size=20), min_size=20), some.integers(6, 14), some.integers(0, 5))
+@for_all(
+    some.lists(some.text("ab \n\r\xa0\U0001f3ac", min_size=20), min_size=20), some.integers(6, 14), some.integers(0, 5)
+)
 def test_any_text_is_chunked_like_the_plain_loop(spark, texts, size, overlap):
-    expected = [(key, *chunk) for key, text in enumerate(texts) for chunk in enumerate(slow.chunks(text, size, overlap))]
+    expected = [
+        (key, *chunk) for key, text in enumerate(texts) for chunk in enumerate(slow.chunks(text, size, overlap))
+    ]
     assert_rows(chunks_of(spark, texts, size, overlap), expected)
 
 

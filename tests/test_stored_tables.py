@@ -47,7 +47,9 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, rows, write):
     table = StoredTable(spark, str(tmp_path), COLUMNS)
     table.replace(rows((1, "a")))
     with pytest.raises(PySparkException, match="stopped"):
-        write(table, spark.range(8, numPartitions=8).selectExpr("id", "if(id < 7, 'x', raise_error('stopped')) AS name"))
+        write(
+            table, spark.range(8, numPartitions=8).selectExpr("id", "if(id < 7, 'x', raise_error('stopped')) AS name")
+        )
     assert_rows(table.read(), [(1, "a")])
 
 

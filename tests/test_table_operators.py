@@ -72,7 +72,9 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided_frame):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@for_all(some.lists(some.one_of(some.none(), some.floats(-1e300, 1e300), some.sampled_from([NAN, INF, 1.0, 1.0 + 2e-16]))))
+@for_all(
+    some.lists(some.one_of(some.none(), some.floats(-1e300, 1e300), some.sampled_from([NAN, INF, 1.0, 1.0 + 2e-16])))
+)
 def test_quantiles_of_any_doubles_are_exact(spark, values):
     probabilities = (0, 0.25, 0.5, 0.9, 1)
     [found] = exact_quantiles(local_frame(spark, [(value,) for value in values], "x double"), ["x"], probabilities)
@@ -109,7 +111,9 @@ def test_copies_of_one_row_are_listed_by_several_tasks(lopsided, lopsided_frame)
 
 
 def test_constant_columns_have_no_correlation_or_density(spark):
-    rows = local_frame(spark, [(0.1, 1.0, 5.0), (0.1, 2.0, None), (0.1, 4.0, NAN)], "flat double, x double, lone double")
+    rows = local_frame(
+        spark, [(0.1, 1.0, 5.0), (0.1, 2.0, None), (0.1, 4.0, NAN)], "flat double, x double, lone double"
+    )
     correlations = {(a, b): r for a, b, _, r in correlation_matrix(rows, rows.columns).collect()}
     assert correlations.pop(("x", "x")) == 1
     assert set(correlations.values()) == {None}

@@ -41,7 +41,8 @@ class Doctors:
 
     def __init__(self, data_dir: str):
         cells = duckdb_over(data_dir).execute(plain_sql.DOCTOR_FEATURE_ENCODING).df()
-        self.x = cells.pivot(index=["doctor_id", "is_test", "high_prescriber"], columns="feature", values="amount").fillna(0)
+        identity = ["doctor_id", "is_test", "high_prescriber"]
+        self.x = cells.pivot(index=identity, columns="feature", values="amount").fillna(0)
         self.ids, self.is_test, self.y = (self.x.index.get_level_values(level).to_numpy() for level in range(3))
         train = self.x[~self.is_test]
         class_means = train.groupby(level="high_prescriber").transform("mean")
@@ -105,14 +106,17 @@ class TestPropensity:
         losses = [-np.log(np.where(doctors.y, p, 1 - p))[train].mean() for p in (chance, doctors.y[train].mean())]
         assert losses[0] < losses[1]
         for side in (train, ~train):
-            assert slow.auc(doctors.y[side], chance[side]) > slow.auc(doctors.y[side], doctors.x["trust_in_pharma"][side])
+            trust_alone = slow.auc(doctors.y[side], doctors.x["trust_in_pharma"][side])
+            assert slow.auc(doctors.y[side], chance[side]) > trust_alone
 
     def test_the_sweep_starts_at_the_tuned_model(self, spark, given, doctors, boosted):
         sweep = queries.propensity_tree_sweep(spark, given).collect()
         held_out = boosted[doctors.is_test]
         share = held_out["high_prescriber"].mean()
         assert [row.n_trees for row in sweep] == list(range(20, 31))
-        assert sweep[0][1:4] == (len(boosted) - len(held_out), len(held_out), held_out.eval("predicted == high_prescriber").sum())
+        assert sweep[0][1:4] == (
+            len(boosted) - len(held_out), len(held_out), held_out.eval("predicted == high_prescriber").sum()
+        )
         assert min(row.accuracy for row in sweep) > max(share, 1 - share)
 
     def test_important_features_also_separate_on_their_own(self, spark, given, doctors):
@@ -126,7 +130,9 @@ class TestPropensity:
         held_out = boosted[doctors.is_test]
         assert set(models) == {"logistic", "boosted", "boosted_untuned"}
         assert {row.n_test for row in models.values()} == {len(held_out)}
-        assert models["boosted"].roc_auc == pytest.approx(slow.auc(held_out["high_prescriber"], held_out["probability"]))
+        assert models["boosted"].roc_auc == pytest.approx(
+            slow.auc(held_out["high_prescriber"], held_out["probability"])
+        )
         assert [row.auc_rank for row in sorted(models.values(), key=lambda row: -row.roc_auc)] == [1, 2, 3]
 
     def test_the_class_report_covers_both_sides(self, spark, given, boosted):
@@ -158,7 +164,13 @@ class TestTiers:
         means = ["years_experience", "prescription_volume", "drug_price_sensitivity", "trust_in_pharma"]
         flags = ["practice_location", "hospital_affiliation", "received_sample", "attended_drug_seminar"]
         expected = [
-            (int(tier), len(rows), *rows[means].mean(), *rows[flags].isin(["Urban", "Yes"]).mean(), rows["specialty"].mode()[0])
+            (
+                int(tier),
+                len(rows),
+                *rows[means].mean(),
+                *rows[flags].isin(["Urban", "Yes"]).mean(),
+                rows["specialty"].mode()[0],
+            )
             for tier, rows in register.groupby(tiers)
         ]
         assert_rows(queries.doctor_tier_profile(spark, given), expected)
@@ -176,7 +188,8 @@ class TestTiers:
 
     def test_silhouette_by_specialty(self, spark, filled_dir):
         register, points = slow.doctor_points(rows_of(filled_dir, "doctors"))
-        exact = register.assign(score=slow.silhouettes(points, register["specialty"].to_numpy())).groupby("specialty")["score"]
+        scores = slow.silhouettes(points, register["specialty"].to_numpy())
+        exact = register.assign(score=scores).groupby("specialty")["score"]
         found = queries.doctor_silhouette(spark, filled_dir).collect()
         assert {row.specialty: row.n_doctors for row in found} == exact.size().to_dict()
         assert {row.specialty: row.silhouette for row in found} == pytest.approx(exact.mean().to_dict(), abs=0.02)
@@ -186,7 +199,9 @@ class TestTiers:
         centred = points - points.mean(axis=0)
         components = np.linalg.svd(centred, full_matrices=False).Vh[:2]
         components *= np.sign([[component[np.abs(component).argmax()]] for component in components])
-        np.testing.assert_allclose(by_doctor(queries.doctor_pca_projection(spark, filled_dir)), centred @ components.T, atol=1e-9)
+        np.testing.assert_allclose(
+            by_doctor(queries.doctor_pca_projection(spark, filled_dir)), centred @ components.T, atol=1e-9
+        )
 
     def test_the_map_shows_the_tiers_on_those_components(self, spark, given, tiers):
         places = queries.doctor_pca_projection(spark, given).collect()
@@ -217,17 +232,26 @@ class TestCallPlan:
         for part in range(3):
             write_file(tmp_path / "register" / f"{part}.json", json.dumps(register[part::3], indent=1))
         plan = export_call_plan(spark, f"{tmp_path}/offers", f"{tmp_path}/register", f"{tmp_path}/out")
-        assert_rows(plan, [(doctor, chance, tier, TIER_DESCRIPTIONS[tier], n) for n, (tier, chance, doctor) in enumerate(ranked, 1)])
+        assert_rows(
+            plan,
+            [(doctor, chance, tier, TIER_DESCRIPTIONS[tier], n) for n, (tier, chance, doctor) in enumerate(ranked, 1)],
+        )
 
         [folder] = published_folders(spark, f"{tmp_path}/out/recommendations")
-        exported = [row for file in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(file.read_text().splitlines())]
+        exported = [
+            row for file in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(file.read_text().splitlines())
+        ]
         assert [int(row["doctor_id"]) for row in exported] == [doctor for *_, doctor in ranked]
         for report in ("prescription_nulls", "register_nulls", "class_balance", "test_metrics", "tier_profiles"):
             assert not read_published(spark, f"{tmp_path}/out/{report}").isEmpty()
 
 
 def test_the_age_curve_is_the_maximum_likelihood_fit(spark, filled_dir):
-    offers = [row for row in rows_of(filled_dir, "prescriptions") if row["prescribed"] in ("Yes", "No") and row["age"] is not None]
+    offers = [
+        row
+        for row in rows_of(filled_dir, "prescriptions")
+        if row["prescribed"] in ("Yes", "No") and row["age"] is not None
+    ]
     ages = np.array([row["age"] for row in offers])
     (intercept, slope), _, _ = slow.logit(ages, np.array([float(row["prescribed"] == "Yes") for row in offers]))
     grid = np.linspace(ages.min(), ages.max(), 100)

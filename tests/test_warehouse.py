@@ -1,4 +1,4 @@
-"""Stage loads, fact loads and whole runs on small landed deliveries. All corrupted records are made up for the tests."""
+"""Stage loads, fact loads and whole runs on small deliveries. All corrupted records are made up for the tests."""
 
 import csv
 import io
@@ -98,7 +98,8 @@ class TestStaging:
         same_once_typed = [title("s1", 'A "b",\nc', release_year=year) for year in ("2020", "02020")]
         land.csv("a", week(1), *same_once_typed, title(None, "lost"), title("", "lost"))
         [report] = warehouse.run("stage_csv")
-        assert (report.status, report.n_rows, report.n_repeats, report.n_rejected, report.n_stored) == ("loaded", 4, 2, 1, 1)
+        assert report.status == "loaded"
+        assert (report.n_rows, report.n_repeats, report.n_rejected, report.n_stored) == (4, 2, 1, 1)
         assert_rows(self.staged(warehouse), [("a", "s1", 'A "b",\nc', week(1))])
         rejects = spark.read.csv(warehouse.stage_tables("stage_csv").published_folders("rejects"), header=True)
         assert_rows(rejects.select("platform", "title"), [("a", "lost")])
@@ -135,7 +136,9 @@ class TestStaging:
         stop_at_commits_below(monkeypatch, "stage")
         with pytest.raises(InterruptedError):
             warehouse.run("stage_documents")
-        assert_rows(self.staged(warehouse, "stage_documents"), [("d", "", "empty key", week(1)), ("d", "s1", "1984", week(1))])
+        assert_rows(
+            self.staged(warehouse, "stage_documents"), [("d", "", "empty key", week(1)), ("d", "s1", "1984", week(1))]
+        )
         collection = spark.read.json(warehouse.stage_tables("stage_documents").published_folders("collections"))
         assert_rows(collection.select("show_id", "director"), [("", None), ("s1", None)])
 
@@ -158,7 +161,9 @@ class TestFactTable:
         return FactTable(spark, str(tmp_path), read_spec("fact_titles"), dict(self.staged(spark, {}).dtypes))
 
     def staged(self, spark, values):
-        return local_frame(spark, [(key, "p", value) for key, value in values.items()], "stage_sk string, platform string, n int")
+        return local_frame(
+            spark, [(key, "p", value) for key, value in values.items()], "stage_sk string, platform string, n int"
+        )
 
     def versions(self, facts):
         return facts.read().select("stage_sk", "n", "update_timestamp", "effective_from", "effective_to")
@@ -180,8 +185,9 @@ class TestFactTable:
         facts.scd2_load(self.staged(spark, {"a": 1}), week(1))
         with pytest.raises(StaleLoadError):
             facts.scd2_load(self.staged(spark, {"a": 2}), week(1))
+        repeated_key = self.staged(spark, {"a": 2}).union(self.staged(spark, {"a": 3}))
         for load in (facts.scd1_load, facts.scd2_load):
-            for broken in (self.staged(spark, {None: 1}), self.staged(spark, {"a": 2}).union(self.staged(spark, {"a": 3}))):
+            for broken in (self.staged(spark, {None: 1}), repeated_key):
                 with pytest.raises(ConstraintError):
                     load(broken, week(2))
         assert_rows(self.versions(facts), [("a", 1, week(1), week(1), OPEN_END)])
@@ -285,7 +291,10 @@ def test_a_faulty_spec_is_rejected(tmp_path, job, change):
 
 
 def test_the_dashboard_sums_distinct_counts_and_averages_averages(spark):
-    films = [("a", datetime(2021, month, 9), 2020, "Movie", minutes, None, "D", None) for month, minutes in [(1, 60), (2, 120), (2, 120)]]
+    films = [
+        ("a", datetime(2021, month, 9), 2020, "Movie", minutes, None, "D", None)
+        for month, minutes in [(1, 60), (2, 120), (2, 120)]
+    ]
     schema = """platform string, date_added timestamp_ntz, release_year int, show_type string,
         duration_min int, num_seasons int, director string, country string"""
     assert_rows(platform_figures(kpi_summary(local_frame(spark, films, schema))), [("a", 3, 3, 0, 90.0, None, 2, 0)])
