@@ -10,7 +10,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,18 +19,14 @@ from quadrel.functions.numbers import logistic
 from quadrel.operators.collinearity import independent_columns
 from quadrel.operators.encoding import Feature, plain_features, weighted_sum
 from quadrel.operators.feature_matrix import FeatureMatrix
+from quadrel.operators.newton import Measurement, minimise_deviance, solve, standard_errors
 
 INTERCEPT = Feature("intercept", "1D")
 
 Z_95 = 1.959964
 SMALLEST_P_VALUE = 1e-9
-MAX_STEPS = 200
 
-# A fit has converged when no coefficient's step moves the log odds by more than this.
-_SETTLED_LOG_ODDS = 1e-8
-# Without a finite optimum the steps never shrink, so the fit ends when they would gain this little deviance.
-_SETTLED_DEVIANCE = 1e-9
-# By then a diverging coefficient's standard error, in log odds, is far beyond this.
+# When a fit ends, a diverging coefficient's standard error, in log odds, is far beyond this.
 _UNBOUNDED_LOG_ODDS = 1e3
 _LONGEST_FIRST_STEP = 5.0
 
@@ -80,14 +75,6 @@ class LogitModel:
         return logistic(weighted_sum((estimate.feature, estimate.coefficient) for estimate in self.estimates.values()))
 
 
-class _Measurement(NamedTuple):
-    """The deviance at some coefficients, with the log-likelihood's gradient and negated second derivative."""
-
-    deviance: float
-    score: np.ndarray
-    information: np.ndarray
-
-
 class LogitDesign:
     """Training rows prepared for any number of fits. Column 0 is the intercept; ``features`` follow.
 
@@ -122,40 +109,30 @@ class LogitDesign:
         columns = list(columns or self.independent_columns())
         if self._positive_sums[0] in (0, self.gram[0, 0]):
             return self._one_class_model(columns)
-        coefficients = self._guess_from_rate(columns) if start is None else _guess_from_model(columns, start)
-        here = self._measure(columns, coefficients)
-        previous_gain = math.inf
-        for _ in range(MAX_STEPS):
-            step = _inverse(here.information) @ here.score
-            gain, movement = step @ here.score, np.abs(step * self._large_values[columns]).max()
-            if movement < _SETTLED_LOG_ODDS or max(gain, previous_gain) < _SETTLED_DEVIANCE:
-                return self._model(columns, coefficients + step, here)
-            step *= _stride(gain, previous_gain)
-            while (there := self._measure(columns, coefficients + step)).deviance > here.deviance * (1 + 1e-12):
-                step /= 4
-            coefficients, here, previous_gain = coefficients + step, there, gain
-        raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")
+        guess = self._guess_from_rate(columns) if start is None else _guess_from_model(columns, start)
+        coefficients, last = minimise_deviance(partial(self._measure, columns), guess, self._large_values[columns])
+        return self._model(columns, coefficients, last)
 
     def _guess_from_rate(self, columns: list[int]) -> np.ndarray:
         """The first step from the base rate, which the cross products give without a pass."""
         rate = self._positive_sums[0] / self.gram[0, 0]
         information = rate * (1 - rate) * self.gram[np.ix_(columns, columns)] + np.diag(self._penalties[columns])
-        guess = _inverse(information) @ (self._positive_sums[columns] - rate * self.gram[0, columns])
+        guess = solve(information, self._positive_sums[columns] - rate * self.gram[0, columns])
         # For a rare outcome that step can overshoot so far that the rows' weights vanish.
         guess /= max(1.0, np.abs(guess * self._large_values[columns]).max() / _LONGEST_FIRST_STEP)
         guess[0] += math.log(rate / (1 - rate))
         return guess
 
-    def _measure(self, columns: list[int], coefficients: np.ndarray) -> _Measurement:
+    def _measure(self, columns: list[int], coefficients: np.ndarray) -> Measurement:
         """One pass over the rows, with the penalty added."""
         shape = (len(columns) + 2, len(columns))
         sums = self._matrix.total(partial(_derivatives, coefficients), shape, columns + self._label_and_weight)
         penalties = self._penalties[columns]
         pull = penalties * coefficients
-        return _Measurement(sums[0, 0] + pull @ coefficients, sums[1] - pull, sums[2:] + np.diag(penalties))
+        return Measurement(sums[0, 0] + pull @ coefficients, sums[1] - pull, sums[2:] + np.diag(penalties))
 
-    def _model(self, columns: list[int], coefficients: np.ndarray, last: _Measurement) -> LogitModel:
-        errors = np.sqrt(np.diag(_inverse(last.information)))
+    def _model(self, columns: list[int], coefficients: np.ndarray, last: Measurement) -> LogitModel:
+        errors = standard_errors(last.information)
         is_finite = errors * self._typical_values[columns] < _UNBOUNDED_LOG_ODDS
         figures = zip(columns, coefficients.tolist(), errors.tolist(), is_finite.tolist())
         estimates = {column: Estimate(self.features[column], *rest) for column, *rest in figures}
@@ -230,20 +207,4 @@ def _guess_from_model(columns: list[int], larger: LogitModel) -> np.ndarray:
     """The optimum of the larger model's quadratic approximation with its other coefficients held at 0."""
     kept = [list(larger.estimates).index(column) for column in columns]
     pull = larger.information[kept] @ [estimate.coefficient for estimate in larger.estimates.values()]
-    return _inverse(larger.information[np.ix_(kept, kept)]) @ pull
-
-
-def _stride(gain: float, previous_gain: float) -> float:
-    """How many Newton steps to take at once.
-
-    Once only diverging coefficients still move, every step is the same and divides the gain by e.
-    """
-    is_diverging = gain < 0.1 and 0.25 < gain / previous_gain < 0.5
-    return 1 + math.log(gain / _SETTLED_DEVIANCE) if is_diverging else 1.0
-
-
-def _inverse(information: np.ndarray) -> np.ndarray:
-    """Inverse of a positive semi-definite matrix, in which a direction lost to precision gets a huge variance."""
-    norms = np.sqrt(np.maximum(np.diag(information), 1e-100))
-    values, vectors = np.linalg.eigh(information / np.outer(norms, norms))
-    return (vectors / np.maximum(values, 1e-14)) @ vectors.T / np.outer(norms, norms)
+    return solve(larger.information[np.ix_(kept, kept)], pull)
