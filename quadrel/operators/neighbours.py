@@ -10,10 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quadrel.frames import spread
 from quadrel.functions.sql_text import quoted, struct_of
 from quadrel.operators.joins import broadcast_if_small
 from quadrel.operators.matrix import as_matrix, row_slices
@@ -25,6 +27,8 @@ BLOCK_ROWS = 4_096
 _SHORTLIST_SLACK = 1e-11
 _FEW_ITEMS = 64
 
+_TILE = ("owner", "query_block", "item_block")
+
 
 def knn_search(
     queries: DataFrame,
@@ -55,14 +59,17 @@ def knn_search(
             StructField("squared_distance", DoubleType()),
         ]
     ).toNullable()
-    tiles = _tiles(asked, stored, query_id, item_id, block_rows)
-    best = tiles.mapInArrow(partial(_search_tiles, item_id=item_id, k=k), schema)
+    tiled = _sorted_into_tiles(asked, stored, query_id, item_id, block_rows)
+    best = tiled.mapInArrow(partial(_search_tiles, item_id=item_id, k=k), schema)
     hits = best.selectExpr("query.*", "item.*", "squared_distance")
     return top_n_per_group(hits, [query_id], ["squared_distance", item_id], k, "neighbour_rank")
 
 
-def _tiles(asked: DataFrame, stored: DataFrame, query_id: str, item_id: str, block_rows: int) -> DataFrame:
-    """One row of ``queries`` and ``items`` per pair of an owner's query block and item block."""
+def _sorted_into_tiles(asked: DataFrame, stored: DataFrame, query_id: str, item_id: str, block_rows: int) -> DataFrame:
+    """Rows of a ``vector`` and either a ``query`` or an ``item``, with each tile's queries just before its items.
+
+    A tile pairs one of an owner's query blocks with one of its item blocks. Most owners have one of each.
+    """
     sides = asked.selectExpr("owner", "true AS is_query").union(stored.selectExpr("owner", "false"))
     block_counts = sides.groupBy("owner").agg(
         F.expr(f"ceil(count_if(is_query) / {block_rows:d}) AS query_blocks"),
@@ -75,48 +82,64 @@ def _tiles(asked: DataFrame, stored: DataFrame, query_id: str, item_id: str, blo
             "owner",
             f"pmod(xxhash64(fields.{quoted(row_id)}), greatest({side}_blocks, 1)) AS {side}_block",
             f"explode(sequence(0, greatest({other_side}_blocks, 1) - 1)) AS {other_side}_block",
-            f"struct(vector, fields) AS {side}",
+            "vector",
+            f"fields AS {side}",
         )
 
-    return (
-        placed(asked, query_id, "query", "item")
-        .unionByName(placed(stored, item_id, "item", "query"), allowMissingColumns=True)
-        .where("owner IS NOT NULL")
-        .groupBy("owner", "query_block", "item_block")
-        .agg(F.collect_list("query").alias("queries"), F.collect_list("item").alias("items"))
-        .where("size(queries) > 0 AND size(items) > 0")
-        .select("queries", "items")
-    )
+    queries, items = placed(asked, query_id, "query", "item"), placed(stored, item_id, "item", "query")
+    both = queries.unionByName(items, allowMissingColumns=True).where("owner IS NOT NULL")
+    return spread(both, *_TILE).sortWithinPartitions(*_TILE, F.isnull("query"))
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], item_id: str, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` nearest items of each tile that it is in."""
+    for rows in _whole_tiles(batches):
+        vectors, ids = as_matrix(rows["vector"]), rows["item"].field(item_id).fill_null(0).to_numpy()
+        contenders = [_contenders(vectors, ids, asked, stored, k) for asked, stored in _tile_sides(rows)]
+        if contenders:
+            query, item, distance = _best_pairs(vectors, ids, *map(np.concatenate, zip(*contenders)), k)
+            found = {"query": rows["query"].take(query), "item": rows["item"].take(item), "squared_distance": distance}
+            yield pa.record_batch(found)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that never end inside a tile."""
+    unfinished = []
     for batch in batches:
-        queries, items = batch["queries"].flatten(), batch["items"].flatten()
-        query_vectors, item_vectors = as_matrix(queries.field("vector")), as_matrix(items.field("vector"))
-        ids = items.field("fields").field(item_id).to_numpy()
-        found = []
-        for asked, stored in zip(_spans(batch["queries"]), _spans(batch["items"])):
-            query, item, distance = _nearest(query_vectors[asked], item_vectors[stored], ids[stored], k)
-            found.append((query + asked.start, item + stored.start, distance))
-        query, item, distance = map(np.concatenate, zip(*found))
-        columns = [queries.field("fields").take(query), items.field("fields").take(item), distance]
-        yield pa.record_batch(columns, names=["query", "item", "squared_distance"])
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = _tile_starts(rows)[-1]
+        if last_start:
+            yield rows[:last_start]
+        unfinished = [rows[last_start:]]
+    yield from unfinished
 
 
-def _spans(lists: pa.ListArray) -> list[slice]:
-    ends = np.cumsum(lists.value_lengths()).tolist()
-    return [slice(start, end) for start, end in zip([0, *ends], ends)]
+def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
+    changes = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in _TILE]
+    return np.flatnonzero(np.append(True, np.any(changes, axis=0)))
 
 
-def _nearest(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query positions, item positions and distances of each query's ``k`` nearest items.
+def _tile_sides(rows: pa.RecordBatch) -> list[tuple[slice, slice]]:
+    """The rows of the queries and of the items, for each tile that has both."""
+    starts = _tile_starts(rows)
+    splits = starts + np.add.reduceat(rows["query"].is_valid().to_numpy(zero_copy_only=False), starts)
+    bounds = zip(starts.tolist(), splits.tolist(), [*starts[1:].tolist(), rows.num_rows])
+    return [(slice(start, split), slice(split, end)) for start, split, end in bounds if start < split < end]
 
-    The matrix product only shortlists. Distances and ties are settled by subtracting the vectors.
-    """
-    eligible = _first_copies(items, ids, k) if len(items) > _FEW_ITEMS else np.arange(len(items))
-    query, item = _shortlist(queries, items[eligible], k)
-    item = eligible[item]
-    gaps = (queries[query[some]] - items[item[some]] for some in row_slices(len(query), items.shape[1]))
+
+def _contenders(vectors: np.ndarray, ids: np.ndarray, asked: slice, stored: slice, k: int) -> tuple[np.ndarray, ...]:
+    """The query rows and item rows of the few pairs in a tile that may be among a query's ``k`` nearest."""
+    items = vectors[stored]
+    eligible = _first_copies(items, ids[stored], k) if len(items) > _FEW_ITEMS else np.arange(len(items))
+    query, item = _shortlist(vectors[asked], items[eligible], k)
+    return asked.start + query, stored.start + eligible[item]
+
+
+def _best_pairs(
+    vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, item: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` best contenders and their distances, settled exactly by subtracting the vectors."""
+    gaps = (vectors[query[some]] - vectors[item[some]] for some in row_slices(len(query), vectors.shape[1]))
     distance = np.concatenate([np.square(gap).sum(axis=1) for gap in gaps])
     order = np.lexsort((ids[item], distance, query))
     best = order[_place_in_run(query[order]) < k]
@@ -124,6 +147,7 @@ def _nearest(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int) ->
 
 
 def _shortlist(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs that one matrix product puts among, or within rounding of, each query's best."""
     if len(queries) * len(items) <= _FEW_ITEMS or len(items) <= k:
         return np.divmod(np.arange(len(queries) * len(items)), len(items))
     half_norms = np.square(items).sum(axis=1) / 2

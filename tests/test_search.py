@@ -41,6 +41,15 @@ def test_any_text_is_chunked_like_the_plain_loop(spark, texts, size, overlap):
     assert_rows(chunks_of(spark, texts, size, overlap), expected)
 
 
+@pytest.fixture(params=[9, 10_000], ids="{} rows a batch".format)
+def arrow_batches(spark, request):
+    """Arrow batches that end inside nearly every tile, and ones that hold all."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("arrow_batches")
 @pytest.mark.parametrize("block_rows", [7, 150, 4096])
 @pytest.mark.parametrize("k", [1, 3])
 def test_neighbours_are_exact_whatever_the_tiling(spark, k, block_rows):
