@@ -1,9 +1,16 @@
-"""Cutting texts into overlapping chunks of whole lines."""
+"""Cutting texts into overlapping chunks of whole lines.
 
+Where a chunk starts depends on where the one before ended. Spark's ``aggregate`` can express that, but
+carrying the finished chunks from line to line takes time in the square of a text's length. So the
+cutting is a small Python helper over Arrow batches, whose time is linear.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.functions.sql_text import literal, quoted
 from quadrel.functions.text import WHITE_SPACE
 
 
@@ -16,17 +23,26 @@ def chunk_text(rows: DataFrame, column: str, size: int = 1000, overlap: int = 20
     """
     if not 0 <= overlap < size:
         raise ValueError("overlap must be at least 0 and less than size")
-    # The buffer keeps a line feed before each line, so any tail from a line feed on is whole lines.
-    tail = f"right(state.buffer, least({overlap + 1:d}, {size:d} - length(line)))"
-    packed = rf"""aggregate(
-        array_remove(split({quoted(column)}, '\n'), ''),
-        struct(CAST(array() AS array<string>) AS done, '' AS buffer),
-        (state, line) -> if(
-            length(state.buffer) + length(line) <= {size:d},
-            struct(state.done AS done, concat(state.buffer, '\n', line) AS buffer),
-            struct(
-                concat(state.done, array(state.buffer)) AS done,
-                concat(regexp_extract({tail}, '(?s)\n.*', 0), '\n', line) AS buffer)),
-        state -> concat(state.done, array(state.buffer)))"""
-    chunks = f"array_remove(transform({packed}, chunk -> btrim(chunk, {literal(WHITE_SPACE)})), '')"
-    return rows.select("*", F.expr(f"posexplode({chunks}) AS (chunk_no, chunk_text)")).drop(column)
+
+    def chunks_of(text: str | None) -> list[str]:
+        stripped = (span.strip(WHITE_SPACE) for span in _line_spans(text or "", size, overlap))
+        return [chunk for chunk in stripped if chunk]
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([chunks_of(text.as_py()) for text in texts], pa.list_(pa.string()))
+
+    chunks = F.posexplode(cut(F.make_valid_utf8(column))).alias("chunk_no", "chunk_text")
+    return rows.select("*", chunks).drop(column)
+
+
+def _line_spans(text: str, size: int, overlap: int) -> Iterator[str]:
+    """The unstripped chunks, found by searching for the line feeds nearest to each limit."""
+    lines = "\n".join(filter(None, text.split("\n"))) + "\n"
+    start, first_new_end = 0, lines.find("\n")
+    while first_new_end >= 0:
+        end = max(first_new_end, lines.rfind("\n", start, start + size + 1))
+        yield lines[start:end]
+        first_new_end = lines.find("\n", end + 1)
+        earliest_start = max(end - overlap, first_new_end - size)
+        start = lines.find("\n", min(earliest_start - 1, end)) + 1

@@ -1,5 +1,6 @@
 """What must hold on a cluster: lean plans, right results when one key has most rows, and tasks that run twice."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -65,11 +66,14 @@ class TestPlans:
     def test_the_best_rows_of_a_group_are_picked_before_the_shuffle(self, spark, given, query):
         assert ", Partial" in plan_of(query(spark, given))
 
-    @pytest.mark.parametrize("query", [consultation.consult_chunk_transcripts, readmission.encounter_rows_with_nulls])
-    def test_work_on_single_rows_needs_neither_a_shuffle_nor_python(self, spark, given, query):
-        plan = plan_of(query(spark, given))
+    def test_finding_incomplete_rows_needs_neither_a_shuffle_nor_python(self, spark, given):
+        plan = plan_of(readmission.encounter_rows_with_nulls(spark, given))
         assert "Exchange" not in plan and "Python" not in plan
 
+    def test_texts_are_cut_once_in_batches_and_without_a_shuffle(self, spark, given):
+        plan = plan_of(consultation.consult_chunk_transcripts(spark, given))
+        assert "Exchange" not in plan and re.findall(r"\) (\w+Python)", plan) == ["ArrowEvalPython"]
+
 
 class TestCrowdedKeys:
     @pytest.fixture(scope="class")

@@ -30,6 +30,17 @@ def test_chunks_overlap_by_whole_lines_and_long_lines_stay_whole(spark):
         chunks_of(spark, [], size=5, overlap=5)
 
 
+def test_a_text_of_many_megabytes_is_chunked_to_its_end(spark):
+    text = "\n".join(f"line {number} " + "x" * (number % 97) for number in range(200_000))
+    expected = [(0, *chunk) for chunk in enumerate(slow.chunks(text))]
+    assert_rows(chunks_of(spark, [text], size=1000, overlap=200), expected)
+
+
+def test_bytes_that_are_no_text_do_not_stop_the_chunking(spark):
+    # The corrupted text is made up for the test.
+    assert_rows(chunk_text(spark.sql("SELECT string(X'61FF62') AS text"), "text"), [(0, "a\ufffdb")])
+
+
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @for_all(
     some.lists(some.text("ab \n\r\xa0\U0001f3ac", min_size=20), min_size=20), some.integers(6, 14), some.integers(0, 5)
