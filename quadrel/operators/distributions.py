@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrel.frames import local_frame
 from quadrel.functions.sql_text import Scalar, literal, literals, quoted
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.melting import melt, name_columns
 from quadrel.operators.quantiles import QUARTILES, exact_quantiles, iqr_fences
 
@@ -72,7 +72,7 @@ def approx_quartile_fences(rows: DataFrame, group: str, columns: Sequence[str])
         .agg(F.percentile_approx("value", QUARTILES, SKETCH_ACCURACY).alias("q"))
         .selectExpr(*keys, "q[0] AS q1", "q[1] AS q2", "q[2] AS q3", "q[2] + 1.5D * (q[2] - q[0]) AS upper_fence")
     )
-    fenced = values.join(broadcast_if_small(fences), keys).groupBy(*fences.columns)
+    fenced = MeasuredSide(fences).attach_to(values, keys, "value").groupBy(*fences.columns)
     counted = fenced.agg(F.expr("count(*) AS n_values"), F.expr("count_if(value > upper_fence) AS n_above"))
     return name_columns(counted.select(*keys, "n_values", "q1", "q2", "q3", "upper_fence", "n_above"), columns)
 
@@ -89,10 +89,11 @@ def density_by_class(rows: DataFrame, column: str, label: str, grid: Sequence[fl
         F.expr("CASE WHEN min(value) < max(value) THEN stddev_samp(value) * pow(count(*), -0.2D) END AS bandwidth"),
     )
     kernel = "exp(-pow((grid_value - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))"
+    counted = values.groupBy(label, "value").agg(F.expr("count(*) AS weight"))
     return (
-        values.groupBy(label, "value")
-        .agg(F.expr("count(*) AS weight"))
-        .join(broadcast_if_small(classes.where("bandwidth > 0")), label)
+        MeasuredSide(classes)
+        .attach_to(counted, [label], "value")
+        .where("bandwidth > 0")
         .selectExpr("*", f"posexplode(array({literals(map(float, grid))})) AS (grid_no, grid_value)")
         .groupBy(label, "grid_no", "grid_value")
         .agg(F.expr(f"sum(weight / n_values * {kernel}) AS density"))

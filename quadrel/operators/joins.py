@@ -1,20 +1,43 @@
 """Joins that spare their large side a shuffle whenever the other side proves small."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from quadrel.operators.skew import crowded_keys, salted_left_join
 from quadrel.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a join side now. It is broadcast if it proves small, and else joined by shuffle."""
-    computed = materialize(rows)
-    n_bytes = computed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return computed.hint("broadcast" if n_bytes <= max_bytes else "merge")
+class MeasuredSide:
+    """A join side that is computed and measured once. It is broadcast only if it proves small."""
+
+    def __init__(self, rows: DataFrame, max_bytes: int | None = None):
+        computed = materialize(rows)
+        n_bytes = computed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        self.is_small = n_bytes <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+        self.rows = computed.hint("broadcast" if self.is_small else "merge")
+
+    def matching(self, others: DataFrame) -> DataFrame:
+        """The ``others`` that equal a row of this side in all of this side's columns."""
+        return others.join(self.rows, self.rows.columns, "left_semi")
+
+    def prefilter(self, others: DataFrame) -> DataFrame:
+        """:meth:`matching` if that needs no shuffle, and else all ``others``: for a step that ignores the rest."""
+        return self.matching(others) if self.is_small else others
+
+    def attach_to(self, facts: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+        """Left join ``facts`` to this side. If that takes a shuffle, their crowded keys are split by ``row_id``."""
+        crowded = {} if self.is_small else crowded_keys(facts, keys)
+        return salted_left_join(facts, self.rows, keys, row_id, crowded)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The rows of a :class:`MeasuredSide`, for a join on keys that cannot be crowded."""
+    return MeasuredSide(rows, max_bytes).rows
 
 
 def missing_from(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key ``known`` lacks. Keys are compared first, so if few are missing no bulky row is shuffled."""
-    missing_keys = rows.select(key).join(known.select(key).distinct(), key, "left_anti")
-    return rows.join(broadcast_if_small(missing_keys), key, "left_semi")
+    return MeasuredSide(rows.select(key).join(known.select(key).distinct(), key, "left_anti")).matching(rows)

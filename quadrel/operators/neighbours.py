@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quadrel.frames import spread
 from quadrel.functions.sql_text import quoted, struct_of
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.matrix import as_matrix, row_slices
 from quadrel.operators.ordering import top_n_per_group
 
@@ -75,12 +75,13 @@ def _sorted_into_tiles(asked: DataFrame, stored: DataFrame, query_id: str, item_
         F.expr(f"ceil(count_if(is_query) / {block_rows:d}) AS query_blocks"),
         F.expr(f"ceil(count_if(NOT is_query) / {block_rows:d}) AS item_blocks"),
     )
-    crowded = broadcast_if_small(block_counts.where("query_blocks > 1 OR item_blocks > 1"))
+    crowded = MeasuredSide(block_counts.where("query_blocks > 1 OR item_blocks > 1"))
 
     def placed(rows: DataFrame, row_id: str, side: str, other_side: str) -> DataFrame:
-        return rows.join(crowded, "owner", "left").selectExpr(
+        identified = rows.withColumn("row_id", F.col("fields")[row_id])
+        return crowded.attach_to(identified, ["owner"], "row_id").selectExpr(
             "owner",
-            f"pmod(xxhash64(fields.{quoted(row_id)}), greatest({side}_blocks, 1)) AS {side}_block",
+            f"pmod(xxhash64(row_id), greatest({side}_blocks, 1)) AS {side}_block",
             f"explode(sequence(0, greatest({other_side}_blocks, 1) - 1)) AS {other_side}_block",
             "vector",
             f"fields AS {side}",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadrel.frames import spread
 from quadrel.functions.text import strip
 from quadrel.operators.inference import embed_text, try_model
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.plans.consultation.models import Models
 from quadrel.plans.consultation.retrieval import distinct_requests, nearest_chunks, with_audio_flag, with_prompts
 from quadrel.plans.consultation.stores import TranscriptStore, VectorStore
@@ -27,15 +27,12 @@ def answer_questions(
     """
     requests = materialize(with_audio_flag(distinct_requests(questions, "patient_id", "question"), recordings))
     answerable = requests.where("has_audio")
-    patients = broadcast_if_small(answerable.select("patient_id").distinct())
+    asked_about = MeasuredSide(answerable.select("patient_id").distinct())
 
-    def asked_about(rows: DataFrame) -> DataFrame:
-        return rows.join(patients, "patient_id", "left_semi")
-
-    texts = _all_transcripts(asked_about(recordings), transcripts, f"{store_root}/transcripts", models)
+    texts = _all_transcripts(asked_about.matching(recordings), transcripts, f"{store_root}/transcripts", models)
     vectors = VectorStore(questions.sparkSession, f"{store_root}/vectors")
-    vectors.index_missing(asked_about(texts), models.encoder)
-    replies = _replies(answerable, asked_about(vectors.chunks()), models)
+    vectors.index_missing(asked_about.matching(texts), models.encoder)
+    replies = _replies(answerable, asked_about.prefilter(vectors.chunks()), models)
 
     status = """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN chunk_id IS NULL THEN 'no_context'
         WHEN reply.error IS NULL THEN 'answered' ELSE 'error' END AS status"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.text import fill_template
 from quadrel.functions.vectors import is_usable_vector
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.neighbours import knn_search
 from quadrel.operators.skew import crowded_keys, salted_left_join
 from quadrel.plans.consultation.models import EMBEDDING_WIDTH
@@ -60,8 +60,8 @@ def serve_requests(requests: DataFrame, recordings: DataFrame, chunks: DataFrame
     is_usable = is_usable_vector("embedding", EMBEDDING_WIDTH)
     checked = with_audio_flag(requests, recordings).withColumn("is_usable", is_usable)
     searchable = checked.where("has_audio AND is_usable").select("request_id", "patient_id", "embedding")
-    asked_about = broadcast_if_small(requests.select("patient_id").distinct())
-    candidates = with_usable_vector(chunks.drop("chunk_text").join(asked_about, "patient_id", "left_semi"))
+    asked_about = MeasuredSide(requests.select("patient_id").distinct())
+    candidates = with_usable_vector(asked_about.prefilter(chunks.drop("chunk_text")))
     hits = nearest_chunks(searchable, candidates).select("request_id", "chunk_id", "squared_distance")
     status = F.expr(
         """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN NOT is_usable THEN 'bad_vector'

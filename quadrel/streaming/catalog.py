@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrel.functions.dates import moment
 from quadrel.operators.cleaning import empty_as_null, quarantine_null_keys
 from quadrel.operators.history import OPEN_END, versions_from_observations
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.melting import melt, name_columns
 from quadrel.plans.warehouse.kpis import CELL, type_measures, with_month_added
 from quadrel.session import concurrently
@@ -76,12 +76,15 @@ def _revised_history(history: DataFrame, sightings: DataFrame, arrived: DataFram
     just before then stands in for all older sightings, whose files are skipped by their statistics.
     """
     since = moment(arrived.agg(F.min("delivered_at")).first()[0] or OPEN_END)
-    touched = broadcast_if_small(arrived.select(*TITLE_KEY).distinct())
+    touched = MeasuredSide(arrived.select(*TITLE_KEY).distinct())
     settled, unsettled = history.where(F.col("effective_to") < since), history.where(F.col("effective_to") >= since)
     stand_ins = unsettled.where(F.col("effective_from") < since).withColumnRenamed("effective_from", "delivered_at")
     evidence = sightings.where(F.col("delivered_at") >= since).unionByName(stand_ins.drop("effective_to"))
-    rebuilt = _versions(evidence.join(touched, TITLE_KEY, "left_semi"))
-    return settled.unionByName(unsettled.join(touched, TITLE_KEY, "left_anti")).unionByName(rebuilt)
+    if not touched.is_small:
+        # Picking out this many titles would shuffle more than rebuilding all.
+        return settled.unionByName(_versions(evidence))
+    untouched = unsettled.join(touched.rows, TITLE_KEY, "left_anti")
+    return settled.unionByName(untouched).unionByName(_versions(touched.matching(evidence)))
 
 
 def _versions(sightings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quadrel.operators import joins
 from quadrel.session import LOCAL_JAVA_OPTIONS, local_session
 from tests.support.data import given_folder, write_roughened, write_tables
 
@@ -23,6 +24,15 @@ def spark(tmp_path_factory):
     return local_session(cores=4, memory="6g", settings=settings)
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Makes every join take the way that it would take on large tables."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def given():
     """The given tables."""

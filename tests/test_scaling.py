@@ -75,6 +75,21 @@ class TestPlans:
         assert "Exchange" not in plan and re.findall(r"\) (\w+Python)", plan) == ["ArrowEvalPython"]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    ("query", "statements"),
+    [
+        (targeting.prescription_trust_density, targeting_sql),
+        (consultation.consult_transcribe_missing, consultation_sql),
+        (consultation.consult_build_prompts, consultation_sql),
+        (streams.stream_question_retrieval, streams_sql),
+    ],
+)
+def test_a_side_too_large_to_broadcast_changes_no_result(spark, rough, query, statements):
+    assert_matches_sql(query(spark, rough), getattr(statements, query.__name__.upper()), rough)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
 class TestCrowdedKeys:
     @pytest.fixture(scope="class")
     @staticmethod

@@ -92,6 +92,13 @@ def test_a_stop_before_or_after_the_tables_commit_loses_and_repeats_nothing(spar
     assert_matches_sql(arrivals.job().catch_up(), sql, rough)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_history_is_also_right_when_a_batch_touches_too_many_titles_to_pick_out(spark, rough, tmp_path):
+    arrivals = Arrivals(spark, rough, "catalog_rows", tmp_path, catalog_history_job)
+    arrivals.deliver(0, 1, 2)
+    assert_matches_sql(arrivals.job().catch_up(), plain_sql.STREAM_CATALOG_HISTORY, rough)
+
+
 def test_late_rows_split_join_and_cancel_old_versions(spark, tmp_path):
     def seen(show_id, day, title):
         return {"platform": "p", "show_id": show_id, "title": title, "delivered_at": datetime(2025, 1, day)}
