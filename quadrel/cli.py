@@ -5,6 +5,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 from types import ModuleType
 
 from quadrel.plans.consultation import queries as consultation_queries
@@ -48,9 +49,14 @@ def list_queries() -> None:
             print(f"  {name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def run_query(name: str, data_dir: str, output: str | None, file_format: str) -> None:
+def run_query(name: str, data_dir: str, root: str | None, output: str | None, file_format: str) -> None:
     """Run one query over a data folder, and write its result or show the first rows."""
-    result = _all_queries()[name](submitted_session(name), data_dir)
+    query = _all_queries()[name]
+    if root:
+        if "root" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{name} keeps nothing between runs, so it takes no --root")
+        query = partial(query, root=root)
+    result = query(submitted_session(name), data_dir)
     if output:
         FORMATS[file_format].write(result, output)
     else:
@@ -96,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", run_query)
     query.add_argument("name", choices=_all_queries(), metavar="name", help="one of the names that 'list' prints")
     query.add_argument("data_dir", help="folder that holds each input table as <name>.parquet")
+    query.add_argument("--root", help="where a stream or store keeps its tables; give it again to resume")
     query.add_argument("--output", help="new folder for the result")
     query.add_argument("--format", dest="file_format", choices=FORMATS, default="parquet", help="format of the output")
 

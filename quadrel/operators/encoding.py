@@ -3,7 +3,7 @@
 MLlib's transformers are not used because their conventions differ: they scale by the sample
 deviation, map a constant to 0.5 under min-max scaling, and need a scan each.
 
-Expressions over all features go through a higher-order function on purpose. That keeps them out of
+Expressions over many features go through a higher-order function on purpose. That keeps them out of
 whole-stage code, where they would make one method too long for the JVM to compile.
 """
 
@@ -23,6 +23,8 @@ from quadrel.functions.sql_text import each, literal, literals, quoted
 # Models hold matrices of this size squared, so a column with more levels is not a category.
 MAX_FEATURES = 4_096
 
+_MAX_COMPILED_TERMS = 48
+
 
 class Scaling(Enum):
     """How a numeric column is scaled. A constant column scales to 0."""
@@ -91,7 +93,8 @@ def plain_features(columns: Sequence[str]) -> list[Feature]:
 
 def feature_vector(features: Sequence[Feature]) -> Column:
     """The features as one ``array<double>``."""
-    return F.expr(f"transform(array({', '.join(feature.term for feature in features)}), term -> double(term))")
+    terms = F.expr(f"CAST(array({', '.join(feature.term for feature in features)}) AS array<double>)")
+    return terms if len(features) <= _MAX_COMPILED_TERMS else F.transform(terms, lambda term: term)
 
 
 def level_codes(levels: Mapping[str, Sequence[str]]) -> Column:

@@ -11,17 +11,17 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 
 class MeasuredSide:
-    """A join side that is computed and measured once. It is broadcast only if it proves small."""
+    """A join side whose ``rows`` are computed and measured once. Join to ``hinted``: it is broadcast only if small."""
 
     def __init__(self, rows: DataFrame, max_bytes: int | None = None):
-        computed = materialize(rows)
-        n_bytes = computed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        self.rows = materialize(rows)
+        n_bytes = self.rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
         self.is_small = n_bytes <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
-        self.rows = computed.hint("broadcast" if self.is_small else "merge")
+        self.hinted = self.rows.hint("broadcast" if self.is_small else "merge")
 
     def matching(self, others: DataFrame) -> DataFrame:
         """The ``others`` that equal a row of this side in all of this side's columns."""
-        return others.join(self.rows, self.rows.columns, "left_semi")
+        return others.join(self.hinted, self.rows.columns, "left_semi")
 
     def prefilter(self, others: DataFrame) -> DataFrame:
         """:meth:`matching` if that needs no shuffle, and else all ``others``: for a step that ignores the rest."""
@@ -30,12 +30,7 @@ class MeasuredSide:
     def attach_to(self, facts: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
         """Left join ``facts`` to this side. If that takes a shuffle, their crowded keys are split by ``row_id``."""
         crowded = {} if self.is_small else crowded_keys(facts, keys)
-        return salted_left_join(facts, self.rows, keys, row_id, crowded)
-
-
-def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """The rows of a :class:`MeasuredSide`, for a join on keys that cannot be crowded."""
-    return MeasuredSide(rows, max_bytes).rows
+        return salted_left_join(facts, self.hinted, keys, row_id, crowded)
 
 
 def missing_from(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Queries on the consultation tables of a data folder. Models default to the stand-ins."""
+"""Queries on the consultation tables of a data folder. Models default to the stand-ins.
+
+Those that extend a store keep what they add below ``root``, by default a new part of the shared folder.
+Pass the same ``root`` again and no model repeats its work.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +27,11 @@ def consult_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_requests(*(read_table(spark, data_dir, name) for name in ("questions", "recordings", "transcripts")))
 
 
-def consult_transcribe_missing(spark: SparkSession, data_dir: str, models: Models = STAND_INS) -> DataFrame:
+def consult_transcribe_missing(
+    spark: SparkSession, data_dir: str, models: Models = STAND_INS, root: str | None = None
+) -> DataFrame:
     """Transcribe and store the recordings that have no transcript, and list every patient's outcome."""
-    store = TranscriptStore(spark, fresh_folder(spark, "transcripts"))
+    store = TranscriptStore(spark, root or fresh_folder(spark, "transcripts"))
     store.adopt(table_path(data_dir, "transcripts"))
     return store.transcribe_missing(read_table(spark, data_dir, "recordings"), models.recogniser)
 
@@ -36,9 +42,11 @@ def consult_chunk_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.withColumn("n_chars", F.length("chunk_text"))
 
 
-def consult_index_build(spark: SparkSession, data_dir: str, models: Models = STAND_INS) -> DataFrame:
+def consult_index_build(
+    spark: SparkSession, data_dir: str, models: Models = STAND_INS, root: str | None = None
+) -> DataFrame:
     """Extend the vector store by the patients who are not indexed yet, and return the added rows."""
-    store = VectorStore(spark, fresh_folder(spark, "vectors"))
+    store = VectorStore(spark, root or fresh_folder(spark, "vectors"))
     store.adopt(table_path(data_dir, "stored_chunks"))
     return store.index_missing(read_table(spark, data_dir, "transcripts"), models.encoder)
 

@@ -129,9 +129,12 @@ def propensity_feature_importance(spark: SparkSession, data_dir: str, count: int
     return _propensity(spark, data_dir).importances(count)
 
 
-def propensity_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic and the two boosted models ranked by hold-out AUC. Their per-class reports are published too."""
-    return _propensity(spark, data_dir).compare_models(fresh_folder(spark, "propensity"))
+def propensity_model_comparison(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The logistic and the two boosted models ranked by hold-out AUC, to choose between them.
+
+    Their per-class figures are published as ``class_reports`` below ``root``, by default in the shared folder.
+    """
+    return _propensity(spark, data_dir).compare_models(root or fresh_folder(spark, "propensity"))
 
 
 def propensity_class_report(spark: SparkSession, data_dir: str) -> DataFrame:

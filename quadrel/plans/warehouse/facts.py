@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quadrel.functions.dates import moment
 from quadrel.operators.constraints import require_constraints
 from quadrel.operators.history import IS_OPEN, Dimension, close_versions, first_versions, new_periods, new_versions
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.skew import crowded_keys
 from quadrel.plans.warehouse.specs import FactSpec
 from quadrel.session import concurrently
@@ -86,13 +86,13 @@ class FactTable:
         """
         state = self._manifest.read()
         loads, current = staged.withColumnRenamed("load_timestamp", "effective_from"), self._open_versions(state)
-        find_periods = partial(broadcast_if_small, new_periods(loads, current, self.dimension))
+        find_periods = partial(MeasuredSide, new_periods(loads, current, self.dimension))
         check_keys = partial(require_constraints, loads, [*self.dimension.keys, "effective_from"])
-        find_crowded = partial(crowded_keys, current, self.dimension.keys)
-        periods, crowded, _ = concurrently(self.spark, [find_periods, find_crowded, check_keys])
-        added = new_versions(loads, periods, self.dimension)
-        self._publish(state, close_versions(current, periods, self.dimension, crowded).unionByName(added), notes)
-        return periods
+        periods, _ = concurrently(self.spark, [find_periods, check_keys])
+        crowded = {} if periods.is_small else crowded_keys(current, self.dimension.keys)
+        earlier = close_versions(current, periods.hinted, self.dimension, crowded)
+        self._publish(state, earlier.unionByName(new_versions(loads, periods.hinted, self.dimension)), notes)
+        return periods.rows
 
     def _checked_first_versions(self, staged: DataFrame, at: datetime) -> DataFrame:
         versions = first_versions(staged, self.dimension, at)

@@ -1,4 +1,8 @@
-"""Warehouse queries over a data folder. Those that store a table do so in a fresh part of the shared folder."""
+"""Warehouse queries over a data folder.
+
+Those that store a table do so in a new part of the shared folder, unless they are given a ``root``. A
+warehouse that lasts from run to run is a :class:`quadrel.plans.warehouse.runner.Warehouse`.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -33,9 +37,10 @@ CHOSEN_YEARS = (2000, 2022)
 MAX_PLATFORMS = 1_000
 
 
-def stage_rejects_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_rejects_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine catalogue rows that lack their key as CSV files, and return what the files hold."""
-    return export_rejects(_delivered(spark, data_dir), ["show_id"], fresh_folder(spark, "rejects")).drop("show_id")
+    exported = export_rejects(_delivered(spark, data_dir), ["show_id"], root or fresh_folder(spark, "rejects"))
+    return exported.drop("show_id")
 
 
 def stage_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +101,9 @@ def catalog_as_of(spark: SparkSession, data_dir: str, at: datetime = datetime(20
     return valid.selectExpr(*TITLES.keys, TITLES.version_key, *TITLES.attributes, "effective_from")
 
 
-def kpi_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the stored KPI summary per platform, month added and release year."""
-    return kpis.refresh_kpi_summary(_history(spark, data_dir), fresh_folder(spark, "warehouse"))
+    return kpis.refresh_kpi_summary(_history(spark, data_dir), root or fresh_folder(spark, "warehouse"))
 
 
 def kpi_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

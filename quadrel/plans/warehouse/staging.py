@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from quadrel.functions.keys import surrogate_key, version_key
 from quadrel.functions.sql_text import literal, literals
 from quadrel.operators.cleaning import quarantine_null_keys
-from quadrel.operators.constraints import COPIES, count_copies
+from quadrel.operators.constraints import count_copies
 from quadrel.plans.warehouse.deliveries import DELIVERY_COLUMNS, account_for_rows
 from quadrel.plans.warehouse.reports import LOADED, REFUSED, Delivery, LoadReport
 from quadrel.plans.warehouse.specs import StageSpec
 from quadrel.session import concurrently
 from quadrel.sources.csv_files import scan_csv_typed
 from quadrel.sources.folders import Folder
-from quadrel.sources.formats import CSV, PARQUET
+from quadrel.sources.formats import CSV, PARQUET, FileFormat
 from quadrel.sources.json_files import scan_documents, scan_json_typed, sink_documents
 from quadrel.sources.schema_files import MALFORMED
-from quadrel.sources.stored import Manifest
+from quadrel.sources.stored import Manifest, aligned
 from quadrel.workspace import materialize
 
 _SCANS = {"csv": scan_csv_typed, "documents": scan_json_typed}
@@ -47,6 +47,7 @@ class StageTables:
         self._landing = spec.input_path if is_absolute else f"{root}/{spec.input_path}"
         self._manifest = Manifest(spark, f"{root}/stage/{spec.target_table}")
         self._root = root
+        self._delivered_columns = {**DELIVERY_COLUMNS, **spec.columns}
 
     def load(self) -> list[LoadReport]:
         """Stage the deliveries not seen before, and report on each.
@@ -65,7 +66,7 @@ class StageTables:
         records = materialize(count_copies(typed))
         reports = self._judge(records, pending)
 
-        keyed, rejected = quarantine_null_keys(records.drop(COPIES, MALFORMED), self.spec.unique_keys)
+        keyed, rejected = quarantine_null_keys(aligned(records, self._delivered_columns), self.spec.unique_keys)
         clean = keyed.where(_is_among(report.delivery for report in reports if report.status == LOADED))
         run = self._manifest.new_folder().rpartition("/")[2]
         write_rejects = partial(CSV.write, rejected.hint("rebalance"), self._folder("rejects", run), ["platform"])
@@ -88,16 +89,25 @@ class StageTables:
         wanted = set(deliveries)
         runs = sorted({run for run, report in _loads(self._manifest.read()) if report.delivery in wanted})
         stored = {**self.spec.columns, self.spec.surrogate_key: "string", **DELIVERY_COLUMNS}
-        scans = [PARQUET.read(self.spark, [self._folder("stage", run)], stored) for run in runs]
-        rows = reduce(DataFrame.union, scans) if scans else PARQUET.read(self.spark, [], stored)
+        rows = self._scan(PARQUET, [self._folder("stage", run) for run in runs], stored)
         named = rows.where(_is_among(wanted)).withColumn("platform", F.expr(_PLATFORM))
         return named.withColumnRenamed("delivered_at", "load_timestamp")
 
+    def rejects(self) -> DataFrame:
+        """The distinct rows without a key of all deliveries so far, refused ones included, read from their files."""
+        return self._scan(CSV, self.published_folders("rejects"), self._delivered_columns)
+
     def published_folders(self, layer: str) -> list[str]:
         """The committed folders of ``stage``, ``rejects`` or ``collections``, oldest first."""
         return [self._folder(layer, run) for run in self._manifest.read().get("runs", {})]
 
+    def _scan(self, file_format: FileFormat, folders: list[str], columns: dict[str, str]) -> DataFrame:
+        # Partition discovery accepts only one root folder per scan.
+        scans = [file_format.read(self.spark, [folder], columns) for folder in folders]
+        return reduce(DataFrame.unionByName, scans) if scans else file_format.read(self.spark, [], columns)
+
     def _landed(self) -> dict[Delivery, str]:
+        """Every delivery in the landing folder, with its subfolder."""
         landed = {}
         for folder in Folder(self.spark, self._landing).glob("platform=*/delivered_at=*"):
             platform, delivered_at = (unquote(level.partition("=")[2]) for level in folder.split("/"))
@@ -105,6 +115,7 @@ class StageTables:
         return landed
 
     def _judge(self, records: DataFrame, deliveries: Iterable[Delivery]) -> list[LoadReport]:
+        """Accept or refuse each delivery from its counts, of which one row per delivery is collected."""
         per_delivery = account_for_rows(records, self.spec.unique_keys, {"n_malformed": MALFORMED}).collect()
         counts = {Delivery(row.platform or "", row.delivered_at): row for row in per_delivery}
         return [self._report(delivery, counts.get(delivery)) for delivery in deliveries]
@@ -129,10 +140,11 @@ class StageTables:
         )
 
     def _write_snapshots(self, clean: DataFrame, run: str) -> None:
+        """Key and store the accepted rows. Documents are stored as a collection first, and staged from that."""
         if self.spec.source_type == "documents":
             collection = self._folder("collections", run)
             sink_documents(clean, collection, version_key(self.spec.unique_keys), list(DELIVERY_COLUMNS))
-            clean = scan_documents(self.spark, collection, {**self.spec.columns, **DELIVERY_COLUMNS})
+            clean = scan_documents(self.spark, collection, self._delivered_columns)
         staged = clean.withColumn(self.spec.surrogate_key, surrogate_key(self.spec.unique_keys))
         PARQUET.write(staged, self._folder("stage", run), list(DELIVERY_COLUMNS))
 
@@ -141,10 +153,12 @@ class StageTables:
 
 
 def _loads(state: dict) -> list[tuple[str, LoadReport]]:
+    """Every committed report, with the name of the run whose folders hold its rows."""
     return [(run, LoadReport.from_json(stored)) for run, reports in state.get("runs", {}).items() for stored in reports]
 
 
 def _is_among(deliveries: Iterable[Delivery]) -> str:
+    """SQL condition on the partition columns alone, so that it skips the folders of other deliveries."""
     times = defaultdict(list)
     for platform, delivered_at in sorted(deliveries):
         times[platform].append(delivered_at)

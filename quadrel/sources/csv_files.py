@@ -29,6 +29,7 @@ _NUMBER_PATTERNS = {"int": _NINE_DIGIT_INTEGER, "bigint": _WHOLE_NUMBER, "double
 KIND_TYPES = {"integer": "bigint", "decimal": "double", "text": "string"}
 
 _DATA_FILES = "[^_.]*"
+_RAGGED = "_ragged_record"
 
 
 def scan_csv_text(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -94,7 +95,7 @@ def scan_csv_typed(
     """Untrusted CSV in partition ``folders`` of ``root``, typed by :func:`cast_to_schema`.
 
     Columns are matched by name, so each folder may order them its own way. Empty fields are null.
-    Records are malformed if their header lacks a declared column.
+    Records are malformed if they have more or fewer fields than their header, or if it lacks a declared column.
     """
     listing = Folder(spark, root)
     by_header = defaultdict(list)
@@ -102,11 +103,14 @@ def scan_csv_typed(
         by_header[_header(listing, f"{folder}/{_DATA_FILES}") or tuple(columns)].append(f"{root}/{folder}")
 
     def scan(header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        as_text = {**dict.fromkeys(header, "string"), **partitions}
-        text = CSV.read(spark, paths, as_text, basePath=root, nullValue="", multiLine=multi_line)
+        as_text = {**dict.fromkeys([*header, _RAGGED], "string"), **partitions}
+        text = CSV.read(
+            spark, paths, as_text, basePath=root, nullValue="", multiLine=multi_line, columnNameOfCorruptRecord=_RAGGED
+        )
         absent = {name: F.lit(None).cast("string") for name in columns if name not in header}
+        malformed = F.col(MALFORMED) | F.col(_RAGGED).isNotNull() | bool(absent)
         typed = cast_to_schema(text.withColumns(absent), columns)
-        return typed.selectExpr(*map(quoted, [*partitions, *columns]), f"{MALFORMED} OR {bool(absent)} AS {MALFORMED}")
+        return typed.select(*map(quoted, [*partitions, *columns]), malformed.alias(MALFORMED))
 
     return reduce(DataFrame.union, (scan(header, paths) for header, paths in by_header.items()))
 

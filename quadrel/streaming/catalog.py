@@ -83,7 +83,7 @@ def _revised_history(history: DataFrame, sightings: DataFrame, arrived: DataFram
     if not touched.is_small:
         # Picking out this many titles would shuffle more than rebuilding all.
         return settled.unionByName(_versions(evidence))
-    untouched = unsettled.join(touched.rows, TITLE_KEY, "left_anti")
+    untouched = unsettled.join(touched.hinted, TITLE_KEY, "left_anti")
     return settled.unionByName(untouched).unionByName(_versions(touched.matching(evidence)))
 
 

@@ -1,4 +1,8 @@
-"""The streaming jobs run over the tables of a data folder until they have caught up."""
+"""The streaming jobs run over the tables of a data folder until they have caught up.
+
+Pass the same ``root`` again to resume a job with only the files that have arrived since. Without one, it
+starts anew in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,42 +19,45 @@ READMISSION_INTERCEPT = -1.405
 READMISSION_COEFFICIENTS = {"number_inpatient": 0.45, "number_diagnoses": 0.11, "time_in_hospital": 0.03}
 
 
-def stream_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version history of titles that the delivered catalogue rows build up."""
-    return catalog_history_job(stream_table(spark, data_dir, "catalog_rows"), _root(spark)).catch_up()
+def stream_catalog_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep a version history of titles as catalogue rows arrive, late and repeated ones included."""
+    return catalog_history_job(stream_table(spark, data_dir, "catalog_rows"), _job_root(spark, root)).catch_up()
 
 
-def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI summary that the staged titles build up."""
-    return kpi_summary_job(stream_table(spark, data_dir, "stage_titles"), _root(spark)).catch_up()
+def stream_kpi_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the dashboard's KPI summary current as staged titles arrive, without a full refresh."""
+    return kpi_summary_job(stream_table(spark, data_dir, "stage_titles"), _job_root(spark, root)).catch_up()
 
 
-def stream_readmission_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stay scored once by the readmission model in service."""
+def stream_readmission_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Score each arriving stay once with the readmission model in service."""
     encounters = stream_table(spark, data_dir, "encounters")
-    return scoring_job(encounters, _root(spark), READMISSION_INTERCEPT, READMISSION_COEFFICIENTS).catch_up()
+    return scoring_job(encounters, _job_root(spark, root), READMISSION_INTERCEPT, READMISSION_COEFFICIENTS).catch_up()
 
 
-def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's daily confusion counts and accuracy."""
-    return score_monitor_job(stream_table(spark, data_dir, "risk_scores"), _root(spark)).catch_up()
+def stream_score_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Track each model's daily confusion counts and accuracy, to notice when one decays."""
+    return score_monitor_job(stream_table(spark, data_dir, "risk_scores"), _job_root(spark, root)).catch_up()
 
 
-def stream_doctor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each doctor's prescribing figures."""
-    return doctor_rollup_job(stream_table(spark, data_dir, "prescriptions"), _root(spark)).catch_up()
+def stream_doctor_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep each doctor's prescribing figures current as prescription rows arrive."""
+    return doctor_rollup_job(stream_table(spark, data_dir, "prescriptions"), _job_root(spark, root)).catch_up()
 
 
-def stream_transcript_indexing(spark: SparkSession, data_dir: str, models: Models = STAND_INS) -> DataFrame:
-    """The vector table that the transcripts build up."""
-    return indexing_job(stream_table(spark, data_dir, "transcripts"), _root(spark), models.encoder).catch_up()
+def stream_transcript_indexing(
+    spark: SparkSession, data_dir: str, models: Models = STAND_INS, root: str | None = None
+) -> DataFrame:
+    """Chunk and embed transcripts as they arrive, so they can be searched soon after a consultation."""
+    return indexing_job(stream_table(spark, data_dir, "transcripts"), _job_root(spark, root), models.encoder).catch_up()
 
 
-def stream_question_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's best stored chunk, or the reason it has none."""
+def stream_question_retrieval(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give each arriving request its best stored chunk, or the reason it has none."""
     recordings, chunks = read_table(spark, data_dir, "recordings"), read_table(spark, data_dir, "stored_chunks")
-    return retrieval_job(stream_table(spark, data_dir, "questions"), recordings, chunks, _root(spark)).catch_up()
+    questions = stream_table(spark, data_dir, "questions")
+    return retrieval_job(questions, recordings, chunks, _job_root(spark, root)).catch_up()
 
 
-def _root(spark: SparkSession) -> str:
-    return fresh_folder(spark, "stream")
+def _job_root(spark: SparkSession, root: str | None) -> str:
+    return root or fresh_folder(spark, "stream")

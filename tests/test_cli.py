@@ -40,6 +40,14 @@ def test_a_query_is_shown_or_written(spark, smallest, tmp_path, capsys):
     assert_rows(spark.read.json(f"{tmp_path}/out").select("encounter_id"), stays)
 
 
+def test_a_query_with_a_root_resumes_where_it_left_off(spark, smallest, tmp_path):
+    for run in ("first", "second"):
+        main(["query", "consult_index_build", smallest, "--root", f"{tmp_path}/store", "--output", f"{tmp_path}/{run}"])
+    assert not spark.read.parquet(f"{tmp_path}/first").isEmpty() and spark.read.parquet(f"{tmp_path}/second").isEmpty()
+    with pytest.raises(SystemExit, match="--root"):
+        main(["query", "catalog_as_of", smallest, "--root", f"{tmp_path}/store"])
+
+
 def test_warehouse_jobs_print_a_report_per_delivery(spark, tmp_path, capsys):
     write_file(tmp_path / "landing/json/platform=a/delivered_at=2025-01-13/titles.jsonl", '{"show_id": "s1"}')
     main(["warehouse", str(tmp_path), "stage_documents", "fact_titles"])

@@ -16,7 +16,7 @@ from quadrel.operators.cleaning import duplicate_rows, sequential_upper_fences
 from quadrel.operators.constraints import ConstraintError, require_constraints
 from quadrel.operators.correlation import correlation_matrix
 from quadrel.operators.distributions import density_by_class
-from quadrel.operators.joins import broadcast_if_small
+from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.ordering import number_rows, running_totals, with_next, with_previous
 from quadrel.operators.quantiles import exact_quantiles
 from quadrel.operators.skew import crowded_keys, salted_left_join
@@ -145,7 +145,7 @@ def test_constraints_name_their_breach(spark):
 def test_only_what_proves_small_is_collected_or_broadcast(spark):
     numbers = spark.range(10)
     for max_bytes, strategy in [(79, "SortMergeJoin"), (80, "BroadcastHashJoin")]:
-        joined = spark.range(20).join(broadcast_if_small(numbers, max_bytes), "id")
+        joined = spark.range(20).join(MeasuredSide(numbers, max_bytes).hinted, "id")
         assert_rows(joined, numbers.collect())
         assert strategy in plan_of(joined)
     with pytest.raises(ValueError, match="more than 9 numbers"):

@@ -122,12 +122,28 @@ class TestStaging:
         assert_rows(self.staged(warehouse), [("a", "s1", "kept", week(1)), ("b", "s1", "own key", week(2))])
         assert warehouse.run("stage_csv") == []
 
+    def test_a_delivery_with_a_stray_comma_or_a_cut_off_row_is_refused(self, warehouse, tmp_path):
+        whole = "s1" + "," * (len(slow.FIELDS) - 1)
+        for day, row in enumerate([f"{whole}fine\n", f"{whole}stray, comma", "s1,Movie,cut o"], 1):
+            folder = tmp_path / f"landing/csv/platform=a/delivered_at=2025-01-0{day}"
+            write_file(folder / "titles.csv", f"{','.join(slow.FIELDS)}\n{row}\n")
+        assert [report.status for report in warehouse.run("stage_csv")] == ["loaded", "refused", "refused"]
+
     def test_a_delivery_of_only_rejects_empties_the_table(self, warehouse, land):
         land.csv("a", week(1), title("s1"))
         land.csv("a", week(2), title(None, "keyless"))
         warehouse.run("stage_csv")
         assert_rows(self.staged(warehouse), [])
 
+    def test_rejects_add_up_over_runs_and_include_those_of_refused_deliveries(self, warehouse, land):
+        tables = warehouse.stage_tables("stage_csv")
+        assert_rows(tables.rejects(), [])
+        for number, record in enumerate([title(None, 'a "b",\nc'), title("s1"), title(None, "d", release_year="x")]):
+            land.csv("a", week(number), record)
+            tables.load()
+        expected = [("a", week(0), 'a "b",\nc'), ("a", week(2), "d")]
+        assert_rows(tables.rejects().select("platform", "delivered_at", "title"), expected)
+
     def test_documents_pass_through_a_collection_that_a_stop_leaves_intact(self, spark, warehouse, land, monkeypatch):
         land.json("d", week(1), title("", "empty key", _id=7), title("s1", 1984), title(None, "keyless"))
         land.json("d", week(2), title("s1"), '{"show_id": "cut off')
