@@ -34,7 +34,11 @@ class Cohort:
 
     def members(self) -> DataFrame:
         """The stays that pass every rule, with their outcome."""
-        return with_outcome(self.stays.where(" AND ".join(self._rules())).drop(COPIES))
+        return self.admit(self.stays.drop(COPIES))
+
+    def admit(self, encounters: DataFrame) -> DataFrame:
+        """The rows of any table of encounters that pass every rule, with their outcome. Repeats stay."""
+        return with_outcome(encounters.where(" AND ".join(self._rules())))
 
     def funnel(self) -> DataFrame:
         """Per rule: its upper limit, if it has one, and the rows it drops and leaves. Step 1 drops repeats."""

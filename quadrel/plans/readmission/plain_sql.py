@@ -2,9 +2,9 @@
 
 from quadrel.operators.plain_sql import box_stats, column_profile, correlations, held_out, union_all, value_counts
 from quadrel.plans.readmission.cohort import COHORT_COLUMNS, TRIMMED_COUNTS
+from quadrel.plans.readmission.features import CATEGORIES, SCALED_COUNTS
 from quadrel.plans.readmission.queries import MAIN_ATTRIBUTES, TALLIED_COLUMNS
 from quadrel.plans.readmission.stays import ICD9_CHAPTERS
-from quadrel.plans.readmission.study import CATEGORIES, SCALED_COUNTS
 from quadrel.sources.tables import DIAGNOSES, SCHEMAS, STAY_COUNTS
 
 _COLUMNS = SCHEMAS["encounters"]

@@ -10,10 +10,11 @@ from quadrel.functions.keys import is_held_out
 from quadrel.operators import cleaning, distributions, profiling
 from quadrel.operators.collinearity import variance_inflation
 from quadrel.operators.correlation import correlation_matrix
-from quadrel.operators.encoding import Scaling, active_indicators, assemble_features, fit_features, plain_features
+from quadrel.operators.encoding import Scaling, assemble_features, fit_features, plain_features
 from quadrel.operators.logit import LogitDesign, backward_eliminate, coefficient_table
 from quadrel.plans.readmission import hba1c
 from quadrel.plans.readmission.cohort import HAS_ALL_COUNTS, RULE_COLUMNS, Cohort, build_cohort
+from quadrel.plans.readmission.features import CATEGORIES, DIAGNOSIS_CATEGORIES, encode_cohort, feature_table
 from quadrel.plans.readmission.stays import (
     HAS_KNOWN_DIAGNOSES,
     OUTCOME,
@@ -22,7 +23,7 @@ from quadrel.plans.readmission.stays import (
     distinct_stays,
     with_diagnosis_categories,
 )
-from quadrel.plans.readmission.study import CATEGORIES, DIAGNOSIS_CATEGORIES, SCALED_COUNTS, encode_cohort, fit_study
+from quadrel.plans.readmission.study import fit_study
 from quadrel.sources.tables import DIAGNOSES, STAY_COUNTS, read_table
 from quadrel.workspace import materialize
 
@@ -132,11 +133,7 @@ def readmission_cohort_box_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 def readmission_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's model input in readable form: chapters, scaled counts and the names of the set dummies."""
-    cohort, features = encode_cohort(_study_columns(spark, data_dir))
-    counts = [feature for feature in features if feature.name in SCALED_COUNTS]
-    scaled = [F.expr(feature.term).alias(f"{feature.name}_scaled") for feature in counts]
-    dummies = [active_indicators(features).alias("active_dummies"), F.lit(len(features)).alias("n_features")]
-    return cohort.members().select("encounter_id", OUTCOME, *DIAGNOSIS_CATEGORIES, *scaled, *dummies)
+    return feature_table(_encounters(spark, data_dir))
 
 
 def readmission_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,34 +11,14 @@ from quadrel.functions.numbers import predicted_class
 from quadrel.operators import evaluation
 from quadrel.operators.collinearity import inflation_table
 from quadrel.operators.constraints import COPIES
-from quadrel.operators.encoding import Feature, Scaling, fit_features
 from quadrel.operators.logit import LogitDesign, LogitModel, backward_eliminate, coefficient_table
 from quadrel.operators.profiling import null_counts
-from quadrel.plans.readmission.cohort import Cohort, build_cohort, read_export
-from quadrel.plans.readmission.stays import OUTCOME, TEST_SHARE, with_diagnosis_categories
+from quadrel.plans.readmission.cohort import Cohort, read_export
+from quadrel.plans.readmission.features import DIAGNOSIS_CATEGORIES, encode_cohort
+from quadrel.plans.readmission.stays import OUTCOME, TEST_SHARE
 from quadrel.sources.stored import publish_all
-from quadrel.sources.tables import DIAGNOSES, MEDICINES
 from quadrel.workspace import materialize
 
-DIAGNOSIS_CATEGORIES = tuple(f"{name}_category" for name in DIAGNOSES)
-SCALED_COUNTS = ("time_in_hospital", "num_lab_procedures", "num_medications", "number_inpatient", "number_diagnoses")
-CATEGORIES = (
-    "race",
-    "age",
-    "discharge_disposition_id",
-    "admission_source_id",
-    *MEDICINES,
-    "med_change",
-    "diabetes_med",
-)
-
-
-def encode_cohort(encounters: DataFrame) -> tuple[Cohort, list[Feature]]:
-    """The cohort of the encounters and its features: diagnosis chapters, min-max scaled counts, then dummies."""
-    cohort = build_cohort(with_diagnosis_categories(encounters))
-    numeric = {**dict.fromkeys(DIAGNOSIS_CATEGORIES, Scaling.NONE), **dict.fromkeys(SCALED_COUNTS, Scaling.MIN_MAX)}
-    return cohort, fit_features(cohort.members(), numeric, CATEGORIES, drop_first=True)
-
 
 @dataclass(frozen=True)
 class Study:

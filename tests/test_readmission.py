@@ -7,7 +7,8 @@ import pandas as pd
 
 from quadrel.plans.readmission import plain_sql, queries
 from quadrel.plans.readmission.cohort import clean_export
-from quadrel.plans.readmission.study import CATEGORIES, DIAGNOSIS_CATEGORIES, SCALED_COUNTS, study_export
+from quadrel.plans.readmission.features import CATEGORIES, DIAGNOSIS_CATEGORIES, SCALED_COUNTS
+from quadrel.plans.readmission.study import study_export
 from quadrel.sources.formats import CSV
 from quadrel.sources.stored import read_published
 from quadrel.sources.tables import STAY_COUNTS, read_table
