@@ -23,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 # A single JVM that runs batch jobs wants throughput, and room for the code that they generate.
-LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m"
 
 
 def submitted_session(app_name: str) -> SparkSession:
