@@ -23,11 +23,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps the session's cores busy and suits the size of its data."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are small but costly to process, which adaptive execution would pack into one task."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def select_by_type(rows: DataFrame, types: Iterable[str], exclude: Iterable[str] = ()) -> list[str]:

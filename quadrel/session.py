@@ -1,5 +1,7 @@
 """Spark sessions with the settings the jobs are tuned for, and running several jobs at once."""
 
+import functools
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -7,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from quadrel.workspace import SHARED_FOLDER_SETTING
+
 Result = TypeVar("Result")
 
 # No result depends on these settings; they only affect speed and housekeeping.
@@ -32,8 +36,9 @@ def submitted_session(app_name: str) -> SparkSession:
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Session on this machine, with one shuffle partition per core."""
+    """Session on this machine, with one shuffle partition per core and by default a temporary shared folder."""
     local_settings = {
+        SHARED_FOLDER_SETTING: single_machine_folder().name,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": memory,
@@ -43,6 +48,12 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     return builder.config(map={**RECOMMENDED_SETTINGS, **local_settings, **(settings or {})}).getOrCreate()
 
 
+@functools.cache
+def single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process, for sessions whose executors all run on this machine."""
+    return tempfile.TemporaryDirectory(prefix="quadrel-", ignore_cleanup_errors=True)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 

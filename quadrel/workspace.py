@@ -1,28 +1,24 @@
 """The shared folder that holds checkpoints and a run's working tables."""
 
-import functools
-import tempfile
-import threading
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Jobs that start side by side must agree on the folder.
-_choosing_folder = threading.RLock()
+# Stands in for the setting in a session on one machine that was started without it.
+LOCAL_FOLDER_VARIABLE = "QUADREL_LOCAL_FOLDER"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach. A cluster must name it; one machine may leave it unset."""
+    """The folder that every executor can reach, as the session names it."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not named and context.master.startswith("local"):
+        named = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not named:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    with _choosing_folder:
-        return _single_machine_folder().name
+    return named.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -33,9 +29,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     context = rows.sparkSession.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(shared_folder(rows.sparkSession))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -44,8 +39,3 @@ def working_table(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "working")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="quadrel-", ignore_cleanup_errors=True)

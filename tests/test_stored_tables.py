@@ -13,7 +13,7 @@ from quadrel.frames import local_frame
 from quadrel.sources import stored
 from quadrel.sources.database import Database
 from quadrel.sources.stored import Manifest, StoredTable, UpsertedTable
-from quadrel.workspace import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
+from quadrel.workspace import LOCAL_FOLDER_VARIABLE, SHARED_FOLDER_SETTING, fresh_folder, shared_folder
 from tests.support.compare import assert_rows
 from tests.support.data import ODD_TEXTS
 
@@ -96,11 +96,12 @@ def test_working_folders_lie_in_the_folder_the_session_names(spark):
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
-    assert shared_folder(session("local[2]"))
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/on/this/machine")
+    assert shared_folder(session("local[2]")) == "/on/this/machine"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session("yarn"))
 
