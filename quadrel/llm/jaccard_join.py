@@ -68,11 +68,11 @@ class JaccardJoin:
         columns = "content binary, signature binary, probe_step int"
         sketched = with_computed(rows, self._sketch, [F.col("text")], columns, max_rows=2_048)
         sketches = working_table(sketched.withColumn("n_bytes", F.octet_length("text")).drop("text"))
-        vertices = links.merge_copies(sketches, ["signature", "probe_step", "n_bytes"])
 
-        probes_by_step = dict(vertices.groupBy("probe_step").count().collect())
+        probes_by_step = dict(sketches.groupBy("probe_step").count().collect())
         prefix_lengths = self.forest.shorten(probes_by_step, self.threshold, self.target_recall)
-        candidates = self._into_blocks(self.forest.shared_nodes(vertices, prefix_lengths), vertices)
+        vertices = links.merge_copies(sketches, ["signature", "n_bytes"]).drop("content")
+        candidates = self._into_blocks(self.forest.shared_nodes(vertices, prefix_lengths))
         texts = rows.withColumnRenamed("row", "vertex").dropDuplicates(["vertex"])
         tile_links = links.compare_tiles(candidates.join(texts, "vertex"), self._verify)
         return links.classify(sketches, tile_links)
@@ -91,14 +91,14 @@ class JaccardJoin:
         contents = list(map(xxh3_128_digest, bytes_list(binary_array(shingles, bounds))))
         return contents, [label.tobytes() for label in labels], probe_steps
 
-    def _into_blocks(self, members: DataFrame, vertices: DataFrame) -> DataFrame:
+    def _into_blocks(self, members: DataFrame) -> DataFrame:
         """The candidates with their ``nodes``, their ``block``, and the ``partners`` that share a node with it."""
         home = F.max_by("node", F.struct(F.least("n_members", F.lit(_CROWDED_NODE)), "node")).alias("home")
-        load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / self.block_docs)).alias("load")
-        candidates = members.groupBy("vertex").agg(home, F.collect_list("node").alias("nodes"))
-        candidates = materialize(candidates.join(vertices.select("vertex", "copies", load), "vertex"))
+        per_vertex = members.groupBy("vertex", "copies", "n_bytes")
+        candidates = materialize(per_vertex.agg(home, F.collect_list("node").alias("nodes")))
 
-        crowded = candidates.groupBy("home").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1")
+        load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / self.block_docs))
+        crowded = candidates.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")).where("n_blocks > 1")
         block = F.expr("xxhash64(home, pmod(xxhash64(vertex), coalesce(n_blocks, 1)))")
         placed = links.measured(crowded).attach_to(candidates, ["home"], "vertex").withColumn("block", block)
 

@@ -31,7 +31,8 @@ _NO_ID = (1 << 63) - 1
 
 def vertex_of(row_id: Column, tag: Column) -> Column:
     """A row's name. Rows without an id sort last."""
-    return F.struct(F.coalesce(row_id, F.lit(_NO_ID)).alias("id"), tag.alias("tag"))
+    # With the very type of a stored name, a join on it needs no cast and so keeps its partitioning.
+    return F.struct(F.coalesce(row_id, F.lit(_NO_ID)), tag).cast(VERTEX)
 
 
 def id_in(vertex: str) -> Column:
@@ -79,17 +80,18 @@ def classify(rows: DataFrame, tile_links: DataFrame) -> DataFrame:
     Rows of equal content link with each other, and a null content links with nothing.
     """
     tile_links = materialize(tile_links)
-    degrees = tile_links.groupBy("vertex").agg(F.sum("links").alias("links"))
     roots = connected_components(tile_links.where("vertex != root").select("vertex", "root"))
-    vertices = merge_copies(rows.where("content IS NOT NULL")).join(degrees, "vertex", "left")
-    linked = vertices.withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)")).where("n_links > 0")
-    classes = linked.join(roots, "vertex", "left").selectExpr("content", "n_links", "coalesce(root, vertex) AS class")
+    copies = merge_copies(rows.where("content IS NOT NULL")).selectExpr("vertex", "content", "copies - 1 AS links")
+    facts = copies.unionByName(tile_links.drop("root"), allowMissingColumns=True)
+    facts = facts.unionByName(roots, allowMissingColumns=True).groupBy("vertex")
+    totals = facts.agg(F.max("content").alias("content"), F.sum("links").alias("n_links"), F.min("root").alias("root"))
+    classes = totals.where("n_links > 0").selectExpr("content", "n_links", "coalesce(root, vertex) AS class")
     attached = measured(classes).attach_to(rows.select("row", "content"), ["content"], "row")
     return attached.selectExpr("row", "coalesce(n_links, 0) AS n_links", "coalesce(class, row) AS class")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges from a ``vertex`` to a smaller ``root``: each vertex but a component's smallest, with that as its root.
+    """Turn edges from a ``vertex`` to a smaller ``root`` into edges, maybe repeated, to its component's smallest.
 
     In each round every vertex takes its smallest root as its parent, and all edges move up to the parents
     of their ends (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components").
@@ -102,7 +104,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         parents = measured(roles.where("unsettled AND parent IS NOT NULL").select("vertex", "parent"))
         if parents.rows.isEmpty():
-            return edges.distinct()
+            return edges
         # An edge to a vertex's own parent stays with the vertex. Any other passes to that parent.
         flipped = parents.attach_to(edges, ["vertex"], "root").selectExpr(
             "root AS vertex", "if(parent != root, parent, vertex) AS other"

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from quadrel.llm.batches import flat_bytes, map_batches
 from quadrel.llm.hashing import extend, mix
-from quadrel.llm.links import VERTEX
 
 _SYMBOL = np.dtype(">u2")
 
@@ -61,15 +60,16 @@ class LshForest:
         raise ValueError(f"{self.trees} trees cannot reach a recall of {target_recall} at a similarity of {threshold}")
 
     def shared_nodes(self, vertices: DataFrame, prefix_lengths: np.ndarray) -> DataFrame:
-        """From ``vertex`` and ``signature``: each ``vertex`` with every ``node`` that it may share with another.
+        """Replace the ``signature`` of each ``vertex`` by a row for every ``node`` that it may share with another.
 
         Range partitioning cuts the sorted tries into even parts, however crowded a node is. So ``n_members``
         is a lower bound, and a node at the end of a part is passed on even if it seems to have one member.
         """
         depth, label_bytes = self.depth, self.depth * _SYMBOL.itemsize
-        leaves = vertices.select("vertex", "signature", F.explode(F.lit(list(range(self.trees)))).alias("tree"))
+        carried = vertices.drop("signature").schema
+        leaves = vertices.select("*", F.explode(F.lit(list(range(self.trees)))).alias("tree"))
         label = F.substring("signature", F.col("tree") * label_bytes + 1, label_bytes)
-        paths = leaves.select(F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), label).alias("path"), "vertex")
+        paths = leaves.select(F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), label).alias("path"), *carried.names)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in filter(len, batches):
@@ -81,10 +81,10 @@ class LshForest:
                 nodes = np.zeros(len(shared), np.uint64)
                 for column in prefixes[shared].T:
                     nodes = mix(extend(nodes, column))
-                yield batch["vertex"].take(shared), nodes.view(np.int64), n_members[shared]
+                yield nodes.view(np.int64), n_members[shared], *batch.take(shared).columns[1:]
 
         tries = paths.repartitionByRange("path", "vertex").sortWithinPartitions("path")
-        return map_batches(tries, scan, f"vertex {VERTEX}, node long, n_members long")
+        return map_batches(tries, scan, f"node long, n_members long, {carried.toDDL()}")
 
 
 def _inverses(odd: np.ndarray) -> np.ndarray:
