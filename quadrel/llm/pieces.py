@@ -18,13 +18,13 @@ PACKED_ID = np.dtype("<u4")
 # Long slices let most pieces be found among the slice's own.
 ENCODING_SLICE_BYTES = 2 << 20
 
-# Normalising and splitting steps, as tokenizer files state them, that never look across a space before a word.
+# Normalising and splitting steps, as tokenizer files state them, that never look across the edges of a word.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_SPLITTING_AT_SPACES = (
+_SPLITTING_AT_WORDS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {
         "type": "Split",
@@ -35,6 +35,7 @@ _SPLITTING_AT_SPACES = (
 )
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_ASCII_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -57,14 +58,14 @@ def ids_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
 class PieceEncoder:
     """Encodes texts through ``encode_pieces``, which turns UTF-8 into packed ids, remembering ``capacity`` pieces.
 
-    If the tokenizer is not known to cut at spaces, every text is one piece and nothing is remembered.
+    If the tokenizer is not known to cut at words, every text is one piece and nothing is remembered.
     """
 
     def __init__(self, spec: dict, encode_pieces: Callable[[list[bytes]], list[bytes]], capacity: int = 600_000):
         self._encode_pieces = encode_pieces
         self._capacity = capacity
-        self._may_follow_cut = cut_followers(spec)
-        self._longest_kept = 48 if self._may_follow_cut.any() else 0
+        self._opens_word, self._closes_word = word_openers(spec), _word_closers(spec)
+        self._longest_kept = 48 if _cuts_at_words(spec) else 0
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,9 @@ class PieceEncoder:
         content, text_bounds = flat_bytes(texts)
         spaces = np.flatnonzero(content[:-1] == 0x20)
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces] = self._may_follow_cut.take(content[spaces + 1])
+        is_cut[spaces] = self._opens_word.take(content[spaces + 1])
+        before_signs = np.flatnonzero(self._closes_word.take(content[1:]))
+        is_cut[before_signs + 1] = _ASCII_LETTERS.take(content[before_signs])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(content, cuts).dictionary_encode()
@@ -94,14 +97,21 @@ class PieceEncoder:
         return found
 
 
-def cut_followers(spec: dict) -> np.ndarray:
+def word_openers(spec: dict) -> np.ndarray:
     """For each byte, whether the tokenizer always cuts before a space that this byte follows."""
-    followers = (np.arange(256) > 0x20) & _cuts_at_spaces(spec)
+    followers = (np.arange(256) > 0x20) & _cuts_at_words(spec)
     followers[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in spec["added_tokens"])]] = False
     return followers
 
 
-def _cuts_at_spaces(spec: dict) -> bool:
+def _word_closers(spec: dict) -> np.ndarray:
+    """For each byte but the space, whether the tokenizer always cuts between an ASCII letter and this byte."""
+    closers = (np.arange(256) < 0x80) & ~_ASCII_LETTERS & _cuts_at_words(spec)
+    closers[[0x20, *(byte for token in spec["added_tokens"] for byte in token["content"].encode())]] = False
+    return closers
+
+
+def _cuts_at_words(spec: dict) -> bool:
     def steps(name: str, inner: str) -> list[dict]:
         return spec[name].get(inner, [spec[name]]) if spec[name] else []
 
@@ -110,6 +120,6 @@ def _cuts_at_spaces(spec: dict) -> bool:
 
     return (
         all(is_among(step, _LOCAL_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and any(is_among(step, _SPLITTING_AT_SPACES) for step in steps("pre_tokenizer", "pretokenizers")[:1])
+        and any(is_among(step, _SPLITTING_AT_WORDS) for step in steps("pre_tokenizer", "pretokenizers")[:1])
         and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
     )

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from quadrel.frames import spread
 from quadrel.llm.batches import PerWorker, binary_array, bounds_of, bytes_list, id_of, map_batches, sliced, text_of
 from quadrel.llm.checksums import Crc32c
-from quadrel.llm.pieces import ENCODING_SLICE_BYTES, PACKED_ID, PieceEncoder, cut_followers, ids_column, ids_type
+from quadrel.llm.pieces import ENCODING_SLICE_BYTES, PACKED_ID, PieceEncoder, ids_column, ids_type, word_openers
 from quadrel.sources.keyed_files import open_folder
 
 _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<q?B"
@@ -143,7 +143,7 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
     spec, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    openers = {b" %c" % byte for byte in np.flatnonzero(cut_followers(spec)).tolist()}
+    openers = {b" %c" % byte for byte in np.flatnonzero(word_openers(spec)).tolist()}
     token_bytes = _token_bytes(spec)
 
     def encode(texts: Iterable[bytes]) -> Iterator[np.ndarray]:

@@ -28,8 +28,8 @@ ODD_TEXTS = [
     "!!! ???",
     "12345",
     "x",
-    "It's  two\t spaces \r\n and\x00a null,\x1c then\x85\xa0  wide 　 ones  ",
-    "ΟΔΟΣ İstanbul STRAẞE é ́ K ſ 東京 \U0001f3ac‍\U0001f3ac ½ ٣",
+    "It's  two\t spaces \r\n and\x00a null,\x1c then\x85\xa0 \u2003wide \u3000 ones  ",
+    "ΟΔΟΣ İstanbul STRAẞE e\u0301 \u0301 \u212a ſ 東京 \U0001f3ac\u200d\U0001f3ac ½ ٣",
     "before <|endoftext|> after\n\n <|endoftext|><|startoftext|>  <|ENDOFTEXT|>",
     "a" * 30_000,
     "ab" * 9_000 + "c",

@@ -19,7 +19,7 @@ from quadrel.llm.token_records import library_encoder
 from tests.llm.support import documents, odd_documents
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\xa0", " ", "'s", "<|endoftext|>", "<", "the", "Σ", "́", "7", "!"])
+FRAGMENTS = st.sampled_from([*" \n\x1f\xa0 'dA7.!<|>=Σ̸́", "  ", "'s", "<|endoftext|>", "the"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=6), max_size=12).map("".join), min_size=1, max_size=4)
 
 
