@@ -1,7 +1,9 @@
-"""Checks on embeddings stored as arrays of floats."""
+"""Embeddings stored as arrays of floats, and MLlib's sparse vectors."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadrel.functions.sql_text import quoted
 
@@ -18,3 +20,18 @@ def is_usable_vector(column: str, width: int) -> Column:
         AND array_min({vector}) > float('-inf') AND array_max({vector}) < float('inf')
         AND array_contains({vector}, float('inf')) IS NOT NULL) IS TRUE"""
     )
+
+
+def sparse_vector(entries: Column, width: int) -> Column:
+    """An MLlib vector from an array of ``axis`` and ``value`` in ascending order of axis."""
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": entries["axis"], "values": entries["value"]}
+    stored = F.struct(*(column.alias(name) for name, column in parts.items()))
+    # Spark casts no struct to a vector, but it parses one, and that needs no Python.
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def stored_entries(vector: str) -> Column:
+    """The inverse of :func:`sparse_vector`. A dense vector gives all its axes."""
+    parts = F.unwrap_udt(F.col(quoted(vector)))
+    axes = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, axis: axis))
+    return F.arrays_zip(axes, parts["values"]).cast("array<struct<axis: int, value: double>>")

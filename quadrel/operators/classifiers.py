@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from quadrel.functions.codes import recode_values
 from quadrel.functions.numbers import linear_score, logistic
-from quadrel.operators.encoding import Feature, feature_vector
+from quadrel.operators.encoding import Feature, assemble_sparse
 from quadrel.operators.logit import LogitDesign, LogitModel
 from quadrel.operators.training import stable_layout
 
@@ -64,12 +64,14 @@ class BoostedTrees:
 
 
 class TreeExamples:
-    """Training rows prepared once for any number of boosted fits. ``key`` identifies each of the ``n_rows``."""
+    """Training rows prepared once for any number of boosted fits. ``key`` identifies each row."""
 
-    def __init__(self, train: DataFrame, features: Sequence[Feature], label: str, key: str, n_rows: int):
+    def __init__(
+        self, train: DataFrame, features: Sequence[Feature], label: str, key: str, partitions: int | None = None
+    ):
         self._features = features
         self._label = label
-        self._examples = stable_layout(_with_tree_input(train, features).select(key, label, _VECTOR), key, n_rows)
+        self._examples = stable_layout(_with_tree_input(train, features).select(key, label, _VECTOR), key, partitions)
 
     def boost(self, n_trees: int, depth: int, learning_rate: float = 0.1, seed: int = 42) -> BoostedTrees:
         """Fit boosted trees. MLlib cuts their growing lineage with checkpoints in the shared folder."""
@@ -86,4 +88,4 @@ class TreeExamples:
 
 def _with_tree_input(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     # Single precision hides the last-bit noise of distributed sums, which could otherwise move a split.
-    return rows.withColumn(_VECTOR, array_to_vector(feature_vector(features).cast("array<float>")))
+    return assemble_sparse(rows, features, _VECTOR, precision="float")

@@ -1,43 +1,43 @@
-"""K-means segments and principal components of a column of points, fitted with MLlib."""
+"""K-means segments and principal components of a column of sparse or dense vectors, fitted with MLlib."""
+
+import operator
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.codes import recode_values
-from quadrel.functions.numbers import linear_score
 from quadrel.functions.sketches import distinct_sketch, sketch_estimate
-from quadrel.functions.sql_text import literals, quoted
+from quadrel.functions.sql_text import literals
+from quadrel.functions.vectors import stored_entries
 
 # Points have unit scale, so centres that move less than this reassign well under 1% of them.
 CENTRE_TOLERANCE = 0.005
 MAX_ITERATIONS = 300
 MAX_ATTEMPTS = 5
 
-_VECTOR = "_vector"
-
 
 def count_distinct_points(points: DataFrame, point: str) -> int:
     """How many points differ, from a sketch: exact for the few that could limit a number of clusters."""
-    return points.agg(sketch_estimate(distinct_sketch(point))).first()[0]
+    entries = points.select(stored_entries(point).alias("entries"))
+    return entries.agg(sketch_estimate(distinct_sketch("entries"))).first()[0]
 
 
 def fit_kmeans(points: DataFrame, point: str, k: int, seed: int = 42) -> KMeansModel:
     """Fit ``k`` clusters, or one per distinct point if there are fewer. A fit that falls short is retried."""
-    vectors = points.select(array_to_vector(F.col(point)).alias(_VECTOR))
     for attempt in range(MAX_ATTEMPTS):
         model = KMeans(
-            featuresCol=_VECTOR,
+            featuresCol=point,
             k=k,
             seed=seed + attempt,
             initSteps=2 + attempt * k,
             tol=CENTRE_TOLERANCE,
             maxIter=MAX_ITERATIONS,
             solver="row",
-        ).fit(vectors)
+        ).fit(points)
         n_filled = np.count_nonzero(model.summary.clusterSizes)
         if n_filled == k or n_filled == count_distinct_points(points, point):
             return model
@@ -46,8 +46,7 @@ def fit_kmeans(points: DataFrame, point: str, k: int, seed: int = 42) -> KMeansM
 
 def assign_clusters(points: DataFrame, point: str, model: KMeansModel, name: str) -> DataFrame:
     """Add the number of each point's nearest centre as column ``name``."""
-    vectors = points.withColumn(_VECTOR, array_to_vector(F.col(point)))
-    return model.transform(vectors, {model.predictionCol: name}).drop(_VECTOR)
+    return model.transform(points, {model.predictionCol: name})
 
 
 def kmeans_segments(
@@ -59,16 +58,21 @@ def kmeans_segments(
     their smallest key. A tier number then means the same from one run to the next.
     """
     assigned = assign_clusters(points, point, fit_kmeans(points, point, k, seed), "_cluster")
-    means = ", ".join(f"avg({quoted(point)}[{axis}])" for axis in range(width))
-    centre = F.expr(f"array({means}) AS centre")
-    summary = assigned.groupBy("_cluster").agg(F.avg(order_by).alias("level"), F.min(key).alias("first_key"), centre)
-    clusters = sorted(summary.collect(), key=lambda cluster: (cluster.level, cluster.first_key))
-
-    tier = recode_values("_cluster", {cluster["_cluster"]: number for number, cluster in enumerate(clusters)})
-    centres = ", ".join(f"array({literals(cluster.centre)})" for cluster in clusters)
-    squares = f"zip_with({quoted(point)}, array({centres})[tier], (x, mean) -> (x - mean) * (x - mean))"
-    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
-    return assigned.withColumn("tier", tier).withColumn("centre_distance", distance).drop("_cluster")
+    # The axis -1, which every row has, describes the cluster as a whole.
+    entries = F.concat(stored_entries(point), F.expr("array(struct(-1 AS axis, 1D AS value))"))
+    cells = assigned.select("_cluster", F.col(order_by).alias("level"), F.col(key).alias("key"), F.inline(entries))
+    sums = cells.groupBy("_cluster", "axis").agg(F.sum("value"), F.avg("level"), F.min("key")).collect()
+    ranking = sorted((level, first_key, cluster) for cluster, axis, _, level, first_key in sums if axis == -1)
+    tiers = {cluster: tier for tier, (*_, cluster) in enumerate(ranking)}
+    totals = np.zeros((len(tiers), width + 1))
+    for cluster, axis, total, *_ in sums:
+        totals[tiers[cluster], axis] = total
+
+    distance = F.lit(None)
+    for tier, centre in enumerate(totals[:, :-1] / totals[:, -1:]):
+        distance = F.when(F.col("tier") == tier, _distance(point, centre)).otherwise(distance)
+    tiered = assigned.withColumn("tier", recode_values("_cluster", tiers))
+    return tiered.withColumn("centre_distance", distance).drop("_cluster")
 
 
 def principal_components(points: DataFrame, point: str, means: list[float], k: int) -> list[Column]:
@@ -76,10 +80,23 @@ def principal_components(points: DataFrame, point: str, means: list[float], k: i
 
     A component's sign is arbitrary, so its largest loading is made positive.
     """
-    vectors = points.select(array_to_vector(F.col(point)).alias(_VECTOR))
-    coordinates = [f"{quoted(point)}[{axis}]" for axis in range(len(means))]
     projections = []
-    for component in PCA(k=k, inputCol=_VECTOR).fit(vectors).pc.toArray().T:
+    for component in PCA(k=k, inputCol=point).fit(points).pc.toArray().T:
         loadings = component * np.sign(component[np.abs(component).argmax()])
-        projections.append(linear_score(-loadings @ means, zip(coordinates, loadings)))
+        projections.append(_sum_over_entries(point, loadings, operator.mul) - float(loadings @ means))
     return projections
+
+
+def _distance(point: str, centre: np.ndarray) -> Column:
+    on_stored_axes = _sum_over_entries(point, centre, lambda value, mean: (value - mean) * (value - mean))
+    # Both sums run in the order of the axes, so they cancel exactly if the centre has no further ones.
+    on_other_axes = float(np.cumsum(centre**2)[-1]) - _sum_over_entries(point, centre, lambda _, mean: mean * mean)
+    return F.sqrt(on_stored_axes + F.greatest(on_other_axes, F.lit(0.0)))
+
+
+def _sum_over_entries(point: str, dense: np.ndarray, term: Callable[[Column, Column], Column]) -> Column:
+    """The sum of ``term`` over each stored value of a vector and the value of ``dense`` on the same axis."""
+    others = F.expr(f"array({literals(dense.tolist())})")
+    return F.aggregate(
+        stored_entries(point), F.lit(0.0), lambda total, entry: total + term(entry["value"], others[entry["axis"]])
+    )

@@ -17,11 +17,11 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quadrel.frames import collect_at_most
 from quadrel.functions.sql_text import each, literal, literals, quoted
+from quadrel.functions.vectors import sparse_vector, stored_entries
 
-# Models hold matrices of this size squared, so a column with more levels is not a category.
-MAX_FEATURES = 4_096
+# The default limit for the fits that hold a matrix of features by features. Nothing else limits their number.
+MAX_MATRIX_FEATURES = 4_096
 
 _MAX_COMPILED_TERMS = 48
 
@@ -78,7 +78,7 @@ def fit_features(
         )
     )
     seen = defaultdict(list)
-    for row in collect_at_most(summary, MAX_FEATURES, "features"):
+    for row in summary.collect():
         seen[columns[row.pos]].append(row)
     features = [_scaled(name, scaling, next(iter(seen[name]), None)) for name, scaling in numeric.items()]
     for name in categorical:
@@ -97,6 +97,26 @@ def feature_vector(features: Sequence[Feature]) -> Column:
     return terms if len(features) <= _MAX_COMPILED_TERMS else F.transform(terms, lambda term: term)
 
 
+def feature_entries(features: Sequence[Feature], precision: str = "double") -> Column:
+    """The ``axis`` and ``value`` of a row's numbers and set indicators. A category costs one lookup and one entry."""
+    entries = []
+    for category, run in groupby(enumerate(features), key=lambda placed: placed[1].category):
+        axes, members = zip(*run)
+        if category is None:
+            entries += [f"struct({axis}, {precision}({feature.term}))" for axis, feature in zip(axes, members)]
+        else:
+            place = f"array_position(array({literals(one.level for one in members)}), string({quoted(category)}))"
+            entries.append(f"struct(int(nullif({place}, 0)) + {axes[0] - 1}, {precision}(1))")
+    listed = f"CAST(array({', '.join(entries)}) AS array<struct<axis: int, value: double>>)"
+    return F.expr(f"filter({listed}, entry -> entry.axis IS NOT NULL)")
+
+
+def require_matrix_fits(features: Sequence[Feature], max_features: int) -> None:
+    """Refuse a fit whose matrix of features by features would be larger than its caller allows."""
+    if len(features) > max_features:
+        raise ValueError(f"this fit holds a matrix of {len(features)} by {len(features)} features; raise max_features")
+
+
 def level_codes(levels: Mapping[str, Sequence[str]]) -> Column:
     """For each category, the place of its value among its ``levels``, counted from 1, or 0 for any other value."""
     places = [f"array_position(array({literals(known)}), string({quoted(name)}))" for name, known in levels.items()]
@@ -109,6 +129,14 @@ def assemble_features(rows: DataFrame, features: Sequence[Feature], name: str =
     return rows.select("*", feature_vector(features).alias(name, metadata={"names": names}))
 
 
+def assemble_sparse(
+    rows: DataFrame, features: Sequence[Feature], name: str = "features", precision: str = "double"
+) -> DataFrame:
+    """:func:`assemble_features` as a sparse MLlib vector, whose size per row does not grow with the levels."""
+    vector = sparse_vector(feature_entries(features, precision), len(features))
+    return rows.select("*", vector.alias(name, metadata={"names": [feature.name for feature in features]}))
+
+
 def weighted_sum(weights: Iterable[tuple[Feature, float]]) -> Column:
     """Each feature times its weight, added up. A category costs one lookup, however many indicators it has."""
     terms, level_weights = [], defaultdict(list)
@@ -133,12 +161,10 @@ def active_indicators(features: Sequence[Feature], separator: str = "|") -> Colu
 
 
 def feature_rows(assembled: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
-    """Assembled vectors in long form: a ``feature`` and ``amount`` per numeric feature and per set indicator."""
+    """Sparse vectors in long form: a ``feature`` and ``amount`` per numeric feature and per set indicator."""
     names = f"CAST(array({literals(feature.name for feature in features)}) AS array<string>)"
-    is_indicator = f"CAST(array({literals(feature.is_indicator for feature in features)}) AS array<boolean>)"
-    cells = assembled.selectExpr(*keep, "posexplode(features) AS (pos, amount)")
-    listed = cells.where(f"amount = 1 OR NOT {is_indicator}[pos]")
-    return listed.selectExpr(*keep, f"{names}[pos] AS feature", "amount")
+    cells = assembled.select(*keep, F.inline(stored_entries("features")))
+    return cells.selectExpr(*keep, f"{names}[axis] AS feature", "value AS amount")
 
 
 def _scaled(name: str, scaling: Scaling, seen: Row | None) -> Feature:

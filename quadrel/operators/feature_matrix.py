@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from quadrel.operators.encoding import Feature, feature_vector, level_codes
+from quadrel.operators.encoding import MAX_MATRIX_FEATURES, Feature, feature_vector, level_codes, require_matrix_fits
 from quadrel.operators.matrix import as_matrix, row_slices, sum_over_batches
 from quadrel.workspace import materialize
 
@@ -25,10 +25,12 @@ class FeatureMatrix:
 
     A category takes one small code per row, however many indicators it has. Rows are stored as whole
     Arrow batches, which Spark hands to Python without converting them again, and only the columns
-    that a pass asks for are expanded to doubles.
+    that a pass asks for are expanded to doubles. Fits on it sum matrices of features by features, so it
+    takes at most ``max_features``.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[Feature]):
+    def __init__(self, rows: DataFrame, features: Sequence[Feature], max_features: int = MAX_MATRIX_FEATURES):
+        require_matrix_fits(features, max_features)
         stored_columns, self._sources = _compact_form(features)
         self._blocks = materialize(rows.select(*stored_columns).mapInArrow(_pack, "block binary"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from quadrel.frames import local_frame
 from quadrel.functions.numbers import logistic
 from quadrel.operators.collinearity import independent_columns
-from quadrel.operators.encoding import Feature, plain_features, weighted_sum
+from quadrel.operators.encoding import MAX_MATRIX_FEATURES, Feature, plain_features, weighted_sum
 from quadrel.operators.feature_matrix import FeatureMatrix
 from quadrel.operators.newton import Measurement, minimise_deviance, solve, standard_errors
 
@@ -83,12 +83,18 @@ class LogitDesign:
     """
 
     def __init__(
-        self, rows: DataFrame, features: Sequence[Feature], label: str, weight: str | None = None, penalty: float = 0.0
+        self,
+        rows: DataFrame,
+        features: Sequence[Feature],
+        label: str,
+        weight: str | None = None,
+        penalty: float = 0.0,
+        max_features: int = MAX_MATRIX_FEATURES,
     ):
         self.features = [INTERCEPT, *features]
         width = len(self.features)
         label_and_weight = plain_features([label, weight]) if weight else [*plain_features([label]), INTERCEPT]
-        self._matrix = FeatureMatrix(rows, [*self.features, *label_and_weight])
+        self._matrix = FeatureMatrix(rows, [*self.features, *label_and_weight], max_features)
         self._label_and_weight = [width, width + 1]
         self._penalties = np.array([0.0] + [penalty] * len(features))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.sql_text import quoted
-from quadrel.operators.encoding import Feature, feature_vector
+from quadrel.operators.encoding import Feature, feature_entries
 
 # Scores that agree to this many digits tie, such as those of two complementary indicators.
 SIGNIFICANT_DIGITS = 9
@@ -14,17 +14,30 @@ SIGNIFICANT_DIGITS = 9
 
 def anova_f_scores(train: DataFrame, features: Sequence[Feature], label: str) -> list[float | None]:
     """Each feature's one-way ANOVA F between classes 0 and 1; ``None`` if a class is absent or neither varies."""
-
-    def of_class(aggregate: str, outcome: int) -> str:
-        return f"{aggregate}(if({quoted(label)} = {outcome}, col, NULL))"
-
-    sizes = [f"double({of_class('count', outcome)})" for outcome in (0, 1)]
-    between = f"pow({of_class('avg', 1)} - {of_class('avg', 0)}, 2) * {sizes[0]} * {sizes[1]} / count(*)"
-    within = " + ".join(f"{of_class('var_pop', outcome)} * {sizes[outcome]}" for outcome in (0, 1))
-    varies = " OR ".join(f"{of_class('min', outcome)} < {of_class('max', outcome)}" for outcome in (0, 1))
-    f_score = F.expr(f"CASE WHEN {varies} THEN try_divide({between} * (count(*) - 2), {within}) END")
-    scores = dict(train.select(label, F.posexplode(feature_vector(features))).groupBy("pos").agg(f_score).collect())
-    return [scores.get(position) for position in range(len(features))]
+    # The axis -1, which every row has, counts the rows of each class.
+    entries = F.concat(feature_entries(features), F.expr("array(struct(-1 AS axis, 0D AS value))"))
+    cells = train.select(F.col(quoted(label)).alias("label"), F.inline(entries)).groupBy("axis", "label")
+    moments = cells.agg(*(measure("value") for measure in (F.count, F.avg, F.var_pop, F.min, F.max)), F.count("*"))
+    stored = {(axis, outcome): figures for axis, outcome, *figures in moments.collect()}
+    if (-1, 0) not in stored or (-1, 1) not in stored:
+        return [None] * len(features)
+
+    def of_class(axis: int, outcome: int) -> tuple[int, float, float]:
+        """Size, mean and summed squared deviations, with the zeros that no entry holds."""
+        n_values, mean, variance, low, high, n_entries = stored.get((axis, outcome), (0,) * 6)
+        n_zeros = stored[-1, outcome][0] - n_entries
+        if not n_values:
+            return n_zeros, 0.0, 0.0
+        size = n_values + n_zeros
+        return size, mean * n_values / size, n_values * (variance * (low < high) + mean**2 * n_zeros / size)
+
+    def f_score(axis: int) -> float | None:
+        (n_0, mean_0, within_0), (n_1, mean_1, within_1) = of_class(axis, 0), of_class(axis, 1)
+        if not (n_0 and n_1 and within_0 + within_1):
+            return None
+        return (mean_1 - mean_0) ** 2 * n_0 * n_1 / (n_0 + n_1) * (n_0 + n_1 - 2) / (within_0 + within_1)
+
+    return list(map(f_score, range(len(features))))
 
 
 def select_k_best(features: Sequence[Feature], scores: Sequence[float | None], k: int) -> list[Feature]:

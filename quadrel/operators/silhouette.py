@@ -1,139 +1,111 @@
-"""Mean silhouettes on plain Euclidean distance, to a stated tolerance.
+"""Every point's silhouette on plain Euclidean distance, in time linear in the table.
 
 MLlib's evaluator knows only squared distance, which gives another measure, and the exact value takes
-every pair of points. Here randomly chosen anchor points get their exact score, each against all
-points in one pass. More anchors are scored until the mean is certain to the tolerance, so the work is
-linear in the table. A tolerance of 0 goes on until every point is scored.
+every pair of points. Here the space is cut into k-means cells, and each group's points in a cell are
+summed up by their count and each coordinate's mean and variance. These give a point's mean squared
+distance to them exactly, and its mean distance to second order. Groups whose points all lie in
+different cells are exact.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quadrel.frames import spread
-from quadrel.functions.sql_text import each, literals, quoted
-from quadrel.operators.matrix import as_matrix, row_slices, squared_distances, sum_over_batches
+from quadrel.functions.sql_text import quoted
+from quadrel.functions.vectors import stored_entries
+from quadrel.operators.matrix import row_slices
 from quadrel.workspace import materialize
 
-ANCHORS_PER_STRATUM = 512
-# A pass sums one distance per anchor and cluster; this bounds that matrix, and with it the anchors.
-MAX_SUMS_PER_PASS = 1 << 18
-STANDARD_ERRORS = 4
-
-# Distances are computed in square tiles of this side, which stay in the processor's cache.
-_TILE_SIDE = 256
-
-
-@dataclass
-class _Stratum:
-    """Running moments of the scores of the rows whose random draw lies below ``drawn``."""
-
-    size: int
-    drawn: float = 0.0
-    n_scored: int = 0
-    sums: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    squares: np.ndarray = field(default_factory=lambda: np.zeros(1))
-
-    def add(self, scores: np.ndarray) -> None:
-        self.n_scored += len(scores)
-        self.sums = self.sums + scores.sum(axis=0)
-        self.squares = self.squares + (scores**2).sum(axis=0)
-
-    def is_settled(self, tolerance: float) -> bool:
-        if self.drawn >= 1:
-            return True
-        if self.n_scored < ANCHORS_PER_STRATUM // 2:
-            return False
-        variance = (self.squares - self.sums**2 / self.n_scored).max() / (self.n_scored - 1)
-        return STANDARD_ERRORS * math.sqrt(max(variance, 0) * (1 / self.n_scored - 1 / self.size)) < tolerance
-
-
-def mean_silhouettes(
-    points: DataFrame,
-    point: str,
-    width: int,
-    key: str,
-    cluster_sizes: dict[str, Sequence[int]],
-    per_cluster: bool = False,
-    tolerance: float = 0.02,
-) -> np.ndarray:
-    """The mean silhouette under one or more groupings, which share their distance computations.
-
-    ``cluster_sizes`` maps each column of cluster numbers, counted from 0, to the sizes of its two or
-    more clusters. The result has a column per grouping, and either one row or, with ``per_cluster``,
-    a row per cluster of the first grouping.
-    """
-    sizes = [np.array(counts) for counts in cluster_sizes.values()]
-    strata = [_Stratum(int(size)) for size in (sizes[0] if per_cluster else [sizes[0].sum()])]
-    stratum = quoted(next(iter(cluster_sizes))) if per_cluster else "0"
-    all_points = materialize(
-        spread(points, key).selectExpr(
-            f"{quoted(point)} || array({each('double({column})', cluster_sizes)}) AS labelled",
-            f"{stratum} AS stratum",
-            f"shiftrightunsigned(xxhash64({quoted(key)}, 'anchor'), 11) / {2**53} AS draw",
-        )
-    )
-
-    while unsettled := [one for one in strata if not one.is_settled(tolerance)]:
-        starts = [one.drawn for one in strata]
-        _draw_further(unsettled, MAX_SUMS_PER_PASS // sum(map(len, sizes)))
-        ends = [one.drawn for one in strata]
-        is_anchor = f"draw >= array({literals(starts)})[stratum] AND draw < array({literals(ends)})[stratum]"
-        anchors = as_matrix(all_points.where(is_anchor).toArrow()["labelled"].combine_chunks())
-        if len(anchors):
-            scores = _exact_scores(all_points, anchors, sizes)
-            for number, one in enumerate(strata):
-                one.add(scores[anchors[:, width] == number] if per_cluster else scores)
-    return np.array([one.sums / one.n_scored for one in strata])
-
-
-def _draw_further(strata: list[_Stratum], budget: int) -> None:
-    """Widen the strata's draws by about ``budget`` anchors in all, at least doubling each while it lasts."""
-    for one in strata:
-        wanted = min(max(ANCHORS_PER_STRATUM, one.n_scored), one.size, budget)
-        one.drawn = min(1.0, one.drawn + wanted / one.size)
-        budget -= wanted
-
-
-def _exact_scores(all_points: DataFrame, anchors: np.ndarray, sizes: list[np.ndarray]) -> np.ndarray:
-    """Each anchor's silhouette under each grouping, from its summed distances to every cluster.
-
-    Points and anchors are their coordinates followed by their cluster number under each grouping.
+CELL = "_cell"
+
+
+def with_cells(points: DataFrame, point: str, n_cells: int = 64) -> DataFrame:
+    """Add the cell of each vector in ``point``, fitted on all of them. More cells give closer silhouettes."""
+    kmeans = KMeans(featuresCol=point, predictionCol=CELL, k=n_cells, maxIter=3, seed=0, solver="row")
+    return kmeans.fit(points).transform(points)
+
+
+def with_silhouettes(points: DataFrame, point: str, group: str, name: str, max_moments: int = 1 << 20) -> DataFrame:
+    """Add to points :func:`with_cells` their silhouette under ``group``, as column ``name``.
+
+    It is 0 for a point alone in its group, and null if there is only one group. At most ``max_moments``
+    pairs of mean and variance are broadcast at once; with more, the groups are taken in several passes.
     """
-    width = anchors.shape[1] - len(sizes)
-    offsets = np.cumsum([0, *map(len, sizes)])
-    shape = (len(anchors), offsets[-1])
-    shared = all_points.sparkSession.sparkContext.broadcast(anchors[:, :width].copy())
-
-    def distance_sums(batch: pa.RecordBatch) -> np.ndarray:
-        points, sums = as_matrix(batch["labelled"]), np.zeros(shape)
-        for some in _tile_sides(len(points)):
-            membership = np.zeros((len(points[some]), shape[1]))
-            np.put_along_axis(membership, points[some, width:].astype(int) + offsets[:-1], 1, axis=1)
-            for few in _tile_sides(len(sums)):
-                distances = squared_distances(shared.value[few], points[some, :width])
-                sums[few] += np.sqrt(distances, out=distances) @ membership
-        return sums
-
-    totals = np.split(sum_over_batches(all_points, distance_sums, shape), offsets[1:-1], axis=1)
-    shared.unpersist()
-    own_clusters = anchors[:, width:].astype(int).T
-    return np.column_stack([_silhouettes(*grouping) for grouping in zip(totals, own_clusters, sizes)])
-
-
-def _tile_sides(n_rows: int) -> Iterator[slice]:
-    return row_slices(n_rows, _TILE_SIDE, max_cells=_TILE_SIDE**2)
-
-
-def _silhouettes(distance_sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    anchor = np.arange(len(own))
-    inside = distance_sums[anchor, own] / np.maximum(sizes[own] - 1, 1)
-    means = distance_sums / sizes
-    means[anchor, own] = np.inf
-    outside = means.min(axis=1)
-    larger = np.maximum(inside, outside)
-    return np.divide(outside - inside, larger, out=np.zeros(len(own)), where=(sizes[own] > 1) & (larger > 0))
+    group_no = F.xxhash64(quoted(group))
+    entries = points.select(group_no.alias("group_no"), CELL, stored_entries(point).alias("entries"))
+    # The coordinate -1, which every point has, counts them.
+    counted = entries.selectExpr("group_no", CELL, "inline(entries || array(struct(-1 AS axis, 1D AS value)))")
+    sums = F.sum("value").alias("total"), F.sum(F.col("value") * F.col("value")).alias("squares")
+    moments = materialize(counted.groupBy("group_no", CELL, "axis").agg(*sums))
+
+    n_passes = max(1, math.ceil(moments.count() / max_moments))
+    scored = points.withColumns(dict.fromkeys(["_inside", "_outside"], F.lit(None).cast("double")))
+    for number in range(n_passes):
+        share = moments.where(F.pmod("group_no", F.lit(n_passes)) == number).toArrow()
+        if len(share):
+            found = _mean_distances(points, share, stored_entries(point), group_no)
+            scored = (materialize(scored) if number else scored).withColumn("_found", found)
+            nearest = {f"_{side}": F.least(f"_{side}", f"_found.{side}") for side in ("inside", "outside")}
+            scored = scored.withColumns(nearest).drop("_found")
+    silhouette = "if(_outside IS NULL, NULL, coalesce(try_divide(_outside - _inside, greatest(_outside, _inside)), 0))"
+    return scored.withColumn(name, F.expr(silhouette)).drop("_inside", "_outside")
+
+
+class _Summary:
+    """The moments of some groups. A *part* is the points of one group in one cell."""
+
+    def __init__(self, groups: np.ndarray, cells: np.ndarray, axes: np.ndarray, sums: np.ndarray, squares: np.ndarray):
+        parts, part_of = np.unique(np.column_stack([groups, cells]), axis=0, return_inverse=True)
+        self._part_groups, self._part_cells = parts.T
+        self._groups, self._first_parts = np.unique(self._part_groups, return_index=True)
+        self._sizes = np.bincount(part_of, sums * (axes < 0))
+        means = sums / self._sizes[part_of] * (axes >= 0)
+        variances = np.maximum(squares / self._sizes[part_of] - means**2, 0) * (axes >= 0)
+        self._square_norms = np.bincount(part_of, means**2 + variances)
+        self._spread_at_origin = np.bincount(part_of, 4 * means**2 * variances + 2 * variances**2)
+        self._moments = axes, part_of, means, variances
+
+    def mean_distances(self, entries: pa.Array, groups: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Each point's mean distance to the others of its group and to the nearest other group; infinite if none."""
+        blocks = row_slices(len(entries), max(len(self._sizes), 1_024))
+        return np.hstack([self._of_block(entries[some], groups[some, None], cells[some, None]) for some in blocks])
+
+    def _of_block(self, entries: pa.Array, groups: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        points, means, variances = self._on_used_axes(entries)
+        mean_squares = (points**2).sum(axis=1, keepdims=True) - 2 * points @ means + self._square_norms
+        spread = 4 * (points**2 @ variances - 2 * points @ (means * variances)) + self._spread_at_origin
+        n_others = self._sizes - ((groups == self._part_groups) & (cells == self._part_cells))
+        mean_squares = np.maximum(mean_squares * self._sizes / np.maximum(n_others, 1), 0)
+        # The mean root of a log-normal variable with this mean and variance.
+        shape = np.maximum(spread, 0) * (n_others > 1) / np.maximum(mean_squares**2, 1e-300)
+        totals = np.add.reduceat(n_others * np.sqrt(mean_squares) / (1 + shape) ** 0.125, self._first_parts, axis=1)
+        counts = np.add.reduceat(n_others, self._first_parts, axis=1)
+        distances, is_own = np.where(counts > 0, totals / np.maximum(counts, 1), np.inf), groups == self._groups
+        return np.stack([distances.min(axis=1, where=side, initial=np.inf) for side in (is_own, ~is_own)])
+
+    def _on_used_axes(self, entries: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The points as rows, and the parts' means and variances as columns, over just the axes that the points use."""
+        point_axes, values = (field.to_numpy() for field in entries.flatten().flatten())
+        used, columns = np.unique(point_axes, return_inverse=True)
+        points = np.zeros((len(entries), len(used)))
+        points[np.repeat(np.arange(len(entries)), np.diff(entries.offsets)), columns] = values
+        axes, parts, *moments = (column[np.isin(self._moments[0], used)] for column in self._moments)
+        dense = np.zeros((2, len(used), len(self._sizes)))
+        dense[:, np.searchsorted(used, axes), parts] = moments
+        return points, *dense
+
+
+def _mean_distances(points: DataFrame, moments: pa.Table, entries: Column, group_no: Column) -> Column:
+    shared = points.sparkSession.sparkContext.broadcast([column.to_numpy() for column in moments.columns])
+
+    @F.arrow_udf("inside double, outside double")
+    def measure(vectors: pa.Array, groups: pa.Array, cells: pa.Array) -> pa.Array:
+        sides = _Summary(*shared.value).mean_distances(vectors, groups.to_numpy(), cells.to_numpy())
+        columns = [pa.array(side, mask=np.isinf(side)) for side in sides]
+        return pa.StructArray.from_arrays(columns, ["inside", "outside"])
+
+    return measure.asNondeterministic()(entries, group_no, CELL)

@@ -1,23 +1,15 @@
 """Preparing rows for MLlib's iterative fits."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from quadrel.workspace import materialize
 
-# A fit runs hundreds of short stages, so small tables get few partitions and large ones full partitions.
-SMALL_PARTITION_ROWS = 20_000
-MAX_SMALL_PARTITIONS = 32
-FULL_PARTITION_ROWS = 400_000
-
 
-def stable_layout(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Checkpoint rows in partitions and an order that follow from their keys and their number alone.
+def stable_layout(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Checkpoint rows in ``partitions``, by default one per core of the session, placed and ordered by their keys.
 
-    MLlib seeds its sampling per partition. With this layout a seeded fit gives the same model on any
-    cluster and for any file layout, and lost executors cost only a reread.
+    MLlib seeds its sampling per partition. With this layout a seeded fit gives the same model for any
+    file layout, on any cluster if ``partitions`` is given, and lost executors cost only a reread.
     """
-    small = min(math.ceil(n_rows / SMALL_PARTITION_ROWS), MAX_SMALL_PARTITIONS)
-    partitions = max(1, small, math.ceil(n_rows / FULL_PARTITION_ROWS))
+    partitions = partitions or rows.sparkSession.sparkContext.defaultParallelism
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

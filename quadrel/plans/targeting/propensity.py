@@ -11,7 +11,7 @@ from quadrel.functions.keys import is_held_out
 from quadrel.functions.numbers import predicted_class
 from quadrel.operators import evaluation
 from quadrel.operators.classifiers import BoostedTrees, TreeExamples, balanced_weight, fit_balanced_logistic
-from quadrel.operators.encoding import Feature, Scaling, assemble_features, fit_features
+from quadrel.operators.encoding import Feature, Scaling, assemble_sparse, fit_features
 from quadrel.operators.selection import anova_f_scores, select_k_best
 from quadrel.plans.targeting.doctor_features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from quadrel.session import concurrently
@@ -31,9 +31,11 @@ class Propensity:
     """The complete rows of a doctor feature table, split and encoded by what the training doctors alone show.
 
     If the training doctors lack a class, nothing can be fitted and the model results have no rows.
+    Trees are fitted in ``partitions``, by default one per core.
     """
 
-    def __init__(self, feature_table: DataFrame):
+    def __init__(self, feature_table: DataFrame, partitions: int | None = None):
+        self._partitions = partitions
         self.spark = feature_table.sparkSession
         self.doctors = feature_table.dropna().withColumn("is_test", is_held_out("doctor_id", TEST_SHARE))
         self._train = self.doctors.where("NOT is_test")
@@ -46,8 +48,8 @@ class Propensity:
         self.can_fit = len(self.train_sizes) == 2
 
     def vectors(self) -> DataFrame:
-        """Every doctor's ``features`` as one vector, whose metadata lists their names in order."""
-        encoded = assemble_features(self.doctors, self.features).select(*IDENTITY, "features")
+        """Every doctor's ``features`` as one sparse vector, whose metadata lists their names in order."""
+        encoded = assemble_sparse(self.doctors, self.features).select(*IDENTITY, "features")
         return encoded if self.train_sizes else encoded.limit(0)
 
     def selection(self) -> DataFrame:
@@ -121,7 +123,7 @@ class Propensity:
 
     @cached_property
     def _tree_examples(self) -> TreeExamples:
-        return TreeExamples(self._train, self.features, LABEL, "doctor_id", sum(self.train_sizes.values()))
+        return TreeExamples(self._train, self.features, LABEL, "doctor_id", self._partitions)
 
     @cached_property
     def _f_scores(self) -> list[float | None]:

@@ -1,18 +1,18 @@
 """The doctor register as points: marketing tiers, their profiles, silhouettes and a two-dimensional map."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import collect_at_most, local_frame
+from quadrel.frames import local_frame
 from quadrel.functions.aggregates import most_frequent, share_equal
-from quadrel.functions.codes import recode_values
 from quadrel.functions.sql_text import literal
 from quadrel.operators import clustering
-from quadrel.operators.encoding import MAX_FEATURES, Scaling, assemble_features, fit_features
-from quadrel.operators.silhouette import mean_silhouettes
+from quadrel.operators.encoding import MAX_MATRIX_FEATURES, Scaling, assemble_sparse, fit_features, require_matrix_fits
+from quadrel.operators.silhouette import with_cells, with_silhouettes
 from quadrel.operators.training import stable_layout
 from quadrel.plans.targeting.doctor_features import PROFILE_CATEGORIES, PROFILE_NUMBERS
 from quadrel.session import concurrently
@@ -25,9 +25,13 @@ _CHOICE_SCHEMA = "n_tiers int, doctor_id bigint, tier int, silhouette double, is
 
 
 class Segmentation:
-    """The complete rows of a register, each as a point of standardised numbers and 0/1 indicators."""
+    """The complete rows of a register, each as a point of standardised numbers and 0/1 indicators.
 
-    def __init__(self, register: DataFrame):
+    Fits run in ``partitions``, by default one per core. Only the principal components are limited to ``max_features``.
+    """
+
+    def __init__(self, register: DataFrame, partitions: int | None = None, max_features: int = MAX_MATRIX_FEATURES):
+        self._partitions, self._max_features = partitions, max_features
         self.spark = register.sparkSession
         self._doctors = register.dropna()
         standardised = dict.fromkeys(PROFILE_NUMBERS, Scaling.STANDARD)
@@ -38,60 +42,56 @@ class Segmentation:
         """The doctors with their k-means ``tier``, numbered by rising volume, and their ``centre_distance``."""
         if not self.n_doctors:
             return self._doctors.selectExpr("*", "int(NULL) AS tier", "double(NULL) AS centre_distance")
-        points, width = self._points(stable=True), len(self.features)
+        points, width = self._points, len(self.features)
         segments = clustering.kmeans_segments(points, _POINT, width, "doctor_id", "prescription_volume", n_tiers, seed)
         return segments.drop(_POINT)
 
     def compare_tier_counts(self, tier_counts: Sequence[int]) -> DataFrame:
         """Every doctor's cluster under each number of tiers, with that clustering's silhouette and the best marked."""
-        points = self._points(stable=True)
+        points = self._points
         if clustering.count_distinct_points(points, _POINT) <= max(tier_counts):
             return local_frame(self.spark, [], _CHOICE_SCHEMA)
-        models = concurrently(self.spark, [partial(clustering.fit_kmeans, points, _POINT, k) for k in tier_counts])
-        sizes = {}
+        fits = [partial(clustering.fit_kmeans, points, _POINT, k) for k in tier_counts]
+        in_cells, *models = concurrently(self.spark, [partial(with_cells, points, _POINT), *fits])
+
+        def mean_silhouette(model: KMeansModel) -> float:
+            assigned = clustering.assign_clusters(in_cells, _POINT, model, "tier")
+            return with_silhouettes(assigned, _POINT, "tier", "silhouette").agg(F.avg("silhouette")).first()[0]
+
+        scores = dict(zip(tier_counts, concurrently(self.spark, [partial(mean_silhouette, model) for model in models])))
         for k, model in zip(tier_counts, models):
             points = clustering.assign_clusters(points, _POINT, model, f"tier_of_{k}")
-            sizes[f"tier_of_{k}"] = model.summary.clusterSizes
-
-        [means] = mean_silhouettes(points, _POINT, len(self.features), "doctor_id", sizes).tolist()
-        scores = dict(zip(tier_counts, means))
         best = min(scores, key=lambda k: (-scores[k], k))
         choices = ", ".join(f"{k}, doctor_id, tier_of_{k}, {literal(scores[k])}, {k == best}" for k in scores)
         return points.selectExpr(f"stack({len(scores)}, {choices}) AS (n_tiers, doctor_id, tier, silhouette, is_best)")
 
     def silhouette_by(self, category: str) -> DataFrame:
         """Size and mean silhouette of each group when the doctors are grouped by a text column."""
-        sizes = dict(sorted(collect_at_most(self._doctors.groupBy(category).count(), MAX_FEATURES, "groups")))
-        means = [None] * len(sizes)
-        if len(sizes) > 1:
-            group_no = recode_values(category, {group: number for number, group in enumerate(sizes)})
-            numbered = self._points().withColumn("group_no", group_no)
-            grouping = {"group_no": list(sizes.values())}
-            found = mean_silhouettes(numbered, _POINT, len(self.features), "doctor_id", grouping, per_cluster=True)
-            means = found[:, 0].tolist()
-        schema = f"{category} string, n_doctors bigint, silhouette double"
-        return local_frame(self.spark, zip(sizes, sizes.values(), means), schema)
+        if not self.n_doctors:
+            return local_frame(self.spark, [], f"{category} string, n_doctors bigint, silhouette double")
+        scored = with_silhouettes(with_cells(self._points, _POINT), _POINT, category, "silhouette")
+        return scored.groupBy(category).agg(F.expr("count(*) AS n_doctors"), F.avg("silhouette").alias("silhouette"))
 
     def projection(self) -> DataFrame:
         """Every doctor's place on the two leading principal components."""
-        points = self._points()
-        return points.select("doctor_id", *self._components(points))
+        return self._points.select("doctor_id", *self._components(self._points))
 
     def tier_map(self) -> DataFrame:
         """:meth:`projection` with each doctor's tier: the table behind a scatter plot of how the tiers separate."""
-        tiered, components = concurrently(self.spark, [self.tiers, partial(self._components, self._points())])
-        return assemble_features(tiered, self.features, _POINT).select("doctor_id", "tier", *components)
+        tiered, components = concurrently(self.spark, [self.tiers, partial(self._components, self._points)])
+        return assemble_sparse(tiered, self.features, _POINT).select("doctor_id", "tier", *components)
 
     def _components(self, points: DataFrame) -> list[Column]:
+        require_matrix_fits(self.features, self._max_features)
         first = second = F.lit(0.0)
         if self.n_doctors > 1:
             means = [feature.mean for feature in self.features]
             first, second = clustering.principal_components(points, _POINT, means, k=2)
         return [first.alias("pc1"), second.alias("pc2")]
 
-    def _points(self, stable: bool = False) -> DataFrame:
-        doctors = stable_layout(self._doctors, "doctor_id", self.n_doctors) if stable else self._doctors
-        return assemble_features(doctors, self.features, _POINT)
+    @cached_property
+    def _points(self) -> DataFrame:
+        return stable_layout(assemble_sparse(self._doctors, self.features, _POINT), "doctor_id", self._partitions)
 
 
 def tier_profiles(tiered: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from quadrel.operators.encoding import (
     Scaling,
     active_indicators,
     assemble_features,
+    assemble_sparse,
     fit_features,
     plain_features,
     weighted_sum,
@@ -26,7 +28,7 @@ from quadrel.operators.feature_matrix import FeatureMatrix
 from quadrel.operators.logit import LogitDesign, backward_eliminate, coefficient_table
 from quadrel.operators.matrix import sum_over_batches
 from quadrel.operators.selection import anova_f_scores, select_k_best
-from quadrel.operators.silhouette import mean_silhouettes
+from quadrel.operators.silhouette import CELL, with_cells, with_silhouettes
 from tests.support import slow
 from tests.support.compare import assert_rows
 
@@ -37,6 +39,10 @@ def frame_of(spark, **columns):
     return local_frame(spark, rows, ", ".join(f"{name} double" for name in columns))
 
 
+def with_vectors(frame):
+    return frame.withColumn("point", array_to_vector(F.col("point")))
+
+
 def design_of(spark, y, **features):
     return LogitDesign(frame_of(spark, y=y, **features), plain_features(list(features)), "y")
 
@@ -59,9 +65,11 @@ def test_encoding_uses_only_what_the_training_rows_show(spark):
     assert [feature.name for feature in fit_features(train, {}, ["a.b"], drop_first=True)] == ["a.b_it's"]
 
 
-def test_a_column_of_identifiers_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="features"):
-        fit_features(spark.range(5000), {}, ["id"])
+def test_only_a_fit_that_holds_a_matrix_limits_the_levels(spark):
+    features = fit_features(spark.range(5000), {}, ["id"])
+    assert len(features) == 5000
+    with pytest.raises(ValueError, match="max_features"):
+        FeatureMatrix(spark.range(5000), features)
 
 
 def test_partial_sums_are_combined_over_several_levels(spark):
@@ -81,6 +89,7 @@ def test_every_form_of_the_features_agrees_with_their_vector(spark):
         "features", weighted_sum(zip(features, weights)), active_indicators(features)
     )
     vectors, sums, names = zip(*forms.collect())
+    assert [row.features.toArray().tolist() for row in assemble_sparse(rows, features).collect()] == list(vectors)
     assert sums == pytest.approx(np.dot(vectors, weights))
     assert names == ("a_a|a_b_x", "a_b_y|a_c", "a_b_x", "a_c", "a_b_y")
     chosen = np.array(vectors)[:, [4, 0, 2]]
@@ -163,7 +172,7 @@ def test_f_scores_need_variation_within_a_class_and_ties_go_by_name(spark):
 
 def test_tier_numbers_do_not_depend_on_the_seed(spark):
     rows = [(key, [float(key // 10 * 100), key % 2 / 10], 90 - key) for key in range(30)]
-    points = local_frame(spark, rows, "id int, point array<double>, volume int")
+    points = with_vectors(local_frame(spark, rows, "id int, point array<double>, volume int"))
     for seed in (1, 2):
         segments = kmeans_segments(points, "point", 2, "id", "volume", k=3, seed=seed)
         assert_rows(segments.select("id", "tier", "centre_distance"), [(key, 2 - key // 10, 0.05) for key in range(30)])
@@ -172,22 +181,26 @@ def test_tier_numbers_do_not_depend_on_the_seed(spark):
 def test_no_tier_is_empty_when_nearly_all_points_are_equal(spark):
     places = [0.0] * 500 + [1e-3, 1.0, 1e3]
     points = local_frame(spark, [(key, [place]) for key, place in enumerate(places)], "id int, point array<double>")
+    points = with_vectors(points)
     sizes = kmeans_segments(points, "point", 1, "id", "id", k=4).groupBy("tier").count()
     assert_rows(sizes, [(0, 500), (1, 1), (2, 1), (3, 1)])
     assert_rows(kmeans_segments(points.where("id < 9"), "point", 1, "id", "id", k=4).select("tier").distinct(), [(0,)])
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.02])
-def test_silhouettes_meet_their_tolerance_even_when_scores_vary_widely(spark, tolerance):
+@pytest.mark.parametrize(
+    ("sizes", "max_moments", "tolerance"),
+    [((30, 10, 1), 1 << 20, 0), ((30, 10, 1), 40, 0), ((3000, 1000, 1), 1 << 20, 0.02)],
+)
+def test_every_point_gets_its_silhouette_even_in_skewed_mixed_groups(spark, sizes, max_moments, tolerance):
     chance = np.random.default_rng(0)
-    groups = np.array([0] * 3000 + [1] * 1000 + [2])
+    groups = np.repeat(range(3), sizes)
     points = chance.normal(0, 1, (len(groups), 2)) + 20 * ((groups == 1) | (chance.random(len(groups)) < 0.3))[:, None]
-    frame = local_frame(
-        spark, zip(range(len(groups)), points.tolist(), groups.tolist()), "id int, p array<double>, g int"
-    )
-    found = mean_silhouettes(frame, "p", 2, "id", {"g": [3000, 1000, 1]}, per_cluster=True, tolerance=tolerance)
-    exact = slow.silhouettes(points, groups)
-    assert found[:, 0] == pytest.approx([exact[groups == group].mean() for group in range(3)], abs=tolerance + 1e-7)
+    rows = zip(range(len(groups)), points.tolist(), groups.tolist())
+    frame = with_vectors(local_frame(spark, rows, "id int, point array<double>, g int"))
+    frame = with_cells(frame, "point") if tolerance else frame.withColumn(CELL, F.col("id"))
+    scored = with_silhouettes(frame, "point", "g", "score", max_moments).select("id", "score").collect()
+    found = [score for _, score in sorted(scored)]
+    np.testing.assert_allclose(found, slow.silhouettes(points, groups), atol=tolerance + 1e-7)
 
 
 def test_exact_auc_agrees_with_mllib(spark, sample):

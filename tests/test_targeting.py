@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from quadrel.plans.targeting import plain_sql, queries
 from quadrel.plans.targeting.call_plan import export_call_plan
+from quadrel.plans.targeting.propensity import Propensity
 from quadrel.plans.targeting.segments import TIER_DESCRIPTIONS
 from quadrel.sources.formats import CSV
 from quadrel.sources.stored import published_folders, read_published
@@ -55,6 +57,15 @@ def by_doctor(result):
     return result.toPandas().set_index("doctor_id").sort_index()
 
 
+def figures_of(held_out, outcome: int = 1) -> tuple:
+    """Accuracy, then precision, recall and F1 of one class, and the AUC."""
+    actual, predicted = held_out["high_prescriber"] == outcome, (held_out["probability"] > 0.5) == outcome
+    hits = (actual & predicted).sum()
+    shares = hits / max(predicted.sum(), 1), hits / actual.sum(), 2 * hits / (predicted.sum() + actual.sum())
+    auc = slow.auc(held_out["high_prescriber"], held_out["probability"])
+    return tuple(map(float, [(actual == predicted).mean(), *shares, auc]))
+
+
 def distances_to_means(points: np.ndarray, tiers: np.ndarray) -> np.ndarray:
     means = np.array([points[tiers == tier].mean(axis=0) for tier in range(tiers.max() + 1)])
     return np.linalg.norm(points[:, None] - means, axis=2)
@@ -118,6 +129,8 @@ class TestPropensity:
             len(boosted) - len(held_out), len(held_out), held_out.eval("predicted == high_prescriber").sum()
         )
         assert min(row.accuracy for row in sweep) > max(share, 1 - share)
+        refitted = Propensity(queries.doctor_feature_table(spark, given)).boosted_scores(n_trees=30)
+        assert sweep[-1].n_correct == refitted.where("is_test AND predicted = high_prescriber").count()
 
     def test_important_features_also_separate_on_their_own(self, spark, given, doctors):
         ranks, names, shares = zip(*queries.propensity_feature_importance(spark, given).collect())
@@ -125,14 +138,23 @@ class TestPropensity:
         assert list(shares) == sorted(shares, reverse=True) and 0 < sum(shares) <= 1 + 1e-12
         assert len(set(names) & set(doctors.by_f_score[:10])) >= 2
 
-    def test_models_are_compared_on_the_held_out_doctors(self, spark, given, doctors, boosted):
-        models = {row.model_name: row for row in queries.propensity_model_comparison(spark, given).collect()}
-        held_out = boosted[doctors.is_test]
-        assert set(models) == {"logistic", "boosted", "boosted_untuned"}
-        assert {row.n_test for row in models.values()} == {len(held_out)}
-        assert models["boosted"].roc_auc == pytest.approx(
-            slow.auc(held_out["high_prescriber"], held_out["probability"])
-        )
+    def test_models_are_compared_on_the_held_out_doctors(self, spark, given, boosted, tmp_path, monkeypatch):
+        fitted, boosted_scores = {}, Propensity.boosted_scores
+
+        def remembering(propensity, **settings):
+            return fitted.setdefault(settings.get("n_trees"), boosted_scores(propensity, **settings))
+
+        monkeypatch.setattr(Propensity, "boosted_scores", remembering)
+        comparison = queries.propensity_model_comparison(spark, given, str(tmp_path))
+        models = {row.model_name: row for row in comparison.collect()}
+        logistic, untuned = by_doctor(queries.propensity_logistic(spark, given)), by_doctor(fitted[100])
+        scores = {"logistic": logistic, "boosted": boosted, "boosted_untuned": untuned}
+        held_out = {name: scored.query("is_test") for name, scored in scores.items()}
+        expected = [(name, len(rows), *figures_of(rows)) for name, rows in held_out.items()]
+        assert_rows([row[:-1] for row in models.values()], expected)
+        per_class = read_published(spark, f"{tmp_path}/class_reports").where("report_line IN ('0', '1')")
+        expected = [(name, str(one), *figures_of(rows, one)[1:4]) for name, rows in held_out.items() for one in (0, 1)]
+        assert_rows(per_class.drop("n_support"), expected)
         assert [row.auc_rank for row in sorted(models.values(), key=lambda row: -row.roc_auc)] == [1, 2, 3]
 
     def test_the_class_report_covers_both_sides(self, spark, given, boosted):
@@ -208,6 +230,17 @@ class TestTiers:
         expected = [(doctor, int(tiers[doctor]), *place) for doctor, *place in places]
         assert_rows(queries.doctor_tier_map(spark, given), expected)
 
+    def test_thousands_of_specialties_are_encoded_and_segmented(self, spark, given, tmp_path):
+        def renamed(table: str) -> list[dict]:
+            rows = [row for row in rows_of(given, table) if None not in row.values()]
+            return [rows[n % len(rows)] | {"row_id": n, "doctor_id": n, "specialty": f"s{n}"} for n in range(7_500)]
+
+        data_dir = write_tables(tmp_path, doctors=renamed("doctors"), prescriptions=renamed("prescriptions"))
+        encoded = queries.doctor_feature_encoding(spark, data_dir).where("feature LIKE 'specialty%'").collect()
+        assert len(encoded) > 5_000 and all(row.feature == f"specialty_s{row.doctor_id}" for row in encoded)
+        first, again = (by_doctor(queries.doctor_segmentation(spark, data_dir))["tier"] for _ in range(2))
+        assert len(first) == 7_500 and set(first) == {0, 1, 2, 3} and first.equals(again)
+
     def test_a_register_of_one_doctor(self, spark, given, tmp_path):
         doctor = next(row for row in rows_of(given, "doctors") if None not in row.values())
         lone = write_tables(tmp_path, doctors=[doctor])
@@ -226,7 +259,7 @@ class TestCallPlan:
         ]
         assert_rows(queries.top_doctors_per_tier(spark, given), expected)
 
-    def test_raw_files_in_another_order_give_the_same_models_and_a_sorted_export(self, spark, given, ranked, tmp_path):
+    def test_raw_files_in_another_order_give_the_same_plan(self, spark, given, boosted, ranked, tmp_path):
         CSV.write(read_table(spark, given, "prescriptions").repartition(3), f"{tmp_path}/offers")
         register = rows_of(given, "doctors")[::-1]
         for part in range(3):
@@ -242,8 +275,18 @@ class TestCallPlan:
             row for file in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(file.read_text().splitlines())
         ]
         assert [int(row["doctor_id"]) for row in exported] == [doctor for *_, doctor in ranked]
-        for report in ("prescription_nulls", "register_nulls", "class_balance", "test_metrics", "tier_profiles"):
-            assert not read_published(spark, f"{tmp_path}/out/{report}").isEmpty()
+
+        def report(name: str):
+            return read_published(spark, f"{tmp_path}/out/{name}")
+
+        offers = rows_of(given, "prescriptions")
+        for name, rows in [("prescription_nulls", offers), ("register_nulls", register)]:
+            nulls = [(column, len(rows), sum(row[column] is None for row in rows)) for column in rows[0]]
+            assert_rows(report(name).select("column_name", "n_rows", "n_null"), nulls)
+        assert_rows(report("class_balance"), Counter(row["prescribed"] for row in offers).items())
+        held_out = boosted.query("is_test")
+        assert_rows(report("test_metrics"), [("boosted", len(held_out), *figures_of(held_out))])
+        assert_rows(report("tier_profiles"), queries.doctor_tier_profile(spark, given).collect())
 
 
 def test_the_age_curve_is_the_maximum_likelihood_fit(spark, filled_dir):
