@@ -1,12 +1,11 @@
-"""Approximate nearest neighbours over a whole table, by an inverted file that tunes itself.
+"""Approximate nearest neighbours over a whole table, by an inverted file.
 
-Items are divided into k-means cells, and a query is compared only with the items of its nearest
-cells. How many cells that must be depends on the data, so it is measured: some queries are answered
-exactly, and the number of cells that serves the wanted share of them is used for all.
+All items are divided into k-means cells, as many as the square root of their number, so that a query
+meets about as many centres as items in a cell. A query first searches its own cell. The distance that
+it finds there bounds how far a better item can be, and so decides which further cells it searches.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.operators.matrix import as_lists, as_matrix, row_slices, squared_distances
+from quadrel.operators.matrix import as_matrix, row_slices, squared_distances
 from quadrel.operators.neighbours import knn_search
+from quadrel.operators.training import stable_layout
 from quadrel.workspace import materialize
 
-# Shuffling a query to a cell costs as much as comparing it with several hundred items.
-MIN_CELL_ROWS = 512
-# With fewer cells, nearly all would be probed, so the search is exact. The upper bound limits the broadcasts.
-MIN_CELLS = 16
-MAX_CELLS = 32_768
-TRAINING_ROWS_PER_CELL = 40
-CALIBRATION_QUERIES = 500
-
 
 def approx_nearest(
     queries: DataFrame,
@@ -36,78 +28,64 @@ def approx_nearest(
     item_id: str,
     vector: str = "embedding",
     stretch: float = 1.1,
-    recall: float = 0.96,
-    cell_rows: int = MIN_CELL_ROWS,
+    reach: float = 0.3,
 ) -> DataFrame:
-    """One near item and its true ``squared_distance`` for every query.
+    """One near item and its true ``squared_distance`` for every query. Vectors must be finite and equally wide.
 
-    For a share ``recall`` of the queries, give or take 0.01, that distance is at most ``stretch``
-    times the smallest possible. Vectors must be finite and equally wide.
+    An item counts as better if its squared distance is smaller by more than the factor ``stretch``. A cell
+    is searched if its border is nearer than ``reach`` times the distance of such an item. With a reach of 1
+    no better item is ever missed. In many dimensions a neighbour hardly ever lies straight across a border,
+    so a much smaller reach finds nearly all of them.
     """
+    distinct = stable_layout(items.groupBy(vector).agg(F.min(item_id).alias(item_id)), item_id)
+    centres = queries.sparkSession.sparkContext.broadcast(_fit_centres(distinct, vector))
+    filed = materialize(distinct.withColumn("cell", F.explode(_cells(vector, centres))))
+    occupied = np.array(sorted(row.cell for row in filed.select("cell").distinct().collect()), np.int32)
+
+    def search(asked: DataFrame, radius: Column | None) -> DataFrame:
+        probes = asked.select(query_id, vector, F.explode(_cells(vector, centres, occupied, radius)).alias("cell"))
+        found = knn_search(materialize(probes), filed, "cell", query_id, item_id, vector)
+        return found.select(query_id, item_id, "squared_distance")
+
     asked = materialize(queries.select(query_id, vector))
-    distinct = materialize(items.groupBy(vector).agg(F.min(item_id).alias(item_id)))
-    n_items = distinct.count()
-    n_cells = min(n_items // cell_rows, 4 * math.isqrt(n_items), MAX_CELLS)
-    if n_cells < MIN_CELLS or asked.isEmpty():
-        probes, filed = asked.withColumn("cell", F.lit(0)), distinct.withColumn("cell", F.lit(0))
-    else:
-        centres = asked.sparkSession.sparkContext.broadcast(_fit_centres(distinct, vector, n_items, n_cells))
-        filed = materialize(distinct.withColumn("cell", _nearest_cells(vector, centres, 1)[0]))
-        occupied = np.array([row.cell for row in filed.select("cell").distinct().collect()])
-        trial = asked.orderBy(F.xxhash64(query_id)).limit(CALIBRATION_QUERIES).toArrow()[vector].combine_chunks()
-        needed = _probes_needed(as_matrix(trial), filed, vector, centres.value, stretch)
-        n_probes = int(np.quantile(needed, recall, method="higher"))
-        probes = asked.withColumn("cell", F.explode(_nearest_cells(vector, centres, n_probes, occupied)))
-    return knn_search(probes, filed, "cell", query_id, item_id, vector).select(query_id, item_id, "squared_distance")
-
-
-def _fit_centres(items: DataFrame, vector: str, n_items: int, n_cells: int) -> np.ndarray:
-    training = items.sample(min(1.0, TRAINING_ROWS_PER_CELL * n_cells / n_items), seed=0)
-    kmeans = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0, solver="block")
-    return np.array(kmeans.fit(training.select(array_to_vector(F.col(vector)).alias("features"))).clusterCenters())
-
-
-def _nearest_cells(vector: str, centres: Broadcast, count: int, among: np.ndarray | None = None) -> Column:
-    """The numbers of the ``count`` cells whose centres are nearest to each vector."""
-    cells = (np.arange(len(centres.value)) if among is None else among).astype(np.int32)
-    count = min(count, len(cells))
+    in_own_cell = materialize(search(asked, radius=None))
+    beyond = search(asked.join(in_own_cell, query_id), reach * F.sqrt(F.col("squared_distance") / stretch))
+    best = in_own_cell.union(beyond).groupBy(query_id).agg(F.min(F.struct("squared_distance", item_id)).alias("best"))
+    return best.select(query_id, F.col("best")[item_id].alias(item_id), "best.squared_distance")
+
+
+def _fit_centres(items: DataFrame, vector: str) -> np.ndarray:
+    n_items = items.count()
+    if n_items < 2:
+        # MLlib fits no fewer than two centres.
+        return np.array([row[0] for row in items.select(vector).collect()])
+    kmeans = KMeans(k=math.isqrt(n_items) + 1, initMode="random", maxIter=5, seed=0, solver="block")
+    return np.array(kmeans.fit(items.select(array_to_vector(F.col(vector)).alias("features"))).clusterCenters())
+
+
+def _cells(vector: str, centres: Broadcast, among: np.ndarray | None = None, radius: Column | None = None) -> Column:
+    """The number of each vector's own cell or, given a ``radius``, those of the others whose border is within it."""
+    cells = np.arange(len(centres.value), dtype=np.int32) if among is None else among
+    own_only = radius is None
+
+    def choose(points: np.ndarray, radii: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+        distances = squared_distances(points, candidates)
+        own = distances.argmin(axis=1)
+        if own_only:
+            return list(cells[own, None])
+        # The border of two cells is the plane halfway between their centres.
+        spans = 2 * np.sqrt(squared_distances(candidates[own], candidates))
+        is_near = distances - distances.min(axis=1, keepdims=True) < spans * radii[:, None]
+        is_near[np.arange(len(own)), own] = False
+        return [cells[near] for near in is_near]
 
     @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        points, candidates = as_matrix(vectors), centres.value[cells]
-        distances = (squared_distances(points[some], candidates) for some in row_slices(len(points), len(cells)))
-        return as_lists(np.concatenate([cells[np.argpartition(some, count - 1)[:, :count]] for some in distances]))
-
-    return nearest(vector)
-
-
-def _probes_needed(trial: np.ndarray, filed: DataFrame, vector: str, centres: np.ndarray, stretch: float) -> list[int]:
-    """For each trial query, how many of its nearest cells it takes to reach an item within ``stretch`` of its best."""
-    cell_ranks = squared_distances(trial, centres).argsort().argsort().astype(np.uint16)
-    shared = filed.sparkSession.sparkContext.broadcast((trial, cell_ranks))
-
-    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, ranks = shared.value
-        best = np.full((len(queries), 1), np.inf)
-        for batch in batches:
-            points, cells = as_matrix(batch[vector]), batch["cell"].to_numpy()
-            for some in row_slices(len(points), len(queries)):
-                distances = squared_distances(queries, points[some])
-                best = np.minimum(best, distances.min(axis=1, keepdims=True))
-                query, item = np.nonzero(distances <= stretch * best)
-                probes = ranks[query, cells[some][item]].astype(np.int32) + 1
-                yield pa.record_batch({"query": query, "probes": probes, "distance": distances[query, item]})
-
-    needed = (
-        filed.select(vector, "cell")
-        .mapInArrow(contenders, "query bigint, probes int, distance double")
-        .groupBy("query", "probes")
-        .agg(F.min("distance").alias("distance"))
-        .selectExpr("*", "min(distance) OVER (PARTITION BY query) AS best")
-        .where(f"distance <= {stretch} * best")
-        .groupBy("query")
-        .agg(F.min("probes").alias("probes"))
-        .collect()
-    )
-    shared.unpersist()
-    return [row.probes for row in needed]
+    def chosen(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+        if not len(cells):
+            return pa.array([[]] * len(vectors), pa.list_(pa.int32()))
+        points, candidates, lists = as_matrix(vectors), centres.value[cells], []
+        for some in row_slices(len(points), len(cells)):
+            lists += choose(points[some], radii[some].to_numpy(), candidates)
+        return pa.array(lists, pa.list_(pa.int32()))
+
+    return chosen(vector, F.lit(0.0) if own_only else radius)

@@ -79,7 +79,8 @@ def test_neighbours_are_exact_whatever_the_tiling(spark, k, block_rows):
 
 
 @pytest.mark.parametrize("shape", ["clustered", "noise", "mostly copies"])
-def test_approximate_search_tunes_itself_to_the_data(spark, shape):
+@pytest.mark.parametrize(("options", "share"), [({}, 0.9), ({"reach": 1.0}, 1.0)])
+def test_approximate_search_tunes_itself_to_the_data(spark, shape, options, share):
     chance = np.random.default_rng(0)
     points = chance.normal(0, 1, (5000, 16))
     if shape == "clustered":
@@ -87,9 +88,14 @@ def test_approximate_search_tunes_itself_to_the_data(spark, shape):
     if shape == "mostly copies":
         points[::2] = points[0]
     queries, items = np.split(points.astype(np.float32).astype(float), [1000])
-    found = approx_nearest(vectors(spark, "q", queries), vectors(spark, "i", items), "q", "i", cell_rows=50)
+    found = approx_nearest(vectors(spark, "q", queries), vectors(spark, "i", items), "q", "i", **options)
     query, item, distance = map(np.array, zip(*sorted(found.collect())))
     smallest = np.array([np.square(items - point).sum(axis=1).min() for point in queries])
     assert query.tolist() == list(range(len(queries)))
     np.testing.assert_allclose(distance, np.square(queries - items[item]).sum(axis=1))
-    assert (distance <= 1.1 * smallest).mean() >= 0.9
+    assert (distance <= 1.1 * smallest).mean() >= share
+
+
+def test_the_index_also_serves_a_single_item(spark):
+    found = approx_nearest(vectors(spark, "q", np.eye(2)), vectors(spark, "i", np.zeros((3, 2))), "q", "i")
+    assert_rows(found, [(0, 0, 1.0), (1, 0, 1.0)])
