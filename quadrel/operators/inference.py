@@ -5,6 +5,7 @@ them, for instance behind ``functools.cache`` in an importable module, as worker
 """
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -31,6 +32,27 @@ def embed_text(column: str, encoder: Encoder) -> Column:
     return embed(column)
 
 
+def try_embed(column: str, encoder: Encoder) -> Column:
+    """Like :func:`embed_text`, but a struct of either a finite ``vector`` or an ``error``.
+
+    A call that fails is repeated text by text, so that a text spoils only its own result.
+    """
+
+    def attempt(texts: list[str]) -> list[dict]:
+        try:
+            vectors = np.asarray(encoder(texts), dtype=np.float32).reshape(len(texts), -1)
+        except Exception as error:
+            return [attempt([text])[0] for text in texts] if len(texts) > 1 else [{"error": str(error)}]
+        return [{"vector": one} if np.isfinite(one).all() else {"error": "the vector is not finite"} for one in vectors]
+
+    @F.arrow_udf("vector array<float>, error string")
+    def embed(texts: pa.Array) -> pa.Array:
+        outcomes = [outcome for some in batched(texts.to_pylist(), TEXTS_PER_CALL) for outcome in attempt(list(some))]
+        return pa.array(outcomes, pa.struct({"vector": pa.list_(pa.float32()), "error": pa.string()}))
+
+    return embed.asNondeterministic()(column)
+
+
 def try_model(column: str, model: Callable[[Any], str]) -> Column:
     """A struct of the model's text ``output`` for each value, or the ``error`` it raised for that value.
 

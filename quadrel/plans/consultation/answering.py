@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from quadrel.frames import spread
 from quadrel.functions.text import strip
-from quadrel.operators.inference import embed_text, try_model
+from quadrel.operators.inference import try_embed, try_model
 from quadrel.operators.joins import MeasuredSide
 from quadrel.plans.consultation.models import Models
 from quadrel.plans.consultation.retrieval import distinct_requests, nearest_chunks, with_audio_flag, with_prompts
 from quadrel.plans.consultation.stores import TranscriptStore, VectorStore
 from quadrel.workspace import materialize
 
-# Put before the generator's message in the response to a failed request.
+# Put before a model's message in the response to a failed request.
 ERROR_PREFIX = "[LLM Error] Failed to generate response: "
 
 
@@ -23,7 +23,7 @@ def answer_questions(
 
     Only patients who are asked about and have a recording are transcribed and indexed, and only if
     neither ``transcripts`` nor the stores below ``store_root`` have them yet. The answers are computed
-    once, however often the result is read.
+    once, however often the result is read. A model that fails spoils only the requests that depend on that call.
     """
     requests = materialize(with_audio_flag(distinct_requests(questions, "patient_id", "question"), recordings))
     answerable = requests.where("has_audio")
@@ -31,13 +31,19 @@ def answer_questions(
 
     texts = _all_transcripts(asked_about.matching(recordings), transcripts, f"{store_root}/transcripts", models)
     vectors = VectorStore(questions.sparkSession, f"{store_root}/vectors")
-    vectors.index_missing(asked_about.matching(texts), models.encoder)
-    replies = _replies(answerable, asked_about.prefilter(vectors.chunks()), models)
-
-    status = """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN chunk_id IS NULL THEN 'no_context'
-        WHEN reply.error IS NULL THEN 'answered' ELSE 'error' END AS status"""
-    response = F.coalesce(F.concat(F.lit(ERROR_PREFIX), "reply.error"), strip(F.col("reply.output")))
-    answers = requests.join(replies, "request_id", "left").withColumn("response", response)
+    unindexed = MeasuredSide(vectors.try_index_missing(asked_about.matching(texts), models.encoder))
+    embedded = unindexed.attach_to(answerable, ["patient_id"], "request_id")
+    embedded = embedded.withColumn("outcome", try_embed("question", models.encoder))
+    embedded = materialize(embedded.withColumn("error", F.coalesce("error", "outcome.error")))
+    searchable = embedded.where("error IS NULL").withColumn("embedding", F.col("outcome.vector")).drop("outcome")
+    replies = _replies(searchable, asked_about.prefilter(vectors.chunks()), models)
+    failures = embedded.where("error IS NOT NULL").select("request_id", "error")
+
+    status = """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN error IS NOT NULL THEN 'error'
+        WHEN chunk_id IS NULL THEN 'no_context' ELSE 'answered' END AS status"""
+    response = F.coalesce(F.concat(F.lit(ERROR_PREFIX), "error"), strip(F.col("output")))
+    outcomes = replies.unionByName(failures, allowMissingColumns=True)
+    answers = requests.join(outcomes, "request_id", "left").withColumn("response", response)
     return materialize(answers.selectExpr("request_id", "patient_id", status, "int(chunk_id) AS chunk_no", "response"))
 
 
@@ -49,7 +55,8 @@ def _all_transcripts(recordings: DataFrame, given: DataFrame, store_root: str, m
 
 
 def _replies(requests: DataFrame, chunks: DataFrame, models: Models) -> DataFrame:
-    """For each request whose patient has a chunk, the best one's ``chunk_id`` and the generator's ``reply``."""
-    hits = nearest_chunks(requests.withColumn("embedding", embed_text("question", models.encoder)), chunks)
+    """For each request whose patient has a chunk, the best one's ``chunk_id`` and the ``output`` or ``error``."""
+    hits = nearest_chunks(requests, chunks)
     prompts = spread(with_prompts(hits).select("request_id", "chunk_id", "prompt"), "request_id")
-    return prompts.select("request_id", "chunk_id", try_model("prompt", models.generator).alias("reply"))
+    replies = prompts.withColumn("reply", try_model("prompt", models.generator))
+    return replies.select("request_id", "chunk_id", "reply.*")

@@ -14,7 +14,7 @@ LONGEST_ECHO = 2_000
 
 @dataclass(frozen=True)
 class Models:
-    """Speech to text, texts to vectors, and prompt to answer. The first and last may raise for one input."""
+    """Speech to text, texts to vectors, and prompt to answer. Each may raise for one input."""
 
     recogniser: Callable[[bytes], str]
     encoder: Encoder

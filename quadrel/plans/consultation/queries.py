@@ -1,7 +1,7 @@
 """Queries on the consultation tables of a data folder. Models default to the stand-ins.
 
 Those that extend a store keep what they add below ``root``, by default a new part of the shared folder.
-Pass the same ``root`` again and no model repeats its work.
+Pass the same ``root`` again and no model repeats its work. Searches take the vectors that are ``width`` wide.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrel.operators.cell_search import approx_nearest
 from quadrel.operators.chunking import chunk_text
-from quadrel.plans.consultation.models import STAND_INS, Models
+from quadrel.plans.consultation.models import EMBEDDING_WIDTH, STAND_INS, Models
 from quadrel.plans.consultation.retrieval import (
     distinct_requests,
     nearest_chunks,
@@ -51,26 +51,28 @@ def consult_index_build(
     return store.index_missing(read_table(spark, data_dir, "transcripts"), models.encoder)
 
 
-def consult_nearest_chunks(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+def consult_nearest_chunks(spark: SparkSession, data_dir: str, k: int = 1, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """The ``k`` stored chunks of the same patient that lie nearest to each question."""
-    hits = nearest_chunks(_requests(spark, data_dir, "patient_id"), _chunks(spark, data_dir), k)
+    hits = nearest_chunks(_requests(spark, data_dir, width, "patient_id"), _chunks(spark, data_dir, width), k)
     return hits.drop("neighbour_rank")
 
 
-def consult_build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def consult_build_prompts(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Each question's prompt, built from its patient's best stored chunk."""
-    hits = nearest_chunks(_requests(spark, data_dir, "patient_id", "question"), _chunks(spark, data_dir))
+    requests = _requests(spark, data_dir, width, "patient_id", "question")
+    hits = nearest_chunks(requests, _chunks(spark, data_dir, width))
     return with_prompts(hits).select("request_id", "chunk_id", "prompt")
 
 
-def approx_nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_nearest_chunks(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """A near chunk of any patient for every question, to find similar cases. No text is returned."""
-    return approx_nearest(_requests(spark, data_dir), _chunks(spark, data_dir), "request_id", "chunk_id")
+    return approx_nearest(_requests(spark, data_dir, width), _chunks(spark, data_dir, width), "request_id", "chunk_id")
 
 
-def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return distinct_requests(with_usable_vector(read_table(spark, data_dir, "questions")), *columns, "embedding")
+def _requests(spark: SparkSession, data_dir: str, width: int, *columns: str) -> DataFrame:
+    usable = with_usable_vector(read_table(spark, data_dir, "questions"), width)
+    return distinct_requests(usable, *columns, "embedding")
 
 
-def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_usable_vector(read_table(spark, data_dir, "stored_chunks"))
+def _chunks(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
+    return with_usable_vector(read_table(spark, data_dir, "stored_chunks"), width)

@@ -55,13 +55,15 @@ def with_prompts(hits: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
     return hits.withColumn("prompt", fill_template(template, context="chunk_text", query="question"))
 
 
-def serve_requests(requests: DataFrame, recordings: DataFrame, chunks: DataFrame) -> DataFrame:
+def serve_requests(
+    requests: DataFrame, recordings: DataFrame, chunks: DataFrame, width: int = EMBEDDING_WIDTH
+) -> DataFrame:
     """For each distinct request with an embedding of its own: its best chunk, or the reason it has none."""
-    is_usable = is_usable_vector("embedding", EMBEDDING_WIDTH)
+    is_usable = is_usable_vector("embedding", width)
     checked = with_audio_flag(requests, recordings).withColumn("is_usable", is_usable)
     searchable = checked.where("has_audio AND is_usable").select("request_id", "patient_id", "embedding")
     asked_about = MeasuredSide(requests.select("patient_id").distinct())
-    candidates = with_usable_vector(asked_about.prefilter(chunks.drop("chunk_text")))
+    candidates = with_usable_vector(asked_about.prefilter(chunks.drop("chunk_text")), width)
     hits = nearest_chunks(searchable, candidates).select("request_id", "chunk_id", "squared_distance")
     status = F.expr(
         """CASE WHEN NOT has_audio THEN 'missing_audio' WHEN NOT is_usable THEN 'bad_vector'

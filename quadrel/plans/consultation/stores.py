@@ -6,13 +6,15 @@ Each run adds its results in one commit. After a stop, a patient is either wholl
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrel.frames import spread
 from quadrel.operators.chunking import chunk_text
-from quadrel.operators.inference import Encoder, embed_text, try_model
-from quadrel.operators.joins import missing_from
+from quadrel.operators.inference import Encoder, embed_text, try_embed, try_model
+from quadrel.operators.joins import MeasuredSide, missing_from
 from quadrel.sources.stored import StoredTable
 from quadrel.sources.tables import SCHEMAS
+from quadrel.workspace import working_table
 
 CHUNK_COLUMNS = {"patient_id": "string", "chunk_no": "int", "chunk_text": "string", "embedding": "array<float>"}
 
@@ -54,6 +56,16 @@ class VectorStore(StoredTable):
         chunks = embedded_chunks(missing_from(transcripts, self.read(), "patient_id"), encoder)
         return self.append(chunks.selectExpr("*", "NULL AS chunk_id")).drop("chunk_id")
 
+    def try_index_missing(self, transcripts: DataFrame, encoder: Encoder) -> DataFrame:
+        """:meth:`index_missing`, except for patients with a chunk that fails. Returns those with their ``error``."""
+        chunks = _spread_chunks(missing_from(transcripts, self.read(), "patient_id"))
+        outcomes = working_table(chunks.withColumn("outcome", try_embed("chunk_text", encoder)))
+        errors = outcomes.where("outcome.error IS NOT NULL").groupBy("patient_id")
+        failed = MeasuredSide(errors.agg(F.min("outcome.error").alias("error")))
+        whole = outcomes.join(failed.hinted, "patient_id", "left_anti")
+        self.append(whole.selectExpr("*", "outcome.vector AS embedding", "NULL AS chunk_id"))
+        return failed.rows
+
     def chunks(self) -> DataFrame:
         """All chunks, with a ``chunk_id`` that orders each patient's, however they came in."""
         return self.read().selectExpr("coalesce(chunk_id, chunk_no) AS chunk_id", "* EXCEPT (chunk_id, chunk_no)")
@@ -61,5 +73,8 @@ class VectorStore(StoredTable):
 
 def embedded_chunks(transcripts: DataFrame, encoder: Encoder) -> DataFrame:
     """Each transcript's chunks with their vectors. The chunks of a long text are shared out before encoding."""
-    chunks = spread(chunk_text(transcripts.select("patient_id", "transcript"), "transcript"), "patient_id", "chunk_no")
-    return chunks.withColumn("embedding", embed_text("chunk_text", encoder))
+    return _spread_chunks(transcripts).withColumn("embedding", embed_text("chunk_text", encoder))
+
+
+def _spread_chunks(transcripts: DataFrame) -> DataFrame:
+    return spread(chunk_text(transcripts.select("patient_id", "transcript"), "transcript"), "patient_id", "chunk_no")

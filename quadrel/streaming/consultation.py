@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quadrel.operators.inference import Encoder
+from quadrel.plans.consultation.models import EMBEDDING_WIDTH
 from quadrel.plans.consultation.retrieval import serve_requests
 from quadrel.plans.consultation.stores import embedded_chunks
 from quadrel.sources.stored import StoredTable
@@ -24,13 +25,15 @@ def indexing_job(transcripts: DataFrame, root: str, encoder: Encoder) -> StreamJ
     return appending(embedded_chunks(transcripts, encoder), root)
 
 
-def retrieval_job(questions: DataFrame, recordings: DataFrame, chunks: DataFrame, root: str) -> StreamJob:
+def retrieval_job(
+    questions: DataFrame, recordings: DataFrame, chunks: DataFrame, root: str, width: int = EMBEDDING_WIDTH
+) -> StreamJob:
     """Look up the best stored chunk for each arriving request, once however often it is retried."""
     served = StoredTable(questions.sparkSession, f"{root}/table", SERVED_COLUMNS)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         # The search reads the requests several times, and the deduplication behind them must run only once.
-        served.append(serve_requests(materialize(batch), recordings, chunks), batch_id)
+        served.append(serve_requests(materialize(batch), recordings, chunks, width), batch_id)
 
     requests = first_arrivals(questions.select("request_id", "patient_id", "embedding"), ["request_id"])
     return StreamJob(questions.sparkSession, root, requests.writeStream.foreachBatch(serve), served.read)

@@ -152,9 +152,29 @@ def test_the_inventory_fingerprints_bytes_as_they_are(spark, tmp_path):
     assert_rows(file_inventory(spark, str(tmp_path), str(tmp_path)), expected)
 
 
-def test_a_request_gets_at_most_the_chunks_its_patient_has(spark, tmp_path):
+def test_an_encoder_failure_spoils_only_the_requests_that_depend_on_it(spark, tmp_path):
+    def fussy_encoder(texts):
+        if any("poison" in text for text in texts):
+            raise ValueError("cannot encode")
+        return character_encoder(texts) * [[float("nan") if text == "void" else 1] for text in texts]
+
+    texts = [("A", "fine"), ("B", "a" * 900 + "\n" + "poison" * 100)]
+    asked = [(1, "A", "fine"), (2, "A", "poison"), (3, "A", "void"), (4, "B", "aaa")]
+    answers = answer_questions(
+        local_frame(spark, asked, "request_id bigint, patient_id string, question string"),
+        local_frame(spark, [("A", b""), ("B", b"")], "patient_id string, audio binary"),
+        local_frame(spark, texts, "patient_id string, transcript string"),
+        str(tmp_path),
+        replace(STAND_INS, encoder=fussy_encoder),
+    )
+    assert_rows(answers.select("request_id", "status"), [(1, "answered"), (2, "error"), (3, "error"), (4, "error")])
+    assert_rows(VectorStore(spark, f"{tmp_path}/vectors").read().select("patient_id"), [("A",)])
+
+
+@pytest.mark.parametrize("width", [64, 384])
+def test_a_request_gets_at_most_the_chunks_its_patient_has(spark, tmp_path, width):
     def at(place):
-        return [place] + [0.0] * 63
+        return [place] + [0.0] * (width - 1)
 
     chunks = [(1, "other", 0.0), (2, "own", 3.0), (3, "own", -2.0)]
     data_dir = write_tables(
@@ -164,7 +184,8 @@ def test_a_request_gets_at_most_the_chunks_its_patient_has(spark, tmp_path):
             {"chunk_id": n, "patient_id": owner, "chunk_text": "", "embedding": at(x)} for n, owner, x in chunks
         ],
     )
-    assert_rows(queries.consult_nearest_chunks(spark, data_dir, k=5), [(1, "own", 3, "", 4.0), (1, "own", 2, "", 9.0)])
+    found = queries.consult_nearest_chunks(spark, data_dir, k=5, width=width)
+    assert_rows(found, [(1, "own", 3, "", 4.0), (1, "own", 2, "", 9.0)])
 
 
 def test_whole_transcripts_are_chunked(spark, data_dir):
