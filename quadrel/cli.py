@@ -71,14 +71,14 @@ def run_warehouse(root: str, jobs: Sequence[str], jobs_folder: str) -> None:
         print(json.dumps(report.to_json()))
 
 
-def run_study(encounters: str, output: str) -> None:
+def run_study(encounters: str, output: str, multi_line: bool) -> None:
     """Fit and evaluate the readmission model on a hospital export, and publish its reports and predictions."""
-    publish(study_export(submitted_session("study"), encounters, output), f"{output}/predictions")
+    publish(study_export(submitted_session("study"), encounters, output, multi_line), f"{output}/predictions")
 
 
-def run_call_plan(prescriptions: str, register: str, output: str) -> None:
+def run_call_plan(prescriptions: str, register: str, output: str, multi_line: bool) -> None:
     """Rank doctors by tier and chance of prescribing, and publish the plan with its reports."""
-    export_call_plan(submitted_session("call-plan"), prescriptions, register, output)
+    export_call_plan(submitted_session("call-plan"), prescriptions, register, output, multi_line)
 
 
 def run_answers(questions: str, audio: str, transcripts: str, output: str, models: str) -> None:
@@ -120,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     call_plan.add_argument("register", help="folder of files that each hold a JSON array of doctors")
     call_plan.add_argument("output", help="folder below which the results are published")
 
+    for reads_csv in (study, call_plan):
+        splitting = "share out large CSV files over tasks; no field may hold a line break"
+        reads_csv.add_argument("--split-files", dest="multi_line", action="store_false", help=splitting)
+
     answer = command("answer", run_answers)
     answer.add_argument("questions", help="JSON Lines with request_id, patient_id and question")
     answer.add_argument("audio", help="folder of <patient_id>.wav files")

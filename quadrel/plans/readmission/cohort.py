@@ -60,13 +60,13 @@ def build_cohort(encounters: DataFrame) -> Cohort:
     return Cohort(stays, {**fences, **VISIT_LIMITS})
 
 
-def read_export(spark: SparkSession, csv_folder: str) -> DataFrame:
-    """The encounters in a folder of headed CSV files."""
-    return scan_csv_declared(spark, csv_folder, SCHEMAS["encounters"])
+def read_export(spark: SparkSession, csv_folder: str, multi_line: bool = True) -> DataFrame:
+    """The encounters in headed CSV files. Without ``multi_line`` no field has a line break, and files are split."""
+    return scan_csv_declared(spark, csv_folder, SCHEMAS["encounters"], multiLine=multi_line)
 
 
-def clean_export(spark: SparkSession, csv_folder: str, output_root: str) -> DataFrame:
+def clean_export(spark: SparkSession, csv_folder: str, output_root: str, multi_line: bool = True) -> DataFrame:
     """The cohort of a CSV export. The fences and the rows left after each rule are published as ``funnel``."""
-    cohort = build_cohort(read_export(spark, csv_folder).selectExpr(*COHORT_COLUMNS, "readmitted"))
+    cohort = build_cohort(read_export(spark, csv_folder, multi_line).selectExpr(*COHORT_COLUMNS, "readmitted"))
     publish(cohort.funnel(), f"{output_root}/funnel")
     return cohort.members().selectExpr(*COHORT_COLUMNS, OUTCOME)

@@ -86,8 +86,8 @@ def fit_study(encounters: DataFrame, alpha: float = 0.05) -> Study:
     return Study(cohort, members, design, model)
 
 
-def study_export(spark: SparkSession, csv_folder: str, output_root: str) -> DataFrame:
+def study_export(spark: SparkSession, csv_folder: str, output_root: str, multi_line: bool = True) -> DataFrame:
     """Run the study on a CSV export, publish its reports below ``output_root``, and return its predictions."""
-    study = fit_study(read_export(spark, csv_folder))
+    study = fit_study(read_export(spark, csv_folder, multi_line))
     publish_all(study.reports(), output_root)
     return study.predictions

@@ -63,18 +63,18 @@ def read_register(spark: SparkSession, json_folder: str) -> DataFrame:
     return scan_json_inferred(spark, json_folder, expected).selectExpr(*expected)
 
 
-def export_call_plan(spark: SparkSession, prescriptions_csv: str, register_json: str, output_root: str) -> DataFrame:
+def export_call_plan(
+    spark: SparkSession, prescriptions_csv: str, register_json: str, output_root: str, multi_line: bool = True
+) -> DataFrame:
     """Build the call plan from raw files and return it.
 
     Below ``output_root`` it publishes the plan as ``recommendations``, CSV files in call order, with
-    reports on the inputs, the propensity model and the tiers.
+    reports on the inputs, the propensity model and the tiers. Without ``multi_line`` no CSV field has a
+    line break, so large files are split over tasks.
     """
+    offers = scan_csv_declared(spark, prescriptions_csv, SCHEMAS["prescriptions"], multiLine=multi_line)
     prescriptions, register = concurrently(
-        spark,
-        [
-            lambda: working_table(scan_csv_declared(spark, prescriptions_csv, SCHEMAS["prescriptions"])),
-            lambda: working_table(read_register(spark, register_json)),
-        ],
+        spark, [lambda: working_table(offers), lambda: working_table(read_register(spark, register_json))]
     )
     input_reports = {
         "prescription_nulls": null_counts(prescriptions),

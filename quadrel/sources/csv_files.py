@@ -7,7 +7,7 @@ one task; pass ``multiLine=False`` for huge files that have none, and they are s
 import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from quadrel.functions.dates import parse_iso_date
 from quadrel.functions.sql_text import literal, quoted
 from quadrel.operators.melting import for_every_column, melt
-from quadrel.sources.folders import Folder
+from quadrel.session import concurrently
+from quadrel.sources.folders import Folder, file_or_folder, literal_pattern
 from quadrel.sources.formats import CSV
 from quadrel.sources.schema_files import MALFORMED
 from quadrel.sources.stored import aligned
@@ -28,23 +29,30 @@ _NUMBER_PATTERNS = {"int": _NINE_DIGIT_INTEGER, "bigint": _WHOLE_NUMBER, "double
 # From narrowest to widest; a column has the widest kind of any of its fields.
 KIND_TYPES = {"integer": "bigint", "decimal": "double", "text": "string"}
 
-_DATA_FILES = "[^_.]*"
 _RAGGED = "_ragged_record"
 
 
 def scan_csv_text(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The files of a folder as text columns named by their common header."""
-    header = _header(Folder(spark, folder), _DATA_FILES)
+    """The files of a folder, or one file, as text columns named by their common header."""
+    header, row_end = _header(*file_or_folder(spark, folder))
     if not header:
         raise FileNotFoundError(f"no CSV file with a header in {folder}")
-    return CSV.read(spark, [folder], dict.fromkeys(header, "string"), **options)
+    return CSV.read(spark, [folder], dict.fromkeys(header, "string"), **{"lineSep": row_end, **options})
 
 
 def scan_csv_declared(spark: SparkSession, folder: str, columns: Mapping[str, str], **options) -> DataFrame:
-    """The declared columns of a trusted export, matched by name. A field of the wrong type fails the job."""
-    header = scan_csv_text(spark, folder, **options).columns
-    in_file_order = {name: columns.get(name, "string") for name in header}
-    return aligned(CSV.read(spark, [folder], in_file_order, mode="FAILFAST", **options), columns)
+    """The declared columns of a trusted export, matched by name. A field of the wrong type fails the job.
+
+    An empty field that is not text is null, whether or not it is quoted.
+    """
+
+    def typed(name: str, data_type: str) -> str:
+        field = quoted(name)
+        failure = f"raise_error({literal(f'MALFORMED_RECORD: {name} is no {data_type}: ')} || {field})"
+        strict = f"CASE WHEN {field} != '' THEN coalesce(try_cast({field} AS {data_type}), {failure}) END"
+        return field if data_type == "string" else f"{strict} AS {field}"
+
+    return scan_csv_text(spark, folder, mode="FAILFAST", **options).selectExpr(*map(typed, columns, columns.values()))
 
 
 def scan_csv_inferred(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -87,32 +95,32 @@ def describe_csv(spark: SparkSession, folder: str, **options) -> DataFrame:
 def scan_csv_typed(
     spark: SparkSession,
     root: str,
-    folders: Sequence[str],
+    files: Sequence[str],
     columns: Mapping[str, str],
     partitions: Mapping[str, str],
     multi_line: bool = True,
 ) -> DataFrame:
-    """Untrusted CSV in partition ``folders`` of ``root``, typed by :func:`cast_to_schema`.
+    """Untrusted CSV ``files`` in partition folders of ``root``, typed by :func:`cast_to_schema`.
 
-    Columns are matched by name, so each folder may order them its own way. Empty fields are null.
+    Columns are matched by name, so each file may order them its own way. Empty fields are null.
     Records are malformed if they have more or fewer fields than their header, or if it lacks a declared column.
     """
-    listing = Folder(spark, root)
+    listing, patterns = Folder(spark, root), list(map(literal_pattern, files))
     by_header = defaultdict(list)
-    for folder in folders:
-        by_header[_header(listing, f"{folder}/{_DATA_FILES}") or tuple(columns)].append(f"{root}/{folder}")
+    headers = concurrently(spark, [partial(_header, listing, pattern) for pattern in patterns])
+    for pattern, (header, row_end) in zip(patterns, headers):
+        by_header[header or tuple(columns), row_end].append(f"{root}/{pattern}")
 
-    def scan(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+    def scan(header: tuple[str, ...], row_end: str, paths: list[str]) -> DataFrame:
         as_text = {**dict.fromkeys([*header, _RAGGED], "string"), **partitions}
-        text = CSV.read(
-            spark, paths, as_text, basePath=root, nullValue="", multiLine=multi_line, columnNameOfCorruptRecord=_RAGGED
-        )
+        options = {"nullValue": "", "multiLine": multi_line, "lineSep": row_end, "columnNameOfCorruptRecord": _RAGGED}
+        text = CSV.read(spark, paths, as_text, basePath=root, **options)
         absent = {name: F.lit(None).cast("string") for name in columns if name not in header}
         malformed = F.col(MALFORMED) | F.col(_RAGGED).isNotNull() | bool(absent)
         typed = cast_to_schema(text.withColumns(absent), columns)
         return typed.select(*map(quoted, [*partitions, *columns]), malformed.alias(MALFORMED))
 
-    return reduce(DataFrame.union, (scan(header, paths) for header, paths in by_header.items()))
+    return reduce(DataFrame.union, (scan(*layout, paths) for layout, paths in by_header.items()))
 
 
 def cast_to_schema(text: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -129,6 +137,8 @@ def cast_to_schema(text: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return text.withColumns({**typed, MALFORMED: F.expr(" OR ".join(faults))})
 
 
-def _header(folder: Folder, pattern: str) -> tuple[str, ...]:
-    line = folder.first_line(pattern)
-    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
+def _header(folder: Folder, pattern: str) -> tuple[tuple[str, ...], str]:
+    """The column names of the first file that matches, and what ends its rows."""
+    line = (folder.first_line(pattern) or "").removeprefix("\ufeff")
+    names = line.rstrip("\r\n")
+    return tuple(next(csv.reader([names]))), line[len(names) :] or "\n"

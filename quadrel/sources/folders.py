@@ -1,10 +1,28 @@
 """Listings and small control files, through the same file systems and credentials as Spark's readers."""
 
+import re
 import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that begin with these characters.
+DATA_FILES = "[^_.]*"
+
+
+class FileEntry(NamedTuple):
+    """A listed file. ``modified`` counts milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def literal_pattern(path: str) -> str:
+    """A pattern, for listings and Spark's readers alike, that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
@@ -19,24 +37,38 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """Sorted relative paths of the entries that match ``pattern``."""
         depth = pattern.count("/") + 1
-        paths = [status.getPath().toString() for status in self._matches(pattern)]
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted(_tail(status.getPath().toString(), depth) for status in self._matches(pattern))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match ``pattern``."""
-        return len(self._matches(pattern))
+    def files(self, pattern: str) -> list[FileEntry]:
+        """The files that match ``pattern``, by relative path."""
+        depth = pattern.count("/") + 1
+        return sorted(
+            FileEntry(_tail(status.getPath().toString(), depth), status.getLen(), status.getModificationTime())
+            for status in self._matches(pattern)
+            if status.isFile()
+        )
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches ``pattern``. Only that entry is fetched from the JVM."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
+    def is_file(self) -> bool:
+        """Whether the path names a file and no folder."""
+        return self._files.isFile(self._path_class(self.path))
 
     def first_line(self, pattern: str) -> str | None:
-        """First line of the first non-empty file that matches, decompressed if need be."""
+        """First line of the first non-empty file that matches, with its line end, decompressed if need be."""
         path = next((status.getPath() for status in self._matches(pattern) if status.getLen()), None)
         if path is None:
             return None
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
         codec = codecs.getCodec(path)
         with closing(self._files.open(path)) as stored:
-            java_io = self._jvm.java.io
-            plain = codec.createInputStream(stored) if codec else stored
-            return java_io.BufferedReader(java_io.InputStreamReader(plain, "UTF-8")).readLine()
+            plain, head = codec.createInputStream(stored) if codec else stored, b""
+            while len(head.splitlines()) < 2 and (more := plain.readNBytes(len(head) + 4_096)):
+                head += more
+        return b"".join(head.splitlines(keepends=True)[:1]).decode(errors="replace")
 
     def create(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. An existing file is never replaced."""
@@ -51,3 +83,16 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._locate(pattern)) or ()
+
+
+def file_or_folder(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    """A folder and the pattern in it that gives the data at ``path``, be that one file or a folder of them."""
+    folder = Folder(spark, path)
+    if not folder.is_file():
+        return folder, DATA_FILES
+    parent, _, name = folder.path.rpartition("/")
+    return Folder(spark, parent or "."), literal_pattern(name)
+
+
+def _tail(path: str, depth: int) -> str:
+    return "/".join(path.split("/")[-depth:])

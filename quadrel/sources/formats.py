@@ -30,6 +30,8 @@ class FileFormat:
 # RFC 4180: a quote is escaped by doubling it, and backslashes are plain text.
 _CSV_DIALECT = {
     "header": True,
+    # Left to detect the row ends, Spark also rewrites line breaks inside quotes. So readers of other files name theirs.
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "timestampNTZFormat": MICROSECOND_FORMAT,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.dates import parse_dmy_date
 from quadrel.functions.sql_text import literal, quoted
+from quadrel.sources.folders import literal_pattern
 from quadrel.sources.formats import JSON_LINES, FileFormat
 from quadrel.sources.schema_files import MALFORMED
 from quadrel.sources.stored import aligned
@@ -37,21 +38,23 @@ def scan_json_inferred(spark: SparkSession, folder: str, expected: Mapping[str,
 def scan_json_typed(
     spark: SparkSession,
     root: str,
-    folders: Sequence[str],
+    files: Sequence[str],
     columns: Mapping[str, str],
     partitions: Mapping[str, str],
     multi_line: bool = False,
 ) -> DataFrame:
-    """Untrusted JSON in partition ``folders`` of ``root``, typed by :func:`type_documents`.
+    """Untrusted JSON ``files`` in partition folders of ``root``, typed by :func:`type_documents`.
 
-    Each line is a document, or with ``multi_line`` each file is an array of them. A file that is no
-    such array counts as one document.
+    Each line that is not blank is a document, or with ``multi_line`` each file is an array of them.
+    A file that is no such array counts as one document.
     """
-    paths = [f"{root}/{folder}" for folder in folders]
+    paths = [f"{root}/{literal_pattern(file)}" for file in files]
     texts = _TEXT.read(spark, paths, {"value": "string", **partitions}, basePath=root, wholetext=multi_line)
     if multi_line:
         elements = F.when(F.json_array_length("value").isNotNull(), F.from_json("value", "array<string>", _STRICT_JSON))
         texts = texts.withColumn("value", F.explode(F.coalesce(elements, F.array("value"))))
+    else:
+        texts = texts.where(F.col("value").rlike(r"\S"))
     return type_documents(texts, "value", columns)
 
 

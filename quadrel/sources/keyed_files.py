@@ -2,7 +2,8 @@
 
 Files are listed and read inside tasks. Unlike Spark's ``binaryFile`` source this keeps empty files,
 holds no central index of them, and opens a file only if its content is used after filters and joins
-on the key. Spread a very large collection over subfolders: they are listed in parallel.
+on the key. Subfolders are listed in parallel. A folder on a mounted file system is listed as a stream,
+in bounded memory however flat it is; Arrow lists a folder in any other store as a whole.
 """
 
 import os
@@ -69,9 +70,22 @@ def _expand_folders(
             if not entry["is_folder"]:
                 yield entry
                 continue
-            for found in files.get_file_info(fs.FileSelector(entry["path"], recursive=recursive)):
-                if found.path.endswith(suffix) if found.is_file else not recursive:
-                    yield {"path": found.path, "is_folder": not found.is_file}
+            for path, is_file in _listing(files, entry["path"], recursive):
+                if path.endswith(suffix) if is_file else not recursive:
+                    yield {"path": path, "is_folder": not is_file}
 
     for some in batched(entries(), _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some))
+
+
+def _listing(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+    """The path of each entry, and whether it is a file."""
+    if not isinstance(files, fs.LocalFileSystem):
+        found = files.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        yield from ((entry.path, entry.is_file) for entry in found)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield entry.path, entry.is_file()
+            if recursive and entry.is_dir():
+                yield from _listing(files, entry.path, recursive)

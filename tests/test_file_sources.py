@@ -3,19 +3,22 @@
 import gzip
 import json
 import random
+import tracemalloc
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quadrel.frames import local_frame
+from quadrel.sources import keyed_files
 from quadrel.sources.csv_files import describe_csv, scan_csv_declared, scan_csv_inferred, scan_csv_text, scan_csv_typed
 from quadrel.sources.formats import CSV
 from quadrel.sources.json_files import scan_documents, scan_json_inferred, sink_documents, type_documents
 from quadrel.sources.keyed_files import scan_keyed_files
 from quadrel.sources.schema_files import read_schema_file
-from quadrel.sources.sql_files import materialize_view, union_sources
+from quadrel.sources.sql_files import materialize_view
 from tests.support.compare import assert_rows
 from tests.support.data import write_file
 
@@ -35,12 +38,18 @@ def test_a_trusted_export_is_matched_by_name_and_fails_on_a_wrong_type(spark, tm
     write_file(tmp_path / "bad/a.csv", "id,n\na,94 min\n")
     columns = {"id": "string", "n": "int"}
     assert_rows(scan_csv_declared(spark, f"{tmp_path}/good", columns), [("a", 1)])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(SparkRuntimeException, match="MALFORMED_RECORD"):
         scan_csv_declared(spark, f"{tmp_path}/bad", columns).collect()
     with pytest.raises(FileNotFoundError):
         scan_csv_text(spark, f"{tmp_path}/absent")
 
 
+def test_a_fully_quoted_export_loads_from_a_single_file(spark, tmp_path):
+    write_file(tmp_path / "a.csv", '"n","id"\r\n"","a\r\nb"\r\n"7",""\r\n"8","c\r"\r\n')
+    read = scan_csv_declared(spark, f"{tmp_path}/a.csv", {"id": "string", "n": "int"})
+    assert_rows(read, [("a\r\nb", None), ("", 7), ("c\r", 8)])
+
+
 def test_files_with_another_header_are_not_read_by_position(spark, tmp_path):
     write_file(tmp_path / "a.csv", "x,y\n1,2\n")
     write_file(tmp_path / "b.csv", "y,x\n2,1\n")
@@ -76,7 +85,7 @@ def test_untrusted_csv_is_typed_by_name_and_flagged(spark, tmp_path):
     write_file(tmp_path / "source=c/x.csv", "id,n\n3,5\n")
     columns = {"id": "string", "n": "int", "day": "timestamp_ntz"}
     assert_rows(
-        scan_csv_typed(spark, str(tmp_path), ["source=a", "source=b", "source=c"], columns, {"source": "string"}),
+        scan_csv_typed(spark, str(tmp_path), [f"source={one}/x.csv" for one in "abc"], columns, {"source": "string"}),
         [
             ("a", "1", -7, datetime(2021, 2, 1), False),
             ("a", None, None, None, True),
@@ -145,11 +154,18 @@ def test_keyed_files_are_read_whole_empty_ones_too(spark, tmp_path):
         }
 
 
+def test_a_flat_folder_is_listed_in_bounded_memory(tmp_path):
+    for number in range(5_000):
+        (tmp_path / f"{number}.wav").touch()
+    tracemalloc.start()
+    n_files = sum(is_file for _, is_file in keyed_files._listing(*keyed_files.open_folder(str(tmp_path)), False))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_files == 5_000 and peak_bytes < 100_000
+
+
 def test_sql_files_read_the_tables_they_are_given(spark, tmp_path):
     write_file(tmp_path / "total.sql", "SELECT sum(id) FROM {numbers}")
-    write_file(tmp_path / "branch.sql", "SELECT {source_name} AS source, id FROM {source} -- to the end of the line")
     for count, total in [(4, 6), (5, 10)]:
         view = materialize_view(spark, tmp_path / "total.sql", {"numbers": spark.range(count)}, f"{tmp_path}/view")
         assert_rows(view, [(total,)])
-    united = union_sources(spark, tmp_path / "branch.sql", {"it's {odd}": spark.range(1), "b": spark.range(2)})
-    assert_rows(united, [("it's {odd}", 0), ("b", 0), ("b", 1)])

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from quadrel.plans.readmission import plain_sql, queries
-from quadrel.plans.readmission.cohort import clean_export
+from quadrel.plans.readmission.cohort import clean_export, read_export
 from quadrel.plans.readmission.features import CATEGORIES, DIAGNOSIS_CATEGORIES, SCALED_COUNTS
 from quadrel.plans.readmission.study import study_export
 from quadrel.sources.formats import CSV
@@ -87,6 +87,14 @@ def test_a_csv_export_is_cleaned_and_its_funnel_published(spark, rough, tmp_path
     assert_matches_sql(funnel, plain_sql.READMISSION_COHORT_FUNNEL, rough)
 
 
+def test_one_large_export_file_is_split_over_tasks(spark, given, tmp_path):
+    stays = read_table(spark, given, "encounters")
+    CSV.write(stays.selectExpr("*", "explode(sequence(1, 8))").coalesce(1), f"{tmp_path}/export")
+    [file] = tmp_path.glob("export/*.csv")
+    split = read_export(spark, str(file), multi_line=False)
+    assert split.rdd.getNumPartitions() > 1 and split.count() == 8 * stays.count()
+
+
 def test_the_study_equals_one_done_in_memory(spark, filled_dir, tmp_path):
     cohort, y = stays(filled_dir, [], plain_sql.COHORT)
     features = encoded(cohort, DIAGNOSIS_CATEGORIES, CATEGORIES, SCALED_COUNTS)
@@ -104,9 +112,8 @@ def test_the_study_equals_one_done_in_memory(spark, filled_dir, tmp_path):
         return read_published(spark, f"{tmp_path}/{name}")
 
     inflation = [None, *(slow.inflation(kept[~is_test], column) for column in range(kept.shape[1]))]
-    assert_rows(
-        report("coefficients").select("term", "coefficient", "vif"), zip(coefficients, coefficients.values(), inflation)
-    )
+    for terms in (report("coefficients"), queries.readmission_study_coefficients(spark, filled_dir)):
+        assert_rows(terms.select("term", "coefficient", "vif"), zip(coefficients, coefficients.values(), inflation))
     metrics = [
         (
             side,
