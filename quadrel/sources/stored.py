@@ -18,12 +18,12 @@ from quadrel.session import concurrently
 from quadrel.sources.folders import Folder
 from quadrel.sources.formats import PARQUET, FileFormat
 
-# An upserted table is rewritten as one folder when it would otherwise exceed this many.
+# When this many folders of an upserted table each hold equally many upserts, they are merged into one.
 MAX_UPSERT_FOLDERS = 16
 
 
 class Manifest:
-    """The committed state of a table: the newest of its numbered JSON files."""
+    """The committed state of a table: the newest of its numbered JSON files. Older ones may be expired."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
@@ -31,9 +31,8 @@ class Manifest:
 
     def read(self) -> dict:
         """The latest state; ``version`` is 0 before the first commit."""
-        version = self._folder.count("*.json")
-        state = json.loads(self._folder.first_line(_manifest_name(version))) if version else {}
-        return {**state, "version": version}
+        newest = self._folder.last("*.json")
+        return json.loads(self._folder.first_line(newest)) if newest else {"version": 0}
 
     def commit(self, previous: dict, **changes) -> None:
         """Record ``previous`` with ``changes``. Fails if another commit has followed ``previous``."""
@@ -109,7 +108,8 @@ class StoredTable:
 class UpsertedTable(StoredTable):
     """A table with one row per key, where the latest write of a key wins.
 
-    An upsert writes only its own rows, so its cost follows the change and not the table.
+    An upsert writes only its own rows, and folders are merged like the digits of a counter carry. So a row
+    is rewritten only as often as the logarithm of the number of upserts.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str], keys: Sequence[str]):
@@ -118,7 +118,28 @@ class UpsertedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The latest committed row of every key."""
-        folders = self.folders()
+        return self._latest(self.folders())
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace ``rows``, which hold each key at most once. Repeating the last upsert changes nothing."""
+        self.append(rows, batch_id)
+        while self._merge_newest():
+            pass
+
+    def _merge_newest(self) -> bool:
+        state = self._manifest.read()
+        older, newest = state["folders"][:-MAX_UPSERT_FOLDERS], state["folders"][-MAX_UPSERT_FOLDERS:]
+        levels = state.get("levels", {})
+        level = levels.get(newest[0], 0)
+        if len(newest) < MAX_UPSERT_FOLDERS or level > levels.get(newest[-1], 0):
+            return False
+        merged = self._manifest.new_folder()
+        self._format.write(self._latest(newest), merged)
+        levels = {folder: levels.get(folder, 0) for folder in older} | {merged: level + 1}
+        self._manifest.commit(state, folders=[*older, merged], levels=levels)
+        return True
+
+    def _latest(self, folders: list[str]) -> DataFrame:
         if len(folders) <= 1:
             return self._scan(folders)
         writes = [self._scan([folder]).withColumn("_write", F.lit(number)) for number, folder in enumerate(folders)]
@@ -126,12 +147,6 @@ class UpsertedTable(StoredTable):
         ranked = reduce(DataFrame.union, writes).withColumn("_recency", recency)
         return ranked.where("_recency = 1").drop("_write", "_recency")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key at most once. Repeating the last upsert changes nothing."""
-        self.append(rows)
-        if len(self.folders()) > MAX_UPSERT_FOLDERS:
-            self.replace(self.read())
-
 
 def aligned(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the declared columns, matched by name, in their order and with their types."""

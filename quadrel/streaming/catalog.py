@@ -12,12 +12,14 @@ from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.melting import melt, name_columns
 from quadrel.plans.warehouse.kpis import CELL, type_measures, with_month_added
 from quadrel.session import concurrently
-from quadrel.sources.stored import StoredTable
+from quadrel.sources.stored import StoredTable, UpsertedTable
 from quadrel.sources.tables import SCHEMAS, TITLE_ATTRIBUTES
 from quadrel.streaming.jobs import StreamJob, upserting
 from quadrel.streaming.repeats import first_arrivals
+from quadrel.workspace import materialize
 
 TITLE_KEY = ["platform", "show_id"]
+VERSION_KEY = [*TITLE_KEY, "effective_from"]
 VERSION_COLUMNS = {
     **dict.fromkeys([*TITLE_KEY, *TITLE_ATTRIBUTES], "string"),
     **dict.fromkeys(["effective_from", "effective_to"], "timestamp_ntz"),
@@ -28,22 +30,26 @@ def catalog_history_job(catalog_rows: DataFrame, root: str) -> StreamJob:
     """Keep a version history of titles from a stream of delivered rows. Rows without a key go to ``rejects``.
 
     A late row can split or cancel an old version, so every keyed row is kept as a sighting of its title.
+    A batch writes only the versions that it may have changed; a cancelled one is stored without an end.
     """
     spark = catalog_rows.sparkSession
     rejects = StoredTable(spark, f"{root}/rejects", SCHEMAS["catalog_rows"])
     sightings = StoredTable(spark, f"{root}/sightings", SCHEMAS["catalog_rows"])
-    history = StoredTable(spark, f"{root}/table", VERSION_COLUMNS)
+    history = UpsertedTable(spark, f"{root}/table", VERSION_COLUMNS, VERSION_KEY)
+
+    def versions() -> DataFrame:
+        return history.read().where("effective_to IS NOT NULL")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         keyed, keyless = quarantine_null_keys(batch, ["show_id"])
         concurrently(spark, [partial(rejects.append, keyless, batch_id), partial(sightings.append, keyed, batch_id)])
         if history.folders():
-            history.replace(_revised_history(history.read(), sightings.read(), keyed), batch_id)
+            history.upsert(_revisions(versions(), sightings.read(), keyed), batch_id)
         else:
-            history.replace(_versions(sightings.read()), batch_id)
+            history.upsert(_versions(sightings.read()), batch_id)
 
     delivered = empty_as_null(catalog_rows, ["show_id", *TITLE_ATTRIBUTES])
-    return StreamJob(spark, root, delivered.writeStream.foreachBatch(update), history.read)
+    return StreamJob(spark, root, delivered.writeStream.foreachBatch(update), versions)
 
 
 def kpi_summary_job(staged_titles: DataFrame, root: str) -> StreamJob:
@@ -69,22 +75,19 @@ def kpi_summary_job(staged_titles: DataFrame, root: str) -> StreamJob:
     return upserting(summary, CELL, root)
 
 
-def _revised_history(history: DataFrame, sightings: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The history after some rows have ``arrived``, which ``sightings`` already includes.
+def _revisions(history: DataFrame, sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The versions to write after some rows have ``arrived``, which ``sightings`` already includes.
 
     Only their titles change, and only from the earliest of their times on. The version that was valid
     just before then stands in for all older sightings, whose files are skipped by their statistics.
     """
     since = moment(arrived.agg(F.min("delivered_at")).first()[0] or OPEN_END)
     touched = MeasuredSide(arrived.select(*TITLE_KEY).distinct())
-    settled, unsettled = history.where(F.col("effective_to") < since), history.where(F.col("effective_to") >= since)
+    unsettled = materialize(touched.matching(history).where(F.col("effective_to") >= since))
     stand_ins = unsettled.where(F.col("effective_from") < since).withColumnRenamed("effective_from", "delivered_at")
-    evidence = sightings.where(F.col("delivered_at") >= since).unionByName(stand_ins.drop("effective_to"))
-    if not touched.is_small:
-        # Picking out this many titles would shuffle more than rebuilding all.
-        return settled.unionByName(_versions(evidence))
-    untouched = unsettled.join(touched.hinted, TITLE_KEY, "left_anti")
-    return settled.unionByName(untouched).unionByName(_versions(touched.matching(evidence)))
+    recent = touched.matching(sightings.where(F.col("delivered_at") >= since))
+    revised = _versions(recent.unionByName(stand_ins.drop("effective_to")))
+    return revised.join(unsettled.select(*VERSION_KEY), VERSION_KEY, "full")
 
 
 def _versions(sightings: DataFrame) -> DataFrame:

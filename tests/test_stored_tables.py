@@ -82,6 +82,25 @@ def test_upserts_keep_each_keys_latest_row_and_are_compacted(spark, tmp_path, ro
         assert len(table.folders()) <= 2
 
 
+def test_merging_upserts_spares_the_older_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
+    table, oldest = UpsertedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"]), []
+    for number in range(8):
+        table.upsert(spark.range(number, number + 2))
+        oldest.append(table.folders()[0])
+    assert len(set(oldest[2:])) == 1 and len(table.folders()) == 4
+    assert_rows(table.read(), [(number,) for number in range(9)])
+
+
+def test_old_manifests_may_be_expired(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), {"id": "bigint"})
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    (tmp_path / "manifests" / "0000000001.json").unlink()
+    table.append(spark.range(3, 4))
+    assert_rows(table.read(), [(0,), (1,), (2,), (3,)])
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     seen_by_both = manifest.read()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quadrel.plans.consultation.models import character_encoder
-from quadrel.sources.stored import Manifest
+from quadrel.sources.stored import Manifest, published_folders
 from quadrel.sources.tables import read_table, stream_table
 from quadrel.streaming import plain_sql
 from quadrel.streaming.catalog import catalog_history_job, kpi_summary_job
@@ -120,6 +120,16 @@ def test_late_rows_split_join_and_cancel_old_versions(spark, tmp_path):
         assert_matches_sql(history, plain_sql.STREAM_CATALOG_HISTORY, so_far)
 
 
+def test_a_batch_writes_its_own_titles_and_not_the_whole_history(spark, given, tmp_path):
+    arrivals = Arrivals(spark, given, "catalog_rows", tmp_path, catalog_history_job)
+    arrivals.deliver(0)
+    n_versions = arrivals.job().catch_up().count()
+    newcomer = {"platform": "p", "show_id": "new", "delivered_at": datetime(2025, 1, 1)}
+    pq.write_table(arrow_table("catalog_rows", [newcomer]), arrivals.inbox / "one.parquet")
+    assert arrivals.job().catch_up().count() == n_versions + 1 > 100
+    assert spark.read.parquet(published_folders(spark, f"{tmp_path}/job/table")[-1]).count() == 1
+
+
 def test_a_flood_of_retries_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     entries = [{"encounter_id": 1, "score": 0.5}] * 30_000 + [{"encounter_id": 1}, {"encounter_id": 2, "score": 0.5}]
     log = stream_table(spark, write_tables(tmp_path, risk_scores=entries), "risk_scores")
