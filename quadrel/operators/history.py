@@ -49,7 +49,8 @@ def new_periods(loads: DataFrame, open_versions: DataFrame, dimension: Dimension
     ``loads`` holds one row per key and ``effective_from``, all later than the stored history. A key
     is unchanged for as long as its rows equal one of its open versions. From the first row that does
     not, each row that differs from the one before starts a version. Only keys and fingerprints are
-    shuffled, and a key's window is no longer than the number of loads.
+    shuffled, and a key's window is no longer than the number of loads. Rows with a null key or
+    a repeated key and time are listed too, with ``is_broken`` set, so that one pass also checks them.
     """
     content = fingerprint(dimension.attributes).alias("content")
     known = open_versions.select(*dimension.keys, content, F.lit(True).alias("is_known")).distinct()
@@ -57,12 +58,14 @@ def new_periods(loads: DataFrame, open_versions: DataFrame, dimension: Dimension
     has_diverged = F.bool_or(F.isnull("is_known")).over(timeline)
     repeats = F.equal_null(F.lag("content").over(timeline), "content")
     effective_to = F.coalesce(F.lead("effective_from").over(timeline), moment(OPEN_END))
+    lacks_key = F.expr(each("{column} IS NULL", [*dimension.keys, "effective_from"], " OR "))
+    is_broken = lacks_key | F.equal_null(F.lag("effective_from").over(timeline), "effective_from")
     return (
         loads.select(*dimension.keys, "effective_from", content)
         .join(known, [*dimension.keys, "content"], "left")
-        .withColumn("starts_version", has_diverged & ~repeats)
-        .where("starts_version")
-        .select(*dimension.keys, "effective_from", effective_to.alias("effective_to"))
+        .withColumns({"starts_version": has_diverged & ~repeats, "is_broken": is_broken})
+        .where("starts_version OR is_broken")
+        .select(*dimension.keys, "effective_from", effective_to.alias("effective_to"), "is_broken")
     )
 
 

@@ -1,8 +1,9 @@
 """Checks on delivered catalogue rows, for all deliveries at once."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.functions.dates import parse_iso_date
@@ -11,9 +12,10 @@ from quadrel.functions.sql_text import each
 from quadrel.operators.cleaning import quarantine_null_keys
 from quadrel.operators.constraints import COPIES, count_copies, key_violations
 from quadrel.sources.csv_files import cast_to_schema
+from quadrel.sources.folders import Folder
 from quadrel.sources.formats import CSV
 from quadrel.sources.schema_files import MALFORMED
-from quadrel.sources.stored import StoredTable
+from quadrel.sources.stored import StoredTable, published_folders
 
 DELIVERY_COLUMNS = {"platform": "string", "delivered_at": "timestamp_ntz"}
 
@@ -61,10 +63,19 @@ def delivery_quality(delivered: DataFrame, columns: Mapping[str, str], keys: Seq
 def export_rejects(delivered: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     """Publish the distinct rows without a key as CSV, a folder per platform, and return them as read back.
 
-    The export takes the place of any earlier one at ``root``.
+    The export takes the place of any earlier one at ``root``: :func:`reject_folders` names only its files.
     """
     _, rejected = quarantine_null_keys(delivered, keys)
     addressed = rejected.distinct().withColumn("recipient", F.col("platform"))
     export = StoredTable(delivered.sparkSession, root, dict(addressed.dtypes), CSV, partition_by=["recipient"])
     export.replace(addressed)
     return export.read().drop("recipient")
+
+
+def reject_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder to hand to each platform, of the latest :func:`export_rejects` at ``root``."""
+    return {
+        unquote(part.partition("=")[2]): f"{folder}/{part}"
+        for folder in published_folders(spark, root)
+        for part in Folder(spark, folder).glob("recipient=*")
+    }

@@ -7,18 +7,17 @@ history. One commit publishes both.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.functions.dates import moment
-from quadrel.operators.constraints import require_constraints
+from quadrel.operators.constraints import ConstraintError, require_constraints
 from quadrel.operators.history import IS_OPEN, Dimension, close_versions, first_versions, new_periods, new_versions
 from quadrel.operators.joins import MeasuredSide
 from quadrel.operators.skew import crowded_keys
+from quadrel.plans.warehouse.reports import Delivery
 from quadrel.plans.warehouse.specs import FactSpec
-from quadrel.session import concurrently
 from quadrel.sources.folders import Folder
 from quadrel.sources.formats import PARQUET
 from quadrel.sources.stored import Manifest, aligned
@@ -40,6 +39,7 @@ class FactTable:
         self.dimension = Dimension(spec.unique_keys, attributes, spec.surrogate_key)
         self.columns = {spec.surrogate_key: "string", **content, **_VALIDITY}
         self._manifest = Manifest(spark, f"{root}/processed/{spec.target_table}")
+        self._platform = F.col("platform") if "platform" in spec.unique_keys else F.lit("")
 
     def adopt(self, path: str) -> None:
         """Start a table that was never written from existing versions, without copying or changing them."""
@@ -60,6 +60,19 @@ class FactTable:
         state = self._manifest.read()
         self._manifest.commit(state, notes=[*state.get("notes", []), *notes])
 
+    def last_loads(self) -> dict[str, datetime]:
+        """When each platform's newest version began, or under "" the table's, if its key has no platform.
+
+        Merges keep these times in the manifest, so the versions are scanned only once, before the first.
+        """
+        state = self._manifest.read()
+        times = state.get("last_loads")
+        if times is None and (state.get("open") or state.get("closed")):
+            newest = self._versions(state).groupBy(self._platform).agg(F.max("effective_from")).dropna().collect()
+            times = {platform: at.isoformat() for platform, at in newest}
+            self._manifest.commit(state, last_loads=times)
+        return {platform: datetime.fromisoformat(at) for platform, at in (times or {}).items()}
+
     def scd1_load(self, staged: DataFrame, at: datetime, notes: Sequence = ()) -> None:
         """Replace the whole table by one open version per staged row. This is no upsert: absent keys vanish."""
         state = self._manifest.read()
@@ -70,36 +83,41 @@ class FactTable:
 
         Unchanged and absent keys stay open, so loading the same rows again changes nothing.
         """
-        state = self._manifest.read()
-        last_load = self._versions(state).agg(F.max("effective_from")).first()[0] if state["version"] else None
+        last_load = max(self.last_loads().values(), default=None)
         if last_load is None:
-            self._publish(state, self._checked_first_versions(staged, at))
+            self._publish(self._manifest.read(), self._checked_first_versions(staged, at))
         elif at <= last_load:
             raise StaleLoadError(f"a load at {at} is not after the last one, at {last_load}")
         else:
             self.scd2_merge(staged.withColumn("load_timestamp", moment(at)))
 
-    def scd2_merge(self, staged: DataFrame, notes: Sequence = ()) -> DataFrame:
-        """Merge any number of loads, each row at its own ``load_timestamp``, and return the new versions' periods.
+    def scd2_merge(self, staged: DataFrame, notes: Sequence = ()) -> dict[Delivery, int]:
+        """Merge any number of loads, each row at its own ``load_timestamp``, and count the versions that each adds.
 
         When few keys change, their periods are broadcast and no full row is shuffled.
         """
-        state = self._manifest.read()
+        last_loads, state = self.last_loads(), self._manifest.read()
         loads, current = staged.withColumnRenamed("load_timestamp", "effective_from"), self._open_versions(state)
-        find_periods = partial(MeasuredSide, new_periods(loads, current, self.dimension))
-        check_keys = partial(require_constraints, loads, [*self.dimension.keys, "effective_from"])
-        periods, _ = concurrently(self.spark, [find_periods, check_keys])
+        periods = MeasuredSide(new_periods(loads, current, self.dimension))
+        broken_key = F.any_value(F.when(F.col("is_broken"), F.struct(*self.dimension.keys)), ignoreNulls=True)
+        per_load = periods.rows.groupBy(self._platform, "effective_from").agg(F.count("*"), broken_key).collect()
+        n_added = {}
+        for platform, at, count, key in per_load:
+            if key is not None:
+                raise ConstraintError(f"key {tuple(key)} of the load at {at} holds a null or occurs more than once")
+            n_added[Delivery(platform, at)], last_loads[platform] = count, max(at, last_loads.get(platform, at))
         crowded = {} if periods.is_small else crowded_keys(current, self.dimension.keys)
-        earlier = close_versions(current, periods.hinted, self.dimension, crowded)
-        self._publish(state, earlier.unionByName(new_versions(loads, periods.hinted, self.dimension)), notes)
-        return periods.rows
+        found = periods.hinted.drop("is_broken")
+        earlier = close_versions(current, found, self.dimension, crowded)
+        self._publish(state, earlier.unionByName(new_versions(loads, found, self.dimension)), notes, last_loads)
+        return n_added
 
     def _checked_first_versions(self, staged: DataFrame, at: datetime) -> DataFrame:
         versions = first_versions(staged, self.dimension, at)
         require_constraints(versions, [self.dimension.version_key], not_null=self.dimension.keys)
         return versions
 
-    def _publish(self, state: dict, versions: DataFrame, notes: Sequence = ()) -> None:
+    def _publish(self, state: dict, versions: DataFrame, notes: Sequence = (), last_loads: dict | None = None) -> None:
         folder = self._manifest.new_folder()
         PARQUET.write(aligned(versions, self.columns).withColumn("is_open", F.expr(IS_OPEN)), folder, ["is_open"])
         written = {part: [f"{folder}/{part}"] for part in Folder(self.spark, folder).glob("is_open=*")}
@@ -108,6 +126,7 @@ class FactTable:
             open=written.get("is_open=true", []),
             closed=state.get("closed", []) + written.get("is_open=false", []),
             notes=[*state.get("notes", []), *notes],
+            last_loads=last_loads and {platform: at.isoformat() for platform, at in last_loads.items()},
         )
 
     def _open_versions(self, state: dict) -> DataFrame:

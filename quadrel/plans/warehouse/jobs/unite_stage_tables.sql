@@ -1,8 +1,8 @@
--- The fact table's input: the UNION ALL of this branch over the stage tables of all platforms.
--- Each branch tags its rows with its platform, so no two branches share a row and none needs DISTINCT.
+-- The fact table's input. The stage tables of all platforms are read as one dataset, in which each row
+-- is tagged with its platform. So no two tables share a row, and the union needs no DISTINCT.
 SELECT
     stage_sk,
-    {source_name} AS platform,
+    platform,
     show_type,
     title,
     director,
@@ -16,4 +16,4 @@ SELECT
     categories,
     description,
     load_timestamp
-FROM {source}
+FROM {stage}

@@ -10,7 +10,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.frames import collect_at_most
 from quadrel.operators.cleaning import empty_as_null
 from quadrel.operators.history import Dimension, as_of, attribute_changes, audit_history, detect_changes
 from quadrel.plans.warehouse import dashboard, kpis
@@ -23,7 +22,7 @@ from quadrel.plans.warehouse.deliveries import (
 from quadrel.plans.warehouse.facts import FactTable
 from quadrel.plans.warehouse.runner import DEFAULT_FACT_JOB
 from quadrel.plans.warehouse.specs import read_spec
-from quadrel.sources.sql_files import union_sources
+from quadrel.sources.sql_files import scan_sql
 from quadrel.sources.tables import FACT_ATTRIBUTES, TITLE_ATTRIBUTES, read_table, table_path
 from quadrel.workspace import fresh_folder
 
@@ -33,9 +32,6 @@ DELIVERED_FIELDS = {"show_id": "string", **TITLE_ATTRIBUTES}
 CHOSEN_PLATFORMS = ("amberfen", "corvane", "dapplo")
 CHOSEN_YEARS = (2000, 2022)
 
-# Each platform is one branch of the SQL union.
-MAX_PLATFORMS = 1_000
-
 
 def stage_rejects_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine catalogue rows that lack their key as CSV files, and return what the files hold."""
@@ -149,8 +145,5 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def _staged_and_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FactTable]:
     """The platforms' stage tables as united by the fact job's SQL file, and an empty fact table for them."""
     spec = read_spec(DEFAULT_FACT_JOB)
-    titles = read_table(spark, data_dir, "stage_titles")
-    platforms = collect_at_most(titles.select("platform").distinct(), MAX_PLATFORMS, "platforms")
-    tables = {platform: titles.where(F.col("platform") == platform) for (platform,) in sorted(platforms)}
-    staged = union_sources(spark, spec.sql_file, tables or {"": titles})
+    staged = scan_sql(spark, spec.sql_file, {"stage": read_table(spark, data_dir, "stage_titles")})
     return staged, FactTable(spark, fresh_folder(spark, "warehouse"), spec, dict(staged.dtypes))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrel.frames import local_frame
 
-LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
+LOADED, REFUSED, SKIPPED, FAILED = "loaded", "refused", "skipped", "failed"
 
 _REPORT_SCHEMA = """job string, platform string, delivered_at timestamp_ntz, status string, reason string,
     n_rows bigint, n_repeats bigint, n_rejected bigint, n_stored bigint"""

@@ -1,7 +1,6 @@
 """Runs the warehouse's loads and refreshes from their job specs."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -9,7 +8,6 @@ from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadrel.plans.warehouse.facts import FactTable
 from quadrel.plans.warehouse.kpis import SUMMARY_TABLE, consumption_folder, refresh_kpi_summary
@@ -17,8 +15,9 @@ from quadrel.plans.warehouse.reports import LOADED, SKIPPED, Delivery, LoadRepor
 from quadrel.plans.warehouse.specs import SHIPPED_JOBS, FactSpec, JobSpec, StageSpec, read_spec, views_of
 from quadrel.plans.warehouse.staging import StageTables
 from quadrel.session import concurrently
-from quadrel.sources.sql_files import materialize_view, union_sources
+from quadrel.sources.sql_files import materialize_view, scan_sql
 from quadrel.sources.stored import read_published
+from quadrel.sources.tables import FACT_ATTRIBUTES
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +48,16 @@ class Warehouse:
         return reports
 
     def run_all(self, fact_job: str = DEFAULT_FACT_JOB) -> list[LoadReport]:
-        """Run a fact job's stage jobs, then the job itself, then refresh the KPI summary and the job's views."""
-        stage_jobs = read_spec(fact_job, self._jobs_folder, ("processed",)).stage_jobs
-        views = views_of(fact_job, self._jobs_folder)
-        staged = concurrently(self.spark, [partial(self.run, job.name) for job in stage_jobs])
+        """Run a fact job's stage jobs, then the job itself, then its views and, for titles, the KPI summary."""
+        spec, views = read_spec(fact_job, self._jobs_folder, ("processed",)), views_of(fact_job, self._jobs_folder)
+        stage_jobs = [*spec.stage_jobs, *(job for reader in (spec, *views) for job in reader.lookup_jobs)]
+        names = dict.fromkeys(job.name for job in stage_jobs)
+        staged = concurrently(self.spark, [partial(self.run, name) for name in names])
         reports = [report for some in staged for report in some] + self.run(fact_job)
-        refresh_summary = partial(refresh_kpi_summary, self.fact_table(fact_job).read(), self.root)
-        concurrently(self.spark, [refresh_summary, *(partial(self.run, view.name) for view in views)])
+        facts, refreshes = self.fact_table(fact_job), [partial(self.run, view.name) for view in views]
+        if {"platform", *FACT_ATTRIBUTES} <= facts.columns.keys():
+            refreshes.append(partial(refresh_kpi_summary, facts.read(), self.root))
+        concurrently(self.spark, refreshes)
         return reports
 
     def stage_tables(self, job: str) -> StageTables:
@@ -65,9 +67,7 @@ class Warehouse:
     def fact_table(self, job: str = DEFAULT_FACT_JOB) -> FactTable:
         """The table of a fact job. Its columns follow from the job's SQL file."""
         spec = read_spec(job, self._jobs_folder, ("processed",))
-        no_rows = self.stage_tables(spec.stage_jobs[0].name).snapshots([])
-        united = union_sources(self.spark, spec.sql_file, {"": no_rows})
-        return FactTable(self.spark, self.root, spec, dict(united.dtypes))
+        return FactTable(self.spark, self.root, spec, dict(self._united(spec, []).dtypes))
 
     def consumption_table(self, name: str = SUMMARY_TABLE) -> DataFrame:
         """The KPI summary, or the target table of a view job, as last refreshed."""
@@ -78,8 +78,10 @@ class Warehouse:
             return self.stage_tables(spec.name).load()
         if isinstance(spec, FactSpec):
             return self._load_facts(spec)
-        facts = self.fact_table(spec.fact_job.name).read()
-        materialize_view(self.spark, spec.sql_file, {"facts": facts}, consumption_folder(self.root, spec.target_table))
+        tables = self._current_tables(spec.lookup_jobs)
+        if spec.fact_job:
+            tables["facts"] = self.fact_table(spec.fact_job.name).read()
+        materialize_view(self.spark, spec.sql_file, tables, consumption_folder(self.root, spec.target_table))
         return []
 
     def _load_facts(self, spec: FactSpec) -> list[LoadReport]:
@@ -103,33 +105,32 @@ class Warehouse:
 
     def _merge(self, spec: FactSpec, facts: FactTable, batch: list[LoadReport]) -> list[LoadReport]:
         """Type 2: merge, in one job, the deliveries that are later than their platform's last load."""
-        concerned = facts.read().where(F.col("platform").isin({report.platform for report in batch}))
-        last_load = dict(concerned.groupBy("platform").agg(F.max("effective_from")).collect())
-        timely = [report for report in batch if report.delivered_at > last_load.get(report.platform, datetime.min)]
+        last_loads, by_platform = facts.last_loads(), "platform" in spec.unique_keys
+        loads = {report: Delivery(report.platform if by_platform else "", report.delivered_at) for report in batch}
+        timely = [report for report, (platform, at) in loads.items() if at > last_loads.get(platform, datetime.min)]
         notes, n_added = [report.to_json() for report in batch], {}
         if timely:
-            periods = facts.scd2_merge(self._united(spec, timely), notes)
-            per_delivery = periods.groupBy("platform", "effective_from").count().collect()
-            n_added = {Delivery(platform, at): count for platform, at, count in per_delivery}
+            n_added = facts.scd2_merge(self._united(spec, timely), notes)
         else:
             facts.add_notes(notes)
         return [
-            replace(_fact_report(spec, report), n_stored=n_added.get(report.delivery, 0))
+            replace(_fact_report(spec, report), n_stored=n_added.get(loads[report], 0))
             if report in timely
             else replace(_fact_report(spec, report), status=SKIPPED, reason="not after the platform's last load")
             for report in batch
         ]
 
     def _united(self, spec: FactSpec, staged: Sequence[LoadReport]) -> DataFrame:
-        """Run the job's SQL file over each platform's snapshots of the given deliveries."""
-        parts = defaultdict(list)
-        for job in spec.stage_jobs:
-            deliveries = [report.delivery for report in staged if report.job == job.name]
-            snapshots = self.stage_tables(job.name).snapshots(deliveries)
-            for platform in sorted({delivery.platform for delivery in deliveries}):
-                parts[platform].append(snapshots.where(F.col("platform") == platform))
-        tables = {platform: reduce(DataFrame.unionByName, frames) for platform, frames in parts.items()}
-        return union_sources(self.spark, spec.sql_file, tables)
+        """Run the job's SQL file once over the snapshots of the given deliveries."""
+        snapshots = [
+            self.stage_tables(job.name).snapshots(report.delivery for report in staged if report.job == job.name)
+            for job in spec.stage_jobs
+        ]
+        stage = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), snapshots)
+        return scan_sql(self.spark, spec.sql_file, {**self._current_tables(spec.lookup_jobs), "stage": stage})
+
+    def _current_tables(self, jobs: Sequence[StageSpec]) -> dict[str, DataFrame]:
+        return {job.name: self.stage_tables(job.name).current() for job in jobs}
 
 
 def _fact_report(spec: FactSpec, staged: LoadReport) -> LoadReport:

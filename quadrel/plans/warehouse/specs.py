@@ -1,6 +1,7 @@
 """Job specs: one JSON file per load or stored view, checked before any data is touched."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,6 +24,7 @@ class StageSpec:
 
     ``multi_line`` says that a record may span lines, so a file cannot be split between tasks. CSV
     assumes so, for quoted line breaks. For documents it means one JSON array per file.
+    ``platform`` owns the files that lie in no platform's folder, and rejects go below ``rejects_path``.
     """
 
     name: str
@@ -33,14 +35,21 @@ class StageSpec:
     unique_keys: tuple[str, ...]
     surrogate_key: str
     target_table: str
+    platform: str
+    rejects_path: str
 
 
 @dataclass(frozen=True)
 class FactSpec:
-    """Loads the stage tables of ``stage_jobs`` into a fact table. On equal times, the earlier job goes first."""
+    """Loads the stage tables of ``stage_jobs`` into a fact table. On equal times, the earlier job goes first.
+
+    The SQL file is one statement. In it ``{stage}`` stands for the deliveries being loaded, and the name
+    of each of the ``lookup_jobs`` in braces for that job's current stage tables.
+    """
 
     name: str
     stage_jobs: tuple[StageSpec, ...]
+    lookup_jobs: tuple[StageSpec, ...]
     sql_file: Path
     unique_keys: tuple[str, ...]
     surrogate_key: str
@@ -50,10 +59,14 @@ class FactSpec:
 
 @dataclass(frozen=True)
 class ViewSpec:
-    """Stores the result of a SQL file, in which ``{facts}`` stands for the table of ``fact_job``."""
+    """Stores the result of a SQL file, in which ``{facts}`` stands for the table of ``fact_job``, if any.
+
+    The name of each of the ``lookup_jobs`` in braces stands for that job's current stage tables.
+    """
 
     name: str
-    fact_job: FactSpec
+    fact_job: FactSpec | None
+    lookup_jobs: tuple[StageSpec, ...]
     sql_file: Path
     target_table: str
 
@@ -71,7 +84,7 @@ def read_spec(name: str, folder: str | Path = SHIPPED_JOBS, layers: tuple[str, .
 def views_of(fact_job: str, folder: str | Path = SHIPPED_JOBS) -> list[ViewSpec]:
     """The view jobs in a folder that read the table of ``fact_job``, by name."""
     specs = [read_spec(path.stem, folder) for path in sorted(Path(folder).glob("*.json"))]
-    return [spec for spec in specs if isinstance(spec, ViewSpec) and spec.fact_job.name == fact_job]
+    return [spec for spec in specs if isinstance(spec, ViewSpec) and spec.fact_job and spec.fact_job.name == fact_job]
 
 
 class _Settings:
@@ -94,6 +107,10 @@ class _Settings:
             raise SpecError(f"job {self.name} has {key} {value!r}; expected one of {allowed}")
         return value
 
+    def stage_specs(self, names: Iterable[str]) -> tuple[StageSpec, ...]:
+        """The named stage jobs, which lie beside this spec."""
+        return tuple(read_spec(name, self.folder, ("stage",)) for name in names)
+
     def file(self, key: str) -> Path:
         """The existing file that the entry names."""
         return _existing(self.folder / self.required(key))
@@ -113,13 +130,16 @@ def _stage_spec(settings: _Settings) -> StageSpec:
         unique_keys=unique_keys,
         surrogate_key=settings.required("surrogate_key"),
         target_table=settings.required("target_table"),
+        platform=settings.entries.get("platform", settings.name),
+        rejects_path=settings.entries.get("rejects_path", f"rejects/{settings.required('target_table')}"),
     )
 
 
 def _fact_spec(settings: _Settings) -> FactSpec:
     return FactSpec(
         name=settings.name,
-        stage_jobs=tuple(read_spec(job, settings.folder, ("stage",)) for job in settings.required("stage_jobs")),
+        stage_jobs=settings.stage_specs(settings.required("stage_jobs")),
+        lookup_jobs=settings.stage_specs(settings.entries.get("lookup_jobs", ())),
         sql_file=settings.file("sql_file"),
         unique_keys=tuple(settings.required("unique_keys")),
         surrogate_key=settings.required("surrogate_key"),
@@ -129,9 +149,12 @@ def _fact_spec(settings: _Settings) -> FactSpec:
 
 
 def _view_spec(settings: _Settings) -> ViewSpec:
+    lookup_jobs = settings.stage_specs(settings.entries.get("lookup_jobs", ()))
+    fact_job = settings.entries.get("fact_job") if lookup_jobs else settings.required("fact_job")
     return ViewSpec(
         name=settings.name,
-        fact_job=read_spec(settings.required("fact_job"), settings.folder, ("processed",)),
+        fact_job=read_spec(fact_job, settings.folder, ("processed",)) if fact_job else None,
+        lookup_jobs=lookup_jobs,
         sql_file=settings.file("sql_file"),
         target_table=settings.required("target_table"),
     )

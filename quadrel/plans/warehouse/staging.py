@@ -1,37 +1,49 @@
 """The stage layer: typed, deduplicated, validated and keyed deliveries.
 
-Deliveries land as ``<input_path>/platform=<name>/delivered_at=<time>/<files>``. A run takes all that
-are new in one pass, however many have piled up. Every accepted delivery is kept as a snapshot for the
-fact load, and a platform's stage table is its latest snapshot.
+Deliveries land as ``<input_path>/platform=<name>/delivered_at=<time>/<files>``. A file that ``input_path``
+itself names, or the files directly in it, are a delivery of the spec's platform at the time, in UTC, of
+their last change. A run takes in one pass all deliveries that are new or whose files have changed. Every
+accepted delivery is kept as a snapshot for the fact load, and a platform's stage table is its latest snapshot.
 """
 
+import hashlib
+import logging
 from collections import defaultdict
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quadrel.functions.dates import moment
 from quadrel.functions.keys import surrogate_key, version_key
 from quadrel.functions.sql_text import literal, literals
 from quadrel.operators.cleaning import quarantine_null_keys
 from quadrel.operators.constraints import count_copies
 from quadrel.plans.warehouse.deliveries import DELIVERY_COLUMNS, account_for_rows
-from quadrel.plans.warehouse.reports import LOADED, REFUSED, Delivery, LoadReport
+from quadrel.plans.warehouse.reports import FAILED, LOADED, REFUSED, Delivery, LoadReport
 from quadrel.plans.warehouse.specs import StageSpec
 from quadrel.session import concurrently
 from quadrel.sources.csv_files import scan_csv_typed
-from quadrel.sources.folders import Folder
-from quadrel.sources.formats import CSV, PARQUET, FileFormat
-from quadrel.sources.json_files import scan_documents, scan_json_typed, sink_documents
+from quadrel.sources.folders import DATA_FILES, FileEntry, Folder, file_or_folder
+from quadrel.sources.formats import CSV, JSON_LINES, PARQUET, FileFormat
+from quadrel.sources.json_files import DOCUMENT_ID, scan_documents, scan_json_typed, sink_documents
 from quadrel.sources.schema_files import MALFORMED
 from quadrel.sources.stored import Manifest, aligned
-from quadrel.workspace import materialize
+from quadrel.workspace import working_table
+
+log = logging.getLogger(__name__)
+
+Landed = Mapping[Delivery, list[FileEntry]]
 
 _SCANS = {"csv": scan_csv_typed, "documents": scan_json_typed}
+_READ_ERRORS = (Py4JJavaError, PySparkException)
 
+_DELIVERY_FOLDERS = "platform=*/delivered_at=*"
 # Spark gives an empty partition value this folder name, and reads it back as null.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _PLATFORM = "coalesce(platform, '')"
@@ -43,77 +55,140 @@ class StageTables:
     def __init__(self, spark: SparkSession, root: str, spec: StageSpec):
         self.spark = spark
         self.spec = spec
-        is_absolute = spec.input_path.startswith("/") or ":/" in spec.input_path
-        self._landing = spec.input_path if is_absolute else f"{root}/{spec.input_path}"
         self._manifest = Manifest(spark, f"{root}/stage/{spec.target_table}")
         self._root = root
         self._delivered_columns = {**DELIVERY_COLUMNS, **spec.columns}
 
     def load(self) -> list[LoadReport]:
-        """Stage the deliveries not seen before, and report on each.
+        """Stage the deliveries whose files were not seen before as they are now, and report on each.
 
-        Rejects, collections and tables are written to new folders and published by one commit, so
-        a refusal or a stop leaves all of them as they were.
+        A folder without files is not a delivery yet. One that cannot be read is reported as failed, holds
+        up no other, and is tried again by the next run. Rejects, collections and tables are written to new
+        folders and published by one commit, so a refusal or a stop leaves all of them as they were.
         """
         state = self._manifest.read()
-        seen = {report.delivery for _, report in _loads(state)}
-        pending = {delivery: folder for delivery, folder in self._landed().items() if delivery not in seen}
-        if not pending:
-            return []
-
-        scan, folders = _SCANS[self.spec.source_type], list(pending.values())
-        typed = scan(self.spark, self._landing, folders, self.spec.columns, DELIVERY_COLUMNS, self.spec.multi_line)
-        records = materialize(count_copies(typed))
-        reports = self._judge(records, pending)
-
-        keyed, rejected = quarantine_null_keys(aligned(records, self._delivered_columns), self.spec.unique_keys)
-        clean = keyed.where(_is_among(report.delivery for report in reports if report.status == LOADED))
-        run = self._manifest.new_folder().rpartition("/")[2]
-        write_rejects = partial(CSV.write, rejected.hint("rebalance"), self._folder("rejects", run), ["platform"])
-        concurrently(self.spark, [write_rejects, partial(self._write_snapshots, clean, run)])
-        runs = {**state.get("runs", {}), run: [report.to_json() for report in reports]}
-        self._manifest.commit(state, runs=runs)
-        return reports
+        landing, pattern = file_or_folder(self.spark, self._located(self.spec.input_path))
+        seen = state.get("listings", {})
+        landed = self._landed(landing, pattern)
+        listings = {delivery: _digest(files) for delivery, files in landed.items()}
+        pending = {one: files for one, files in landed.items() if seen.get(_name(one)) != listings[one]}
+        records, failures = self._read_what_can_be_read(landing, pending)
+        reports = [LoadReport(self.spec.name, *delivery, FAILED, reason) for delivery, reason in failures.items()]
+        if records is not None:
+            run, readable = self._manifest.new_folder().rpartition("/")[2], sorted(pending.keys() - failures.keys())
+            keyed, rejected = quarantine_null_keys(aligned(records, self._delivered_columns), self.spec.unique_keys)
+
+            def judge_and_store() -> list[LoadReport]:
+                judged = self._judge(records, readable)
+                accepted = _is_among(report.delivery for report in judged if report.status == LOADED)
+                self._write_snapshots(keyed.where(accepted), run)
+                return judged
+
+            write_rejects = partial(CSV.write, rejected.hint("rebalance"), self._folder("rejects", run), ["platform"])
+            judged, _ = concurrently(self.spark, [judge_and_store, write_rejects])
+            runs = {**state.get("runs", {}), run: [report.to_json() for report in judged]}
+            self._manifest.commit(state, runs=runs, listings=seen | {_name(one): listings[one] for one in readable})
+            reports += judged
+        return sorted(reports, key=lambda report: report.delivery)
 
     def accepted(self) -> list[LoadReport]:
-        """The reports of all deliveries accepted so far, by delivery time."""
-        reports = (report for _, report in _loads(self._manifest.read()) if report.status == LOADED)
-        return sorted(reports, key=lambda report: report.delivered_at)
+        """The latest report of acceptance of each delivery, by delivery time."""
+        reports = {report.delivery: report for _, report in _loads(self._manifest.read()) if report.status == LOADED}
+        return sorted(reports.values(), key=lambda report: report.delivered_at)
 
     def current(self) -> DataFrame:
         """The stage tables of all platforms together: each one's latest accepted delivery."""
-        return self.snapshots({report.platform: report.delivery for report in self.accepted()}.values())
+        return self.snapshots(self._latest())
 
     def snapshots(self, deliveries: Iterable[Delivery]) -> DataFrame:
         """The staged rows of some accepted deliveries. Only their folders are scanned."""
-        wanted = set(deliveries)
-        runs = sorted({run for run, report in _loads(self._manifest.read()) if report.delivery in wanted})
         stored = {**self.spec.columns, self.spec.surrogate_key: "string", **DELIVERY_COLUMNS}
-        rows = self._scan(PARQUET, [self._folder("stage", run) for run in runs], stored)
-        named = rows.where(_is_among(wanted)).withColumn("platform", F.expr(_PLATFORM))
-        return named.withColumnRenamed("delivered_at", "load_timestamp")
+        rows = self._scan(PARQUET, "stage", self._runs_holding(deliveries), stored)
+        return rows.withColumnRenamed("delivered_at", "load_timestamp")
+
+    def collection(self) -> DataFrame:
+        """The documents of a job's collection with their ``_id``. An accepted delivery replaces its platform's."""
+        stored = {DOCUMENT_ID: "string", **self.spec.columns, **DELIVERY_COLUMNS}
+        return self._scan(JSON_LINES, "collections", self._runs_holding(self._latest()), stored)
 
     def rejects(self) -> DataFrame:
-        """The distinct rows without a key of all deliveries so far, refused ones included, read from their files."""
-        return self._scan(CSV, self.published_folders("rejects"), self._delivered_columns)
+        """The distinct rows without a key of all deliveries as last read, refused ones included, from their files."""
+        last_read = {report.delivery: run for run, report in _loads(self._manifest.read())}
+        return self._scan(CSV, "rejects", _by_run(last_read), self._delivered_columns)
 
     def published_folders(self, layer: str) -> list[str]:
-        """The committed folders of ``stage``, ``rejects`` or ``collections``, oldest first."""
-        return [self._folder(layer, run) for run in self._manifest.read().get("runs", {})]
+        """The committed folders of ``stage`` or ``rejects``, oldest first, or those of the current ``collections``."""
+        if layer != "collections":
+            return [self._folder(layer, run) for run in self._manifest.read().get("runs", {})]
+        return [
+            f"{self._folder(layer, run)}/{part}"
+            for run, deliveries in self._runs_holding(self._latest()).items()
+            for part in Folder(self.spark, self._folder(layer, run)).glob(_DELIVERY_FOLDERS)
+            if _delivery_at(part) in deliveries
+        ]
 
-    def _scan(self, file_format: FileFormat, folders: list[str], columns: dict[str, str]) -> DataFrame:
+    def _latest(self) -> list[Delivery]:
+        return list({report.platform: report.delivery for report in self.accepted()}.values())
+
+    def _runs_holding(self, deliveries: Iterable[Delivery]) -> dict[str, list[Delivery]]:
+        runs = {report.delivery: run for run, report in _loads(self._manifest.read()) if report.status == LOADED}
+        return _by_run({delivery: runs[delivery] for delivery in deliveries if delivery in runs})
+
+    def _scan(self, files: FileFormat, layer: str, runs: dict[str, list[Delivery]], columns: dict) -> DataFrame:
         # Partition discovery accepts only one root folder per scan.
-        scans = [file_format.read(self.spark, [folder], columns) for folder in folders]
-        return reduce(DataFrame.unionByName, scans) if scans else file_format.read(self.spark, [], columns)
-
-    def _landed(self) -> dict[Delivery, str]:
-        """Every delivery in the landing folder, with its subfolder."""
-        landed = {}
-        for folder in Folder(self.spark, self._landing).glob("platform=*/delivered_at=*"):
-            platform, delivered_at = (unquote(level.partition("=")[2]) for level in folder.split("/"))
-            landed[Delivery("" if platform == _UNNAMED else platform, datetime.fromisoformat(delivered_at))] = folder
+        scans = [
+            files.read(self.spark, [self._folder(layer, run)], columns).where(_is_among(deliveries))
+            for run, deliveries in runs.items()
+        ]
+        rows = reduce(DataFrame.unionByName, scans) if scans else files.read(self.spark, [], columns)
+        return rows.withColumn("platform", F.expr(_PLATFORM))
+
+    def _landed(self, landing: Folder, pattern: str) -> Landed:
+        """Every delivery that has a file, with its files."""
+        landed = defaultdict(list)
+        if pattern == DATA_FILES:
+            for file in landing.files(f"{_DELIVERY_FOLDERS}/{DATA_FILES}"):
+                landed[_delivery_at(file.path)].append(file)
+        if plain := landing.files(pattern):
+            changed_at = datetime(1970, 1, 1) + timedelta(milliseconds=max(file.modified for file in plain))
+            landed[Delivery(self.spec.platform, changed_at)] += plain
         return landed
 
+    def _read_what_can_be_read(self, landing: Folder, pending: Landed) -> tuple[DataFrame | None, dict[Delivery, str]]:
+        """The distinct records, if any, and why the other deliveries failed. They are tried singly only if need be."""
+        if not pending:
+            return None, {}
+        try:
+            return working_table(count_copies(self._typed(landing, pending))), {}
+        except _READ_ERRORS:
+            trials = [partial(self._read_failure, landing, delivery, files) for delivery, files in pending.items()]
+            failures = {one: reason for one, reason in zip(pending, concurrently(self.spark, trials)) if reason}
+            if not failures:
+                raise
+        readable = {delivery: files for delivery, files in pending.items() if delivery not in failures}
+        records, later_failures = self._read_what_can_be_read(landing, readable)
+        return records, failures | later_failures
+
+    def _read_failure(self, landing: Folder, delivery: Delivery, files: list[FileEntry]) -> str | None:
+        try:
+            self._typed(landing, {delivery: files}).write.format("noop").mode("append").save()
+        except _READ_ERRORS:
+            log.exception("job %s cannot read the delivery of %s at %s", self.spec.name, *delivery)
+            return "its files cannot be read"
+        return None
+
+    def _typed(self, landing: Folder, deliveries: Landed) -> DataFrame:
+        def scan(paths: list[str], partitions: Mapping[str, str]) -> DataFrame:
+            read = _SCANS[self.spec.source_type]
+            return read(self.spark, landing.path, paths, self.spec.columns, partitions, self.spec.multi_line)
+
+        in_folders = [file.path for files in deliveries.values() for file in files if "/" in file.path]
+        scans = [scan(in_folders, DELIVERY_COLUMNS)] if in_folders else []
+        for (platform, at), files in deliveries.items():
+            if plain := [file.path for file in files if "/" not in file.path]:
+                scans.append(scan(plain, {}).withColumns({"platform": F.lit(platform), "delivered_at": moment(at)}))
+        return reduce(DataFrame.unionByName, scans)
+
     def _judge(self, records: DataFrame, deliveries: Iterable[Delivery]) -> list[LoadReport]:
         """Accept or refuse each delivery from its counts, of which one row per delivery is collected."""
         per_delivery = account_for_rows(records, self.spec.unique_keys, {"n_malformed": MALFORMED}).collect()
@@ -143,13 +218,38 @@ class StageTables:
         """Key and store the accepted rows. Documents are stored as a collection first, and staged from that."""
         if self.spec.source_type == "documents":
             collection = self._folder("collections", run)
-            sink_documents(clean, collection, version_key(self.spec.unique_keys), list(DELIVERY_COLUMNS))
+            sink_documents(clean, collection, version_key(["platform", *self.spec.unique_keys]), list(DELIVERY_COLUMNS))
             clean = scan_documents(self.spark, collection, self._delivered_columns)
         staged = clean.withColumn(self.spec.surrogate_key, surrogate_key(self.spec.unique_keys))
         PARQUET.write(staged, self._folder("stage", run), list(DELIVERY_COLUMNS))
 
     def _folder(self, layer: str, run: str) -> str:
-        return f"{self._root}/{layer}/{self.spec.target_table}/{run}"
+        below = self.spec.rejects_path if layer == "rejects" else f"{layer}/{self.spec.target_table}"
+        return f"{self._located(below)}/{run}"
+
+    def _located(self, path: str) -> str:
+        return path if path.startswith("/") or ":/" in path else f"{self._root}/{path}"
+
+
+def _delivery_at(path: str) -> Delivery:
+    platform, delivered_at = (unquote(level.partition("=")[2]) for level in path.split("/")[:2])
+    return Delivery("" if platform == _UNNAMED else platform, datetime.fromisoformat(delivered_at))
+
+
+def _name(delivery: Delivery) -> str:
+    return f"{delivery.delivered_at.isoformat()} {delivery.platform}"
+
+
+def _digest(files: list[FileEntry]) -> str:
+    """Changes when a file is added, removed or rewritten."""
+    return hashlib.sha256(repr(list(map(tuple, files))).encode()).hexdigest()[:32]
+
+
+def _by_run(runs: Mapping[Delivery, str]) -> dict[str, list[Delivery]]:
+    deliveries = defaultdict(list)
+    for delivery, run in runs.items():
+        deliveries[run].append(delivery)
+    return deliveries
 
 
 def _loads(state: dict) -> list[tuple[str, LoadReport]]:

@@ -18,16 +18,3 @@ def materialize_view(
 ) -> DataFrame:
     """Store the result of :func:`scan_sql` at ``root`` and return it. Calling again refreshes it, all or nothing."""
     return publish(scan_sql(spark, sql_file, tables), root)
-
-
-def union_sources(spark: SparkSession, sql_file: str | Path, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Run the query in a file for every source, as the branches of one ``UNION ALL``.
-
-    In the file, ``{source}`` stands for a source's table and ``{source_name}`` for its name as text,
-    so a new source needs no change to the SQL.
-    """
-    branch = Path(sql_file).read_text(encoding="utf-8")
-    names = {f"source_{number}": name for number, name in enumerate(sources)}
-    branches = [branch.format(source=f"{{{alias}}}", source_name=f":{alias}") for alias in names]
-    statement = " UNION ALL ".join(f"(\n{text}\n)" for text in branches)
-    return spark.sql(statement, args=names, **{alias: sources[name] for alias, name in names.items()})

@@ -3,9 +3,10 @@
 import csv
 import io
 import json
+import os
 import random
 import shutil
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from urllib.parse import quote
 
@@ -15,14 +16,15 @@ from quadrel.frames import local_frame
 from quadrel.operators.constraints import ConstraintError
 from quadrel.plans.warehouse import queries
 from quadrel.plans.warehouse.dashboard import platform_figures
+from quadrel.plans.warehouse.deliveries import reject_folders
 from quadrel.plans.warehouse.facts import FactTable, StaleLoadError
 from quadrel.plans.warehouse.kpis import kpi_summary
 from quadrel.plans.warehouse.runner import Warehouse
 from quadrel.plans.warehouse.specs import SHIPPED_JOBS, SpecError, read_spec
 from quadrel.sources.stored import Manifest
 from tests.support import slow
-from tests.support.compare import assert_fact_rows, assert_rows
-from tests.support.data import rows_of, write_file
+from tests.support.compare import assert_fact_rows, assert_rows, plan_of
+from tests.support.data import rows_of, write_file, write_tables
 from tests.support.slow import OPEN_END
 
 
@@ -37,11 +39,7 @@ class Landing:
         self.root, self.rows, self.documents = root, [], []
 
     def csv(self, platform: str, at: datetime, *records: dict) -> None:
-        text = io.StringIO()
-        writer = csv.DictWriter(text, slow.FIELDS, lineterminator="\n")
-        writer.writeheader()
-        writer.writerows(records)
-        write_file(self._folder("csv", platform, at) / "titles.csv", text.getvalue())
+        write_file(self._folder("csv", platform, at) / "titles.csv", csv_text(*records))
         self.rows += [{**record, "platform": platform, "delivered_at": at} for record in records]
 
     def json(self, platform: str, at: datetime, *records: dict | str) -> None:
@@ -61,6 +59,14 @@ def title(show_id: str | None, name: str | None = None, **fields) -> dict:
     return {"show_id": show_id, "title": name, **fields}
 
 
+def csv_text(*records: dict, fields=slow.FIELDS, row_end: str = "\n") -> str:
+    text = io.StringIO()
+    writer = csv.DictWriter(text, fields, lineterminator=row_end)
+    writer.writeheader()
+    writer.writerows(records)
+    return text.getvalue()
+
+
 def stop_at_commits_below(monkeypatch, layer: str) -> None:
     commit = Manifest.commit
 
@@ -167,6 +173,66 @@ class TestStaging:
         expected = [("d", "s1", "one\ntwo", week(1)), ("d", "s2", "7", week(1))]
         assert_rows(self.staged(warehouse, "stage_documents"), expected)
 
+    def test_a_file_that_lands_late_is_loaded_and_an_empty_folder_waits(self, warehouse, tmp_path):
+        folder, day = tmp_path / "landing/csv/platform=a/delivered_at=2025-01-01", datetime(2025, 1, 1)
+        folder.mkdir(parents=True)
+        assert warehouse.run("stage_csv") == []
+        for number in (1, 2):
+            write_file(folder / f"part [{number}].csv", csv_text(title(f"s{number}"), title(None, f"lost {number}")))
+            assert [(report.status, report.n_stored) for report in warehouse.run("stage_csv")] == [("loaded", number)]
+        assert warehouse.run("stage_csv") == []
+        write_file(folder / "clash.csv", csv_text(title("s1", "other")))
+        assert [report.status for report in warehouse.run("stage_csv")] == ["refused"]
+        assert_rows(self.staged(warehouse), [("a", "s1", None, day), ("a", "s2", None, day)])
+        assert_rows(warehouse.stage_tables("stage_csv").rejects().select("title"), [("lost 1",), ("lost 2",)])
+
+    def test_each_file_has_its_own_column_order_and_row_ends(self, warehouse, tmp_path):
+        folder, name = tmp_path / "landing/csv/platform=a/delivered_at=2025-01-01", "a\r\nb\nc\rd"
+        write_file(folder / "1.csv", csv_text(title("s1", name), row_end="\r\n"))
+        write_file(folder / "2.csv", csv_text(title("s2", name), fields=[*slow.FIELDS][::-1], row_end="\r\n"))
+        write_file(folder / "3.csv", csv_text(title("s3", name)))
+        warehouse.run("stage_csv")
+        staged = warehouse.stage_tables("stage_csv").current().select("show_id", "title", "description")
+        assert_rows(staged, [(key, name, None) for key in ("s1", "s2", "s3")])
+
+    def test_an_unreadable_delivery_is_reported_and_holds_up_no_other(self, warehouse, land, tmp_path):
+        folder = tmp_path / "landing/csv/platform=b/delivered_at=2025-01-01"
+        write_file(folder / "titles.csv.gz", "not compressed")
+        land.csv("a", week(1), title("s1", "fine"))
+        assert [(one.platform, one.status) for one in warehouse.run("stage_csv")] == [("a", "loaded"), ("b", "failed")]
+        assert [(one.platform, one.status) for one in warehouse.run("stage_csv")] == [("b", "failed")]
+        assert_rows(self.staged(warehouse), [("a", "s1", "fine", week(1))])
+
+    def test_a_later_delivery_replaces_the_collection_and_may_hold_blank_lines(self, spark, warehouse, land):
+        land.json("d", week(1), title("s1", "old"), title("s2", "gone"))
+        land.json("d", week(2), title("s1", "new"), "", " ", "")
+        land.json("e", week(1), title("s1", "other"))
+        assert {report.status for report in warehouse.run("stage_documents")} == {"loaded"}
+        tables = warehouse.stage_tables("stage_documents")
+        for collection in (tables.collection(), spark.read.json(tables.published_folders("collections"))):
+            assert_rows(collection.select("title"), [("new",), ("other",)])
+            assert collection.select("_id").distinct().count() == 2
+
+    @pytest.mark.parametrize(("job", "path"), [("stage_csv", "in/titles.csv"), ("stage_documents", "in")])
+    def test_a_spec_can_name_plain_files_and_a_place_for_rejects(self, spark, tmp_path, job, path):
+        records, file = [title("s1", "plain"), title(None, "lost")], tmp_path / "in/titles.csv"
+        write_file(file, csv_text(*records) if job == "stage_csv" else "\n".join(map(json.dumps, records)))
+        os.utime(file, (0, week(1).replace(tzinfo=UTC).timestamp()))
+        jobs = jobs_with(tmp_path, job, input_path=path, platform="p", rejects_path=f"{tmp_path}/returned")
+        warehouse = Warehouse(spark, str(tmp_path), jobs)
+        assert [report.status for report in warehouse.run(job) + warehouse.run(job)] == ["loaded"]
+        assert_rows(self.staged(warehouse, job), [("p", "s1", "plain", week(1))])
+        assert ["lost" in one.read_text() for one in (tmp_path / "returned").rglob("*.csv")] == [True]
+
+    def test_a_rerun_of_the_rejects_export_hands_out_only_the_new_files(self, spark, tmp_path):
+        for number, platforms in enumerate(["ab", "bc"]):
+            rows = [{"platform": one, "delivered_at": week(1), "title": f"run {number}"} for one in platforms]
+            data_dir = write_tables(tmp_path / f"data-{number}", catalog_rows=rows)
+            assert queries.stage_rejects_export(spark, data_dir, f"{tmp_path}/out").count() == 2
+        folders = reject_folders(spark, f"{tmp_path}/out")
+        assert list(folders) == ["b", "c"]
+        assert_rows(spark.read.csv(list(folders.values()), header=True).select("title"), [("run 1",)] * 2)
+
 
 class TestFactTable:
     FIRST = {"a": 1, "b": 1, "c": None, "d": 1}
@@ -208,6 +274,19 @@ class TestFactTable:
                     load(broken, week(2))
         assert_rows(self.versions(facts), [("a", 1, week(1), week(1), OPEN_END)])
 
+    def test_after_a_merge_the_last_load_comes_from_the_manifest(self, spark, facts, monkeypatch):
+        facts.scd2_load(self.staged(spark, self.FIRST), week(1))
+        facts.scd2_load(self.staged(spark, self.SECOND), week(2))
+        monkeypatch.delattr(FactTable, "_versions")
+        facts.scd2_load(self.staged(spark, self.FIRST), week(3))
+        assert facts.last_loads() == {"p": week(3)}
+
+    def test_any_number_of_platforms_is_one_scan(self, spark, tmp_path):
+        titles = [{"platform": f"p{n}", "stage_sk": "k", "load_timestamp": week(1)} for n in range(1_500)]
+        data_dir = write_tables(tmp_path, stage_titles=titles)
+        assert plan_of(queries._staged_and_target(spark, data_dir)[0]).count("Location:") == 1
+        assert queries.fact_scd2_initial_load(spark, data_dir).count() == 1_500
+
     def test_the_merge_of_whole_tables_equals_a_row_by_row_one(self, spark, data_dir):
         expected = slow.merge_a_day_later(rows_of(data_dir, "title_history"), rows_of(data_dir, "stage_titles"))
         assert_fact_rows(queries.fact_scd2_merge(spark, data_dir), expected)
@@ -272,6 +351,19 @@ class TestWholeRuns:
         assert_rows(warehouse.fact_table().read().select("platform", "title"), [("a", "new"), ("d", "other")])
         assert warehouse.run("fact_titles") == []
 
+    def test_a_fact_job_can_join_the_tables_of_two_stage_jobs(self, spark, land, tmp_path):
+        changes = {"stage_jobs": ["stage_csv"], "lookup_jobs": ["stage_documents"], "unique_keys": ["show_id"]}
+        jobs = jobs_with(tmp_path, "fact_titles", sql_file="joined.sql", **changes)
+        joined = "SELECT show_id, s.title, d.rating, s.load_timestamp FROM {stage} s JOIN {stage_documents} d"
+        write_file(jobs / "joined.sql", f"{joined} USING (show_id)")
+        land.json("ratings", week(0), title("s1", rating="PG"))
+        land.csv("a", week(1), title("s1", "x"), title("s2", "unrated"))
+        land.csv("a", week(2), title("s1", "y"))
+        warehouse = Warehouse(spark, str(tmp_path), jobs)
+        warehouse.run_all()
+        versions = warehouse.fact_table().read().select("title", "rating", "effective_to")
+        assert_rows(versions, [("x", "PG", week(2)), ("y", "PG", OPEN_END)])
+
     def test_a_view_job_stores_its_sql_file_and_is_refreshed_with_every_run(self, spark, land, tmp_path):
         jobs = jobs_with(tmp_path, "fact_titles")
         view = {"run_layer": "consumption", "fact_job": "fact_titles", "sql_file": "names.sql", "target_table": "names"}
