@@ -2,7 +2,8 @@
 
 An LSH forest proposes candidates, and each candidate pair is verified on its whole shingle sets.
 Documents that crowd the same trie node are put in the same blocks, so a text travels to a few tiles
-and not to every partner. Within a tile, all intersections come from matrix products.
+and not to every partner. Within a tile, all intersections come from matrix products. These also
+settle the pairs of a tile's candidates that the forest passed over, so crowds lose even fewer links.
 """
 
 from dataclasses import dataclass
@@ -20,8 +21,6 @@ from quadrel.llm.hashing import shingle_sets, token_hashes
 from quadrel.llm.lsh_forest import LshForest
 from quadrel.workspace import materialize, working_table
 
-# Nodes at least this large count as equally crowded, so that their members agree on which one is their home.
-_CROWDED_NODE = 256
 _CELLS_PER_PRODUCT = 1 << 21
 
 
@@ -32,9 +31,9 @@ class JaccardJoin:
     Texts are lower-cased, and words are runs of ASCII letters and digits and of characters beyond ASCII.
     A text of fewer words is one shingle. A text without words links only with identical texts, and null
     counts as empty. No pair below the threshold is ever linked. A pair at the threshold is found with
-    a chance of ``target_recall``, and more similar pairs with a higher one.
+    a chance of at least ``target_recall``, and more similar pairs with a higher one.
 
-    A block holds about ``block_docs`` documents or ``block_bytes`` of text. These two change no result.
+    A block holds about ``block_docs`` documents or ``block_bytes`` of text.
     """
 
     threshold: float = 0.8
@@ -93,14 +92,13 @@ class JaccardJoin:
 
     def _into_blocks(self, members: DataFrame) -> DataFrame:
         """The candidates with their ``nodes``, their ``block``, and the ``partners`` that share a node with it."""
-        home = F.max_by("node", F.struct(F.least("n_members", F.lit(_CROWDED_NODE)), "node")).alias("home")
+        home = F.max(F.struct("n_members", "node")).alias("home")
         per_vertex = members.groupBy("vertex", "copies", "n_bytes")
         candidates = materialize(per_vertex.agg(home, F.collect_list("node").alias("nodes")))
-
-        load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / self.block_docs))
-        crowded = candidates.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")).where("n_blocks > 1")
-        block = F.expr("xxhash64(home, pmod(xxhash64(vertex), coalesce(n_blocks, 1)))")
-        placed = links.measured(crowded).attach_to(candidates, ["home"], "vertex").withColumn("block", block)
+        at_home = candidates.withColumn("node", F.col("home.node"))
+        block = F.expr("xxhash64(coalesce(host, node), pmod(xxhash64(vertex), coalesce(n_blocks, 1)))")
+        placed = links.measured(self._hosts(candidates)).attach_to(at_home, ["node"], "vertex")
+        placed = placed.withColumn("block", block)
 
         in_nodes = placed.select("block", F.explode("nodes").alias("node"))
         spans = in_nodes.groupBy("node").agg(F.collect_set("block").alias("blocks"), F.count("*").alias("n_members"))
@@ -108,6 +106,19 @@ class JaccardJoin:
         partners = met.groupBy("block").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
         return placed.join(partners, "block").select("vertex", "copies", "nodes", "block", "partners")
 
+    def _hosts(self, candidates: DataFrame) -> DataFrame:
+        """The home nodes that are not simply one block each, with the ``host`` whose ``n_blocks`` they share.
+
+        A candidate's home is its most crowded node. A home that would fill less than half a block joins
+        the most crowded home among its members, since each tiny block would cost its partners a tile.
+        """
+        load = F.greatest(F.col("n_bytes") / self.block_bytes, F.lit(1 / self.block_docs))
+        in_nodes = candidates.select("home", load.alias("load"), F.explode("nodes").alias("node")).groupBy("node")
+        homes = in_nodes.agg(F.expr("sum(load) FILTER (WHERE node = home.node) AS load"), F.max("home").alias("best"))
+        hosted = homes.where("load IS NOT NULL").withColumn("host", F.expr("if(load < 0.5, best.node, node)"))
+        sized = hosted.selectExpr("node", "host", "ceil(sum(load) OVER (PARTITION BY host)) AS n_blocks")
+        return sized.where("host != node OR n_blocks > 1")
+
     def _verify(self, tile: pa.RecordBatch, left: slice, right: slice) -> list[links.Pairs]:
         nodes, node_bounds = tile["nodes"].flatten().to_numpy(), tile["nodes"].offsets.to_numpy()
         is_candidate = _intersections(nodes, node_bounds - node_bounds[0], left, right) > 0
@@ -119,7 +130,7 @@ class JaccardJoin:
         shingles, bounds = self._shingles(pc.if_else(is_needed, tile["text"], ""))
         common, sizes = _intersections(shingles, bounds, left, right), np.diff(bounds)
         similarities = common / (sizes[left, None] + sizes[None, right] - common)
-        ones, others = np.nonzero(is_candidate & (similarities >= self.threshold))
+        ones, others = np.nonzero((similarities >= self.threshold) & is_needed[left, None] & is_needed[None, right])
         return [(ones + left.start, others + right.start)]
 
 

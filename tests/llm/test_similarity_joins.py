@@ -61,6 +61,19 @@ def test_crowded_nodes_are_split_over_tiles_without_losing_or_repeating_a_link(s
     assert_rows(join.classes(documents(spark, rows)), jaccard_classes(rows, 0.7, 3))
 
 
+def test_a_crowd_of_near_copies_meets_in_few_tiles(spark, monkeypatch):
+    rows, visits = [(seed, edited(prose(10, 150), seed, 1 + seed % 3)) for seed in range(900)], []
+    compare_tiles = links.compare_tiles
+
+    def count_visits(vertices, compare):
+        visits.append(vertices.selectExpr("sum(size(partners))").first()[0])
+        return compare_tiles(vertices, compare)
+
+    monkeypatch.setattr(links, "compare_tiles", count_visits)
+    assert_rows(JaccardJoin().classes(documents(spark, rows)), jaccard_classes(rows))
+    assert visits[0] <= 2 * len(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(1, 100)
     rows = [(5, text), (3, edited(text, 1, 1)), (None, text)]
