@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.frames import collect_at_most, spread
+from quadrel.frames import collect_at_most
 from quadrel.functions.sql_text import quoted
 from quadrel.llm.batches import flat_bytes, map_batches, owners_of, sliced, text_of, with_computed
-from quadrel.operators.ordering import top_n_per_group
 from quadrel.workspace import materialize
 
 UNDETERMINED = "und"
@@ -29,6 +28,7 @@ _FOLDING = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for by
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PRESENCE_SLICES = {"max_bytes": 1 << 16, "max_rows": 32}
 _COLUMNS_PER_PRODUCT = 4_096
+_EXAMPLES_PER_TASK = 512
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,8 @@ def fit_language_model(
     """Learn the languages of the rows that have a ``lang`` and a letter in their text.
 
     The fit uses a bounded sample: about ``examples_per_language`` whole texts of each language, chosen by
-    a hash of the text, with copies counted once. The ``n_landmarks`` are shared out evenly over the
-    languages, so there must be at least as many landmarks as languages.
+    a hash of the text, with copies counted once. The ``n_landmarks`` are shared out about evenly over
+    the languages, so there must be at least as many landmarks as languages.
     """
     labelled = docs.select(F.col(quoted(lang)).cast("string").alias("lang"), text_of(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -133,12 +133,16 @@ def fit_language_model(
         return ([row.tobytes() for row in np.packbits(kernel.presence(texts), axis=1)],)
 
     numbered = drawn.withColumn("language", F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1)
-    shares = F.lit([examples_per_language / max(1, sizes[name]) for name in languages])
-    sample = numbered.where(F.col("draw") < F.get(shares, "language")).dropDuplicates(["language", "draw"])
-    featured = with_computed(spread(sample, "draw"), pack, [F.col("text")], "features binary", **_PRESENCE_SLICES)
-    examples = materialize(featured.select("language", "draw", "features"))
-
-    chosen = top_n_per_group(examples, ["language"], ["draw"], n_landmarks // len(languages), "place").collect()
+    # A text's draw times the size of its language is about its rank in that language.
+    rank = F.col("draw") * F.get(F.lit([float(sizes[name]) for name in languages]), "language")
+    sample = numbered.withColumn("rank", rank).where(F.col("rank") < examples_per_language)
+    n_examples = sum(min(size, examples_per_language) for size in sizes.values())
+    sample = sample.dropDuplicates(["language", "rank"]).repartition(1 + n_examples // _EXAMPLES_PER_TASK)
+    featured = with_computed(sample, pack, [F.col("text")], "features binary", **_PRESENCE_SLICES)
+    examples = materialize(featured.select("language", "rank", "features"))
+
+    leading = examples.where(F.col("rank") < 2 * n_landmarks / len(languages) + 16)
+    chosen = leading.orderBy("rank", "language").limit(n_landmarks).collect()
     landmarks = np.stack([np.frombuffer(row.features, np.uint8) for row in sorted(chosen)])
     coefficients = _solve(examples, kernel, landmarks, len(languages), ridge) / _norms(landmarks)[:, None]
     columns = np.array_split(landmarks, max(1, (1 << kernel.bits) // _COLUMNS_PER_PRODUCT), axis=1)
