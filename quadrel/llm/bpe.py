@@ -29,7 +29,8 @@ from quadrel.llm.pieces import ENCODING_SLICE_BYTES, PACKED_ID, PieceEncoder, id
 # Added to the code of a word's last character, if the vocabulary tells word ends apart.
 _WORD_END = 0x200
 _NONE, _NEVER = -1, 1 << 40
-_MAX_TABLED_PAIRS = 500_000
+_MAX_TABLED_PAIRS = 170_000
+_MAX_KNOWN_PIECES = 340_000
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", packed: bool = False) -> DataFrame:
@@ -71,7 +72,7 @@ def round_trip(docs: DataFrame, tokenizer_json: str, text: str = "text", packed:
         return ids_column(ids, bounds, packed), np.diff(bounds), decoder.get().decode(ids, bounds)
 
     columns = f"ids {ids_type(packed)}, n_tokens long, decoded string"
-    return with_computed(docs, encode_and_decode, [text_of(text)], columns, max_bytes=ENCODING_SLICE_BYTES)
+    return with_computed(docs, encode_and_decode, [text_of(text)], columns)
 
 
 class BacktrackingEncoder:
@@ -207,7 +208,7 @@ def text_encoder(tokenizer_json: str) -> PieceEncoder:
                     ids.extend(encode_word(word))
         return ids.tobytes()
 
-    return PieceEncoder(spec, lambda pieces: list(map(encode_piece, pieces)))
+    return PieceEncoder(spec, lambda pieces: list(map(encode_piece, pieces)), _MAX_KNOWN_PIECES)
 
 
 def _shared_encoder(docs: DataFrame, tokenizer_json: str) -> PerWorker:
