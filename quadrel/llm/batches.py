@@ -1,7 +1,9 @@
 """Running array code inside tasks, on slices of bounded size."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -16,6 +18,7 @@ from quadrel.functions.sql_text import quoted
 
 # Work arrays are many times larger than their text. At this size they stay near the processor's cache.
 SLICE_BYTES = 1 << 19
+_STRIPE = 512
 
 
 def text_of(column: str) -> Column:
@@ -128,6 +131,35 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
     return rows.mapInArrow(lambda batches: (record_batch(columns, schema) for columns in work(batches)), ddl)
 
 
+def add_up(rows: DataFrame, tally: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+    """The sums that ``tally`` adds to an array of ``shape`` over all batches of a table.
+
+    Every task fills an array of its own. These are cut into stripes that other tasks add up, so the
+    caller receives a single array however many tasks there are.
+    """
+    size, columns = math.prod(shape), "stripe long, sums binary"
+
+    def striped(add: Callable[[pa.RecordBatch, np.ndarray], None], batches: Iterator[pa.RecordBatch]) -> Iterator:
+        stripes = np.zeros((math.ceil(size / _STRIPE), _STRIPE))
+        for batch in filter(len, batches):
+            add(batch, stripes)
+        used = np.flatnonzero(stripes.any(axis=1))
+        yield used, [stripes[number].tobytes() for number in used]
+
+    def add_rows(batch: pa.RecordBatch, stripes: np.ndarray) -> None:
+        tally(batch, stripes.reshape(-1)[:size].reshape(shape))
+
+    def add_stripes(batch: pa.RecordBatch, stripes: np.ndarray) -> None:
+        for number, sums in zip(batch["stripe"].to_numpy(), batch["sums"]):
+            stripes[number] += np.frombuffer(sums.as_buffer())
+
+    per_task = map_batches(rows, partial(striped, add_rows), columns).repartition("stripe")
+    totals = np.zeros((math.ceil(size / _STRIPE), _STRIPE))
+    for number, sums in map_batches(per_task, partial(striped, add_stripes), columns).collect():
+        totals[number] = np.frombuffer(sums)
+    return totals.reshape(-1)[:size].reshape(shape)
+
+
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as one batch of the given types."""
     arrays = [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrel.frames import collect_at_most
 from quadrel.functions.sql_text import quoted
-from quadrel.llm.batches import flat_bytes, map_batches, owners_of, sliced, text_of, with_computed
+from quadrel.llm.batches import add_up, flat_bytes, owners_of, sliced, text_of, with_computed
 from quadrel.workspace import materialize
 
 UNDETERMINED = "und"
@@ -157,26 +157,13 @@ def _solve(
 
     K is the kernel of the examples with the landmarks, L that of the landmarks, and y is 1 for a language's examples.
     """
-    width = len(landmarks) + n_languages
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        sums = np.zeros((len(landmarks), width))
-        for batch in sliced(batches, "features", max_bytes=4 << 20):
-            similarities = kernel.between(flat_bytes(batch["features"])[0].reshape(len(batch), -1), landmarks)
-            sums += similarities.T @ np.hstack([similarities, np.eye(n_languages)[batch["language"].to_numpy()]])
-        if sums.any():
-            yield np.arange(len(sums)), [row.tobytes() for row in sums]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        sums = np.zeros((len(landmarks), width))
-        for batch in batches:
-            np.add.at(sums, batch["row"].to_numpy(), flat_bytes(batch["sums"])[0].view(float).reshape(-1, width))
-        rows = np.flatnonzero(sums.any(axis=1))
-        yield rows, [row.tobytes() for row in sums[rows]]
-
-    columns = "row long, sums binary"
-    totals = map_batches(map_batches(examples, task_sums, columns).repartition("row"), add_up, columns).collect()
-    gram, targets = np.hsplit(np.stack([np.frombuffer(row.sums) for row in sorted(totals)]), [len(landmarks)])
+
+    def tally(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        for part in sliced([batch], "features", max_bytes=4 << 20):
+            similarities = kernel.between(flat_bytes(part["features"])[0].reshape(len(part), -1), landmarks)
+            sums += similarities.T @ np.hstack([similarities, np.eye(n_languages)[part["language"].to_numpy()]])
+
+    gram, targets = np.hsplit(add_up(examples, tally, (len(landmarks), len(landmarks) + n_languages)), [len(landmarks)])
     return np.linalg.lstsq(gram + ridge * kernel.between(landmarks, landmarks), targets, rcond=1e-12)[0]
 
 
