@@ -9,7 +9,6 @@ their weights.
 Tokens are words and runs of punctuation, in their own case, since both tell good text from bad.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.llm.batches import id_of, map_batches, owners_of, sliced, text_of, with_computed
+from quadrel.llm.batches import add_up, id_of, owners_of, sliced, text_of, with_computed
 from quadrel.llm.hashing import WORDS_AND_PUNCTUATION, extend, mix, token_hashes
 from quadrel.operators.ordering import number_rows
 from quadrel.workspace import materialize
@@ -33,17 +32,29 @@ class ImportanceModel:
         """Add ``n_features`` and ``log_weight``. Both are 0 for a null text or one without tokens."""
         return with_computed(docs, self._weigh, [text_of(text)], "n_features long, log_weight double")
 
-    def resample(self, docs: DataFrame, k: int, seed: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    def resample(
+        self,
+        docs: DataFrame,
+        k: int,
+        seed: int = 0,
+        common_length: int | None = None,
+        doc_id: str = "doc_id",
+        text: str = "text",
+    ) -> DataFrame:
         """Per row: the id, ``n_features``, ``log_weight``, its ``rank`` in the draw, and whether it is ``selected``.
 
         Exactly ``k`` rows are selected, or all that have tokens if those are fewer. Rows without tokens rank
         last and are never selected. The noise is a hash of seed, id and text, so a draw repeats on any
         cluster and after any retry. Ties go to the smaller id, and repeated rows take neighbouring ranks.
+
+        A log weight grows with the text, so a long doubtful document outweighs a short good one. With a
+        ``common_length``, each is scaled to that many features for the draw, as if all texts were equally long.
         """
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_of(doc_id), text_of(text)), 12)
         noise = -F.log(-F.log((bits + 0.5) / (1 << 52)))
         rows = docs.select(id_of(doc_id).alias("id"), noise.alias("noise"), text_of(text).alias("text"))
-        key = F.when(F.col("n_features") > 0, F.col("log_weight") + F.col("noise"))
+        scale = common_length / F.col("n_features") if common_length else 1
+        key = F.when(F.col("n_features") > 0, F.col("log_weight") * scale + F.col("noise"))
         weighed = materialize(self.weigh(rows).select("id", "n_features", "log_weight", key.alias("key")))
         ranked = number_rows(weighed, [F.desc_nulls_last("key"), F.asc_nulls_last("id")], "rank")
         selected = (F.col("rank") <= k) & F.col("key").isNotNull()
@@ -55,7 +66,7 @@ class ImportanceModel:
 
 
 def fit_importance_model(
-    target: DataFrame, raw: DataFrame, text: str = "text", n_buckets: int = 1 << 18, smoothing: float = 10.0
+    target: DataFrame, raw: DataFrame, text: str = "text", n_buckets: int = 1 << 20, smoothing: float = 10.0
 ) -> ImportanceModel:
     """Count both corpora in full. If either has no tokens, all documents weigh the same.
 
@@ -73,17 +84,11 @@ def fit_importance_model(
 def count_features(docs: DataFrame, text: str, n_buckets: int) -> np.ndarray:
     """How often each bucket occurs in all texts. Every task adds up its own before the shuffle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros(n_buckets, np.int64)
-        for batch in sliced(batches, "text"):
-            np.add.at(counts, hashed_features(batch["text"], n_buckets)[0], 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    per_task = map_batches(docs.select(text_of(text).alias("text")), count, "bucket long, n long")
-    buckets, totals = (column.to_numpy() for column in per_task.groupBy("bucket").sum("n").toArrow().columns)
-    counts = np.zeros(n_buckets, np.int64)
-    counts[buckets] = totals
-    return counts
+    def tally(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for part in sliced([batch], "text"):
+            np.add.at(counts, hashed_features(part["text"], n_buckets)[0], 1.0)
+
+    return add_up(docs.select(text_of(text).alias("text")), tally, (n_buckets,))
 
 
 def hashed_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

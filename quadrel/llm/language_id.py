@@ -6,7 +6,6 @@ each language's one-versus-rest regression to a weighted sum of kernels with a f
 Its normal equations are sums over the examples, which Spark adds up; only they and the landmarks are collected.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

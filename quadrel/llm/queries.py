@@ -93,7 +93,7 @@ def quality_resample(spark: SparkSession, data_dir: str, share: float | None = N
     if share is None:
         share = verdicts.agg(F.expr("coalesce(avg(int(is_good)), 1)")).first()[0]
     target = MeasuredSide(verdicts.where("is_good").select("doc_id")).matching(docs)
-    return fit_importance_model(target, docs).resample(docs, k=round(share * docs.count()))
+    return fit_importance_model(target, docs).resample(docs, k=round(share * docs.count()), common_length=1_024)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

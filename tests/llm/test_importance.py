@@ -55,6 +55,14 @@ def test_documents_are_drawn_in_proportion_to_their_weights_whatever_the_layout(
     assert drawn == draw(docs.repartition(7), seed=1) != draw(docs, seed=2)
 
 
+def test_at_a_common_length_a_short_good_text_beats_a_long_doubtful_one(spark):
+    log_ratios = np.zeros(1_024)
+    log_ratios[hashed_features(pa.array(["good"]), 1_024)[0]] = 1
+    docs, model = documents(spark, [(1, "good " * 9), (2, "good or not " * 90), (3, "")]), ImportanceModel(log_ratios)
+    assert model.resample(docs, 1).where("selected").first().doc_id == 2
+    assert model.resample(docs, 1, common_length=256).where("selected").first().doc_id == 1
+
+
 def test_odd_rows_are_ranked_and_an_empty_target_weighs_all_alike(spark):
     rows = odd_documents()
     docs = documents(spark, rows)
