@@ -97,8 +97,8 @@ def write_roughened(folder: Path, source: str, share: float = 0.02) -> str:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
