@@ -71,6 +71,12 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_rows_of_nothing_but_nulls_each_get_a_result_and_leave_the_pipeline(spark, tmp_path, query):
+    data_dir = write_corpus(tmp_path, **dict.fromkeys(TABLES, [(), ()]))
+    assert len(query(spark, data_dir).collect()) == (0 if query is corpus_pipeline.run else 2)
+
+
 @pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.repeated_lines])
 def test_a_query_matches_its_sql(spark, corpus_dir, query):
     connection = duckdb.connect()
