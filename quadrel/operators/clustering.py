@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -18,6 +19,15 @@ from quadrel.functions.vectors import stored_entries
 CENTRE_TOLERANCE = 0.005
 MAX_ITERATIONS = 300
 MAX_ATTEMPTS = 5
+# Distances are compared in steps of this size, so that rounding errors decide no tie.
+_DISTANCE_STEP = 1e-10
+
+
+class Segments(NamedTuple):
+    """Clustered ``rows``, and the ``centres``: each tier's mean point, in the order of the tiers."""
+
+    rows: DataFrame
+    centres: np.ndarray
 
 
 def count_distinct_points(points: DataFrame, point: str) -> int:
@@ -51,7 +61,7 @@ def assign_clusters(points: DataFrame, point: str, model: KMeansModel, name: str
 
 def kmeans_segments(
     points: DataFrame, point: str, width: int, key: str, order_by: str, k: int, seed: int = 42
-) -> DataFrame:
+) -> Segments:
     """Add each row's ``tier`` and its ``centre_distance`` from the tier's mean point.
 
     Cluster numbers are arbitrary, so tiers are numbered by the ascending mean of ``order_by``, then by
@@ -68,11 +78,22 @@ def kmeans_segments(
     for cluster, axis, total, *_ in sums:
         totals[tiers[cluster], axis] = total
 
-    distance = F.lit(None)
-    for tier, centre in enumerate(totals[:, :-1] / totals[:, -1:]):
+    distance, centres = F.lit(None), totals[:, :-1] / totals[:, -1:]
+    for tier, centre in enumerate(centres):
         distance = F.when(F.col("tier") == tier, _distance(point, centre)).otherwise(distance)
     tiered = assigned.withColumn("tier", recode_values("_cluster", tiers))
-    return tiered.withColumn("centre_distance", distance).drop("_cluster")
+    return Segments(tiered.withColumn("centre_distance", distance).drop("_cluster"), centres)
+
+
+def nearest_segments(points: DataFrame, point: str, centres: np.ndarray) -> DataFrame:
+    """Add the ``tier`` of each point's nearest centre, the lower one on ties, and its ``centre_distance``."""
+
+    def choice(distance: Column, tier: Column) -> Column:
+        steps = F.rint(distance / _DISTANCE_STEP)
+        return F.struct(steps.alias("_steps"), tier.alias("tier"), distance.alias("centre_distance"))
+
+    distances = F.array(*(_distance(point, centre) for centre in centres))
+    return points.select("*", F.inline(F.array(F.array_min(F.transform(distances, choice))))).drop("_steps")
 
 
 def principal_components(points: DataFrame, point: str, means: list[float], k: int) -> list[Column]:

@@ -38,7 +38,8 @@ class Scaling(Enum):
 class Feature:
     """A model input: its name, the SQL ``term`` that computes it, and its mean over the training rows.
 
-    An indicator also names its ``category`` column and the ``level`` of it that it stands for.
+    An indicator also names its ``category`` column and the ``level`` of it that it stands for. A number
+    is its column less ``offset``, divided by ``spread``, or 0 if that is 0.
     """
 
     name: str
@@ -46,6 +47,8 @@ class Feature:
     mean: float = 0.0
     category: str | None = None
     level: str | None = None
+    offset: float = 0.0
+    spread: float = 1.0
 
     @property
     def is_indicator(self) -> bool:
@@ -91,6 +94,17 @@ def plain_features(columns: Sequence[str]) -> list[Feature]:
     return [Feature(name, f"double({quoted(name)})") for name in columns]
 
 
+def scaled_feature(column: str, offset: float, spread: float, mean: float = 0.0) -> Feature:
+    """A number with a known scaling."""
+    term = f"((double({quoted(column)}) - {literal(offset)}) / {literal(spread)})" if spread else "0D"
+    return Feature(column, term, mean, offset=offset, spread=spread)
+
+
+def indicator_feature(column: str, level: str, mean: float = 0.0) -> Feature:
+    """1 where a column holds exactly ``level``, else 0."""
+    return Feature(f"{column}_{level}", f"double(string({quoted(column)}) <=> {literal(level)})", mean, column, level)
+
+
 def feature_vector(features: Sequence[Feature]) -> Column:
     """The features as one ``array<double>``."""
     terms = F.expr(f"CAST(array({', '.join(feature.term for feature in features)}) AS array<double>)")
@@ -172,15 +186,12 @@ def _scaled(name: str, scaling: Scaling, seen: Row | None) -> Feature:
     if scaling is Scaling.NONE:
         return Feature(name, value, (seen and seen.mean) or 0.0)
     if seen is None or seen.low == seen.high:
-        return Feature(name, "0D")
+        return scaled_feature(name, 0.0, 0.0)
     offset, spread = (seen.low, seen.high - seen.low) if scaling is Scaling.MIN_MAX else (seen.mean, seen.deviation)
-    return Feature(name, f"(({value} - {literal(offset)}) / {literal(spread)})", (seen.mean - offset) / spread)
+    return scaled_feature(name, offset, spread, (seen.mean - offset) / spread)
 
 
 def _indicators(name: str, seen: list[Row]) -> list[Feature]:
     n_rows = sum(row.n_rows for row in seen)
     levels = sorted((row.level, row.n_rows) for row in seen if row.level is not None)
-    return [
-        Feature(f"{name}_{level}", f"double(string({quoted(name)}) <=> {literal(level)})", count / n_rows, name, level)
-        for level, count in levels
-    ]
+    return [indicator_feature(name, level, count / n_rows) for level, count in levels]

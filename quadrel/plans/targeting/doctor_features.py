@@ -36,7 +36,7 @@ def doctor_features(prescriptions: DataFrame) -> DataFrame:
         .groupBy("doctor_id")
         .agg(
             F.avg(was_prescribed()).alias("prescription_rate"),
-            *[earliest_value(name, "row_id").alias(name) for name in DOCTOR_PROFILE],
+            *_earliest_profile(),
             *[finite_mean(name).alias(name) for name in DRUG_MEASURES],
             most_frequent("marketing_push").alias("marketing_push"),
             *[share_equal(flag, "Yes").alias(ratio) for ratio, flag in ENGAGEMENT_RATIOS.items()],
@@ -45,8 +45,18 @@ def doctor_features(prescriptions: DataFrame) -> DataFrame:
     return label_above_median(materialize(per_doctor), "prescription_rate", LABEL)
 
 
+def unregistered_doctors(prescriptions: DataFrame, register: DataFrame) -> DataFrame:
+    """The profile, as in :func:`doctor_features`, of each doctor who has prescriptions but is not in the register."""
+    profiles = prescriptions.where("doctor_id IS NOT NULL").groupBy("doctor_id").agg(*_earliest_profile())
+    return profiles.join(register, "doctor_id", "left_anti")
+
+
 def label_above_median(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Add ``label``: 1 strictly above the column's exact median, 0 if not, and null for null."""
     [quantiles] = exact_quantiles(rows, [quoted(column)], [0.5])
     median = quantiles[0] if quantiles else None
     return rows.withColumn(label, F.expr(f"int({quoted(column)} > {literal(median)})"))
+
+
+def _earliest_profile() -> list[Column]:
+    return [earliest_value(name, "row_id").alias(name) for name in DOCTOR_PROFILE]

@@ -11,11 +11,12 @@ from quadrel.operators import distributions, evaluation, profiling
 from quadrel.operators.correlation import correlation_matrix
 from quadrel.operators.encoding import feature_rows
 from quadrel.plans.targeting.call_plan import fit_call_plan
-from quadrel.plans.targeting.doctor_features import LABEL, doctor_features, was_prescribed
+from quadrel.plans.targeting.doctor_features import LABEL, doctor_features, unregistered_doctors, was_prescribed
 from quadrel.plans.targeting.offers import decided_offers, prescribing_curve
 from quadrel.plans.targeting.propensity import IDENTITY, Propensity
 from quadrel.plans.targeting.register import reconcile, top_prescribers
 from quadrel.plans.targeting.segments import Segmentation, tier_profiles
+from quadrel.plans.targeting.tier_model import TierModel
 from quadrel.sources.tables import DRUG_MEASURES, read_table
 from quadrel.workspace import fresh_folder
 
@@ -148,6 +149,16 @@ def doctor_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Segmentation(_register(spark, data_dir)).tiers().select("doctor_id", "tier", "centre_distance")
 
 
+def doctor_tier_assignment(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Fit and store the tiers, then place the doctors who are not yet registered in them, moving nobody."""
+    register, model_folder = _register(spark, data_dir), model_folder or fresh_folder(spark, "tier-model")
+    fitted, model = Segmentation(register).fit_tiers()
+    model.save(spark, model_folder)
+    placed = TierModel.load(spark, model_folder).assign(unregistered_doctors(_prescriptions(spark, data_dir), register))
+    doctors = fitted.withColumn("is_new", F.lit(False)).unionByName(placed.withColumn("is_new", F.lit(True)))
+    return doctors.select("doctor_id", "is_new", "tier", "centre_distance")
+
+
 def doctor_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's size, average traits, engagement rates and leading specialty."""
     return tier_profiles(Segmentation(_register(spark, data_dir)).tiers())

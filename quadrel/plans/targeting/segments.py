@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property, partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from quadrel.operators.encoding import MAX_MATRIX_FEATURES, Scaling, assemble_sp
 from quadrel.operators.silhouette import with_cells, with_silhouettes
 from quadrel.operators.training import stable_layout
 from quadrel.plans.targeting.doctor_features import PROFILE_CATEGORIES, PROFILE_NUMBERS
+from quadrel.plans.targeting.tier_model import TierModel
 from quadrel.session import concurrently
 
 # By ascending mean prescription volume.
@@ -40,11 +42,16 @@ class Segmentation:
 
     def tiers(self, n_tiers: int = len(TIER_DESCRIPTIONS), seed: int = 42) -> DataFrame:
         """The doctors with their k-means ``tier``, numbered by rising volume, and their ``centre_distance``."""
+        return self.fit_tiers(n_tiers, seed)[0]
+
+    def fit_tiers(self, n_tiers: int = len(TIER_DESCRIPTIONS), seed: int = 42) -> tuple[DataFrame, TierModel]:
+        """:meth:`tiers`, and the model that places further doctors in them."""
         if not self.n_doctors:
-            return self._doctors.selectExpr("*", "int(NULL) AS tier", "double(NULL) AS centre_distance")
+            model = TierModel(self.features, np.empty((0, len(self.features))))
+            return model.assign(self._doctors), model
         points, width = self._points, len(self.features)
         segments = clustering.kmeans_segments(points, _POINT, width, "doctor_id", "prescription_volume", n_tiers, seed)
-        return segments.drop(_POINT)
+        return segments.rows.drop(_POINT), TierModel(self.features, segments.centres)
 
     def compare_tier_counts(self, tier_counts: Sequence[int]) -> DataFrame:
         """Every doctor's cluster under each number of tiers, with that clustering's silhouette and the best marked."""

@@ -174,7 +174,7 @@ def test_tier_numbers_do_not_depend_on_the_seed(spark):
     rows = [(key, [float(key // 10 * 100), key % 2 / 10], 90 - key) for key in range(30)]
     points = with_vectors(local_frame(spark, rows, "id int, point array<double>, volume int"))
     for seed in (1, 2):
-        segments = kmeans_segments(points, "point", 2, "id", "volume", k=3, seed=seed)
+        segments = kmeans_segments(points, "point", 2, "id", "volume", k=3, seed=seed).rows
         assert_rows(segments.select("id", "tier", "centre_distance"), [(key, 2 - key // 10, 0.05) for key in range(30)])
 
 
@@ -182,9 +182,10 @@ def test_no_tier_is_empty_when_nearly_all_points_are_equal(spark):
     places = [0.0] * 500 + [1e-3, 1.0, 1e3]
     points = local_frame(spark, [(key, [place]) for key, place in enumerate(places)], "id int, point array<double>")
     points = with_vectors(points)
-    sizes = kmeans_segments(points, "point", 1, "id", "id", k=4).groupBy("tier").count()
+    sizes = kmeans_segments(points, "point", 1, "id", "id", k=4).rows.groupBy("tier").count()
     assert_rows(sizes, [(0, 500), (1, 1), (2, 1), (3, 1)])
-    assert_rows(kmeans_segments(points.where("id < 9"), "point", 1, "id", "id", k=4).select("tier").distinct(), [(0,)])
+    all_equal = kmeans_segments(points.where("id < 9"), "point", 1, "id", "id", k=4)
+    assert_rows(all_equal.rows.select("tier").distinct(), [(0,)])
 
 
 @pytest.mark.parametrize(
