@@ -39,7 +39,8 @@ class LoadReport:
     def __str__(self) -> str:
         outcome = f"{self.status} ({self.reason})" if self.reason else self.status
         counts = f"{self.n_rows} rows, {self.n_repeats} repeats, {self.n_rejected} rejected, {self.n_stored} stored"
-        return f"{self.job}: delivery of {self.platform} at {self.delivered_at} {outcome}; {counts}"
+        subject = f"delivery of {self.platform}" if self.platform else "load"
+        return f"{self.job}: {subject} at {self.delivered_at} {outcome}; {counts}"
 
     @property
     def delivery(self) -> Delivery:

@@ -3,21 +3,23 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrel.functions.dates import moment
 from quadrel.plans.warehouse.facts import FactTable
 from quadrel.plans.warehouse.kpis import SUMMARY_TABLE, consumption_folder, refresh_kpi_summary
 from quadrel.plans.warehouse.reports import LOADED, SKIPPED, Delivery, LoadReport
-from quadrel.plans.warehouse.specs import SHIPPED_JOBS, FactSpec, JobSpec, StageSpec, read_spec, views_of
+from quadrel.plans.warehouse.specs import SHIPPED_JOBS, FactSpec, JobSpec, StageSpec, keeper_of, read_spec, views_of
 from quadrel.plans.warehouse.staging import StageTables
 from quadrel.session import concurrently
 from quadrel.sources.sql_files import materialize_view, scan_sql
 from quadrel.sources.stored import read_published
 from quadrel.sources.tables import FACT_ATTRIBUTES
+from quadrel.workspace import working_table
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +38,14 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._jobs_folder = jobs_folder
 
-    def run(self, job: str) -> list[LoadReport]:
-        """Run the job that the named spec describes, and report on each delivery. A failure is logged and raised."""
+    def run(self, job: str, at: datetime | None = None) -> list[LoadReport]:
+        """Run the job that the named spec describes, and report on each delivery. A failure is logged and raised.
+
+        ``at`` is the time of the run, without a zone. It dates plain files and the result of a SQL file over
+        whole stage tables, and holds back later deliveries. So a backlog can be replayed moment by moment.
+        """
         try:
-            reports = self._run(read_spec(job, self._jobs_folder))
+            reports = self._run(read_spec(job, self._jobs_folder), at)
         except Exception:
             log.exception("job %s failed", job)
             raise
@@ -47,13 +53,13 @@ class Warehouse:
             log.log(logging.INFO if report.status == LOADED else logging.WARNING, "%s", report)
         return reports
 
-    def run_all(self, fact_job: str = DEFAULT_FACT_JOB) -> list[LoadReport]:
+    def run_all(self, fact_job: str = DEFAULT_FACT_JOB, at: datetime | None = None) -> list[LoadReport]:
         """Run a fact job's stage jobs, then the job itself, then its views and, for titles, the KPI summary."""
         spec, views = read_spec(fact_job, self._jobs_folder, ("processed",)), views_of(fact_job, self._jobs_folder)
         stage_jobs = [*spec.stage_jobs, *(job for reader in (spec, *views) for job in reader.lookup_jobs)]
         names = dict.fromkeys(job.name for job in stage_jobs)
-        staged = concurrently(self.spark, [partial(self.run, name) for name in names])
-        reports = [report for some in staged for report in some] + self.run(fact_job)
+        staged = concurrently(self.spark, [partial(self.run, name, at) for name in names])
+        reports = [report for some in staged for report in some] + self.run(fact_job, at)
         facts, refreshes = self.fact_table(fact_job), [partial(self.run, view.name) for view in views]
         if {"platform", *FACT_ATTRIBUTES} <= facts.columns.keys():
             refreshes.append(partial(refresh_kpi_summary, facts.read(), self.root))
@@ -69,21 +75,46 @@ class Warehouse:
         spec = read_spec(job, self._jobs_folder, ("processed",))
         return FactTable(self.spark, self.root, spec, dict(self._united(spec, []).dtypes))
 
+    def collection(self, name: str) -> DataFrame:
+        """The documents of the latest accepted delivery in the named collection, without ``_id``. At first none."""
+        return StageTables(self.spark, self.root, keeper_of(name, self._jobs_folder)).documents(name)
+
     def consumption_table(self, name: str = SUMMARY_TABLE) -> DataFrame:
         """The KPI summary, or the target table of a view job, as last refreshed."""
         return read_published(self.spark, consumption_folder(self.root, name))
 
-    def _run(self, spec: JobSpec) -> list[LoadReport]:
+    def _run(self, spec: JobSpec, at: datetime | None) -> list[LoadReport]:
         if isinstance(spec, StageSpec):
-            return self.stage_tables(spec.name).load()
-        if isinstance(spec, FactSpec):
+            return self.stage_tables(spec.name).load(at)
+        if isinstance(spec, FactSpec) and spec.stage_jobs:
             return self._load_facts(spec)
+        if isinstance(spec, FactSpec):
+            return [self._load_statement(spec, at or datetime.now(UTC).replace(tzinfo=None))]
         tables = self._current_tables(spec.lookup_jobs)
         if spec.fact_job:
             tables["facts"] = self.fact_table(spec.fact_job.name).read()
         materialize_view(self.spark, spec.sql_file, tables, consumption_folder(self.root, spec.target_table))
         return []
 
+    def _load_statement(self, spec: FactSpec, at: datetime) -> LoadReport:
+        """Load what the SQL file gives over the current stage tables. Type 2 skips a run not after its last one."""
+        result = self._united(spec, [])
+        facts = FactTable(self.spark, self.root, spec, dict(result.dtypes))
+        report = LoadReport(spec.name, "", at, LOADED)
+        if spec.scd_type == 2:
+            runs = [LoadReport.from_json(note).delivered_at for note in facts.notes()]
+            if at <= max([*runs, *facts.last_loads().values()], default=datetime.min):
+                return replace(report, status=SKIPPED, reason="not after the table's last load")
+        # Checking and writing each read the result, so the statement's joins are run only once, into a table.
+        result = working_table(result)
+        n_rows = n_stored = result.count()
+        notes = [replace(report, n_rows=n_rows).to_json()]
+        if spec.scd_type == 1:
+            facts.scd1_load(result, at, notes)
+        else:
+            n_stored = sum(facts.scd2_merge(result.withColumn("load_timestamp", moment(at)), notes).values())
+        return replace(report, n_rows=n_rows, n_stored=n_stored)
+
     def _load_facts(self, spec: FactSpec) -> list[LoadReport]:
         """Load the accepted deliveries that the fact table has no note of yet."""
         facts = self.fact_table(spec.name)
@@ -126,8 +157,10 @@ class Warehouse:
             self.stage_tables(job.name).snapshots(report.delivery for report in staged if report.job == job.name)
             for job in spec.stage_jobs
         ]
-        stage = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), snapshots)
-        return scan_sql(self.spark, spec.sql_file, {**self._current_tables(spec.lookup_jobs), "stage": stage})
+        tables = self._current_tables(spec.lookup_jobs)
+        if snapshots:
+            tables["stage"] = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), snapshots)
+        return scan_sql(self.spark, spec.sql_file, tables)
 
     def _current_tables(self, jobs: Sequence[StageSpec]) -> dict[str, DataFrame]:
         return {job.name: self.stage_tables(job.name).current() for job in jobs}

@@ -1,10 +1,12 @@
 """Job specs: one JSON file per load or stored view, checked before any data is touched."""
 
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
+from quadrel.sources.csv_files import INT_DIGITS
 from quadrel.sources.schema_files import read_schema_file
 
 SHIPPED_JOBS = Path(__file__).with_name("jobs")
@@ -13,6 +15,8 @@ LAYERS = ("stage", "processed", "consumption")
 SOURCE_TYPES = ("csv", "documents")
 SCD_TYPES = (1, 2)
 
+_EACH_PLATFORM = "{platform}"
+
 
 class SpecError(ValueError):
     """A job spec is missing, incomplete or asks for something unknown."""
@@ -25,6 +29,8 @@ class StageSpec:
     ``multi_line`` says that a record may span lines, so a file cannot be split between tasks. CSV
     assumes so, for quoted line breaks. For documents it means one JSON array per file.
     ``platform`` owns the files that lie in no platform's folder, and rejects go below ``rejects_path``.
+    Finding no file is an error unless ``may_be_absent``, as a landing folder is before its first delivery.
+    Documents pass through the named ``collection``; with ``{platform}`` in the name, each platform has its own.
     """
 
     name: str
@@ -37,6 +43,18 @@ class StageSpec:
     target_table: str
     platform: str
     rejects_path: str
+    may_be_absent: bool
+    collection: str
+    int_digits: int
+
+    def collection_of(self, platform: str) -> str:
+        """The name of the collection that holds a platform's documents."""
+        return self.collection.replace(_EACH_PLATFORM, platform)
+
+    def keeps_collection(self, name: str) -> bool:
+        """Whether this job would give a collection that name."""
+        pattern = ".*".join(map(re.escape, self.collection.split(_EACH_PLATFORM)))
+        return self.source_type == "documents" and re.fullmatch(pattern, name, re.DOTALL) is not None
 
 
 @dataclass(frozen=True)
@@ -44,7 +62,8 @@ class FactSpec:
     """Loads the stage tables of ``stage_jobs`` into a fact table. On equal times, the earlier job goes first.
 
     The SQL file is one statement. In it ``{stage}`` stands for the deliveries being loaded, and the name
-    of each of the ``lookup_jobs`` in braces for that job's current stage tables.
+    of each of the ``lookup_jobs`` in braces for that job's current stage tables. A job with lookup jobs
+    alone follows no deliveries: every run loads the statement's result, at the time of that run.
     """
 
     name: str
@@ -83,8 +102,20 @@ def read_spec(name: str, folder: str | Path = SHIPPED_JOBS, layers: tuple[str, .
 
 def views_of(fact_job: str, folder: str | Path = SHIPPED_JOBS) -> list[ViewSpec]:
     """The view jobs in a folder that read the table of ``fact_job``, by name."""
+    return [spec for spec in _specs_in(folder, ViewSpec) if spec.fact_job and spec.fact_job.name == fact_job]
+
+
+def keeper_of(collection: str, folder: str | Path = SHIPPED_JOBS) -> StageSpec:
+    """The one stage job in a folder that keeps the named document collection."""
+    keepers = [spec for spec in _specs_in(folder, StageSpec) if spec.keeps_collection(collection)]
+    if len(keepers) != 1:
+        raise SpecError(f"{len(keepers)} jobs in {folder} name the collection {collection!r}; expected one")
+    return keepers[0]
+
+
+def _specs_in(folder: str | Path, kind: type) -> list:
     specs = [read_spec(path.stem, folder) for path in sorted(Path(folder).glob("*.json"))]
-    return [spec for spec in specs if isinstance(spec, ViewSpec) and spec.fact_job and spec.fact_job.name == fact_job]
+    return [spec for spec in specs if isinstance(spec, kind)]
 
 
 class _Settings:
@@ -132,14 +163,19 @@ def _stage_spec(settings: _Settings) -> StageSpec:
         target_table=settings.required("target_table"),
         platform=settings.entries.get("platform", settings.name),
         rejects_path=settings.entries.get("rejects_path", f"rejects/{settings.required('target_table')}"),
+        may_be_absent=settings.entries.get("may_be_absent", False),
+        collection=settings.entries.get("collection", settings.required("target_table")),
+        int_digits=settings.entries.get("int_digits", INT_DIGITS),
     )
 
 
 def _fact_spec(settings: _Settings) -> FactSpec:
+    lookup_jobs = settings.stage_specs(settings.entries.get("lookup_jobs", ()))
+    stage_jobs = settings.entries.get("stage_jobs", ()) if lookup_jobs else settings.required("stage_jobs")
     return FactSpec(
         name=settings.name,
-        stage_jobs=settings.stage_specs(settings.required("stage_jobs")),
-        lookup_jobs=settings.stage_specs(settings.entries.get("lookup_jobs", ())),
+        stage_jobs=settings.stage_specs(stage_jobs),
+        lookup_jobs=lookup_jobs,
         sql_file=settings.file("sql_file"),
         unique_keys=tuple(settings.required("unique_keys")),
         surrogate_key=settings.required("surrogate_key"),

@@ -1,9 +1,10 @@
 """The stage layer: typed, deduplicated, validated and keyed deliveries.
 
 Deliveries land as ``<input_path>/platform=<name>/delivered_at=<time>/<files>``. A file that ``input_path``
-itself names, or the files directly in it, are a delivery of the spec's platform at the time, in UTC, of
-their last change. A run takes in one pass all deliveries that are new or whose files have changed. Every
-accepted delivery is kept as a snapshot for the fact load, and a platform's stage table is its latest snapshot.
+itself names, or the files directly in it, are a delivery of the spec's platform at the time that the caller
+gives, or else at that of their last change, in UTC. A run takes in one pass all deliveries that are new or
+whose files have changed. Every accepted delivery is kept as a snapshot for the fact load, and a platform's
+stage table is its latest snapshot.
 """
 
 import hashlib
@@ -40,7 +41,6 @@ log = logging.getLogger(__name__)
 
 Landed = Mapping[Delivery, list[FileEntry]]
 
-_SCANS = {"csv": scan_csv_typed, "documents": scan_json_typed}
 _READ_ERRORS = (Py4JJavaError, PySparkException)
 
 _DELIVERY_FOLDERS = "platform=*/delivered_at=*"
@@ -59,9 +59,10 @@ class StageTables:
         self._root = root
         self._delivered_columns = {**DELIVERY_COLUMNS, **spec.columns}
 
-    def load(self) -> list[LoadReport]:
+    def load(self, at: datetime | None = None) -> list[LoadReport]:
         """Stage the deliveries whose files were not seen before as they are now, and report on each.
 
+        Plain files count as delivered ``at`` the given time, and the folders of later deliveries wait.
         A folder without files is not a delivery yet. One that cannot be read is reported as failed, holds
         up no other, and is tried again by the next run. Rejects, collections and tables are written to new
         folders and published by one commit, so a refusal or a stop leaves all of them as they were.
@@ -69,9 +70,11 @@ class StageTables:
         state = self._manifest.read()
         landing, pattern = file_or_folder(self.spark, self._located(self.spec.input_path))
         seen = state.get("listings", {})
-        landed = self._landed(landing, pattern)
-        listings = {delivery: _digest(files) for delivery, files in landed.items()}
-        pending = {one: files for one, files in landed.items() if seen.get(_name(one)) != listings[one]}
+        landed = self._landed(landing, pattern, state, at)
+        if not landed and not self.spec.may_be_absent:
+            raise FileNotFoundError(f"job {self.spec.name} finds no file at {self._located(self.spec.input_path)}")
+        listings = {one: _digest(files) for one, files in landed.items() if one.delivered_at <= (at or datetime.max)}
+        pending = {one: landed[one] for one, listing in listings.items() if seen.get(_name(one)) != listing}
         records, failures = self._read_what_can_be_read(landing, pending)
         reports = [LoadReport(self.spec.name, *delivery, FAILED, reason) for delivery, reason in failures.items()]
         if records is not None:
@@ -111,6 +114,12 @@ class StageTables:
         stored = {DOCUMENT_ID: "string", **self.spec.columns, **DELIVERY_COLUMNS}
         return self._scan(JSON_LINES, "collections", self._runs_holding(self._latest()), stored)
 
+    def documents(self, collection: str) -> DataFrame:
+        """The declared fields of the documents now in the named collection. Later loads do not change the frame."""
+        held = [delivery for delivery in self._latest() if self.spec.collection_of(delivery.platform) == collection]
+        found = self._scan(JSON_LINES, "collections", self._runs_holding(held), self._delivered_columns)
+        return aligned(found, self.spec.columns)
+
     def rejects(self) -> DataFrame:
         """The distinct rows without a key of all deliveries as last read, refused ones included, from their files."""
         last_read = {report.delivery: run for run, report in _loads(self._manifest.read())}
@@ -143,17 +152,27 @@ class StageTables:
         rows = reduce(DataFrame.unionByName, scans) if scans else files.read(self.spark, [], columns)
         return rows.withColumn("platform", F.expr(_PLATFORM))
 
-    def _landed(self, landing: Folder, pattern: str) -> Landed:
+    def _landed(self, landing: Folder, pattern: str, state: dict, at: datetime | None) -> Landed:
         """Every delivery that has a file, with its files."""
         landed = defaultdict(list)
         if pattern == DATA_FILES:
             for file in landing.files(f"{_DELIVERY_FOLDERS}/{DATA_FILES}"):
                 landed[_delivery_at(file.path)].append(file)
         if plain := landing.files(pattern):
-            changed_at = datetime(1970, 1, 1) + timedelta(milliseconds=max(file.modified for file in plain))
-            landed[Delivery(self.spec.platform, changed_at)] += plain
+            landed[Delivery(self.spec.platform, at or self._changed_at(plain, state))] += plain
         return landed
 
+    def _changed_at(self, plain: list[FileEntry], state: dict) -> datetime:
+        """When plain files were delivered. Older files put in the place of newer ones still count as the latest."""
+        modified = datetime(1970, 1, 1) + timedelta(milliseconds=max(file.modified for file in plain))
+        earlier = [report.delivery for _, report in _loads(state) if report.platform == self.spec.platform]
+        if not earlier:
+            return modified
+        last = max(earlier)
+        if state.get("listings", {}).get(_name(last)) == _digest(plain):
+            return last.delivered_at
+        return max(modified, last.delivered_at + timedelta(microseconds=1))
+
     def _read_what_can_be_read(self, landing: Folder, pending: Landed) -> tuple[DataFrame | None, dict[Delivery, str]]:
         """The distinct records, if any, and why the other deliveries failed. They are tried singly only if need be."""
         if not pending:
@@ -178,8 +197,10 @@ class StageTables:
         return None
 
     def _typed(self, landing: Folder, deliveries: Landed) -> DataFrame:
+        readers = {"csv": partial(scan_csv_typed, int_digits=self.spec.int_digits), "documents": scan_json_typed}
+
         def scan(paths: list[str], partitions: Mapping[str, str]) -> DataFrame:
-            read = _SCANS[self.spec.source_type]
+            read = readers[self.spec.source_type]
             return read(self.spark, landing.path, paths, self.spec.columns, partitions, self.spec.multi_line)
 
         in_folders = [file.path for files in deliveries.values() for file in files if "/" in file.path]

@@ -21,10 +21,12 @@ from quadrel.sources.formats import CSV
 from quadrel.sources.schema_files import MALFORMED
 from quadrel.sources.stored import aligned
 
-_NINE_DIGIT_INTEGER = literal(r"\A-?[0-9]{1,9}\z")
+# Any number of this many digits fits 32 bits. With 10, every one that fits is read.
+INT_DIGITS = 9
+
 _WHOLE_NUMBER = literal(r"\A[+-]?[0-9]+\z")
 _NUMBER = literal(r"\A[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
-_NUMBER_PATTERNS = {"int": _NINE_DIGIT_INTEGER, "bigint": _WHOLE_NUMBER, "double": _NUMBER}
+_NOT_FINITE = literal(r"\A(?i:nan|[+-]?inf(inity)?)\z")
 
 # From narrowest to widest; a column has the widest kind of any of its fields.
 KIND_TYPES = {"integer": "bigint", "decimal": "double", "text": "string"}
@@ -99,6 +101,7 @@ def scan_csv_typed(
     columns: Mapping[str, str],
     partitions: Mapping[str, str],
     multi_line: bool = True,
+    int_digits: int = INT_DIGITS,
 ) -> DataFrame:
     """Untrusted CSV ``files`` in partition folders of ``root``, typed by :func:`cast_to_schema`.
 
@@ -117,21 +120,27 @@ def scan_csv_typed(
         text = CSV.read(spark, paths, as_text, basePath=root, **options)
         absent = {name: F.lit(None).cast("string") for name in columns if name not in header}
         malformed = F.col(MALFORMED) | F.col(_RAGGED).isNotNull() | bool(absent)
-        typed = cast_to_schema(text.withColumns(absent), columns)
+        typed = cast_to_schema(text.withColumns(absent), columns, int_digits)
         return typed.select(*map(quoted, [*partitions, *columns]), malformed.alias(MALFORMED))
 
     return reduce(DataFrame.union, (scan(*layout, paths) for layout, paths in by_header.items()))
 
 
-def cast_to_schema(text: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Type text columns. An unreadable date is null; an unreadable number also flags its record as malformed."""
+def cast_to_schema(text: DataFrame, columns: Mapping[str, str], int_digits: int = INT_DIGITS) -> DataFrame:
+    """Type text columns. An unreadable date is null; an unreadable number also flags its record as malformed.
+
+    A 32-bit integer has at most ``int_digits`` digits. A double may be NaN or infinite.
+    """
+    integer = literal(rf"\A-?[0-9]{{1,{int_digits:d}}}\z")
+    forms = {"int": [integer], "bigint": [_WHOLE_NUMBER], "double": [_NUMBER, _NOT_FINITE]}
     typed, faults = {}, ["false"]
     for name, data_type in columns.items():
         if data_type == "timestamp_ntz":
             typed[name] = parse_iso_date(name)
         elif data_type != "string":
             field = quoted(name)
-            number = f"CASE WHEN {field} RLIKE {_NUMBER_PATTERNS[data_type]} THEN try_cast({field} AS {data_type}) END"
+            is_number = " OR ".join(f"{field} RLIKE {form}" for form in forms[data_type])
+            number = f"CASE WHEN {is_number} THEN try_cast({field} AS {data_type}) END"
             typed[name] = F.expr(number)
             faults.append(f"({field} IS NOT NULL AND {number} IS NULL)")
     return text.withColumns({**typed, MALFORMED: F.expr(" OR ".join(faults))})

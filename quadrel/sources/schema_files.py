@@ -3,7 +3,7 @@
 import csv
 from pathlib import Path
 
-SPARK_TYPES = {"str": "string", "int": "int", "float": "double", "datetime": "timestamp_ntz"}
+SPARK_TYPES = {"str": "string", "int": "int", "long": "bigint", "float": "double", "datetime": "timestamp_ntz"}
 
 # Typed scans add this flag to a record that breaks its schema, so a load can refuse it as a whole.
 MALFORMED = "is_malformed"

@@ -1,14 +1,9 @@
 """Stage loads, fact loads and whole runs on small deliveries. All corrupted records are made up for the tests."""
 
-import csv
-import io
 import json
 import os
 import random
-import shutil
-from datetime import UTC, datetime, timedelta
-from pathlib import Path
-from urllib.parse import quote
+from datetime import UTC, datetime
 
 import pytest
 
@@ -20,72 +15,14 @@ from quadrel.plans.warehouse.deliveries import reject_folders
 from quadrel.plans.warehouse.facts import FactTable, StaleLoadError
 from quadrel.plans.warehouse.kpis import kpi_summary
 from quadrel.plans.warehouse.runner import Warehouse
-from quadrel.plans.warehouse.specs import SHIPPED_JOBS, SpecError, read_spec
-from quadrel.sources.stored import Manifest
+from quadrel.plans.warehouse.specs import SpecError, read_spec
 from tests.support import slow
 from tests.support.compare import assert_fact_rows, assert_rows, plan_of
 from tests.support.data import rows_of, write_file, write_tables
+from tests.support.landing import Landing, csv_text, jobs_with, stop_at_commits_below, title, week
 from tests.support.slow import OPEN_END
 
 
-def week(number: int) -> datetime:
-    return datetime(2025, 3, 23, 2, 30) + timedelta(weeks=number)
-
-
-class Landing:
-    """Lands deliveries for a warehouse and remembers them as table rows."""
-
-    def __init__(self, root: Path):
-        self.root, self.rows, self.documents = root, [], []
-
-    def csv(self, platform: str, at: datetime, *records: dict) -> None:
-        write_file(self._folder("csv", platform, at) / "titles.csv", csv_text(*records))
-        self.rows += [{**record, "platform": platform, "delivered_at": at} for record in records]
-
-    def json(self, platform: str, at: datetime, *records: dict | str) -> None:
-        lines = [record if isinstance(record, str) else json.dumps(record) for record in records]
-        write_file(self._folder("json", platform, at) / "titles.jsonl", "\n".join(lines))
-        self.documents += [{"doc": line, "platform": platform, "delivered_at": at} for line in lines]
-
-    def expected_history(self) -> list[tuple]:
-        from_csv = slow.accepted_deliveries(self.rows, slow.typed_csv_row)
-        return slow.replay([], from_csv + slow.accepted_deliveries(self.documents, slow.typed_document))
-
-    def _folder(self, kind: str, platform: str, at: datetime) -> Path:
-        return self.root / "landing" / kind / f"platform={platform}" / f"delivered_at={quote(str(at))}"
-
-
-def title(show_id: str | None, name: str | None = None, **fields) -> dict:
-    return {"show_id": show_id, "title": name, **fields}
-
-
-def csv_text(*records: dict, fields=slow.FIELDS, row_end: str = "\n") -> str:
-    text = io.StringIO()
-    writer = csv.DictWriter(text, fields, lineterminator=row_end)
-    writer.writeheader()
-    writer.writerows(records)
-    return text.getvalue()
-
-
-def stop_at_commits_below(monkeypatch, layer: str) -> None:
-    commit = Manifest.commit
-
-    def commit_or_stop(manifest, previous, **changes):
-        if f"/{layer}/" in manifest.root:
-            raise InterruptedError
-        commit(manifest, previous, **changes)
-
-    monkeypatch.setattr(Manifest, "commit", commit_or_stop)
-
-
-def jobs_with(folder: Path, job: str, **changes) -> Path:
-    """A copy of the shipped jobs in which one spec is changed."""
-    jobs = shutil.copytree(SHIPPED_JOBS, folder / "jobs")
-    spec = jobs / f"{job}.json"
-    spec.write_text(json.dumps(json.loads(spec.read_text()) | changes))
-    return jobs
-
-
 @pytest.fixture
 def land(tmp_path):
     return Landing(tmp_path)
