@@ -5,6 +5,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from types import ModuleType
 
@@ -15,9 +16,11 @@ from quadrel.plans.readmission import queries as readmission_queries
 from quadrel.plans.readmission.study import study_export
 from quadrel.plans.scores import queries as score_queries
 from quadrel.plans.targeting import queries as targeting_queries
-from quadrel.plans.targeting.call_plan import export_call_plan
+from quadrel.plans.targeting.call_plan import export_call_plan, read_register
+from quadrel.plans.targeting.segments import Segmentation
+from quadrel.plans.targeting.tier_model import TierModel
 from quadrel.plans.warehouse import queries as warehouse_queries
-from quadrel.plans.warehouse.runner import Warehouse
+from quadrel.plans.warehouse.runner import DEFAULT_FACT_JOB, Warehouse
 from quadrel.plans.warehouse.specs import SHIPPED_JOBS
 from quadrel.session import submitted_session
 from quadrel.sources.formats import CSV, JSON_LINES, PARQUET
@@ -63,10 +66,10 @@ def run_query(name: str, data_dir: str, root: str | None, output: str | None, fi
         result.show()
 
 
-def run_warehouse(root: str, jobs: Sequence[str], jobs_folder: str) -> None:
-    """Load new catalogue deliveries into the warehouse, and print a JSON report on each."""
+def run_warehouse(root: str, jobs: Sequence[str], jobs_folder: str, fact_job: str, at: datetime | None) -> None:
+    """Load new deliveries into the warehouse, and print a JSON report on each."""
     warehouse = Warehouse(submitted_session("warehouse"), root, jobs_folder)
-    reports = [report for job in jobs for report in warehouse.run(job)] if jobs else warehouse.run_all()
+    reports = [report for job in jobs for report in warehouse.run(job, at)] if jobs else warehouse.run_all(fact_job, at)
     for report in reports:
         print(json.dumps(report.to_json()))
 
@@ -81,6 +84,20 @@ def run_call_plan(prescriptions: str, register: str, output: str, multi_line: bo
     export_call_plan(submitted_session("call-plan"), prescriptions, register, output, multi_line)
 
 
+def run_fit_tiers(doctors: str, model: str, output: str) -> None:
+    """Cluster a doctor register into marketing tiers, store the model, and publish each doctor's tier."""
+    spark = submitted_session("fit-tiers")
+    tiered, fitted = Segmentation(read_register(spark, doctors)).fit_tiers()
+    fitted.save(spark, model)
+    publish(tiered, output)
+
+
+def run_assign_tiers(doctors: str, model: str, output: str) -> None:
+    """Place further doctors in stored tiers without fitting again, and publish each doctor's tier."""
+    spark = submitted_session("assign-tiers")
+    publish(TierModel.load(spark, model).assign(read_register(spark, doctors)), output)
+
+
 def run_answers(questions: str, audio: str, transcripts: str, output: str, models: str) -> None:
     """Answer questions about recorded consultations, and publish the answers."""
     spark = submitted_session("answer")
@@ -110,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("root", help="warehouse folder, which holds the landing folders")
     warehouse.add_argument("jobs", nargs="*", help="job specs to run in order; by default the whole warehouse")
     warehouse.add_argument("--jobs-folder", default=SHIPPED_JOBS, help="folder of job specs, schema and SQL files")
+    warehouse.add_argument("--fact-job", default=DEFAULT_FACT_JOB, help="job to run whole, with its loads and views")
+    warehouse.add_argument("--at", type=_zoneless_time, help="ISO time of the run; it dates plain files")
 
     study = command("study", run_study)
     study.add_argument("encounters", help="folder of headed CSV files with one row per stay")
@@ -124,6 +143,11 @@ def _parser() -> argparse.ArgumentParser:
         splitting = "share out large CSV files over tasks; no field may hold a line break"
         reads_csv.add_argument("--split-files", dest="multi_line", action="store_false", help=splitting)
 
+    for tiers in (command("fit-tiers", run_fit_tiers), command("assign-tiers", run_assign_tiers)):
+        tiers.add_argument("doctors", help="folder of files that each hold a JSON array of doctors")
+        tiers.add_argument("model", help="folder of the stored scaling, indicator values and tier means")
+        tiers.add_argument("output", help="folder at which the doctors are published with their tiers")
+
     answer = command("answer", run_answers)
     answer.add_argument("questions", help="JSON Lines with request_id, patient_id and question")
     answer.add_argument("audio", help="folder of <patient_id>.wav files")
@@ -133,6 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _zoneless_time(text: str) -> datetime:
+    """An ISO time as the tables hold it. One that names a zone is taken to UTC."""
+    at = datetime.fromisoformat(text)
+    return at.astimezone(UTC).replace(tzinfo=None) if at.tzinfo else at
+
+
 def _all_queries() -> dict[str, Callable]:
     return {name: query for module in WORKLOADS.values() for name, query in _queries_in(module).items()}
 
