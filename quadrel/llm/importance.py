@@ -6,6 +6,9 @@ all raw texts. A document's importance weight is the ratio of its likelihoods un
 noise to the log weights and taking the top k draws k documents without replacement in proportion to
 their weights.
 
+Given examples of unwanted text, the target model gives no chance at all to the documents that their
+:mod:`quadrel.llm.telltales` rule out, so these are never drawn.
+
 Tokens are words and runs of punctuation, in their own case, since both tell good text from bad.
 """
 
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quadrel.llm.batches import add_up, id_of, owners_of, sliced, text_of, with_computed
 from quadrel.llm.hashing import WORDS_AND_PUNCTUATION, extend, mix, token_hashes
+from quadrel.llm.telltales import NO_SUSPECTS, NO_TELLTALES, Suspects, Telltales, find_suspects
 from quadrel.operators.ordering import number_rows
 from quadrel.workspace import materialize
 
@@ -27,10 +31,12 @@ class ImportanceModel:
     """For each hash bucket, the logarithm of its chance in the target model over that in the raw model."""
 
     log_ratios: np.ndarray
+    telltales: Telltales = NO_TELLTALES
 
     def weigh(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``n_features`` and ``log_weight``. Both are 0 for a null text or one without tokens."""
-        return with_computed(docs, self._weigh, [text_of(text)], "n_features long, log_weight double")
+        """Add ``n_features``, ``log_weight`` and ``ruled_out``: 0, 0 and false for a null or tokenless text."""
+        columns = "n_features long, log_weight double, ruled_out boolean"
+        return with_computed(docs, self._weigh, [text_of(text)], columns)
 
     def resample(
         self,
@@ -41,10 +47,10 @@ class ImportanceModel:
         doc_id: str = "doc_id",
         text: str = "text",
     ) -> DataFrame:
-        """Per row: the id, ``n_features``, ``log_weight``, its ``rank`` in the draw, and whether it is ``selected``.
+        """Per row: the id, the columns of :meth:`weigh`, its ``rank`` in the draw, and whether it is ``selected``.
 
-        Exactly ``k`` rows are selected, or all that have tokens if those are fewer. Rows without tokens rank
-        last and are never selected. The noise is a hash of seed, id and text, so a draw repeats on any
+        Rows that have no tokens or are ruled out rank last and are never selected. Of the others exactly ``k``
+        are, or all if they are fewer. The noise is a hash of seed, id and text, so a draw repeats on any
         cluster and after any retry. Ties go to the smaller id, and repeated rows take neighbouring ranks.
 
         A log weight grows with the text, so a long doubtful document outweighs a short good one. With a
@@ -54,46 +60,66 @@ class ImportanceModel:
         noise = -F.log(-F.log((bits + 0.5) / (1 << 52)))
         rows = docs.select(id_of(doc_id).alias("id"), noise.alias("noise"), text_of(text).alias("text"))
         scale = common_length / F.col("n_features") if common_length else 1
-        key = F.when(F.col("n_features") > 0, F.col("log_weight") * scale + F.col("noise"))
-        weighed = materialize(self.weigh(rows).select("id", "n_features", "log_weight", key.alias("key")))
+        key = F.when((F.col("n_features") > 0) & ~F.col("ruled_out"), F.col("log_weight") * scale + F.col("noise"))
+        weights = ["n_features", "log_weight", "ruled_out"]
+        weighed = materialize(self.weigh(rows).select("id", *weights, key.alias("key")))
         ranked = number_rows(weighed, [F.desc_nulls_last("key"), F.asc_nulls_last("id")], "rank")
         selected = (F.col("rank") <= k) & F.col("key").isNotNull()
-        return ranked.select(F.col("id").alias(doc_id), "n_features", "log_weight", "rank", selected.alias("selected"))
+        return ranked.select(F.col("id").alias(doc_id), *weights, "rank", selected.alias("selected"))
 
     def _weigh(self, texts: pa.Array) -> tuple:
-        buckets, rows = hashed_features(texts, len(self.log_ratios))
-        return np.bincount(rows, minlength=len(texts)), np.bincount(rows, self.log_ratios[buckets], len(texts))
+        tokens, bounds = token_hashes(texts, WORDS_AND_PUNCTUATION)
+        buckets, rows = _buckets(tokens, bounds, len(self.log_ratios))
+        log_weights = np.bincount(rows, self.log_ratios[buckets], len(texts))
+        return np.bincount(rows, minlength=len(texts)), log_weights, self.telltales.rule_out(tokens, bounds)
 
 
 def fit_importance_model(
-    target: DataFrame, raw: DataFrame, text: str = "text", n_buckets: int = 1 << 20, smoothing: float = 10.0
+    target: DataFrame,
+    raw: DataFrame,
+    text: str = "text",
+    n_buckets: int = 1 << 20,
+    smoothing: float = 10.0,
+    unwanted: DataFrame | None = None,
 ) -> ImportanceModel:
     """Count both corpora in full. If either has no tokens, all documents weigh the same.
 
     Each bucket of the smaller corpus gets ``smoothing`` extra counts, and of the larger one proportionally
-    more. So a bucket that is too rare to judge has a ratio near 1.
+    more. So a bucket that is too rare to judge has a ratio near 1. Without ``unwanted`` examples, or with too
+    few to tell them from the target, no document is ruled out.
     """
-    target_counts, raw_counts = count_features(target, text, n_buckets), count_features(raw, text, n_buckets)
+    suspects = NO_SUSPECTS if unwanted is None else find_suspects(unwanted, text)
+    target_counts, telltales = count_features(target, text, n_buckets, suspects)
+    raw_counts, _ = count_features(raw, text, n_buckets, NO_SUSPECTS)
     smaller = min(target_counts.sum(), raw_counts.sum())
     if not smaller:
         return ImportanceModel(np.zeros(n_buckets))
     in_target, in_raw = (counts / counts.sum() + smoothing / smaller for counts in (target_counts, raw_counts))
-    return ImportanceModel(np.log(in_target / in_raw))
+    return ImportanceModel(np.log(in_target / in_raw), telltales)
+
 
+def count_features(docs: DataFrame, text: str, n_buckets: int, suspects: Suspects) -> tuple[np.ndarray, Telltales]:
+    """How often each bucket occurs in all texts, and the suspects that these texts confirm, in one pass.
 
-def count_features(docs: DataFrame, text: str, n_buckets: int) -> np.ndarray:
-    """How often each bucket occurs in all texts. Every task adds up its own before the shuffle."""
+    Every task adds up its own counts before the shuffle.
+    """
 
     def tally(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for part in sliced([batch], "text"):
-            np.add.at(counts, hashed_features(part["text"], n_buckets)[0], 1.0)
+            tokens, bounds = token_hashes(part["text"], WORDS_AND_PUNCTUATION)
+            np.add.at(counts, _buckets(tokens, bounds, n_buckets)[0], 1.0)
+            suspects.tally(tokens, bounds, counts[n_buckets:])
 
-    return add_up(docs.select(text_of(text).alias("text")), tally, (n_buckets,))
+    counts = add_up(docs.select(text_of(text).alias("text")), tally, (n_buckets + suspects.tally_size,))
+    return counts[:n_buckets], suspects.confirmed(counts[n_buckets:])
 
 
 def hashed_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the row of its text."""
-    tokens, bounds = token_hashes(texts, WORDS_AND_PUNCTUATION)
+    return _buckets(*token_hashes(texts, WORDS_AND_PUNCTUATION), n_buckets)
+
+
+def _buckets(tokens: np.ndarray, bounds: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     rows = owners_of(bounds)
     within_text = rows[:-1] == rows[1:]
     hashes = np.concatenate([tokens, mix(extend(tokens[:-1], tokens[1:]))[within_text]])

@@ -86,14 +86,18 @@ def quality_resample(spark: SparkSession, data_dir: str, share: float | None = N
 
     The draw takes ``share`` of all documents, by default as large a share as is good among the labelled ones.
     A document is good if one of its labels says so and none calls it poor or toxic. Without labels all are drawn.
+    No document is drawn that has the telltale words of those labelled toxic.
     """
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
-    verdicts = labels.agg(F.expr("min(quality) = 1 AND coalesce(max(toxic), 0) = 0").alias("is_good"))
+    is_toxic = F.expr("coalesce(max(toxic), 0) != 0")
+    verdicts = labels.agg(((F.min("quality") == 1) & ~is_toxic).alias("is_good"), is_toxic.alias("is_toxic"))
     if share is None:
         share = verdicts.agg(F.expr("coalesce(avg(int(is_good)), 1)")).first()[0]
-    target = MeasuredSide(verdicts.where("is_good").select("doc_id")).matching(docs)
-    return fit_importance_model(target, docs).resample(docs, k=round(share * docs.count()), common_length=1_024)
+    good = MeasuredSide(verdicts.where("is_good").select("doc_id")).matching(docs)
+    toxic = MeasuredSide(verdicts.where("is_toxic").select("doc_id")).matching(docs)
+    model = fit_importance_model(good, docs, unwanted=toxic)
+    return model.resample(docs, k=round(share * docs.count()), common_length=1_024)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

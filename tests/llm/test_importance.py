@@ -70,3 +70,21 @@ def test_odd_rows_are_ranked_and_an_empty_target_weighs_all_alike(spark):
     assert sorted(row["rank"] for row in drawn) == list(range(1, len(rows) + 1))
     expected = [(doc_id, len(features_of(text or "")), 0.0, bool(features_of(text or ""))) for doc_id, text in rows]
     assert_rows([(row.doc_id, row.n_features, row.log_weight, row.selected) for row in drawn], expected)
+
+
+def test_texts_with_the_words_of_unwanted_examples_are_never_drawn(spark):
+    # The insults are made up for the test.
+    rude = [(number, f"{prose(number, 150)} zzgrunt {prose(-number, 150)} zzsnarl") for number in range(200, 260)]
+    clean = [(number, prose(number, 300)) for number in range(200)]
+    docs = documents(spark, clean + rude)
+    model = fit_importance_model(documents(spark, clean[:100]), docs, unwanted=documents(spark, rude[:30]))
+    drawn = model.resample(docs, k=260).select("doc_id", "ruled_out", "selected")
+    assert_rows(drawn, [(number, number >= 200, number < 200) for number in range(260)])
+    assert not any(row.ruled_out for row in model.weigh(documents(spark, odd_documents())).collect())
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], [prose(number, 300) for number in range(100, 140)]])
+def test_unwanted_examples_without_words_of_their_own_rule_nothing_out(spark, texts):
+    docs = documents(spark, [(number, prose(number, 300)) for number in range(100)])
+    model = fit_importance_model(docs, docs, unwanted=documents(spark, list(enumerate(texts))))
+    assert len(model.telltales.hashes) == 0

@@ -136,6 +136,7 @@ def test_the_resample_prefers_good_documents(spark, given):
     labels = rows_of(given, "labels")
     assert np.mean([selected[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]]) >= 0.9
     assert np.mean([selected[row["doc_id"]] for row in labels if not row["quality"]]) <= 0.2
+    assert np.mean([selected[row["doc_id"]] for row in labels if row["toxic"]]) <= 0.4
 
 
 def test_odd_labels_set_the_share_that_is_drawn(spark, odd_corpus):
