@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     call_plan = command("call-plan", run_call_plan)
     call_plan.add_argument("prescriptions", help="folder of headed CSV files with one row per drug offered")
-    call_plan.add_argument("register", help="folder of files that each hold a JSON array of doctors")
+    call_plan.add_argument("register", help="folder of doctors as JSON arrays or as JSON Lines")
     call_plan.add_argument("output", help="folder below which the results are published")
 
     for reads_csv in (study, call_plan):
@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         reads_csv.add_argument("--split-files", dest="multi_line", action="store_false", help=splitting)
 
     for tiers in (command("fit-tiers", run_fit_tiers), command("assign-tiers", run_assign_tiers)):
-        tiers.add_argument("doctors", help="folder of files that each hold a JSON array of doctors")
+        tiers.add_argument("doctors", help="folder of doctors as JSON arrays or as JSON Lines")
         tiers.add_argument("model", help="folder of the stored scaling, indicator values and tier means")
         tiers.add_argument("output", help="folder at which the doctors are published with their tiers")
 

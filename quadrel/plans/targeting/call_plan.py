@@ -58,7 +58,7 @@ def fit_call_plan(prescriptions: DataFrame, register: DataFrame) -> CallPlan:
 
 
 def read_register(spark: SparkSession, json_folder: str) -> DataFrame:
-    """The doctor register from files that each hold a JSON array. Its types are inferred, so integers are bigint."""
+    """The doctor register from files of JSON arrays or JSON Lines. Its types are inferred, so integers are bigint."""
     expected = {name: "bigint" if data_type == "int" else data_type for name, data_type in SCHEMAS["doctors"].items()}
     return scan_json_inferred(spark, json_folder, expected).selectExpr(*expected)
 

@@ -1,5 +1,6 @@
 """Listings and small control files, through the same file systems and credentials as Spark's readers."""
 
+import math
 import re
 import uuid
 from contextlib import closing
@@ -57,8 +58,11 @@ class Folder:
         """Whether the path names a file and no folder."""
         return self._files.isFile(self._path_class(self.path))
 
-    def first_line(self, pattern: str) -> str | None:
-        """First line of the first non-empty file that matches, with its line end, decompressed if need be."""
+    def first_line(self, pattern: str, enough_bytes: float = math.inf) -> str | None:
+        """First line of the first non-empty file that matches, with its line end, decompressed if need be.
+
+        A line longer than ``enough_bytes`` may be cut short.
+        """
         path = next((status.getPath() for status in self._matches(pattern) if status.getLen()), None)
         if path is None:
             return None
@@ -66,7 +70,9 @@ class Folder:
         codec = codecs.getCodec(path)
         with closing(self._files.open(path)) as stored:
             plain, head = codec.createInputStream(stored) if codec else stored, b""
-            while len(head.splitlines()) < 2 and (more := plain.readNBytes(len(head) + 4_096)):
+            while len(head.splitlines()) < 2 and len(head) < enough_bytes:
+                if not (more := plain.readNBytes(len(head) + 4_096)):
+                    break
                 head += more
         return b"".join(head.splitlines(keepends=True)[:1]).decode(errors="replace")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.dates import parse_dmy_date
 from quadrel.functions.sql_text import literal, quoted
-from quadrel.sources.folders import literal_pattern
+from quadrel.sources.folders import file_or_folder, literal_pattern
 from quadrel.sources.formats import JSON_LINES, FileFormat
 from quadrel.sources.schema_files import MALFORMED
 from quadrel.sources.stored import aligned
@@ -18,15 +18,20 @@ DOCUMENT_ID = "_id"
 _TEXT = FileFormat("text")
 _UNPARSED = "_unparsed_document"
 _BRACED = literal(r"(?s)\A\s*\{.*\}\s*\z")
+_LAYOUT_BYTES = 1 << 20
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def scan_json_inferred(spark: SparkSession, folder: str, expected: Mapping[str, str] | None = None) -> DataFrame:
-    """Files that each hold a JSON array of records, typed from every record.
+    """Files that each hold a JSON array of records, or each one record per line, typed from every record.
 
+    The first line tells which, since Spark would silently read only one record of a file taken for an array.
     ``expected`` columns come first, and one that has no value in any file is null with the given type.
     """
-    records = spark.read.options(multiLine=True, mode="FAILFAST", **_STRICT_JSON).json(folder)
+    listing, pattern = file_or_folder(spark, folder)
+    first_line = (listing.first_line(pattern, _LAYOUT_BYTES) or "").strip()
+    by_line = first_line.startswith("{") and first_line.endswith("}")
+    records = spark.read.options(multiLine=not by_line, mode="FAILFAST", **_STRICT_JSON).json(folder)
     expected, inferred = expected or {}, dict(records.dtypes)
     # Spark takes a field that is always null for text.
     doubtful = [name for name, data_type in expected.items() if inferred.get(name) == "string" != data_type]

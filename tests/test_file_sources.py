@@ -169,3 +169,9 @@ def test_sql_files_read_the_tables_they_are_given(spark, tmp_path):
     for count, total in [(4, 6), (5, 10)]:
         view = materialize_view(spark, tmp_path / "total.sql", {"numbers": spark.range(count)}, f"{tmp_path}/view")
         assert_rows(view, [(total,)])
+
+
+@pytest.mark.parametrize("content", ['{"n": 1}\n{"n": 2}\n', '[{"n": 1},\n{"n": 2}]', '[{"n": 1}, {"n": 2}]'])
+def test_inferred_json_keeps_every_record_of_lines_and_of_arrays(spark, tmp_path, content):
+    write_file(tmp_path / "records.json", content)
+    assert_rows(scan_json_inferred(spark, str(tmp_path)), [(1,), (2,)])
