@@ -9,6 +9,7 @@ stage table is its latest snapshot.
 
 import hashlib
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -78,7 +79,7 @@ class StageTables:
         records, failures = self._read_what_can_be_read(landing, pending)
         reports = [LoadReport(self.spec.name, *delivery, FAILED, reason) for delivery, reason in failures.items()]
         if records is not None:
-            run, readable = self._manifest.new_folder().rpartition("/")[2], sorted(pending.keys() - failures.keys())
+            run, readable = _run_name(state), sorted(pending.keys() - failures.keys())
             keyed, rejected = quarantine_null_keys(aligned(records, self._delivered_columns), self.spec.unique_keys)
 
             def judge_and_store() -> list[LoadReport]:
@@ -257,6 +258,11 @@ def _delivery_at(path: str) -> Delivery:
     return Delivery("" if platform == _UNNAMED else platform, datetime.fromisoformat(delivered_at))
 
 
+def _run_name(state: dict) -> str:
+    """A new folder name. It sorts by age and reads as a partition, so a job's rejects location is one dataset."""
+    return f"run={state['version'] + 1:010d}-{uuid.uuid4().hex}"
+
+
 def _name(delivery: Delivery) -> str:
     return f"{delivery.delivered_at.isoformat()} {delivery.platform}"
 

@@ -73,8 +73,10 @@ def test_the_mart_takes_extreme_numbers_rejects_partial_keys_and_is_replaced_by_
     assert_rows(warehouse.consumption_table("specialty_drugs"), [("eyes", "x", 1, 2, 2), (None, "x", 1, 1, 0)])
     rejects = warehouse.stage_tables("prescriptions").rejects()
     assert_rows(rejects.select("row_id", "average_cost_eur"), [(2**62 + 3, None), (2**62 + 4, -inf)])
-    export({"doctor_id": 6})
+    export({"doctor_id": 6}, {"doctor_id": None})
     warehouse.run_all("doctor_drugs", week(2))
+    returned = spark.read.csv(f"{tmp_path}/returned/prescriptions", header=True).sort("run", "row_id")
+    assert [int(row.row_id) - 2**62 for row in returned.collect()] == [3, 4, 1]
     assert_rows(warehouse.consumption_table("specialty_drugs"), [(None, "x", 1, 1, 0)])
     assert_rows(warehouse.fact_table("doctor_drugs").read().select("doctor_id", "update_timestamp"), [(6, week(2))])
 
