@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from quadrel.llm.batches import add_up, id_of, owners_of, sliced, text_of, with_computed
 from quadrel.llm.hashing import WORDS_AND_PUNCTUATION, extend, mix, token_hashes
 from quadrel.llm.telltales import NO_SUSPECTS, NO_TELLTALES, Suspects, Telltales, find_suspects
-from quadrel.operators.ordering import number_rows
+from quadrel.operators.ordering import number_rows, running_totals
 from quadrel.workspace import materialize
 
+_CAN_BE_DRAWN = "n_features > 0 AND NOT ruled_out"
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -38,20 +40,23 @@ class ImportanceModel:
         columns = "n_features long, log_weight double, ruled_out boolean"
         return with_computed(docs, self._weigh, [text_of(text)], columns)
 
-    def resample(
+    def resample(self, docs: DataFrame, k: int, seed: int = 0, **options) -> DataFrame:
+        """Draw ``k`` documents: :func:`draw_first` of :meth:`rank`, which takes the ``options``."""
+        return draw_first(self.rank(docs, seed, **options), k)
+
+    def rank(
         self,
         docs: DataFrame,
-        k: int,
         seed: int = 0,
         common_length: int | None = None,
         doc_id: str = "doc_id",
         text: str = "text",
     ) -> DataFrame:
-        """Per row: the id, the columns of :meth:`weigh`, its ``rank`` in the draw, and whether it is ``selected``.
+        """Per row: the id, the columns of :meth:`weigh`, and its ``rank`` in the order of drawing.
 
-        Rows that have no tokens or are ruled out rank last and are never selected. Of the others exactly ``k``
-        are, or all if they are fewer. The noise is a hash of seed, id and text, so a draw repeats on any
-        cluster and after any retry. Ties go to the smaller id, and repeated rows take neighbouring ranks.
+        Rows that have no tokens or are ruled out rank last. The noise is a hash of seed, id and text, so a draw
+        repeats on any cluster and after any retry. Ties go to the smaller id, and repeated rows take
+        neighbouring ranks.
 
         A log weight grows with the text, so a long doubtful document outweighs a short good one. With a
         ``common_length``, each is scaled to that many features for the draw, as if all texts were equally long.
@@ -60,12 +65,11 @@ class ImportanceModel:
         noise = -F.log(-F.log((bits + 0.5) / (1 << 52)))
         rows = docs.select(id_of(doc_id).alias("id"), noise.alias("noise"), text_of(text).alias("text"))
         scale = common_length / F.col("n_features") if common_length else 1
-        key = F.when((F.col("n_features") > 0) & ~F.col("ruled_out"), F.col("log_weight") * scale + F.col("noise"))
+        key = F.when(F.expr(_CAN_BE_DRAWN), F.col("log_weight") * scale + F.col("noise"))
         weights = ["n_features", "log_weight", "ruled_out"]
         weighed = materialize(self.weigh(rows).select("id", *weights, key.alias("key")))
         ranked = number_rows(weighed, [F.desc_nulls_last("key"), F.asc_nulls_last("id")], "rank")
-        selected = (F.col("rank") <= k) & F.col("key").isNotNull()
-        return ranked.select(F.col("id").alias(doc_id), *weights, "rank", selected.alias("selected"))
+        return ranked.select(F.col("id").alias(doc_id), *weights, "rank")
 
     def _weigh(self, texts: pa.Array) -> tuple:
         tokens, bounds = token_hashes(texts, WORDS_AND_PUNCTUATION)
@@ -74,6 +78,32 @@ class ImportanceModel:
         return np.bincount(rows, minlength=len(texts)), log_weights, self.telltales.rule_out(tokens, bounds)
 
 
+def draw_first(ranked: DataFrame, k: int) -> DataFrame:
+    """Add ``selected``, which holds for exactly ``k`` rows, or for all that can be drawn if they are fewer.
+
+    A row that has no tokens or is ruled out is never selected.
+    """
+    return ranked.withColumn("selected", (F.col("rank") <= k) & F.expr(_CAN_BE_DRAWN))
+
+
+def best_draw_size(ranked: DataFrame, gains: DataFrame, doc_id: str = "doc_id") -> int | None:
+    """The largest k at which the documents drawn have the greatest total ``gain``.
+
+    ``gains`` gives some ids a positive gain and others a negative one. None of these documents should be in
+    the target, whose own texts rank too high. Unless rows of both signs can be drawn, the answer is None.
+    """
+    judged = ranked.where(_CAN_BE_DRAWN).join(gains.where("gain IS NOT NULL"), doc_id)
+    running = running_totals(judged.groupBy("rank").agg(F.sum("gain").alias("gain")), [], ["rank"], ["gain"])
+    found = running.selectExpr(
+        "max(struct(running_gain - gain AS gain, rank - 1 AS size)) AS cut",
+        "sum(gain) AS uncut_gain",
+        "min(gain) < 0 AND max(gain) > 0 AS has_both",
+    ).first()
+    if not found.has_both:
+        return None
+    return found.cut.size if found.cut.gain > found.uncut_gain else ranked.count()
+
+
 def fit_importance_model(
     target: DataFrame,
     raw: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadrel.llm import bpe
 from quadrel.llm.decontamination import find_contamination
 from quadrel.llm.embedding_dedup import link_embeddings
-from quadrel.llm.importance import fit_importance_model
+from quadrel.llm.importance import best_draw_size, draw_first, fit_importance_model
 from quadrel.llm.jaccard_join import JaccardJoin
 from quadrel.llm.language_id import fit_language_model
 from quadrel.llm.line_dedup import drop_repeated_lines
@@ -26,6 +26,8 @@ from quadrel.workspace import fresh_folder
 SURROGATE_KEY_SETTING = "spark.quadrel.surrogates.secret"
 # Anyone can recompute surrogates under this key, so it only serves for trying the query out.
 TRIAL_KEY = "trial"
+# One in this many good documents stays out of the quality target, to show where a draw should end.
+CALIBRATION_FOLDS = 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -84,20 +86,25 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_resample(spark: SparkSession, data_dir: str, share: float | None = None) -> DataFrame:
     """Each document's importance weight towards those labelled good and not toxic, and whether it is drawn.
 
-    The draw takes ``share`` of all documents, by default as large a share as is good among the labelled ones.
-    A document is good if one of its labels says so and none calls it poor or toxic. Without labels all are drawn.
-    No document is drawn that has the telltale words of those labelled toxic.
+    A document is good if one of its labels says so and none calls it poor or toxic. No document is drawn that has
+    the telltale words of those labelled toxic. The draw takes ``share`` of all documents. By default it ends where
+    it best separates good documents, held out of the target, from poor ones. If either kind is lacking, it takes
+    as large a share as is good among the labelled documents, and without labels all.
     """
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
-    is_toxic = F.expr("coalesce(max(toxic), 0) != 0")
-    verdicts = labels.agg(((F.min("quality") == 1) & ~is_toxic).alias("is_good"), is_toxic.alias("is_toxic"))
-    if share is None:
-        share = verdicts.agg(F.expr("coalesce(avg(int(is_good)), 1)")).first()[0]
-    good = MeasuredSide(verdicts.where("is_good").select("doc_id")).matching(docs)
+    verdicts = labels.agg(F.min("quality").alias("quality"), F.expr("coalesce(max(toxic), 0) != 0 AS is_toxic"))
+    is_good = F.expr("quality = 1 AND NOT is_toxic")
+    held_out = F.lit(share is None) & (F.xxhash64("doc_id") % CALIBRATION_FOLDS == 0)
+    target = MeasuredSide(verdicts.where(is_good & ~held_out).select("doc_id")).matching(docs)
     toxic = MeasuredSide(verdicts.where("is_toxic").select("doc_id")).matching(docs)
-    model = fit_importance_model(good, docs, unwanted=toxic)
-    return model.resample(docs, k=round(share * docs.count()), common_length=1_024)
+    ranked = fit_importance_model(target, docs, unwanted=toxic).rank(docs, common_length=1_024)
+    if share is None:
+        gain = F.when(is_good & held_out, CALIBRATION_FOLDS).when(F.col("quality") == 0, -1)
+        if (size := best_draw_size(ranked, verdicts.select("doc_id", gain.alias("gain")))) is not None:
+            return draw_first(ranked, size)
+        share = verdicts.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1))).first()[0]
+    return draw_first(ranked, round(share * ranked.count()))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

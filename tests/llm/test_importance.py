@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quadrel.llm.importance import ImportanceModel, fit_importance_model, hashed_features
+from quadrel.frames import local_frame
+from quadrel.llm.importance import ImportanceModel, best_draw_size, fit_importance_model, hashed_features
 from tests.llm.support import documents, odd_documents, prose
 from tests.support.compare import assert_rows
 
@@ -63,6 +64,23 @@ def test_at_a_common_length_a_short_good_text_beats_a_long_doubtful_one(spark):
     assert model.resample(docs, 1, common_length=256).where("selected").first().doc_id == 1
 
 
+@pytest.mark.parametrize(
+    ("gains", "size"),
+    [
+        ([(2, 4), (4, -1), (6, 4), (12, -1), (15, -1)], 11),
+        ([(2, 1), (4, -1), (6, 1), (9, -1), (9, -1), (10, 1), (11, None), (None, 9), (99, 9)], 8),
+        ([(2, 1), (4, -1), (6, 1)], 20),
+        ([(1, -2), (6, 1)], 0),
+        ([(2, 1), (19, -1), (20, -1)], None),
+        ([], None),
+    ],
+)
+def test_the_best_draw_is_the_longest_of_the_greatest_gain(spark, gains, size):
+    columns = "id AS doc_id", "id AS rank", "int(id != 19) AS n_features", "id = 20 AS ruled_out"
+    ranked = spark.range(1, 21).selectExpr(*columns)
+    assert best_draw_size(ranked, local_frame(spark, gains, "doc_id long, gain int")) == size
+
+
 def test_odd_rows_are_ranked_and_an_empty_target_weighs_all_alike(spark):
     rows = odd_documents()
     docs = documents(spark, rows)

@@ -139,6 +139,15 @@ def test_the_resample_prefers_good_documents(spark, given):
     assert np.mean([selected[row["doc_id"]] for row in labels if row["toxic"]]) <= 0.4
 
 
+def test_the_draw_ends_at_the_junk_though_the_labels_overstate_its_share(spark, tmp_path):
+    good = [(number, prose(number, 150)) for number in range(300)]
+    # Deliberately spoilt texts.
+    junk = [(number, prose(number, 150).upper().replace(" ", "!! ")) for number in range(300, 360)]
+    labels = [(number, int(number < 300), 0) for number in range(240, 360)]
+    drawn = queries.quality_resample(spark, write_corpus(tmp_path, documents=good + junk, labels=labels))
+    assert sorted(row.doc_id for row in drawn.collect() if row.selected) == list(range(300))
+
+
 def test_odd_labels_set_the_share_that_is_drawn(spark, odd_corpus):
     rows = queries.quality_resample(spark, odd_corpus).collect()
     assert len(rows) == len(texts_in(odd_corpus)) and sum(row.selected for row in rows) == round(len(rows) / 3)
