@@ -12,6 +12,7 @@ class Script:
     pattern: str
     given_names: tuple[str, str]
     family_endings: tuple[str, str]
+    female_given_pattern: str
     female_family_pattern: str
     consonants: str
     vowels: str
@@ -27,6 +28,7 @@ SCRIPTS = (
         ),
         ("нова лева кина вская", "нов лев кин вский"),
         "[ая]$",
+        "[ая]$",
         "бвгдзклмнпрст",
         "аеиоу",
     ),
@@ -38,6 +40,7 @@ SCRIPTS = (
         ),
         ("κίδου λάκη νοπούλου", "κίδης λάκης νόπουλος"),
         "[^ςσ]$",
+        "[^ςσ]$",
         "βγδκλμνπρτφχ",
         "αειο",
     ),
@@ -52,20 +55,46 @@ SCRIPTS = (
             "stefan steven thomas william wolfgang",
         ),
         ("ley mann ndez reau son ton", "ley mann ndez reau son ton"),
+        "a$",
         "(?!)",
         "bcdfghklmnprstv",
         "aeiou",
     ),
 )
 GIVEN_NAMES = [name for script in SCRIPTS for names in script.given_names for name in names.split()]
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra".split()
+# Forms of address that announce a name: the female ones, the male ones, and then all.
+GENDERED_TITLES = (
+    "Frau Madame Miss Mme Mrs Ms Señora Sra Κυρία Госпожа".split(),
+    "Herr Monsieur Mr Señor Κύριος Господин".split(),
+)
+TITLES = [*GENDERED_TITLES[0], *GENDERED_TITLES[1], "Dr", "Prof"]
+# Phrases with which people introduce themselves, and the small words that open family names.
+INTRODUCTIONS = ("ich heiße", "je m['’]appelle", "me llamo", "mein name ist", "my name is", "ονομάζομαι", "меня зовут")
+PARTICLES = ("da", "de", "de la", "del", "di", "van", "van der", "von")
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT EE LT LU",
+    21: "CH HR LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "TR",
+    27: "FR GR IT",
+    28: "HU PL",
+}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IN_WORD = r"\p{L}\p{N}"
 # The formats of identifiers, in the order in which they are tried.
 FORMATS = {
     "email": rf"[{_IN_WORD}][{_IN_WORD}._%+-]{{0,127}}+@(?:[{_IN_WORD}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
+    "iban": "|".join(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
     "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
@@ -76,11 +105,14 @@ COUNTRY_CODE = r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d))?"
 _CAPITALISED = r"\p{Lu}\p{L}{1,40}+"
 _NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
 # The look-aheads spare most words the long lists of alternatives.
-_IDENTIFIER = rf"{FORMATS['email']}|(?=[\d+(])(?:{_NUMBERS})"
+_IDENTIFIER = rf"{FORMATS['email']}|(?=[\d+(]|[A-Z]{{2}}\d)(?:{_NUMBERS})"
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? )"
+_ANNOUNCED = rf"(?:{_TITLE}{{1,3}}|(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ))"
+_FIRST_NAME = rf"({_CAPITALISED}) (?=\p{{Lu}})"
+_LAST_NAME = rf"(?:\p{{Lu}}\. )?(?:(?:{'|'.join(PARTICLES)}) )?(?:\p{{Lu}}['’])?{_CAPITALISED}(?:-{_CAPITALISED})?"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:{_CAPITALISED} )?"
-    rf"|(?={_CAPITALISED} \p{{Lu}})(?:(?iu:{'|'.join(GIVEN_NAMES)}) ){{1,2}}(?:\p{{Lu}}\. )?)"
-    rf"{_CAPITALISED}(?:-{_CAPITALISED})?"
+    rf"(?=\p{{Lu}})(?:{_ANNOUNCED}(?:{_FIRST_NAME})?"
+    rf"|(?={_CAPITALISED} {_LAST_NAME})(?:(?iu:{'|'.join(GIVEN_NAMES)}) ){{1,2}}){_LAST_NAME}"
 )
 
 
@@ -94,9 +126,20 @@ def may_hold_personal_data(text: str) -> str:
 
 
 def introduced_names(text: str) -> str:
-    """The lower-cased words of all names that a text gives in full: after a title, or with a known given name."""
+    """The lower-cased words of all full names: after a title or an introduction, or with a known given name."""
     full_names = f"array_join(regexp_extract_all({text}, {_whole(_PERSON)}, 0), ' ')"
-    return f"array_except(split(lower({full_names}), '[ .-]+'), array('', {literals(map(str.lower, TITLES))}))"
+    other_words = literals(["", *" ".join([*TITLES, *PARTICLES]).lower().split()])
+    return f"array_except(split(lower({full_names}), {literal("[ .'’-]+")}), array({other_words}))"
+
+
+def first_names(text: str, names: str) -> str:
+    """The lower-cased words that stand as given names: after a ``female`` title, a ``male`` one, and ``anywhere``."""
+
+    def after(opening: str) -> str:
+        return f"transform(regexp_extract_all({text}, {_whole(opening + _FIRST_NAME + _LAST_NAME)}), one -> lower(one))"
+
+    female, male = (after(rf"(?:{'|'.join(titles)})\.? {_TITLE}{{0,2}}") for titles in GENDERED_TITLES)
+    return f"if(size({names}) > 0, struct({female} AS female, {male} AS male, {after(_ANNOUNCED)} AS anywhere), NULL)"
 
 
 def mentions(text: str, names: str) -> str:
@@ -109,20 +152,29 @@ def gaps(text: str, names: str) -> str:
     return _by_names(f"split({text}, {{}})", names)
 
 
-def kind_of(mention: str, names: str) -> str:
-    """The kind of a mention, or null for a word that is no name and a card number with a wrong check digit."""
+def kind_of(mention: str, names: str, firsts: str) -> str:
+    """The kind of a mention, or null for a word that is no name and a card or account number that fails its check."""
     tests = {kind: f"{mention} RLIKE {literal(f'^(?:{pattern})$')}" for kind, pattern in FORMATS.items()}
+    tests["iban"] += f" AND {iban_remainder(f"replace({mention}, ' ')")} = 1"
     tests["card"] += f" AND {luhn_remainder(_digits(mention))} = 0"
-    tests["given_name"] = f"array_contains({names}, lower({mention})) AND lower({mention}) IN ({literals(GIVEN_NAMES)})"
+    is_given = f"lower({mention}) IN ({literals(GIVEN_NAMES)}) OR array_contains({firsts}.anywhere, lower({mention}))"
+    tests["given_name"] = f"array_contains({names}, lower({mention})) AND ({is_given})"
     tests["family_name"] = f"array_contains({names}, lower({mention}))"
     return f"CASE {' '.join(f'WHEN {test} THEN {literal(kind)}' for kind, test in tests.items())} END"
 
 
+def gender_of(mention: str, firsts: str) -> str:
+    """0 for a word among the female :func:`first_names`, 1 for one among the male ones, and else null."""
+    is_female, is_male = (f"array_contains({firsts}.{field}, lower({mention}))" for field in ("female", "male"))
+    return f"CASE WHEN {is_female} THEN 0 WHEN {is_male} THEN 1 END"
+
+
 def value_of(mention: str, kind: str) -> str:
-    """What all spellings of one entity have in common: the digits without a country code, or the lower-cased text."""
+    """What all spellings of one entity share: a bare number without a dialling code, or lower-cased text."""
     national = f"regexp_replace({mention}, {literal(COUNTRY_CODE)}, '')"
     return f"""CASE
         WHEN {kind} IN ('card', 'ssn', 'phone') THEN {_digits(national)}
+        WHEN {kind} = 'iban' THEN replace({mention}, ' ')
         WHEN {kind} IS NOT NULL THEN lower({mention})
     END"""
 
@@ -134,6 +186,12 @@ def luhn_remainder(digits: str) -> str:
     return f"aggregate({terms}, 0, (total, term) -> total + term) % 10"
 
 
+def iban_remainder(iban: str) -> str:
+    """1 for an account number, written without spaces, whose check digits are right by ISO 7064."""
+    numbers = f"transform(split(substr({iban}, 5) || left({iban}, 4), ''), sign -> int(conv(sign, 36, 10)))"
+    return f"aggregate({numbers}, 0, (rest, number) -> (rest * if(number < 10, 10, 100) + number) % 97)"
+
+
 def _digits(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9]', '')"
 

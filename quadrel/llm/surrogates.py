@@ -2,10 +2,12 @@
 
 Every distinct entity of the corpus draws a surrogate from an HMAC of its value under a secret key:
 
-- a given name gets one of the same gender and script, and a family name a made-up one that matches likewise;
+- a given name gets one of the same gender and script, and a family name a made-up one that matches likewise.
+  The gender of an unknown given name is that of most titles before it in the corpus, or else that of its ending;
 - an e-mail address keeps its shape, its scripts and its top-level domain, and equal domains stay equal;
 - a phone, card or social security number keeps its length and punctuation. A phone number also keeps its
   country code, and a card its network digit and a valid check digit;
+- a bank account number keeps its country, the places of its letters and valid check digits;
 - an IP address keeps the number of digits in each part.
 
 A surrogate that is a real value of the corpus, or that another entity has, is refused, and the entity
@@ -48,8 +50,8 @@ _ENTITIES = "array<struct<kind: string, start: long, end: long>>"
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Put surrogates in ``text``, and add ``entities``: their ``kind``, ``start`` and exclusive ``end`` in it.
 
-    A name is recognised after a title or by a known given name, and then also where one of its words
-    stands alone in the same text. Texts without personal data, null and empty ones included, pass
+    A name is recognised after a title or an introduction or by a known given name, and then also where one of
+    its words stands alone in the same text. Texts without personal data, null and empty ones included, pass
     unchanged and are never shuffled. The same corpus and key always give the same result.
 
     The key shows in query plans, and the shared folder holds the original texts while the job runs.
@@ -65,7 +67,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     )
     original = f"document.{quoted(text)}"
     mentions = materialize(_mentions(suspects, original))
-    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL").select("kind", "value"), key)
+    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key, gender="gender")
     replacements = _per_row(MeasuredSide(surrogates).attach_to(mentions, ["kind", "value"], "row"))
 
     pieces = f"zip_with({personal_data.gaps(original, 'names')}, found.written, (gap, new) -> concat_ws('', gap, new))"
@@ -76,29 +78,36 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     return untouched.union(rewritten)
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """For each distinct ``kind`` and ``value``, a ``surrogate`` unlike all values and surrogates of its kind."""
-    waiting = materialize(entities.select("kind", "value").distinct())
-    taken, settled = waiting.select("kind", F.col("value").alias("surrogate")), []
+def assign_surrogates(entities: DataFrame, key: str, gender: str | None = None) -> DataFrame:
+    """For each distinct ``kind`` and ``value``, a ``surrogate`` unlike all values and all other surrogates.
+
+    The column ``gender``, if one is named, holds each row's vote: 0 for female, 1 for male, or null. A tie is female.
+    """
+    votes = F.col(quoted(gender)) if gender else F.lit(None).cast("int")
+    waiting = materialize(entities.groupBy("kind", "value").agg((F.avg(votes) <= 0.5).alias("is_female")))
+    taken, settled = waiting.select(F.col("value").alias("surrogate")), []
     for attempt in count():
         claims = _propose(waiting, key, attempt).unionByName(taken, allowMissingColumns=True)
-        rivals = claims.groupBy("kind", "surrogate").agg(
-            F.min("value").alias("value"), F.bool_or(F.isnull("value")).alias("is_taken")
+        rivals = claims.groupBy("surrogate").agg(
+            F.min(F.struct("kind", "value")).alias("winner"), F.bool_or(F.isnull("value")).alias("is_taken")
         )
-        outcome = materialize(waiting.join(rivals.where("NOT is_taken"), ["kind", "value"], "left"))
+        winners = rivals.where("NOT is_taken").select("winner.*", "surrogate")
+        outcome = materialize(waiting.join(winners, ["kind", "value"], "left"))
         settled.append(outcome.where("surrogate IS NOT NULL").select("kind", "value", "surrogate"))
-        waiting = outcome.where("surrogate IS NULL").select("kind", "value")
+        waiting = outcome.where("surrogate IS NULL").drop("surrogate")
         if waiting.isEmpty():
             return reduce(DataFrame.union, settled)
-        taken = taken.union(settled[-1].drop("value"))
+        taken = taken.union(settled[-1].select("surrogate"))
 
 
 def _mentions(suspects: DataFrame, text: str) -> DataFrame:
     """A row per mention, with its ``place`` in its text and the length of the ``gap`` before it."""
-    described = f"struct(length(gap) AS gap, one AS mention, {personal_data.kind_of('one', 'names')} AS kind)"
+    kind, gender = personal_data.kind_of("one", "names", "firsts"), personal_data.gender_of("one", "firsts")
+    described = f"struct(length(gap) AS gap, one AS mention, {kind} AS kind, {gender} AS gender)"
     mentions, gaps = personal_data.mentions(text, "names"), personal_data.gaps(text, "names")
     found = f"zip_with({mentions}, {gaps}, (one, gap) -> {described})"
-    listed = suspects.selectExpr("row", f"posexplode({found}) AS (place, found)")
+    with_firsts = suspects.withColumn("firsts", F.expr(personal_data.first_names(text, "names")))
+    listed = with_firsts.selectExpr("row", f"posexplode({found}) AS (place, found)")
     flat = listed.select("row", "place", "found.*").where("mention IS NOT NULL")
     return flat.withColumn("value", F.expr(personal_data.value_of("mention", "kind")))
 
@@ -115,13 +124,14 @@ def _per_row(mentions: DataFrame) -> DataFrame:
 def _in_format_of_mention() -> str:
     """The ``surrogate`` with the capitals, punctuation and country code of the ``mention``."""
     code = literal(COUNTRY_CODE)
-    punctuation = f"split(regexp_replace(mention, {code}, ''), '[0-9]')"
+    punctuation = f"split(regexp_replace(mention, {code}, ''), '[0-9A-Z]')"
     punctuated = f"zip_with({punctuation}, split(surrogate, ''), (signs, digit) -> concat_ws('', signs, digit))"
     cased = "zip_with(split(surrogate, ''), split(mention, ''), (new, old) -> if(old != lower(old), upper(new), new))"
     return f"""CASE
         WHEN kind IS NULL THEN mention
         WHEN kind = 'ip_address' THEN surrogate
         WHEN kind = 'email' THEN array_join({cased}, '')
+        WHEN kind = 'iban' THEN array_join({punctuated}, '')
         WHEN kind IN ('card', 'ssn', 'phone') THEN regexp_extract(mention, {code}, 0) || array_join({punctuated}, '')
         WHEN mention = upper(mention) THEN upper(surrogate)
         ELSE array_join(transform(split(surrogate, '-'), word -> initcap(word)), '-')
@@ -136,6 +146,7 @@ def _propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     card = f"left(value, 1) || {_digits('length(value) - 2')} || {lengthening}"
     by_kind = {
         "email": _email(lengthening),
+        "iban": _iban(),
         "card": f"{card} || (10 - {personal_data.luhn_remainder(f'{card} || 0')}) % 10",
         "ssn": number,
         "phone": number,
@@ -146,6 +157,7 @@ def _propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     seeded = entities.selectExpr(
         "kind",
         "value",
+        "is_female",
         _hmac(key, f"concat_ws(':', kind, value, {attempt:d})") + " AS seed",
         _hmac(key, "substring_index(value, '@', -1)") + " AS domain_seed",
     )
@@ -167,6 +179,13 @@ def _email(lengthening: str) -> str:
     return f"{scrambled(mailbox, 'seed')} || {lengthening} || '@' || {scrambled(labels, 'domain_seed')} || {top_level}"
 
 
+def _iban() -> str:
+    new = f"char(if(old < 'A', ascii('0') + {_draw(10, 'place')}, ascii('A') + {_draw(26, 'place')}))"
+    account = f"array_join(transform(split(substr(value, 5), ''), (old, place) -> {new}), '')"
+    remainder = personal_data.iban_remainder(f"left(value, 2) || '00' || {account}")
+    return f"left(value, 2) || lpad(string(98 - {remainder}), 2, '0') || {account}"
+
+
 def _ip_address(keep_widths: bool) -> str:
     by_width = f"array(1 + {_draw(9, 'place')}, 10 + {_draw(90, 'place')}, 100 + {_draw(155, 'place')})"
     part = f"{by_width}[length(old) - 1]" if keep_widths else f"1 + {_draw(254, 'place')}"
@@ -175,9 +194,14 @@ def _ip_address(keep_widths: bool) -> str:
 
 def _given_name(n_words: int) -> str:
     cases = []
-    for names in (listed.split() for script in SCRIPTS for listed in script.given_names):
-        words = ", ".join(_choice(names, str(word)) for word in range(n_words))
-        cases.append(f"WHEN value IN ({literals(names)}) THEN concat_ws('-', {words})")
+    for script in SCRIPTS:
+        known = [names.split() for names in script.given_names]
+        female, male = (", ".join(_choice(names, str(word)) for word in range(n_words)) for names in known)
+        is_listed = f"value IN ({literals(known[0] + known[1])})"
+        guess = f"coalesce(is_female, value RLIKE {literal(script.female_given_pattern)})"
+        is_female = f"if({is_listed}, value IN ({literals(known[0])}), {guess})"
+        name = f"if({is_female}, concat_ws('-', {female}), concat_ws('-', {male}))"
+        cases.append(f"WHEN value RLIKE {literal(script.pattern)} THEN {name}")
     return f"CASE {' '.join(cases)} END"
 
 

@@ -22,6 +22,10 @@ TEXTS = {
     "names": "Anna Berg met Dr. Quill. Then BERG and Anna left. Peter J. Berg-Quill stayed.",
     "scripts": "Ольга Петрова и Иван Петров, Νίκος Παππάς.",
     "elsewhere": "Mrs Berg wrote to ann@mail.example.com",
+    "titles": "Frau Prof. Dr. Wendel Ostrak, Mr Mika Tolv and Господин Никита Волков. My name is Zelda Orm.",
+    "untitled": "Dr Wendel Ostrak agreed, and so did Wendel.",
+    "particles": "Anna von Holt, Mr O'Keel and Dr. J. Varn. Von hier.",
+    "accounts": "DE89 3704 0044 0532 0130 00 BIC, DE89370400440532013000, GB82WEST12345698765432, NO0086011117947",
     "harmless": "Berg is a hill. Anna. Order 4111111111111112, version 1.2.3.4.5, 300.1.1.1, on 2024-01-02.",
     "long": " ".join(f"{prose(number, 30)} user{number % 300}@example.org" for number in range(1_000)),
 }
@@ -81,6 +85,31 @@ def test_names_keep_their_script_and_gendered_endings(replaced):
     assert re.fullmatch("[Α-Ω][ά-ώ]+ς", pappas)
 
 
+def test_unknown_given_names_take_their_gender_from_titles_anywhere_in_the_corpus(replaced):
+    wendel, ostrak, mika, _, nikita, _, zelda, _ = written(replaced["titles"])
+    assert [entity.kind for entity in replaced["titles"].entities] == ["given_name", "family_name"] * 4
+    for name, known in [(wendel, LATIN[0]), (mika, LATIN[1]), (nikita, CYRILLIC[1]), (zelda, LATIN[0])]:
+        assert set(name.lower().split("-")) <= set(known)
+    assert replaced["titles"].text.startswith(f"Frau Prof. Dr. {wendel} {ostrak}, Mr ")
+    assert replaced["untitled"].text == f"Dr {wendel} {ostrak} agreed, and so did {wendel}."
+
+
+def test_family_names_are_found_after_particles_and_initials(replaced):
+    anna, holt, keel, varn = written(replaced["particles"])
+    assert replaced["particles"].text == f"{anna} von {holt}, Mr O'{keel} and Dr. J. {varn}. Von hier."
+    assert not {anna, holt, keel, varn} & {"Anna", "Holt", "Keel", "Varn"}
+
+
+def test_account_numbers_keep_country_and_layout_and_pass_their_check(replaced):
+    grouped, plain, lettered = written(replaced["accounts"])
+    assert replaced["accounts"].text == f"{grouped} BIC, {plain}, {lettered}, NO0086011117947"
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", grouped) and grouped.replace(" ", "") == plain
+    assert re.fullmatch(r"GB\d\d[A-Z]{4}\d{14}", lettered)
+    for number in (plain, lettered):
+        assert number not in TEXTS["accounts"]
+        assert int("".join(str(int(sign, 36)) for sign in number[4:] + number[:4])) % 97 == 1
+
+
 def test_look_alikes_are_left_alone(replaced):
     assert (replaced["harmless"].text, replaced["harmless"].entities) == (TEXTS["harmless"], [])
 
