@@ -9,6 +9,7 @@ from quadrel.functions.dates import parse_dmy_date
 from quadrel.functions.sql_text import literal, quoted
 from quadrel.sources.folders import file_or_folder, literal_pattern
 from quadrel.sources.formats import JSON_LINES, FileFormat
+from quadrel.sources.json_arrays import scan_array_elements
 from quadrel.sources.schema_files import MALFORMED
 from quadrel.sources.stored import aligned
 from quadrel.sources.tables import ddl
@@ -51,15 +52,14 @@ def scan_json_typed(
     """Untrusted JSON ``files`` in partition folders of ``root``, typed by :func:`type_documents`.
 
     Each line that is not blank is a document, or with ``multi_line`` each file is an array of them.
-    A file that is no such array counts as one document.
+    If a file is no such array, everything from its first fault on counts as one malformed document.
     """
     paths = [f"{root}/{literal_pattern(file)}" for file in files]
-    texts = _TEXT.read(spark, paths, {"value": "string", **partitions}, basePath=root, wholetext=multi_line)
     if multi_line:
-        elements = F.when(F.json_array_length("value").isNotNull(), F.from_json("value", "array<string>", _STRICT_JSON))
-        texts = texts.withColumn("value", F.explode(F.coalesce(elements, F.array("value"))))
+        texts = scan_array_elements(spark, root, paths, partitions)
     else:
-        texts = texts.where(F.col("value").rlike(r"\S"))
+        lines = _TEXT.read(spark, paths, {"value": "string", **partitions}, basePath=root)
+        texts = lines.where(F.col("value").rlike(r"\S"))
     return type_documents(texts, "value", columns)
 
 
