@@ -9,6 +9,7 @@ in bounded memory however flat it is; Arrow lists a folder in any other store as
 import os
 from collections.abc import Iterator
 from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +22,8 @@ from quadrel.workspace import materialize
 _ENTRIES = "path string, is_folder boolean"
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
+# The schemes that Hadoop and Arrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def scan_keyed_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
@@ -42,8 +45,16 @@ def scan_keyed_files(spark: SparkSession, folder: str, extension: str) -> DataFr
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path or URI, and the folder's path within it."""
-    return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    """The Arrow file system of a folder that is named as for Spark, and the folder's path within it."""
+    return fs.FileSystem.from_uri(arrow_uri(folder))
+
+
+def arrow_uri(folder: str) -> str:
+    """Arrow's name for a folder. Spark takes a path literally, whereas Arrow expects it percent-encoded."""
+    scheme, separator, path = folder.partition(":/")
+    if not separator:
+        return os.path.abspath(folder)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{quote(path, safe='/:@')}"
 
 
 def _contents(paths: Iterator[str], files: fs.FileSystem) -> Iterator[pa.Array]:
