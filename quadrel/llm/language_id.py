@@ -4,8 +4,12 @@ The blended-spectrum presence kernel of two texts is the number of distinct n-gr
 to a limit, that both contain, scaled so that every text has 1 with itself. The Nyström method restricts
 each language's one-versus-rest regression to a weighted sum of kernels with a few *landmark* texts.
 Its normal equations are sums over the examples, which Spark adds up; only they and the landmarks are collected.
+
+A long text would have nearly every hashed feature, and so resemble all languages alike. It is therefore
+read in consecutive *windows*, both for the fit and for a prediction, which adds up their responses.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +20,17 @@ from pyspark.sql import functions as F
 
 from quadrel.frames import collect_at_most
 from quadrel.functions.sql_text import quoted
-from quadrel.llm.batches import add_up, flat_bytes, owners_of, sliced, text_of, with_computed
+from quadrel.llm.batches import (
+    add_up,
+    bounds_of,
+    flat_bytes,
+    map_batches,
+    owners_of,
+    places_of,
+    sliced,
+    text_of,
+    with_computed,
+)
 from quadrel.workspace import materialize
 
 UNDETERMINED = "und"
@@ -25,7 +39,9 @@ _LETTER = r"\p{L}"
 # ASCII characters other than letters only separate words.
 _FOLDING = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)], np.uint8)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_PRESENCE_SLICES = {"max_bytes": 1 << 16, "max_rows": 32}
+# With five n-grams to a byte, even a window without any repeat leaves two thirds of the features unset.
+_FEATURES_PER_WINDOW_BYTE = 16
+_WINDOWS_PER_PRODUCT = 32
 _COLUMNS_PER_PRODUCT = 4_096
 _EXAMPLES_PER_TASK = 512
 
@@ -38,21 +54,25 @@ class SpectrumKernel:
     bits: int = 16
 
     def presence(self, texts: pa.Array) -> np.ndarray:
-        """A row per text that says which features it has."""
-        content, bounds = flat_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
-        letters = _FOLDING.take(content)
-        is_kept = np.concatenate([[True], (letters[1:] != 0x20) | (letters[:-1] != 0x20)])
-        is_kept[bounds[:-1]] = True
-        kept = np.flatnonzero(is_kept)
-        letters, bounds = letters[kept].astype(np.uint32), np.searchsorted(kept, bounds)
-        # One spare row takes the n-grams that run over the end of a text.
-        present = np.zeros((len(texts) + 1) << self.bits, bool)
-        row_starts, hashes = owners_of(bounds) << self.bits, np.zeros(len(letters) + 1, np.uint32)
-        for extra in range(self.longest):
-            hashes = (hashes[:-1] + letters[extra:]) * _MULTIPLIER
-            present[row_starts[: len(hashes)] + (hashes >> (32 - self.bits))] = True
-            row_starts[np.maximum(bounds[1:] - extra - 1, 0)] = len(texts) << self.bits
-        return present.reshape(-1, 1 << self.bits)[:-1]
+        """A row per text, taken as a single window, that says which features it has."""
+        return self._presence(*_folded(texts))
+
+    def windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """All windows, a few at a time: each one's text, its place in and share of that text, and its presence row.
+
+        A text's windows are about equally long, and overlap just enough for every n-gram to lie whole in one.
+        """
+        letters, bounds = _folded(texts)
+        lengths = np.diff(bounds)
+        counts = -(-lengths * _FEATURES_PER_WINDOW_BYTE // (1 << self.bits))
+        owners, places = owners_of(bounds_of(counts)), places_of(bounds_of(counts))
+        starts = bounds[owners] + lengths[owners] * places // counts[owners]
+        ends = np.minimum(np.append(starts[1:], bounds[-1]) + self.longest - 1, bounds[owners + 1])
+        for first in range(0, len(owners), _WINDOWS_PER_PRODUCT):
+            part = slice(first, first + _WINDOWS_PER_PRODUCT)
+            content = np.concatenate([letters[start:end] for start, end in zip(starts[part], ends[part])])
+            present = self._presence(content, bounds_of(ends[part] - starts[part]))
+            yield owners[part], places[part], 1 / counts[owners[part]], present
 
     def between(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The kernel matrix of two sets of texts, each given as its presence rows packed into bits."""
@@ -62,6 +82,17 @@ class SpectrumKernel:
             shared += _unpacked(ones[:, part]) @ _unpacked(others[:, part]).T
         return shared / np.outer(_norms(ones), _norms(others))
 
+    def _presence(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        letters, n_rows = letters.astype(np.uint32), len(bounds) - 1
+        # One spare row takes the n-grams that run over the end of a window.
+        present = np.zeros((n_rows + 1) << self.bits, bool)
+        row_starts, hashes = owners_of(bounds) << self.bits, np.zeros(len(letters) + 1, np.uint32)
+        for extra in range(self.longest):
+            hashes = (hashes[:-1] + letters[extra:]) * _MULTIPLIER
+            present[row_starts[: len(hashes)] + (hashes >> (32 - self.bits))] = True
+            row_starts[np.maximum(bounds[1:] - extra - 1, 0)] = n_rows << self.bits
+        return present.reshape(-1, 1 << self.bits)[:-1]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -94,9 +125,9 @@ class LanguageModel:
     def _predict(self, texts: pa.Array) -> tuple:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        parts = sliced([pa.record_batch({"text": texts})], "text", **_PRESENCE_SLICES)
-        products = [self.kernel.presence(part["text"]).astype(np.float32) @ self.weights for part in parts]
-        responses = np.concatenate(products, dtype=np.float64)
+        responses = np.zeros((len(texts), len(self.languages)))
+        for owners, _, _, present in self.kernel.windows(texts):
+            np.add.at(responses, owners, present.astype(np.float32) @ self.weights)
         positive = responses.clip(min=0)
         scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
@@ -117,7 +148,8 @@ def fit_language_model(
 
     The fit uses a bounded sample: about ``examples_per_language`` whole texts of each language, chosen by
     a hash of the text, with copies counted once. The ``n_landmarks`` are shared out about evenly over
-    the languages, so there must be at least as many landmarks as languages.
+    the languages, so there must be at least as many landmarks as languages. Every window of a sampled text
+    is an example, and together they weigh as much as one short text.
     """
     labelled = docs.select(F.col(quoted(lang)).cast("string").alias("lang"), text_of(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -128,8 +160,11 @@ def fit_language_model(
     if not languages:
         return LanguageModel(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))
 
-    def pack(texts: pa.Array) -> tuple:
-        return ([row.tobytes() for row in np.packbits(kernel.presence(texts), axis=1)],)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in sliced(batches, "text"):
+            for owners, places, shares, present in kernel.windows(batch["text"]):
+                features = [row.tobytes() for row in np.packbits(present, axis=1)]
+                yield batch["language"].take(owners), batch["rank"].take(owners), places, shares, features
 
     numbered = drawn.withColumn("language", F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1)
     # A text's draw times the size of its language is about its rank in that language.
@@ -137,11 +172,11 @@ def fit_language_model(
     sample = numbered.withColumn("rank", rank).where(F.col("rank") < examples_per_language)
     n_examples = sum(min(size, examples_per_language) for size in sizes.values())
     sample = sample.dropDuplicates(["language", "rank"]).repartition(1 + n_examples // _EXAMPLES_PER_TASK)
-    featured = with_computed(sample, pack, [F.col("text")], "features binary", **_PRESENCE_SLICES)
-    examples = materialize(featured.select("language", "rank", "features"))
+    packed = "language int, rank double, place long, share double, features binary"
+    examples = materialize(map_batches(sample.select("language", "rank", "text"), pack, packed))
 
     leading = examples.where(F.col("rank") < 2 * n_landmarks / len(languages) + 16)
-    chosen = leading.orderBy("rank", "language").limit(n_landmarks).collect()
+    chosen = leading.orderBy("place", "rank", "language").limit(n_landmarks).collect()
     landmarks = np.stack([np.frombuffer(row.features, np.uint8) for row in sorted(chosen)])
     coefficients = _solve(examples, kernel, landmarks, len(languages), ridge) / _norms(landmarks)[:, None]
     columns = np.array_split(landmarks, max(1, (1 << kernel.bits) // _COLUMNS_PER_PRODUCT), axis=1)
@@ -152,20 +187,32 @@ def fit_language_model(
 def _solve(
     examples: DataFrame, kernel: SpectrumKernel, landmarks: np.ndarray, n_languages: int, ridge: float
 ) -> np.ndarray:
-    """The landmarks' coefficients a per language in (K'K + ridge L) a = K'y.
+    """The landmarks' coefficients a per language in (K'SK + ridge L) a = K'Sy.
 
     K is the kernel of the examples with the landmarks, L that of the landmarks, and y is 1 for a language's examples.
+    The diagonal matrix S holds each example's share of its text.
     """
 
     def tally(batch: pa.RecordBatch, sums: np.ndarray) -> None:
         for part in sliced([batch], "features", max_bytes=4 << 20):
             similarities = kernel.between(flat_bytes(part["features"])[0].reshape(len(part), -1), landmarks)
-            sums += similarities.T @ np.hstack([similarities, np.eye(n_languages)[part["language"].to_numpy()]])
+            weighted = similarities.T * part["share"].to_numpy()
+            sums += weighted @ np.hstack([similarities, np.eye(n_languages)[part["language"].to_numpy()]])
 
     gram, targets = np.hsplit(add_up(examples, tally, (len(landmarks), len(landmarks) + n_languages)), [len(landmarks)])
     return np.linalg.lstsq(gram + ridge * kernel.between(landmarks, landmarks), targets, rcond=1e-12)[0]
 
 
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each text's lower-cased words between single spaces, and the bounds of each text."""
+    content, bounds = flat_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
+    letters = _FOLDING.take(content)
+    is_kept = np.concatenate([[True], (letters[1:] != 0x20) | (letters[:-1] != 0x20)])
+    is_kept[bounds[:-1]] = True
+    kept = np.flatnonzero(is_kept)
+    return letters[kept], np.searchsorted(kept, bounds)
+
+
 def _unpacked(bits: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits, axis=1).astype(np.float32)
 

@@ -1,11 +1,14 @@
 """The string kernel counts shared n-grams, and the fitted model is the kernel ridge regression it claims to be."""
 
 import math
+import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import MIN_LANGUAGE_SCORE, identify_language
 from quadrel.frames import local_frame
 from quadrel.llm.language_id import SpectrumKernel, fit_language_model
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
@@ -20,6 +23,13 @@ def examples(n_each: int, n_words: int, first_seed: int = 0) -> list[tuple]:
     return [(prose(seed, n_words, syllables), lang) for lang, syllables in SYLLABLES.items() for seed in seeds]
 
 
+def rich_text(lang: str, seed: int, n_chars: int) -> str:
+    """Text of a made-up language with an endless vocabulary. Languages differ only in how often each letter occurs."""
+    letters = random.Random(lang).sample(ascii_lowercase, 26)
+    weights = [0.7, *(1 / rank for rank in range(1, 27))]
+    return "".join(random.Random(f"{lang}{seed}").choices([" ", *letters], weights, k=n_chars))
+
+
 def kernel_matrix(kernel: SpectrumKernel, ones: list[str], others: list[str]) -> np.ndarray:
     return kernel.between(*(np.packbits(kernel.presence(pa.array(texts)), axis=1) for texts in (ones, others)))
 
@@ -70,3 +80,37 @@ def test_without_labels_nothing_is_predicted_and_only_letterless_texts_are_rejec
     model = fit_language_model(docs)
     assert {(row.lang_pred, row.score) for row in model.predict(docs).collect()} == {("und", 0)}
     assert model.recognised(docs, 0.5).collect() == [("word", None)]
+
+
+def test_texts_of_megabytes_keep_their_language_and_pass_the_language_stage(spark):
+    languages = ["aa", "bb", "cc", "dd"]
+    rows = [(rich_text(lang, seed, 1_500), lang) for lang in languages for seed in range(40)]
+    long = [(rich_text(lang, -1, 2_500_000), lang) for lang in languages]
+    docs = local_frame(spark, rows + [(text, None) for text, _ in long], LABELLED)
+    assert identify_language(spark, docs, "").where("lang IS NULL").count() == len(long)
+
+    model = fit_language_model(docs)
+
+    def scores(texts: list[tuple]) -> dict:
+        predicted = model.predict(local_frame(spark, texts, LABELLED))
+        return dict(predicted.where("lang_pred = lang").select("lang", "score").collect())
+
+    of_first_pages = scores([(text[:4_000], lang) for text, lang in long])
+    assert sorted(of_first_pages) == languages and scores(long) == pytest.approx(of_first_pages, abs=0.1)
+
+
+def test_languages_are_learnt_from_long_texts_alone(spark):
+    languages = ["aa", "bb", "cc", "dd"]
+    long = [(rich_text(lang, -1, 1_500_000), lang) for lang in languages]
+    unseen = local_frame(spark, [(rich_text(lang, 0, 1_500), lang) for lang in languages], LABELLED)
+    predicted = fit_language_model(local_frame(spark, long, LABELLED)).predict(unseen)
+    assert predicted.where(f"lang_pred = lang AND score >= {MIN_LANGUAGE_SCORE}").count() == len(languages)
+
+
+def test_the_windows_of_a_text_together_have_exactly_its_features():
+    kernel = SpectrumKernel()
+    texts = pa.array(["", rich_text("aa", 0, 30_000), "é", prose(0, 20_000, SYLLABLES["cc"]), "ab" * 2_048])
+    owners, _, shares, present = map(np.concatenate, zip(*kernel.windows(texts)))
+    np.testing.assert_allclose(np.bincount(owners, shares), np.ones(len(texts)))
+    for row, whole in enumerate(kernel.presence(texts)):
+        np.testing.assert_array_equal(present[owners == row].any(axis=0), whole)
