@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quadrel.llm.batches import add_up, id_of, owners_of, sliced, text_of, with_computed
 from quadrel.llm.hashing import WORDS_AND_PUNCTUATION, extend, mix, token_hashes
-from quadrel.llm.telltales import NO_SUSPECTS, NO_TELLTALES, Suspects, Telltales, find_suspects
+from quadrel.llm.telltales import NO_TELLTALES, Telltales, find_telltales
 from quadrel.operators.ordering import number_rows, running_totals
 from quadrel.workspace import materialize
 
@@ -118,30 +118,23 @@ def fit_importance_model(
     more. So a bucket that is too rare to judge has a ratio near 1. Without ``unwanted`` examples, or with too
     few to tell them from the target, no document is ruled out.
     """
-    suspects = NO_SUSPECTS if unwanted is None else find_suspects(unwanted, text)
-    target_counts, telltales = count_features(target, text, n_buckets, suspects)
-    raw_counts, _ = count_features(raw, text, n_buckets, NO_SUSPECTS)
+    target_counts, raw_counts = (count_features(docs, text, n_buckets) for docs in (target, raw))
     smaller = min(target_counts.sum(), raw_counts.sum())
     if not smaller:
         return ImportanceModel(np.zeros(n_buckets))
     in_target, in_raw = (counts / counts.sum() + smoothing / smaller for counts in (target_counts, raw_counts))
+    telltales = NO_TELLTALES if unwanted is None else find_telltales(unwanted, target, text)
     return ImportanceModel(np.log(in_target / in_raw), telltales)
 
 
-def count_features(docs: DataFrame, text: str, n_buckets: int, suspects: Suspects) -> tuple[np.ndarray, Telltales]:
-    """How often each bucket occurs in all texts, and the suspects that these texts confirm, in one pass.
-
-    Every task adds up its own counts before the shuffle.
-    """
+def count_features(docs: DataFrame, text: str, n_buckets: int) -> np.ndarray:
+    """How often each bucket occurs in all texts. Every task adds up its own counts before the shuffle."""
 
     def tally(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for part in sliced([batch], "text"):
-            tokens, bounds = token_hashes(part["text"], WORDS_AND_PUNCTUATION)
-            np.add.at(counts, _buckets(tokens, bounds, n_buckets)[0], 1.0)
-            suspects.tally(tokens, bounds, counts[n_buckets:])
+            np.add.at(counts, hashed_features(part["text"], n_buckets)[0], 1.0)
 
-    counts = add_up(docs.select(text_of(text).alias("text")), tally, (n_buckets + suspects.tally_size,))
-    return counts[:n_buckets], suspects.confirmed(counts[n_buckets:])
+    return add_up(docs.select(text_of(text).alias("text")), tally, (n_buckets,))
 
 
 def hashed_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

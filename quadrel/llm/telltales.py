@@ -5,6 +5,7 @@ A few slurs hardly move the likelihood of a long text, yet the target would neve
 that. A text is ruled out if a target text of its length would rarely have as many telltales.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from quadrel.llm.batches import map_batches, owners_of, sliced, text_of
 from quadrel.llm.hashing import WORDS_AND_PUNCTUATION, token_hashes
-from quadrel.workspace import working_table
+from quadrel.workspace import materialize
 
-# A telltale is in at least this share of the unwanted documents, and this many times rarer among the target's.
-MIN_SHARE, MIN_CONTRAST = 0.002, 20
+# A telltale is this many times rarer among the target's documents than among the unwanted ones.
+MIN_CONTRAST = 20
 # The chance allowed that any ordinary token is taken for a telltale, and that a target text is ruled out.
 ERROR_RATE = 0.01
 
@@ -40,64 +41,49 @@ class Telltales:
 NO_TELLTALES = Telltales(np.empty(0, np.uint64), 0.0)
 
 
-@dataclass(frozen=True)
-class Suspects:
-    """The sorted ``hashes`` of the tokens common in ``n_docs`` unwanted documents, and how many hold each."""
+def find_telltales(unwanted: DataFrame, target: DataFrame, text: str = "text") -> Telltales:
+    """Put every token of the unwanted texts to a binomial test against the target, corrected for their number.
 
-    hashes: np.ndarray
-    n_holding: np.ndarray
-    n_docs: int
-
-    @property
-    def tally_size(self) -> int:
-        """The length of the array that :meth:`tally` fills."""
-        return 2 * (len(self.hashes) + 1)
-
-    def tally(self, tokens: np.ndarray, bounds: np.ndarray, sums: np.ndarray) -> None:
-        """Add up target texts: the documents and the occurrences of each suspect, each followed by their total."""
-        documents, occurrences = sums.reshape(2, -1)
-        places, rows = _find(self.hashes, tokens, bounds)
-        np.add.at(documents, np.unique(rows * len(documents) + places) % len(documents), 1.0)
-        np.add.at(occurrences, places, 1.0)
-        documents[-1] += len(bounds) - 1
-        occurrences[-1] += len(tokens)
-
-    def confirmed(self, sums: np.ndarray) -> Telltales:
-        """The suspects that the whole target's tally confirms, by a binomial test corrected for their number."""
-        documents, occurrences = sums.reshape(2, -1)
-        if not len(self.hashes) or not occurrences[-1]:
-            return NO_TELLTALES
-        in_target, n_target = documents[:-1], documents[-1]
-        share = (self.n_holding + in_target) / (self.n_docs + n_target)
-        evidence = _log_ratio(self.n_holding, share * self.n_docs) + _log_ratio(in_target, share * n_target)
-        is_telltale = evidence >= np.log(len(self.hashes) / ERROR_RATE)
-        is_telltale &= self.n_holding / self.n_docs >= MIN_CONTRAST * in_target / n_target
-        return Telltales(self.hashes[is_telltale], (occurrences[:-1][is_telltale].sum() + 1) / occurrences[-1])
-
-
-NO_SUSPECTS = Suspects(np.empty(0, np.uint64), np.empty(0, np.int64), 0)
-
-
-def find_suspects(unwanted: DataFrame, text: str = "text") -> Suspects:
-    """Count the tokens of all unwanted texts, and keep those that ``MIN_SHARE`` of them hold.
-
-    These are at most the mean number of distinct tokens in a text over ``MIN_SHARE``, however many texts there are.
+    Spark counts and tests them. Only the confirmed ones are collected, all of them, at eight bytes each.
     """
+    of_unwanted = _count_tokens(unwanted, text).selectExpr("token", "n_docs AS in_unwanted")
+    of_target = _count_tokens(target, text).selectExpr("token", "n_docs AS in_target", "occurrences")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("in_unwanted", "in_target", "occurrences")]
+    per_token = of_unwanted.unionByName(of_target, allowMissingColumns=True).groupBy("token").agg(*sums)
+    counts = materialize(per_token.where("in_unwanted > 0"))
+    # No token's counts exceed the totals, which stand in the row without a token.
+    totals = counts.selectExpr("count(token)", "max(in_unwanted)", "max(in_target)", "max(occurrences)")
+    n_suspects, n_unwanted, n_target, n_tokens = totals.first()
+    if not n_suspects or not n_tokens:
+        return NO_TELLTALES
+
+    in_unwanted, in_target = F.col("in_unwanted"), F.col("in_target")
+    share = (in_unwanted + in_target) / (n_unwanted + n_target)
+    evidence = sum(
+        F.when(observed > 0, observed * F.log(observed / (share * n_docs))).otherwise(0)
+        for observed, n_docs in ((in_unwanted, n_unwanted), (in_target, n_target))
+    )
+    is_telltale = F.col("token").isNotNull() & (evidence >= math.log(n_suspects / ERROR_RATE))
+    confirmed = counts.where(is_telltale & (in_unwanted / n_unwanted >= MIN_CONTRAST * in_target / n_target))
+    n_confirmed, n_occurrences = confirmed.selectExpr("count(*)", "sum(occurrences)").first()
+    if not n_confirmed:
+        return NO_TELLTALES
+    hashes = confirmed.select("token").toArrow()["token"].to_numpy().view(np.uint64)
+    return Telltales(np.sort(hashes), (n_occurrences + 1) / n_tokens)
+
+
+def _count_tokens(docs: DataFrame, text: str) -> DataFrame:
+    """Partial counts of the documents that hold each token and of its occurrences. A null token has the totals."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in sliced(batches, "text"):
             tokens, bounds = token_hashes(batch["text"], WORDS_AND_PUNCTUATION)
-            distinct, places = np.unique(tokens, return_inverse=True)
+            distinct, places, occurrences = np.unique(tokens, return_inverse=True, return_counts=True)
             holdings = np.unique(places * len(bounds) + owners_of(bounds))
-            yield distinct.view(np.int64), np.bincount(holdings // len(bounds))
-
-    texts = working_table(unwanted.select(text_of(text).alias("text")))
-    n_docs = texts.count()
-    per_token = map_batches(texts, count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    common = per_token.where(F.col("n") >= MIN_SHARE * n_docs).toArrow()
-    hashes = common["token"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return Suspects(hashes[order], common["n"].to_numpy()[order], n_docs)
+            yield distinct.view(np.int64), np.bincount(holdings // len(bounds)), occurrences
+            yield [None], [len(batch)], [len(tokens)]
+
+    return map_batches(docs.select(text_of(text).alias("text")), count, "token long, n_docs long, occurrences long")
 
 
 def _find(hashes: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -106,3 +106,14 @@ def test_unwanted_examples_without_words_of_their_own_rule_nothing_out(spark, te
     docs = documents(spark, [(number, prose(number, 300)) for number in range(100)])
     model = fit_importance_model(docs, docs, unwanted=documents(spark, list(enumerate(texts))))
     assert len(model.telltales.hashes) == 0
+
+
+def test_a_word_of_very_few_among_many_unwanted_examples_is_a_telltale(spark):
+    # The insults are made up for the test. One is in 0.15% of the examples, and one in too few to be more than chance.
+    insult = "CASE WHEN id < 30 THEN 'zzsnarl' WHEN id < 32 THEN 'zzhiss' ELSE 'zzgrunt' END"
+    unwanted = spark.range(20_000).selectExpr(f"'you are a ' || {insult} AS text")
+    target = spark.range(40_000).selectExpr("'you are a friend' AS text")
+    model = fit_importance_model(target, target.union(unwanted), unwanted=unwanted)
+    docs = documents(spark, list(enumerate(["a zzgrunt", "a zzsnarl", "a zzhiss", "a friend"])))
+    assert_rows(model.weigh(docs).select("doc_id", "ruled_out"), [(0, True), (1, True), (2, False), (3, False)])
+    assert model.telltales.rate == 1 / 160_000
