@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrel.frames import spread
 from quadrel.functions.dates import parse_dmy_date
 from quadrel.functions.sql_text import literal, quoted
 from quadrel.sources.folders import file_or_folder, literal_pattern
@@ -56,7 +57,7 @@ def scan_json_typed(
     """
     paths = [f"{root}/{literal_pattern(file)}" for file in files]
     if multi_line:
-        texts = scan_array_elements(spark, root, paths, partitions)
+        texts = spread(scan_array_elements(spark, root, paths, partitions))
     else:
         lines = _TEXT.read(spark, paths, {"value": "string", **partitions}, basePath=root)
         texts = lines.where(F.col("value").rlike(r"\S"))

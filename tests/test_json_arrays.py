@@ -54,3 +54,11 @@ def test_large_compressed_and_broken_files_keep_their_partition_values(spark, tm
     rows = scan_json_typed(spark, str(tmp_path), files, {"n": "int"}, partitions, multi_line=True)
     expected = [("a/b [c]", at, number, number is None) for number in [None, *range(-2, 25_000)]]
     assert_rows(rows.select("shop", "at", "n", MALFORMED), expected)
+
+
+def test_the_elements_of_one_file_are_typed_by_several_tasks(spark, tmp_path):
+    (tmp_path / "one.json").write_text(json.dumps([{"n": number} for number in range(1_000)]))
+    rows = scan_json_typed(spark, str(tmp_path), ["one.json"], {"n": "int"}, {}, multi_line=True)
+    placed = rows.selectExpr("n", "spark_partition_id() AS task").collect()
+    assert sorted(row.n for row in placed) == list(range(1_000))
+    assert len({row.task for row in placed}) > 1
