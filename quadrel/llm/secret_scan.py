@@ -5,6 +5,8 @@ that faces the tests of :mod:`quadrel.llm.randomness`. A short word can pass tho
 a candidate must pass is calibrated on the corpus. All ordinary text is run together and cut into *decoys*
 of the candidates' lengths, which shows how often ordinary text passes. For each length class and
 encoding, the bar is then lowered as far as the Benjamini-Hochberg estimate of false discoveries allows.
+
+A key may stand inside a path or a name, so the long parts of a run between its signs are candidates too.
 """
 
 import re
@@ -41,10 +43,12 @@ PATTERNS = {
 KINDS = (*PATTERNS, "random")
 
 # The least lengths of the length classes, and the bars that a combined p-value can be asked to clear.
-LENGTH_CLASSES = np.array([20, 24, 32, 40, 64, 128])
+LENGTH_CLASSES = np.array([16, 20, 24, 32, 40, 64, 128])
 BARS = np.array([0.0001, 0.001, 0.01, 0.05, 0.1, 0.25, 0.5])
 
 _IS_KEY_CHARACTER = np.isin(np.arange(256), list("".join(CHARACTER_CLASSES).encode()))
+# Runs are taken whole, cut at the signs of either base64 alphabet, which leaves the other's keys whole, and cut at all.
+_CUTS = [np.isin(np.arange(256), list(signs)) for signs in (b"+/", b"-_", b"+/-_")]
 # Strings are tallied by length class, encoding, and the number of bars that they clear.
 _TALLY = (len(LENGTH_CLASSES), len(ENCODINGS), len(BARS) + 1)
 
@@ -59,7 +63,8 @@ class SecretScanner:
         """Add ``secrets``: spans of ``kind``, ``start`` and exclusive ``end`` in code points, by start and then kind.
 
         Each pattern gives its leftmost, non-overlapping whole matches, and spans of different patterns may
-        overlap. A ``random`` span is added unless one of those covers it. A null or empty text has no spans.
+        overlap. An accepted candidate is added as ``random`` unless one of those covers it. Candidates that
+        overlap give one span, which may hold a few characters beside the key. A null or empty text has no spans.
         """
         columns = "secrets array<struct<kind: string, start: long, end: long>>"
         return with_computed(docs, partial(self._scan, Battery()), [text_of(text)], columns)
@@ -67,8 +72,12 @@ class SecretScanner:
     def _scan(self, battery: Battery, texts: pa.Array) -> tuple:
         codes, bounds = _code_points(texts)
         found = [_pattern_spans(text) for text in bytes_list(binary_array(codes, bounds))]
-        starts, ends = _candidates(codes, bounds)
+        starts, ends, is_part = _candidates(codes, bounds)
         is_secret = self.accepted.take(_cells(battery, *_gather(codes, starts, ends)))
+        # Decoys seldom have signs, so words joined by one pass too easily. A key is as random without its signs.
+        parts = np.flatnonzero(is_secret & is_part)
+        unsigned = _without_signs(*_gather(codes, starts[parts], ends[parts]))
+        is_secret[parts] = self.accepted.take(_cells(battery, *unsigned))
         starts, ends = starts[is_secret], ends[is_secret]
         if len(starts):
             covered_until = np.zeros(len(codes), np.int64)
@@ -76,7 +85,7 @@ class SecretScanner:
                 for start, _, end in spans:
                     covered_until[offset + start] = max(covered_until[offset + start], offset + end)
             is_new = np.maximum.accumulate(covered_until)[starts] < ends
-            for start, end in zip(starts[is_new], ends[is_new]):
+            for start, end in zip(*_merged(starts[is_new], ends[is_new])):
                 row = np.searchsorted(bounds, start, "right") - 1
                 found[row].append((int(start - bounds[row]), KINDS.index("random"), int(end - bounds[row])))
         return ([[(KINDS[kind], start, end) for start, kind, end in sorted(spans)] for spans in found],)
@@ -92,7 +101,7 @@ def calibrate_scanner(docs: DataFrame, text: str = "text", false_discovery_rate:
         battery, counts = Battery(), np.zeros((2, np.prod(_TALLY)), np.int64)
         for batch in sliced(batches, "text", max_bytes=1 << 17):
             codes, bounds = _code_points(batch["text"])
-            starts, ends = _candidates(codes, bounds)
+            starts, ends, _ = _candidates(codes, bounds)
             np.add.at(counts[0], _cells(battery, *_gather(codes, starts, ends)), 1)
             np.add.at(counts[1], _cells(battery, *_decoys(codes, bounds, starts, ends)), 1)
         yield np.arange(counts.shape[1]), *counts
@@ -135,9 +144,31 @@ def _pattern_spans(text: bytes) -> list[tuple[int, int, int]]:
     ]
 
 
-def _candidates(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of all long runs of key characters."""
-    is_key = _IS_KEY_CHARACTER.take(codes)
+def _candidates(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All long runs of key characters and their long parts, in order: starts, ends, and which are only parts."""
+    starts, ends = _long_runs(_IS_KEY_CHARACTER.take(codes), bounds)
+    positions, run_bounds = _positions(starts, ends), bounds_of(ends - starts)
+    spans = [np.column_stack([starts, ends])]
+    for is_cut in _CUTS:
+        firsts, stops = _long_runs(~is_cut.take(codes[positions]), run_bounds)
+        spans.append(np.column_stack([positions[firsts], positions[stops - 1] + 1]))
+    distinct, places = np.unique(np.concatenate(spans), axis=0, return_index=True)
+    return *distinct.T, places >= len(starts)
+
+
+def _without_signs(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    kept = np.flatnonzero(~_CUTS[-1].take(codes))
+    return codes[kept], np.searchsorted(kept, bounds)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order of their starts, with those that overlap made one."""
+    reached, is_first = np.maximum.accumulate(ends), np.ones(len(starts), bool)
+    is_first[1:] = starts[1:] >= reached[:-1]
+    return starts[is_first], reached[np.roll(is_first, -1)]
+
+
+def _long_runs(is_key: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_edge = np.diff(is_key, prepend=False, append=False)
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
@@ -165,7 +196,7 @@ def _cells(battery: Battery, codes: np.ndarray, bounds: np.ndarray) -> np.ndarra
     is_spelt = encodings != NO_ENCODING
     encodings = np.minimum(encodings, NO_ENCODING - 1)
     n_cleared = np.searchsorted(BARS, combined_p_values(battery.log_p_values(codes, bounds, encodings)), "right")
-    length_classes = np.searchsorted(LENGTH_CLASSES, np.diff(bounds), "right") - 1
+    length_classes = np.searchsorted(LENGTH_CLASSES[1:], np.diff(bounds), "right")
     return np.ravel_multi_index((length_classes, encodings, n_cleared * is_spelt), _TALLY)
 
 
