@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.text import WHITE_SPACE
 
+# As Python strings, chunks take several times the room of their text. So a batch is cut and sent back in slices.
+_SLICE_CHARACTERS = 1 << 18
+
 
 def chunk_text(rows: DataFrame, column: str, size: int = 1000, overlap: int = 200) -> DataFrame:
     """Replace a text column by one row of ``chunk_no`` and ``chunk_text`` per chunk, without a shuffle.
@@ -24,18 +27,33 @@ def chunk_text(rows: DataFrame, column: str, size: int = 1000, overlap: int = 20
     if not 0 <= overlap < size:
         raise ValueError("overlap must be at least 0 and less than size")
 
-    def chunks_of(text: str | None) -> list[str]:
-        stripped = (span.strip(WHITE_SPACE) for span in _line_spans(text or "", size, overlap))
+    def chunks_of(text: str) -> list[str]:
+        stripped = (span.strip(WHITE_SPACE) for span in _line_spans(text, size, overlap))
         return [chunk for chunk in stripped if chunk]
 
     @F.arrow_udf("array<string>")
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([chunks_of(text.as_py()) for text in texts], pa.list_(pa.string()))
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in _slices(batch):
+                yield pa.array([chunks_of(text) for text in texts], pa.list_(pa.string()))
 
     chunks = F.posexplode(cut(F.make_valid_utf8(column))).alias("chunk_no", "chunk_text")
     return rows.select("*", chunks).drop(column)
 
 
+def _slices(batch: pa.Array) -> Iterator[list[str]]:
+    """All texts of a batch in order, a few whole ones at a time. Null is empty."""
+    texts, n_characters = [], 0
+    for text in batch:
+        texts.append(text.as_py() or "")
+        n_characters += len(texts[-1])
+        if n_characters >= _SLICE_CHARACTERS:
+            yield texts
+            texts, n_characters = [], 0
+    if texts:
+        yield texts
+
+
 def _line_spans(text: str, size: int, overlap: int) -> Iterator[str]:
     """The unstripped chunks, found by searching for the line feeds nearest to each limit."""
     lines = "\n".join(filter(None, text.split("\n"))) + "\n"

@@ -1,5 +1,7 @@
 """Chunking and nearest-neighbour search against brute force."""
 
+import sys
+
 import numpy as np
 import pytest
 from hypothesis import given as for_all
@@ -7,6 +9,7 @@ from hypothesis import settings
 from hypothesis import strategies as some
 
 from quadrel.frames import local_frame
+from quadrel.operators import chunking
 from quadrel.operators.cell_search import approx_nearest
 from quadrel.operators.chunking import chunk_text
 from quadrel.operators.neighbours import knn_search
@@ -36,6 +39,25 @@ def test_a_text_of_many_megabytes_is_chunked_to_its_end(spark):
     assert_rows(chunks_of(spark, [text], size=1000, overlap=200), expected)
 
 
+def test_a_worker_holds_the_chunks_of_only_a_few_texts_at_a_time(spark, monkeypatch):
+    line_spans = chunking._line_spans
+
+    def objects_alive_at_each_span(*arguments):
+        return (str(sys.getallocatedblocks()) for _ in line_spans(*arguments))
+
+    monkeypatch.setattr(chunking, "_line_spans", objects_alive_at_each_span)
+    texts = spark.range(2_000, numPartitions=1).selectExpr(r"repeat(rpad(id, 99, 'x') || '\n', 100) AS text")
+    alive = chunk_text(texts, "text", size=100, overlap=0).selectExpr("bigint(chunk_text) AS n")
+    n_chunks, most_held = alive.selectExpr("count(*)", "max(n) - min(n)").first()
+    assert n_chunks == 200_000 and most_held < 20_000
+
+
+def test_chunks_stay_with_their_rows_throughout_a_large_batch(spark):
+    texts = [f"line of text {key}\n" * (key % 7 * 3_000) if key % 5 else None for key in range(60)]
+    expected = [(key, *chunk) for key, text in enumerate(texts) for chunk in enumerate(slow.chunks(text or ""))]
+    assert_rows(chunks_of(spark, texts, size=1000, overlap=200), expected)
+
+
 def test_bytes_that_are_no_text_do_not_stop_the_chunking(spark):
     # The corrupted text is made up for the test.
     assert_rows(chunk_text(spark.sql("SELECT string(X'61FF62') AS text"), "text"), [(0, "a\ufffdb")])
