@@ -16,6 +16,7 @@ from quadrel.plans.warehouse.reports import LOADED, SKIPPED, Delivery, LoadRepor
 from quadrel.plans.warehouse.specs import SHIPPED_JOBS, FactSpec, JobSpec, StageSpec, keeper_of, read_spec, views_of
 from quadrel.plans.warehouse.staging import StageTables
 from quadrel.session import concurrently
+from quadrel.sizing import enough_tasks
 from quadrel.sources.sql_files import materialize_view, scan_sql
 from quadrel.sources.stored import read_published
 from quadrel.sources.tables import FACT_ATTRIBUTES
@@ -24,6 +25,8 @@ from quadrel.workspace import working_table
 log = logging.getLogger(__name__)
 
 DEFAULT_FACT_JOB = "fact_titles"
+# How many staged rows one task of a fact or view job works on.
+ROWS_PER_TASK = 400_000
 
 
 class Warehouse:
@@ -86,6 +89,17 @@ class Warehouse:
     def _run(self, spec: JobSpec, at: datetime | None) -> list[LoadReport]:
         if isinstance(spec, StageSpec):
             return self.stage_tables(spec.name).load(at)
+        with enough_tasks(self.spark, self._n_staged_rows(spec), ROWS_PER_TASK):
+            return self._run_sql_job(spec, at)
+
+    def _n_staged_rows(self, spec: JobSpec) -> int:
+        """The size of the stage tables that a job's SQL file reads, directly or through its fact table."""
+        fact_job = spec if isinstance(spec, FactSpec) else spec.fact_job
+        behind_facts = [*fact_job.stage_jobs, *fact_job.lookup_jobs] if fact_job else []
+        names = {job.name for job in [*spec.lookup_jobs, *behind_facts]}
+        return sum(self.stage_tables(name).n_current_rows() for name in names)
+
+    def _run_sql_job(self, spec: JobSpec, at: datetime | None) -> list[LoadReport]:
         if isinstance(spec, FactSpec) and spec.stage_jobs:
             return self._load_facts(spec)
         if isinstance(spec, FactSpec):

@@ -30,6 +30,7 @@ from quadrel.plans.warehouse.deliveries import DELIVERY_COLUMNS, account_for_row
 from quadrel.plans.warehouse.reports import FAILED, LOADED, REFUSED, Delivery, LoadReport
 from quadrel.plans.warehouse.specs import StageSpec
 from quadrel.session import concurrently
+from quadrel.sizing import enough_tasks
 from quadrel.sources.csv_files import scan_csv_typed
 from quadrel.sources.folders import DATA_FILES, FileEntry, Folder, file_or_folder
 from quadrel.sources.formats import CSV, JSON_LINES, PARQUET, FileFormat
@@ -42,6 +43,10 @@ log = logging.getLogger(__name__)
 
 Landed = Mapping[Delivery, list[FileEntry]]
 
+# How much of the delivered text one task deduplicates, judges and sorts.
+BYTES_PER_TASK = 32 << 20
+ROWS_PER_PIECE = 50_000
+
 _READ_ERRORS = (Py4JJavaError, PySparkException)
 
 _DELIVERY_FOLDERS = "platform=*/delivered_at=*"
@@ -76,24 +81,9 @@ class StageTables:
             raise FileNotFoundError(f"job {self.spec.name} finds no file at {self._located(self.spec.input_path)}")
         listings = {one: _digest(files) for one, files in landed.items() if one.delivered_at <= (at or datetime.max)}
         pending = {one: landed[one] for one, listing in listings.items() if seen.get(_name(one)) != listing}
-        records, failures = self._read_what_can_be_read(landing, pending)
-        reports = [LoadReport(self.spec.name, *delivery, FAILED, reason) for delivery, reason in failures.items()]
-        if records is not None:
-            run, readable = _run_name(state), sorted(pending.keys() - failures.keys())
-            keyed, rejected = quarantine_null_keys(aligned(records, self._delivered_columns), self.spec.unique_keys)
-
-            def judge_and_store() -> list[LoadReport]:
-                judged = self._judge(records, readable)
-                accepted = _is_among(report.delivery for report in judged if report.status == LOADED)
-                self._write_snapshots(keyed.where(accepted), run)
-                return judged
-
-            write_rejects = partial(CSV.write, rejected.hint("rebalance"), self._folder("rejects", run), ["platform"])
-            judged, _ = concurrently(self.spark, [judge_and_store, write_rejects])
-            runs = {**state.get("runs", {}), run: [report.to_json() for report in judged]}
-            self._manifest.commit(state, runs=runs, listings=seen | {_name(one): listings[one] for one in readable})
-            reports += judged
-        return sorted(reports, key=lambda report: report.delivery)
+        n_bytes = sum(file.size for files in pending.values() for file in files)
+        with enough_tasks(self.spark, n_bytes, BYTES_PER_TASK):
+            return self._stage(landing, pending, state)
 
     def accepted(self) -> list[LoadReport]:
         """The latest report of acceptance of each delivery, by delivery time."""
@@ -104,6 +94,10 @@ class StageTables:
         """The stage tables of all platforms together: each one's latest accepted delivery."""
         return self.snapshots(self._latest())
 
+    def n_current_rows(self) -> int:
+        """How many rows :meth:`current` has, as their loads reported. No table is read."""
+        return sum({report.platform: report.n_stored for report in self.accepted()}.values())
+
     def snapshots(self, deliveries: Iterable[Delivery]) -> DataFrame:
         """The staged rows of some accepted deliveries. Only their folders are scanned."""
         stored = {**self.spec.columns, self.spec.surrogate_key: "string", **DELIVERY_COLUMNS}
@@ -137,6 +131,27 @@ class StageTables:
             if _delivery_at(part) in deliveries
         ]
 
+    def _stage(self, landing: Folder, pending: Landed, state: dict) -> list[LoadReport]:
+        records, failures = self._read_what_can_be_read(landing, pending)
+        reports = [LoadReport(self.spec.name, *delivery, FAILED, reason) for delivery, reason in failures.items()]
+        if records is not None:
+            run, readable = _run_name(state), sorted(pending.keys() - failures.keys())
+            keyed, rejected = quarantine_null_keys(aligned(records, self._delivered_columns), self.spec.unique_keys)
+
+            def judge_and_store() -> list[LoadReport]:
+                judged = self._judge(records, readable)
+                accepted = _is_among(report.delivery for report in judged if report.status == LOADED)
+                self._write_snapshots(keyed.where(accepted), run)
+                return judged
+
+            write_rejects = partial(CSV.write, rejected.hint("rebalance"), self._folder("rejects", run), ["platform"])
+            judged, _ = concurrently(self.spark, [judge_and_store, write_rejects])
+            runs = {**state.get("runs", {}), run: [report.to_json() for report in judged]}
+            listings = state.get("listings", {}) | {_name(one): _digest(pending[one]) for one in readable}
+            self._manifest.commit(state, runs=runs, listings=listings)
+            reports += judged
+        return sorted(reports, key=lambda report: report.delivery)
+
     def _latest(self) -> list[Delivery]:
         return list({report.platform: report.delivery for report in self.accepted()}.values())
 
@@ -179,7 +194,7 @@ class StageTables:
         if not pending:
             return None, {}
         try:
-            return working_table(count_copies(self._typed(landing, pending))), {}
+            return self._distinct_records(landing, pending), {}
         except _READ_ERRORS:
             trials = [partial(self._read_failure, landing, delivery, files) for delivery, files in pending.items()]
             failures = {one: reason for one, reason in zip(pending, concurrently(self.spark, trials)) if reason}
@@ -189,6 +204,14 @@ class StageTables:
         records, later_failures = self._read_what_can_be_read(landing, readable)
         return records, failures | later_failures
 
+    def _distinct_records(self, landing: Folder, deliveries: Landed) -> DataFrame:
+        """A task may have to read a large file whole. It then only stores the rows, in pieces that many tasks group."""
+        records = self._typed(landing, deliveries)
+        is_read_whole = self.spec.source_type == "csv" and self.spec.multi_line
+        if is_read_whole and any(file.size > BYTES_PER_TASK for files in deliveries.values() for file in files):
+            records = working_table(records, maxRecordsPerFile=ROWS_PER_PIECE)
+        return working_table(count_copies(records))
+
     def _read_failure(self, landing: Folder, delivery: Delivery, files: list[FileEntry]) -> str | None:
         try:
             self._typed(landing, {delivery: files}).write.format("noop").mode("append").save()

@@ -34,8 +34,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def working_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for a wide table whose readers each need only some columns."""
+def working_table(rows: DataFrame, **options) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for a wide table whose readers each need only some columns.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     folder = fresh_folder(rows.sparkSession, "working")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
